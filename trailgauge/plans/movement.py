@@ -1,0 +1,132 @@
+"""Queries on visits and the movement model."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailgauge.jobs import movement as jobs
+from trailgauge.jobs.stores import MovementModelStore
+from trailgauge.operators.movement import model, patterns, places, prediction
+from trailgauge.plans import defaults
+from trailgauge.sources.datasets import DataFolder
+from trailgauge.sources.lines import split_by_arrival
+from trailgauge.sources.visits import parse_visits, read_visit_fields, read_visits
+
+
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).visits()
+
+
+def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.find_moves(_visits(spark, data_dir))
+
+
+def top_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next-location job finds in the visit files: the three likeliest next places from each place."""
+    return jobs.run_next_locations(spark, DataFolder(spark, data_dir).restore_visit_files()).drop("cnt")
+
+
+def signals_to_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model that the chain from POS and NET files over dwell time and visits stores."""
+    data = DataFolder(spark, data_dir)
+    folder = data.restore_signal_files()
+    return jobs.run_signals_to_next_locations(spark, folder, data.cell_sites(), data.new_output("chain"))
+
+
+def visit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three text fields of every line in the visit files."""
+    return read_visit_fields(spark, DataFolder(spark, data_dir).restore_visit_files())
+
+
+def normalize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable visits in the visit files, each timed at the start of its slot."""
+    return read_visits(spark, DataFolder(spark, data_dir).restore_visit_files())
+
+
+def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit with the subscriber's next one."""
+    return model.visit_pairs(_visits(spark, data_dir))
+
+
+def continuous_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves: pairs of consecutive visits less than twelve hours apart."""
+    return model.continuous_pairs(visit_pairs(spark, data_dir)).drop("continuous")
+
+
+def origin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of moves from each place."""
+    return model.origin_totals(_moves(spark, data_dir))
+
+
+def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of moves from each place to each next place."""
+    return model.transition_counts(_moves(spark, data_dir))
+
+
+def transition_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole movement model."""
+    return model.transition_probabilities(transition_counts(spark, data_dir))
+
+
+def transition_model_upsert(spark: SparkSession, data_dir: str, cut: str = defaults.VISIT_DELIVERY_CUT) -> DataFrame:
+    """What merging the lines that arrived from ``cut`` on does to the stored model of the earlier ones."""
+    data = DataFolder(spark, data_dir)
+    store = MovementModelStore(spark, data.new_output("model"))
+    for number, lines in enumerate(split_by_arrival(data.visit_lines(), [cut]), start=1):
+        store.apply(number, parse_visits(lines))
+    return model.model_changes(store.table.read(version=1), store.table.read(version=2))
+
+
+def next_locations_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest next places by place, hour and kind of day."""
+    return model.next_locations_by_hour(_moves(spark, data_dir))
+
+
+def second_order_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest next places after every two places in a row."""
+    return model.second_order_next_locations(_visits(spark, data_dir))
+
+
+def predict_next_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each subscriber is likeliest to go next."""
+    return prediction.predict_next_location(_visits(spark, data_dir))
+
+
+def next_location_backtest(spark: SparkSession, data_dir: str, split: str = defaults.HOLDOUT_START) -> DataFrame:
+    """The daily hit rates of the model on moves that it has not seen."""
+    return prediction.backtest(_moves(spark, data_dir), split)
+
+
+def subscriber_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regular and how unusual each subscriber's moves are."""
+    return prediction.subscriber_predictability(_moves(spark, data_dir))
+
+
+def transition_drift(spark: SparkSession, data_dir: str, split: str = defaults.DRIFT_SPLIT) -> DataFrame:
+    """How much each place's next places have changed."""
+    return prediction.transition_drift(_moves(spark, data_dir), split)
+
+
+def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes of three to five places that at least three subscribers have taken."""
+    return patterns.frequent_routes(_visits(spark, data_dir))
+
+
+def similar_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of subscribers who have at least half of their places in common."""
+    return patterns.similar_subscribers(_visits(spark, data_dir))
+
+
+def place_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PageRank of each place in the movement model."""
+    return places.place_rank(transition_counts(spark, data_dir))
+
+
+def crowd_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected number of subscribers at each place, now and after each of six moves."""
+    return places.crowd_forecast(_visits(spark, data_dir))
+
+
+def likeliest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most probable way from the busiest place to each other place."""
+    return places.routes_from_busiest(transition_counts(spark, data_dir))

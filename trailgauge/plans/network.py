@@ -1,0 +1,211 @@
+"""Queries on the signalling records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailgauge.functions.slots import TimeSlots
+from trailgauge.jobs import network as jobs
+from trailgauge.jobs.stores import DwellStore
+from trailgauge.operators.network import cells, dwell, identities, quality, subscribers, trajectories
+from trailgauge.plans import defaults
+from trailgauge.sources.datasets import DataFolder
+from trailgauge.sources.lines import split_by_arrival
+from trailgauge.sources.signals import RECORD_COLUMNS, SIGNAL_SCHEMA, parse_records, parse_signals, read_records
+from trailgauge.storage.reports import write_dwell
+from trailgauge.storage.tables import read_loaded
+
+_INTERVAL_COLUMNS = ("imsi", "ts", "day", "slot", "cgi", "gap_seconds")
+
+
+def _positions(data: DataFolder) -> DataFrame:
+    return dwell.dedupe_signals(data.signals())
+
+
+def _intervals(data: DataFolder) -> DataFrame:
+    return dwell.dwell_intervals(_positions(data)).select(*_INTERVAL_COLUMNS)
+
+
+def _dwell(data: DataFolder) -> DataFrame:
+    return dwell.dwell_seconds(_positions(data))
+
+
+def dwell_time(
+    spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE, timepoints: str = defaults.TIMEPOINTS
+) -> DataFrame:
+    """The rows that the dwell job writes for one date of the POS and NET files."""
+    data = DataFolder(spark, data_dir)
+    slots = TimeSlots(timepoints)
+    return jobs.run_dwell_time(spark, data.restore_signal_files(), data.new_output("dwell"), date, slots).rows
+
+
+def dwell_text_sink(spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE) -> DataFrame:
+    """The lines of one date's dwell report exactly as they are written."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("dwell")
+    write_dwell(dwell.dwell_time(quality.screen_lines(data.signal_lines(), date).where("reason IS NULL")), output)
+    return spark.read.text(output).toDF("line")
+
+
+def signal_reject_counts(
+    spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE, timepoints: str = defaults.TIMEPOINTS
+) -> DataFrame:
+    """The lines that a dwell run for one date skips, by reason."""
+    lines = DataFolder(spark, data_dir).signal_lines()
+    return quality.reject_counts(quality.screen_lines(lines, date, TimeSlots(timepoints)))
+
+
+def signal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The POS and NET files as one table of records."""
+    return read_records(spark, DataFolder(spark, data_dir).restore_signal_files())
+
+
+def signals_on_date(spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE) -> DataFrame:
+    """The records of one date."""
+    return dwell.signals_on_date(parse_records(DataFolder(spark, data_dir).signal_lines()), date).select(*RECORD_COLUMNS)
+
+
+def valid_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal table that loading both feeds produces."""
+    data = DataFolder(spark, data_dir)
+    table = data.new_output("signals")
+    jobs.load_signals(data.signal_lines(), table)
+    return read_loaded(spark, table, SIGNAL_SCHEMA)
+
+
+def assign_time_slots(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
+    """Each signal with its day and time slot."""
+    signals = parse_signals(DataFolder(spark, data_dir).signal_lines(), TimeSlots(timepoints))
+    return signals.select("imsi", "cgi", "ts", "day", "slot")
+
+
+def dedupe_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cell per subscriber and second, with how many records and cells there were to choose from."""
+    return quality.signal_conflicts(DataFolder(spark, data_dir).signals())
+
+
+def dwell_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each position lasted, and whether that counts as dwell time."""
+    return dwell.mark_active(_intervals(DataFolder(spark, data_dir)))
+
+
+def active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals that count as dwell time."""
+    return dwell.active_intervals(_intervals(DataFolder(spark, data_dir)))
+
+
+def dwell_time_backfill(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
+    """The rows that the backfill job writes for all dates."""
+    data = DataFolder(spark, data_dir)
+    return jobs.backfill_dwell_time(data.signal_lines(), data.new_output("dwell"), TimeSlots(timepoints))
+
+
+def dwell_time_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    cut: str = defaults.SIGNAL_DELIVERY_CUT,
+    timepoints: str = defaults.RUSH_HOUR_TIMEPOINTS,
+) -> DataFrame:
+    """What merging the lines that arrived from ``cut`` on does to the stored dwell table of the earlier ones."""
+    data = DataFolder(spark, data_dir)
+    store = DwellStore(spark, data.new_output("dwell"), TimeSlots(timepoints))
+    for number, lines in enumerate(split_by_arrival(data.signal_lines(), [cut]), start=1):
+        store.apply(number, parse_signals(lines, store.slots))
+    return dwell.dwell_changes(store.table.read(version=1), store.table.read(version=2))
+
+
+def dwell_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the visit files that are exported from dwell time."""
+    data = DataFolder(spark, data_dir)
+    return jobs.export_visits(data.signal_lines(), data.cell_sites(), data.new_output("visits"))
+
+
+def signal_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each delivered file."""
+    return quality.feed_quality(DataFolder(spark, data_dir).signal_lines())
+
+
+def net_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each internet access next to the position update before it."""
+    return quality.net_last_position(DataFolder(spark, data_dir).signals())
+
+
+def dwell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers and dwell minutes from single cells up to the whole network."""
+    data = DataFolder(spark, data_dir)
+    return cells.dwell_rollup(_dwell(data), data.cell_sites())
+
+
+def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of dwell time per district and slot."""
+    data = DataFolder(spark, data_dir)
+    return cells.dwell_quantiles(_dwell(data), data.cell_sites())
+
+
+def cell_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's fullest moment of each day."""
+    return cells.peak_occupancy(active_intervals(spark, data_dir))
+
+
+def cell_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handovers and bounces between every two cells."""
+    return cells.handover_counts(cells.handovers(_positions(DataFolder(spark, data_dir))))
+
+
+def net_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most used internet hosts per district and slot."""
+    data = DataFolder(spark, data_dir)
+    return cells.top_hosts(data.signals(), data.cell_sites())
+
+
+def cell_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's unbroken periods in one cell."""
+    return subscribers.cell_stays(_positions(DataFolder(spark, data_dir)))
+
+
+def phone_off_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of more than an hour."""
+    return subscribers.phone_off_periods(DataFolder(spark, data_dir).signals())
+
+
+def home_work_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which each subscriber seems to live and to work."""
+    return subscribers.home_work_cells(_dwell(DataFolder(spark, data_dir)))
+
+
+def commute_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers commute between every two districts, and how far."""
+    return subscribers.commute_flows(home_work_cells(spark, data_dir), DataFolder(spark, data_dir).cell_sites())
+
+
+def mobility_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's centre of activity and range."""
+    data = DataFolder(spark, data_dir)
+    return subscribers.mobility_radius(_dwell(data), data.cell_sites())
+
+
+def trajectory_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's stays and trips, with the flicker between cells removed."""
+    data = DataFolder(spark, data_dir)
+    return trajectories.stays_and_trips(_positions(data), data.cell_sites())
+
+
+def handset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which handset each subscriber used from when to when."""
+    return identities.handset_history(DataFolder(spark, data_dir).signals())
+
+
+def device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of subscribers that handsets link."""
+    return identities.device_groups(DataFolder(spark, data_dir).signals())
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers who seem to be in two distant places at nearly the same time."""
+    data = DataFolder(spark, data_dir)
+    return identities.impossible_travel(_positions(data), data.cell_sites())
+
+
+def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of subscribers who repeatedly change cells together."""
+    return identities.travel_companions(cells.handovers(_positions(DataFolder(spark, data_dir))))

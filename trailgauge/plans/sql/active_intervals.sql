@@ -1,0 +1,2 @@
+-- uses: dwell_intervals
+SELECT * EXCLUDE (active) FROM dwell_intervals WHERE active

@@ -1,0 +1,2 @@
+-- uses: timed_signals
+SELECT imsi, cgi, ts, day, slot FROM timed_signals

@@ -1,0 +1,2 @@
+-- uses: visit_pairs
+SELECT * EXCLUDE (continuous) FROM visit_pairs WHERE continuous

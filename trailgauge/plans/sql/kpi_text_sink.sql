@@ -1,0 +1,2 @@
+-- uses: referrer_counts
+SELECT referrer_host || chr(9) || hits AS line FROM referrer_counts

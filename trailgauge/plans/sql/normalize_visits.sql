@@ -1,0 +1,2 @@
+-- uses: timed_visits
+SELECT imsi, ts, loc FROM timed_visits

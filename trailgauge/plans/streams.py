@@ -1,0 +1,72 @@
+"""Queries that replay an archive through a streaming job and return the table that the job has built."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailgauge.operators.movement import model
+from trailgauge.plans import defaults
+from trailgauge.sources.datasets import DataFolder
+from trailgauge.sources.lines import split_by_arrival
+from trailgauge.sources.signals import SIGNAL_SCHEMA
+from trailgauge.sources.visits import parse_visits
+from trailgauge.storage.scratch import scratch_folder
+from trailgauge.storage.tables import publish_table, read_loaded
+from trailgauge.streaming import movement, network, web
+from trailgauge.streaming.runner import StreamJob, replay
+
+
+def _replayed(job: StreamJob, lines: DataFrame) -> str:
+    folder = scratch_folder(lines.sparkSession, "stream")
+    replay(job, lines, folder)
+    return folder
+
+
+def stream_web_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly figures of the requests that arrived on time."""
+    return web.read_hourly_figures(spark, _replayed(web.hourly_figures, DataFolder(spark, data_dir).access_lines()))
+
+
+def stream_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running referrer report, with each host's first and last arrival."""
+    return web.referrer_table(spark, _replayed(web.referrer_counts, DataFolder(spark, data_dir).access_lines())).read()
+
+
+def stream_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of the page views that arrived on time."""
+    return web.read_visitor_sessions(spark, _replayed(web.visitor_sessions, DataFolder(spark, data_dir).access_lines()))
+
+
+def stream_signal_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal that arrived on time, once."""
+    folder = _replayed(network.load_signals, DataFolder(spark, data_dir).signal_lines())
+    return read_loaded(spark, f"{folder}/signals", SIGNAL_SCHEMA)
+
+
+def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dwell time of the signals that arrived on time."""
+    return network.read_dwell_time(spark, _replayed(network.dwell_time, DataFolder(spark, data_dir).signal_lines()))
+
+
+def stream_last_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's last known cell."""
+    folder = _replayed(network.last_cells, DataFolder(spark, data_dir).signal_lines())
+    return network.last_cell_table(spark, folder).read()
+
+
+def stream_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest next places from each place, by the visits that arrived on time."""
+    folder = _replayed(movement.movement_model, DataFolder(spark, data_dir).visit_lines())
+    return movement.read_next_locations(spark, folder)
+
+
+def stream_visit_scoring(spark: SparkSession, data_dir: str, cut: str = defaults.HOLDOUT_START) -> DataFrame:
+    """The visits that arrived from ``cut`` on, each scored with the stored model of those before."""
+    data = DataFolder(spark, data_dir)
+    earlier, later = split_by_arrival(data.visit_lines(), [cut])
+    model_path = data.new_output("model")
+    counts = model.transition_counts(model.find_moves(parse_visits(earlier)))
+    publish_table(model.transition_probabilities(counts), model_path)
+    return movement.read_scored_visits(spark, _replayed(partial(movement.score_visits, model_path=model_path), later))

@@ -1,0 +1,205 @@
+"""Queries on the access logs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trailgauge.jobs import web as jobs
+from trailgauge.jobs.stores import WebFigureStore
+from trailgauge.operators.web import audience, clients, content, kpis, sessions, sketches
+from trailgauge.plans import defaults
+from trailgauge.sources.access_log import LOG_COLUMNS, REQUEST_SCHEMA, parse_requests, read_log, split_log_lines
+from trailgauge.sources.datasets import DataFolder
+from trailgauge.sources.lines import split_by_arrival
+from trailgauge.storage.reports import read_kpi, write_kpi
+from trailgauge.storage.tables import publish_table, read_loaded
+
+
+def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure that the page-view job writes for the log files."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("page_views")
+    jobs.run_page_views(spark, data.restore_log_files(), output)
+    return read_kpi(spark, output, "page_views")
+
+
+def unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure that the unique-address job writes for the log files."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("unique_ips")
+    jobs.run_unique_ips(spark, data.restore_log_files(), output)
+    return read_kpi(spark, output, "unique_ips")
+
+
+def bytes_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figure that the bytes job writes for the log files."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("bytes_served")
+    jobs.run_bytes_served(spark, data.restore_log_files(), output)
+    return read_kpi(spark, output, "bytes_served")
+
+
+def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report that the referrer job writes for the log files."""
+    return _referrer_job(DataFolder(spark, data_dir), legacy_trim=False)
+
+
+def referrer_counts_legacy_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The referrer report with the trimming of older reports, which loses a referrer's last character."""
+    return _referrer_job(DataFolder(spark, data_dir), legacy_trim=True)
+
+
+def _referrer_job(data: DataFolder, legacy_trim: bool) -> DataFrame:
+    output = data.new_output("referrers")
+    jobs.run_referrers(data.spark, data.restore_log_files(), output, legacy_trim=legacy_trim)
+    return read_kpi(data.spark, output, "hits", key="referrer_host")
+
+
+def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per referring host, in order of host."""
+    return kpis.referrer_report(kpis.referrer_counts(DataFolder(spark, data_dir).log()))
+
+
+def kpi_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the referrer report exactly as they are written."""
+    output = DataFolder(spark, data_dir).new_output("report")
+    write_kpi(referrer_report(spark, data_dir), output)
+    return spark.read.text(output).toDF("line")
+
+
+def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine fields of every well-formed line in the log files."""
+    return read_log(spark, DataFolder(spark, data_dir).restore_log_files())
+
+
+def exclude_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the requests for the hit counter and the pop-up script."""
+    return kpis.exclude_requests(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+
+
+def successful_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the requests that got a status other than 200."""
+    return kpis.successful_requests(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+
+
+def exclude_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the requests of declared robots."""
+    return kpis.exclude_robots(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+
+
+def page_view_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and bytes each page-view filter removes."""
+    return kpis.page_view_funnel(split_log_lines(DataFolder(spark, data_dir).access_lines()))
+
+
+def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw referrer with the host that it counts for."""
+    return kpis.referrer_breakdown(DataFolder(spark, data_dir).log())
+
+
+def access_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table that loading the logs produces."""
+    data = DataFolder(spark, data_dir)
+    table = data.new_output("requests")
+    jobs.load_requests(data.access_lines(), table)
+    return read_loaded(spark, table, REQUEST_SCHEMA)
+
+
+def web_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures per hour, per day and overall."""
+    return kpis.kpi_rollup(DataFolder(spark, data_dir).requests())
+
+
+def web_kpis_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[str] = defaults.LOG_DELIVERY_CUTS) -> DataFrame:
+    """The stored daily figures after the logs have been merged in delivery by delivery."""
+    data = DataFolder(spark, data_dir)
+    store = WebFigureStore(spark, data.new_output("daily_figures"))
+    for number, lines in enumerate(split_by_arrival(data.access_lines(), cuts), start=1):
+        store.apply(number, parse_requests(lines))
+    return store.table.read().select("day", "page_views", "unique_ips", "bytes_served", "last_delivery")
+
+
+def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten most viewed paths."""
+    return content.top_pages_daily(DataFolder(spark, data_dir).requests())
+
+
+def bytes_by_content(spark: SparkSession, data_dir: str, own_host: str = defaults.OWN_HOST) -> DataFrame:
+    """Bandwidth by file type, and how much of it goes to other sites' visitors."""
+    return content.bytes_by_content(DataFolder(spark, data_dir).requests(), own_host)
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that have answered 404."""
+    return content.broken_links(DataFolder(spark, data_dir).requests())
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search phrases that led to the site."""
+    return content.search_terms(DataFolder(spark, data_dir).log())
+
+
+def rolling_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses per day: that day's, the last seven days' and the new ones."""
+    return audience.rolling_unique_ips(DataFolder(spark, data_dir).requests())
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new addresses return on each later day."""
+    return audience.visitor_retention(DataFolder(spark, data_dir).requests())
+
+
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that have sent thirty requests within a minute."""
+    return audience.request_bursts(DataFolder(spark, data_dir).requests())
+
+
+def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly page views, with outages and rushes flagged."""
+    return audience.traffic_anomalies(DataFolder(spark, data_dir).requests())
+
+
+def traffic_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures by the area that the client's address is registered in."""
+    data = DataFolder(spark, data_dir)
+    return clients.traffic_by_area(data.log(), data.ip_blocks())
+
+
+def traffic_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by type and family of user agent."""
+    data = DataFolder(spark, data_dir)
+    return clients.traffic_by_agent(data.log(), data.agent_rules())
+
+
+def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor sessions; half an hour without a page view ends one."""
+    return sessions.web_sessions(DataFolder(spark, data_dir).requests())
+
+
+def session_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the sessions are that each referring host brings."""
+    return sessions.session_sources(DataFolder(spark, data_dir).requests())
+
+
+def top_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three pages most often opened after each page."""
+    return sessions.top_next_pages(DataFolder(spark, data_dir).requests())
+
+
+def approx_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated unique addresses per day, per week and overall, answered from stored daily sketches."""
+    data = DataFolder(spark, data_dir)
+    stored = publish_table(sketches.daily_address_sketches(data.requests()), data.new_output("address_sketches"))
+    return sketches.estimate_unique_ips(stored)
+
+
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of addresses that every two days share."""
+    return sketches.audience_overlap(DataFolder(spark, data_dir).requests())
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses, paths and referring hosts with half a percent of the requests or more."""
+    return sketches.heavy_hitters(DataFolder(spark, data_dir).requests())
