@@ -87,9 +87,10 @@ def sql_rows(data_dir: str, sql: str, **views: str) -> list[tuple]:
     return _tuples(run_sql(data_dir, sql, **views))
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the SQL definition ``name`` gives."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """The result has the columns, types and rows that the SQL definition ``name`` gives. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(data_dir, catalog.definition(name))
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows

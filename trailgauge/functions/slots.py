@@ -47,8 +47,9 @@ class TimeSlots:
         return add_seconds(midnight, self._by_slot(ts, [hour * HOUR for hour in self.end_hours]))
 
     def _by_slot(self, ts: ColumnOrName, values: list[str] | list[int]) -> Column:
-        by_hour = [next((v for end, v in zip(self.end_hours, values) if hour < end), None) for hour in range(24)]
-        return F.lit(by_hour)[F.hour(ts)]
+        hour = F.hour(ts)
+        slots_ended = sum((hour >= end).cast("int") for end in self.end_hours)
+        return F.get(F.lit(values), slots_ended)
 
 
 DEFAULT_SLOTS = TimeSlots("09-17-24")

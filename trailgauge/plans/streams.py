@@ -19,7 +19,7 @@ from trailgauge.streaming.runner import StreamJob, replay
 
 
 def _replayed(job: StreamJob, lines: DataFrame) -> str:
-    folder = scratch_folder(lines.sparkSession, "stream")
+    folder = f"{scratch_folder(lines.sparkSession, 'stream')}/tables"
     replay(job, lines, folder)
     return folder
 

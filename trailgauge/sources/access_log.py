@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,7 @@ def split_log_lines(lines: DataFrame) -> DataFrame:
     # One match yields all nine groups. They are joined by line breaks, which no line can hold.
     groups = "\n".join(f"${number}" for number in range(1, len(LOG_COLUMNS) + 1))
     split = compute_once(lines, fields=F.split(F.regexp_replace("line", rf"\A{LOG_PATTERN}\z", groups), "\n"))
-    fields = {name: F.get("fields", position) for position, name in enumerate(LOG_COLUMNS)}
-    fields.update(status=_number(fields["status"], "int"), bytes=_number(fields["bytes"], "bigint"))
-    return split.withColumns({**fields, "well_formed": fields["user_agent"].isNotNull()}).drop("fields")
+    return split.select(*lines.columns, *_log_columns())
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -52,12 +52,29 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
     """Add the columns of ``REQUEST_SCHEMA`` and a ``fault`` to every line: ``malformed``, ``untimed`` or null."""
-    log = compute_once(split_log_lines(lines), ts=_utc_time(F.col("time_local")))
+    log = compute_once(split_log_lines(lines), ts=_utc_time())
+    return log.select(*lines.columns, *_request_columns(rules))
+
+
+def parse_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
+    """The requests: well-formed lines with a real time, typed and timed in UTC."""
+    return check_requests(lines, rules).where(F.col("ts").isNotNull()).drop("fault")
+
+
+@cache
+def _log_columns() -> tuple[Column, ...]:
+    fields = {name: F.get("fields", position) for position, name in enumerate(LOG_COLUMNS)}
+    fields["status"], fields["bytes"] = _number(fields["status"], "int"), _number(fields["bytes"], "bigint")
+    fields["well_formed"] = fields["user_agent"].isNotNull()
+    return tuple(field.alias(name) for name, field in fields.items())
+
+
+@cache
+def _request_columns(rules: TrafficRules) -> tuple[Column | str, ...]:
     request = unquote("request")
     has_path = request.rlike(r"\A[^ ]+ [^ ]+(?: [^ ]+)?\z")
     target = F.substring_index(F.substring_index(request, " ", 2), " ", -1)
-    return log.select(
-        *lines.columns,
+    return (
         "ip",
         "ts",
         F.col("ts").cast("date").alias("day"),
@@ -73,17 +90,14 @@ def check_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> Dat
     )
 
 
-def parse_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
-    """The requests: well-formed lines with a real time, typed and timed in UTC."""
-    return check_requests(lines, rules).where(F.col("ts").isNotNull()).drop("fault")
-
-
 def _number(field: Column, data_type: str) -> Column:
     # A failing try_cast costs an exception, and dashes are common.
     return F.when(~field.isin("-", ""), field.try_cast(data_type))
 
 
-def _utc_time(text: Column) -> Column:
+@cache
+def _utc_time() -> Column:
+    text = F.col("time_local")
     month = F.array_position(F.lit(list(MONTHS)), text.substr(5, 3))
     date = F.concat_ws("-", text.substr(9, 4), month, text.substr(2, 2))
     local = F.concat_ws(" ", date, text.substr(14, 8)).try_cast("timestamp_ntz")

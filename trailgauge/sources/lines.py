@@ -15,6 +15,7 @@ from trailgauge.functions.clock import wall_clock
 from trailgauge.storage import files
 
 LINE_SCHEMA = "file_name string, arrived_at timestamp_ntz, line string"
+_UNSPLIT_FILE_SIZES = range(2 * 2**20, 8 * 2**20)
 
 
 def _as_lines(text: DataFrame, zone: str) -> DataFrame:
@@ -38,7 +39,15 @@ def stream_text_lines(spark: SparkSession, folder: str, zone: str = "UTC", **opt
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    """The lines of an archive.
+
+    Lines compress tenfold and are costly to parse, so a lone file too small for Spark to split can still be seconds
+    of work. Such a file is dealt out to all cores; any larger archive is read without a shuffle.
+    """
+    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+    if files.file_size(spark, path) in _UNSPLIT_FILE_SIZES:
+        return lines.repartition(spark.sparkContext.defaultParallelism, "line")
+    return lines
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:

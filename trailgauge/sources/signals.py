@@ -6,6 +6,8 @@ a file's name tells its layout.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def valid_signals(records: DataFrame) -> DataFrame:
 
 def assign_time_slots(signals: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
     """Add ``slot``, and drop the signals after the last one."""
-    return signals.withColumn("slot", slots.label("ts")).where(F.col("slot").isNotNull())
+    slotted = signals.withColumn("slot", slots.label("ts"))
+    return slotted if slots.end_hours[-1] == 24 else slotted.where(F.col("slot").isNotNull())
 
 
 def parse_signals(lines: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
@@ -91,6 +94,7 @@ def _feed(file_name: Column) -> Column:
     return file_name.substr(1, 3)
 
 
+@cache
 def _field(name: str) -> Column:
     in_pos, in_net = (LAYOUTS[feed].index(name) if name in LAYOUTS[feed] else None for feed in ("POS", "NET"))
     return F.get("fields", F.when(F.col("feed") == "POS", in_pos).otherwise(in_net))

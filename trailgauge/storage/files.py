@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes; 0 for a folder or a pattern."""
+    fs, target = _resolve(spark, path)
+    return fs.getFileStatus(target).getLen() if fs.isFile(target) else 0
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")

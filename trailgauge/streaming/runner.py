@@ -31,6 +31,7 @@ def replay(job: StreamJob, lines: DataFrame, folder: str, batches: int = 3) -> N
     The lines land in about ``batches`` equal parts, and the job resumes from its checkpoint for each.
     """
     spark = lines.sparkSession
+    files.require_absent(spark, folder)
     scratch = scratch_folder(spark, "replay")
     arrival = F.col("arrived_at")
     quantiles = F.percentile_approx(arrival, [part / batches for part in range(1, batches + 1)])
