@@ -1,12 +1,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import hypothesis
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import awkward
+from trailgauge.storage import files
+
+hypothesis.settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("spark")
+
+# Steps that no plan may hold: all-pairs joins, Python in the data path, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\([^,]*(SC NULLS|frame)")
 
 
 @pytest.fixture(scope="session")
@@ -36,13 +46,48 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def audited(monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
+    """Check the plan of everything that the test writes, scratch tables included; call it to check a result too."""
+
+    def audit(rows: DataFrame) -> DataFrame:
+        found = UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+        assert not found, f"unscalable step: {found[0]}"
+        return rows
+
+    open_writer = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: open_writer(writer, audit(rows)))
+    return audit
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """A context in which a merge dies after writing all of its data and before publishing it."""
+
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    @contextmanager
+    def stopping() -> Iterator[None]:
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "write_json", stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic data folder."""

@@ -2,15 +2,29 @@
 
 import pytest
 
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, rows_of
 from trailgauge.plans import catalog
 
 QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if catalog.has_definition(name)]
+# Queries with rows even for no input, and those whose code loops, stores or branches on the data.
+SENSITIVE_TO_EMPTINESS = [
+    *["page_views", "unique_ips", "bytes_served", "page_view_funnel", "web_kpi_rollup", "signal_reject_counts"],
+    *["access_log_load", "dwell_time", "signals_to_next_locations", "transition_model_upsert", "stream_signal_load"],
+    *["device_groups", "place_rank"],
+]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
+def test_query_matches_its_definition(spark, data_dir, audited, name):
+    assert assert_matches_definition(audited(QUERIES[name](spark, data_dir)), name, data_dir) > 0
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
+def test_query_matches_its_definition_without_input(spark, empty_dir, name):
+    assert_matches_definition(QUERIES[name](spark, empty_dir), name, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_estimates_and_models_of_nothing(spark, empty_dir, name):
+    assert rows_of(QUERIES[name](spark, empty_dir)) == ([("all", "all", 0, 0)] if name == "approx_unique_ips" else [])

@@ -28,6 +28,7 @@ from trailgauge.sources.datasets import read_cell_sites
 from trailgauge.sources.signals import parse_signals, read_signal_lines
 from trailgauge.sources.visits import read_visits
 from trailgauge.storage.tables import publish_table
+from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming import movement as movement_streams
 from trailgauge.streaming import network as network_streams
 from trailgauge.streaming import runner
@@ -72,6 +73,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "input": {"help": "folder of text files"},
     "archive": {"help": "line archive (Parquet)"},
     "data": {"help": "folder of line archives and lookup tables"},
+    "table": {"help": "table within a job's store, such as STORE/dwell"},
     "output": {"help": "folder to create"},
     "store": {"help": "folder that this job keeps between runs"},
     "date": {"type": _checked(checked_date), "help": "yyyy-MM-dd"},
@@ -92,6 +94,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--zone": {"default": "UTC", "help": "time zone of the clock that the lines are timed on"},
     "--prefix": {"nargs": "+", "default": [""], "help": "starts of file names to keep apart, such as POS NET"},
     "--model": {"help": "stored movement model, for visit-scoring"},
+    "--version": {"type": int, "help": "the delivery or batch to read as of; default: the latest"},
     "--once": {"action": "store_true", "help": "stop when the files that have arrived are done"},
     "--batches": {"type": int, "default": 3, "help": "parts to cut the archive into"},
     "--set": {"type": _checked(_setting), "nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters"},
@@ -206,6 +209,12 @@ def merge_model(spark, args):
     stores.MovementModelStore(spark, args.store).apply(args.delivery, read_visits(spark, args.visits))
 
 
+@command("table", "output", "--version")
+def export(spark, args):
+    """Copy the rows of a table that merges or streams keep to plain Parquet."""
+    publish_table(VersionedTable.open(spark, args.table).read(args.version), args.output)
+
+
 @command("visits", "output", "split")
 def learn_next_location(spark, args):
     """Train and test the personal next-place predictor."""

@@ -10,18 +10,26 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import is_weekend
 from trailgauge.learning import DIGITS
 from trailgauge.operators.movement.model import count_visits, moves_of_counted
-from trailgauge.operators.relational import lookup, rank_all
+from trailgauge.operators.relational import lookup
 from trailgauge.storage.scratch import materialize
 from trailgauge.storage.tables import empty_table
 
 EMBEDDING_SCHEMA = "loc string, visits bigint, vector array<double>"
 PLACES_PER_BLOCK = 2_000
+ID_SHARDS = 1021
+
+
+def _numbered_places(counted: DataFrame) -> DataFrame:
+    """Each place with its ``visits`` and the unique integer ``id`` that ALS needs, handed out shard by shard."""
+    shard = F.pmod(F.hash("loc"), ID_SHARDS)
+    number = F.row_number().over(Window.partitionBy(shard).orderBy("loc"))
+    return counted.groupBy("loc").agg(F.sum("copies").alias("visits")).withColumn("id", number * ID_SHARDS + shard)
 
 
 def _contexts(counted: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def cosine(a: Column, b: Column) -> Column:
 def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 1) -> DataFrame:
     """Every visited ``loc`` with its number of ``visits`` and a ``vector`` of length 1."""
     counted = materialize(count_visits(visits))
-    places = materialize(rank_all(counted.groupBy("loc").agg(F.sum("copies").alias("visits")), [], "visits", "loc", "id"))
+    places = materialize(_numbered_places(counted))
     blocks = math.ceil(places.count() / PLACES_PER_BLOCK)
     if not blocks:
         return empty_table(visits.sparkSession, EMBEDDING_SCHEMA)

@@ -32,7 +32,8 @@ def train(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Centres:
     # The random start depends on how rows lie in partitions, so they are laid out by their content alone.
     laid_out = profiles.repartition(math.ceil(count / PROFILES_PER_TASK), "imsi").sortWithinPartitions("imsi")
     points = laid_out.select(array_to_vector("profile").alias("features"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(points)
     centres = [centre.round(DIGITS).tolist() for centre in fitted.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
 

@@ -100,5 +100,6 @@ def mobility_radius(dwell: DataFrame, sites: DataFrame) -> DataFrame:
     placed = with_coordinates(per_cell, sites)
     centres = placed.groupBy("imsi").agg(F.count("*").alias("cells"), centre("latitude"), centre("longitude"))
     km = distance_km("latitude", "longitude", "centre_latitude", "centre_longitude")
-    radius = F.sqrt(weighted_mean(F.pow(km, 2)))
-    return lookup(placed, centres, ["imsi"]).groupBy(*centres.columns).agg(radius.alias("radius_km"))
+    carried = [F.first(name).alias(name) for name in ("cells", "centre_latitude", "centre_longitude")]
+    radius = F.sqrt(weighted_mean(F.pow(km, 2))).alias("radius_km")
+    return lookup(placed, centres, ["imsi"]).groupBy("imsi").agg(*carried, radius)

@@ -2,7 +2,7 @@
 
 A phone lying on a table is passed back and forth between the cells that reach it, which chops one stay into dozens.
 The noise is removed in three steps: cells are grouped into places, brief excursions that come straight back are
-folded into the stay around them, and what is still too short to be a stay becomes part of a trip.
+folded into the stay around them, and places that are only passed through become part of a trip.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import MINUTE, seconds_between
+from trailgauge.functions.clock import HOUR, MINUTE, seconds_between
 from trailgauge.functions.columns import most_by
 from trailgauge.operators.network.cells import handovers
 from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS
@@ -58,34 +58,43 @@ def fold_flickers(runs: DataFrame, max_flicker: int) -> DataFrame:
     return corrected.withColumns({"loc": F.coalesce("true_loc", "loc"), "flickers": moved}).drop("true_loc")
 
 
-def stays_and_trips(
+def true_stays(
     positions: DataFrame,
     sites: DataFrame,
     min_stay: int = 10 * MINUTE,
     max_flicker: int = 5 * MINUTE,
     max_silence: int = MAX_SILENCE_SECONDS,
 ) -> DataFrame:
-    """Each subscriber's time line as segments of ``kind`` ``stay``, with a ``loc``, or ``trip``, without.
+    """Each subscriber's stays at a ``loc``, from the first signal there to the last.
 
-    Every position with a subscriber and a cell counts in the ``signals`` of exactly one segment. A segment lasts until
-    the next one starts, unless the phone falls silent first. A cell that belongs to no place is a place of its own.
+    A place that is left for another within ``min_stay`` seconds was only passed through. A silence of more than
+    ``max_silence`` seconds ends a stay. A cell that belongs to no place is a place of its own.
     """
     positions = materialize(positions.where((F.col("imsi") != "") & (F.col("cgi") != "")))
     placed = lookup(positions, materialize(cell_places(positions, sites)), ["cgi"], "left")
     spans = as_spans(placed).withColumns({"loc": F.coalesce("loc", "cgi"), "signals": F.lit(1)})
     runs = materialize(collapse_runs(spans, ["imsi"], "loc", max_gap=max_silence, sums=["signals"]))
 
-    counts = ["signals", "flickers"]
-    steady = collapse_runs(fold_flickers(runs, max_flicker), ["imsi"], "loc", max_gap=max_silence, sums=counts)
-    stays_on = seconds_between("end_ts", "next_start_ts") <= max_silence
-    lasting = materialize(steady).withColumn("end_ts", F.when(stays_on, F.col("next_start_ts")).otherwise(F.col("end_ts")))
-    judged = lasting.withColumn("loc", F.when(seconds_between("start_ts", "end_ts") >= min_stay, F.col("loc")))
-    return collapse_runs(judged, ["imsi"], "loc", max_gap=0, sums=counts).select(
-        "imsi",
-        "start_ts",
-        "end_ts",
-        F.when(F.col("loc").isNull(), "trip").otherwise("stay").alias("kind"),
-        "loc",
-        (seconds_between("start_ts", "end_ts") / MINUTE).alias("minutes"),
-        *counts,
+    def merged(pieces: DataFrame) -> DataFrame:
+        return materialize(collapse_runs(pieces, ["imsi"], "loc", max_gap=max_silence, sums=["signals", "flickers"]))
+
+    is_passing = F.coalesce(seconds_between("start_ts", "next_start_ts") < min_stay, F.lit(False))
+    return merged(merged(fold_flickers(runs, max_flicker)).where(~is_passing))
+
+
+def stays_and_trips(stays: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
+    """A time line of :func:`true_stays` and of the trips between them, told apart by ``kind``.
+
+    A trip leads from ``loc`` to a different ``next_loc`` within ``max_trip`` seconds. It is timed from the last signal
+    at the one to the first at the other, so its ``minutes`` are an upper bound, and those of a stay a lower bound.
+    """
+    arrivals = stays.select("imsi", F.col("start_ts").alias("next_start_ts"), F.col("loc").alias("next_loc"))
+    trips = (
+        stays.join(arrivals, ["imsi", "next_start_ts"])
+        .select("imsi", F.col("end_ts").alias("start_ts"), F.col("next_start_ts").alias("end_ts"), "loc", "next_loc")
+        .where((F.col("loc") != F.col("next_loc")) & (seconds_between("start_ts", "end_ts") <= max_trip))
     )
+    kind = F.when(F.col("next_loc").isNull(), "stay").otherwise("trip").alias("kind")
+    minutes = (seconds_between("start_ts", "end_ts") / MINUTE).alias("minutes")
+    both = stays.unionByName(trips, allowMissingColumns=True).fillna(0, ["signals", "flickers"])
+    return both.select("imsi", kind, "start_ts", "end_ts", "loc", "next_loc", minutes, "signals", "flickers")

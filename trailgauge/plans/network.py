@@ -187,7 +187,7 @@ def mobility_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's stays and trips, with the flicker between cells removed."""
     data = DataFolder(spark, data_dir)
-    return trajectories.stays_and_trips(_positions(data), data.cell_sites())
+    return trajectories.stays_and_trips(trajectories.true_stays(_positions(data), data.cell_sites()))
 
 
 def handset_history(spark: SparkSession, data_dir: str) -> DataFrame:

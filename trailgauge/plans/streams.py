@@ -10,10 +10,9 @@ from trailgauge.operators.movement import model
 from trailgauge.plans import defaults
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.lines import split_by_arrival
-from trailgauge.sources.signals import SIGNAL_SCHEMA
 from trailgauge.sources.visits import parse_visits
 from trailgauge.storage.scratch import scratch_folder
-from trailgauge.storage.tables import publish_table, read_loaded
+from trailgauge.storage.tables import publish_table
 from trailgauge.streaming import movement, network, web
 from trailgauge.streaming.runner import StreamJob, replay
 
@@ -31,7 +30,7 @@ def stream_web_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running referrer report, with each host's first and last arrival."""
-    return web.referrer_table(spark, _replayed(web.referrer_counts, DataFolder(spark, data_dir).access_lines())).read()
+    return web.read_referrer_counts(spark, _replayed(web.referrer_counts, DataFolder(spark, data_dir).access_lines()))
 
 
 def stream_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def stream_web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_signal_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signal that arrived on time, once."""
     folder = _replayed(network.load_signals, DataFolder(spark, data_dir).signal_lines())
-    return read_loaded(spark, f"{folder}/signals", SIGNAL_SCHEMA)
+    return network.read_loaded_signals(spark, folder)
 
 
 def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_last_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's last known cell."""
     folder = _replayed(network.last_cells, DataFolder(spark, data_dir).signal_lines())
-    return network.last_cell_table(spark, folder).read()
+    return network.read_last_cells(spark, folder)
 
 
 def stream_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:

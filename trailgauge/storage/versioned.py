@@ -31,6 +31,14 @@ class VersionedTable:
     bucket_by: str | None = None
     buckets: int = 8
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the layout that its latest note records."""
+        notes = files.list_names(spark, f"{path}/_versions")
+        if not notes:
+            raise ValueError(f"{path} is not a versioned table")
+        return cls(spark, path, **files.read_json(spark, f"{path}/_versions/{max(notes, key=int)}")["layout"])
+
     def versions(self) -> list[int]:
         return sorted(int(name) for name in files.list_names(self.spark, f"{self.path}/_versions"))
 
@@ -44,7 +52,9 @@ class VersionedTable:
     def partitions(self, version: int | None = None) -> dict[str, int]:
         """For each partition, the version that last wrote it, as of ``version`` (default: the latest)."""
         version = max(self.versions(), default=None) if version is None else version
-        return {} if version is None else files.read_json(self.spark, f"{self.path}/_versions/{version}")
+        if version is None:
+            return {}
+        return files.read_json(self.spark, f"{self.path}/_versions/{version}")["partitions"]
 
     def read(self, version: int | None = None, only: Sequence[str] | None = None) -> DataFrame:
         """The rows as of ``version`` (default: the latest), from all partitions or ``only`` the named ones."""
@@ -65,7 +75,8 @@ class VersionedTable:
             replace_partitions(stamped, self.path, self._partition_column, "version")
         written = [name for name in touched if files.exists(self.spark, f"{self.path}/{name}/version={version}")]
         current.update(dict.fromkeys(written, version))
-        files.write_json(self.spark, f"{self.path}/_versions/{version}", current)
+        layout = {"schema": self.schema, "bucket_by": self.bucket_by, "buckets": self.buckets}
+        files.write_json(self.spark, f"{self.path}/_versions/{version}", {"layout": layout, "partitions": current})
 
     def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> None:
         """Insert ``changes`` in place of all stored rows with the same ``keys``."""

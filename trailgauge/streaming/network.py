@@ -13,7 +13,7 @@ from trailgauge.jobs.stores import DwellStore
 from trailgauge.operators.network.dwell import in_minutes
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
 from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import LOADED, replace_partitions, with_outcome
+from trailgauge.storage.tables import LOADED, read_loaded, replace_partitions, with_outcome
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
@@ -43,6 +43,10 @@ def load_signals(
     return writer.format("parquet").partitionBy("outcome", "day").option("path", f"{folder}/signals")
 
 
+def read_loaded_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_loaded(spark, f"{folder}/signals", SIGNAL_SCHEMA)
+
+
 def dwell_time(
     lines: DataFrame, folder: str, slots: TimeSlots = DEFAULT_SLOTS, max_delay: int = MAX_DELAY_SECONDS
 ) -> DataStreamWriter:
@@ -62,7 +66,7 @@ def read_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
     return in_minutes(DwellStore(spark, folder).table.read())
 
 
-def last_cell_table(spark: SparkSession, folder: str) -> VersionedTable:
+def _last_cell_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "imsi string, cgi string, first_ts timestamp_ntz, last_ts timestamp_ntz"
     return VersionedTable(spark, f"{folder}/last_cells", schema, bucket_by="imsi")
 
@@ -74,9 +78,13 @@ def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        last_cell_table(changed.sparkSession, folder).upsert(batch_id, changed, ["imsi"])
+        _last_cell_table(changed.sparkSession, folder).upsert(batch_id, changed, ["imsi"])
 
     usable = parse_signals(lines).where((F.col("imsi") != "") & (F.col("cgi") != "") & ~is_future_dated())
     latest = F.max(F.struct("ts", "cgi"))
     cells = usable.groupBy("imsi").agg(latest["cgi"].alias("cgi"), F.min("ts").alias("first_ts"), latest["ts"].alias("last_ts"))
     return checkpointed(cells, folder).outputMode("update").foreachBatch(upsert)
+
+
+def read_last_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return _last_cell_table(spark, folder).read()

@@ -35,7 +35,7 @@ def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
     return WebFigureStore(spark, folder, hourly=True).table.read().select("hour_start", *kpis.FIGURES)
 
 
-def referrer_table(spark: SparkSession, folder: str) -> VersionedTable:
+def _referrer_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "referrer_host string, hits bigint, first_arrived_at timestamp_ntz, last_arrived_at timestamp_ntz"
     return VersionedTable(spark, f"{folder}/referrers", schema, bucket_by="referrer_host")
 
@@ -44,7 +44,7 @@ def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep hits and first and last arrival per referring host current. The state is one row per host."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        referrer_table(changed.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
+        _referrer_table(changed.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
 
     attributed = kpis.with_referrer_host(kpis.exclude_requests(parse_log(lines)))
     hosts = attributed.groupBy("referrer_host").agg(
@@ -55,6 +55,10 @@ def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
     return checkpointed(hosts, folder).outputMode("update").foreachBatch(upsert)
 
 
+def read_referrer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _referrer_table(spark, folder).read()
+
+
 def visitor_sessions(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS) -> DataStreamWriter:
     """Keep the sessions of on-time page views current.
 
