@@ -156,7 +156,10 @@ def test_embeddings(spark, data, has_patterns):
         return sorted(set(among) - {loc}, key=lambda other: (-vectors[loc] @ vectors[other], other))
 
     busiest = max(rows, key=lambda row: row[1])[0]
-    assert [row.loc for row in embeddings.similar_places(result, busiest, 3).collect()] == nearest(busiest, vectors)[:3]
+    for asked, loc in (("", busiest), (rows[0][0], rows[0][0])):
+        expected = [(loc, other, vectors[loc] @ vectors[other]) for other in nearest(loc, vectors)[:3]]
+        assert_rows(embeddings.similar_places(result, asked, 3), expected)
+    assert_rows(embeddings.similar_places(result, "Nowhere"), [])
     if has_patterns:
         # The model never sees the register, yet a place's nearest neighbour mostly lies in its own district.
         registered = sql_rows(data.path, "SELECT loc, min(district) FROM cell_sites WHERE district NOT NULL GROUP BY 1")

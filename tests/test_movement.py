@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support import assert_rows, frame, text_folder, written_text
-from trailgauge.jobs import movement
+from tests.support import assert_rows, frame, lines_frame, text_folder, written_text
+from trailgauge.jobs import movement, network
 from trailgauge.operators.movement import model, patterns, prediction
 from trailgauge.sources.visits import read_visits
 
@@ -28,6 +28,7 @@ SIGNALS = {
     "POS_1": ["1\te\t0\tc1\t2024-03-12 08:30:00", "1\te\t0\tc2\t2024-03-12 16:00:00", "1\te\t0\tc3\t2024-03-12 16:20:00"],
     "NET_1": ["1\te\tc1\t2024-03-12 16:35:00", "1\te\tc1\t2024-03-12 23:59:00"],
 }
+SITES = [("c1", "Home"), ("c2", "Mill"), ("c3", "Mill")]
 
 
 def visits_at(spark, tmp_path, histories):
@@ -69,14 +70,21 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, tmp_path, monkey
     def stop(*_):
         raise InterruptedError
 
-    sites = frame(spark, [("c1", "Home"), ("c2", "Mill"), ("c3", "Mill")], "cgi string, loc string")
+    sites = frame(spark, SITES, "cgi string, loc string")
     output = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(movement, "write_visits", stop)
+        patch.setattr(movement, "main_places", stop)
         movement.run_signals_to_next_locations(spark, text_folder(tmp_path / "in", SIGNALS), sites, str(output))
     assert [stage.name for stage in output.iterdir()] == ["dwell"]
 
     result = movement.run_signals_to_next_locations(spark, str(tmp_path / "no longer needed"), sites, str(output))
     assert_rows(result, [("Home", "Mill", 1, 1.0), ("Mill", "Home", 1, 1.0)])
-    visits = ["1|2024-03-12 00-09|Home", "1|2024-03-12 09-17|Mill", "1|2024-03-12 17-24|Home"]
-    assert sorted(written_text(output / "visits").splitlines()) == visits
+    assert sorted(stage.name for stage in output.iterdir()) == ["dwell", "model", "visits"]
+
+
+def test_exported_visits_feed_the_next_location_job(spark, tmp_path):
+    output = tmp_path / "visits"
+    network.export_visits(lines_frame(spark, SIGNALS), frame(spark, SITES, "cgi string, loc string"), str(output))
+    lines = ["1|2024-03-12 00-09|Home", "1|2024-03-12 09-17|Mill", "1|2024-03-12 17-24|Home"]
+    assert sorted(written_text(output).splitlines()) == lines
+    assert_rows(movement.run_next_locations(spark, str(output)), [("Home", "Mill", 1, 1.0), ("Mill", "Home", 1, 1.0)])

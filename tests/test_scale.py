@@ -22,6 +22,7 @@ def final_plan(result):
         ("cell_stays", 3),
         ("impossible_travel", 4),
         ("mobility_radius", 6),
+        ("net_last_position", 5),
         ("next_locations_by_hour", 5),
         ("phone_off_periods", 2),
         ("session_sources", 3),

@@ -1,8 +1,10 @@
 """Denoising recovers a known itinerary from flickering signals."""
 
 import random
+from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
+from statistics import fmean
 
 from tests.support import assert_rows, at, frame, rows_of, sql_rows
 from trailgauge.operators.network import trajectories
@@ -48,3 +50,13 @@ def test_time_lines_are_consistent_and_much_shorter_than_the_raw_ones(spark, dat
                 assert end < start
     ((raw,),) = sql_rows(data_dir, "SELECT count(*) FROM stays", stays="cell_stays")
     assert 0 < sum(row[1] == "stay" for row in segments) < 0.6 * raw
+
+
+def test_trip_flows_add_up_the_trips(spark, awkward_dir, audited):
+    flows = defaultdict(list)
+    for imsi, kind, _, end, loc, next_loc, minutes, *_ in rows_of(network.trajectory_denoising(spark, awkward_dir)):
+        if kind == "trip":
+            flows[loc, next_loc, end.hour].append((imsi, minutes))
+    expected = [(*key, len(trips), len(dict(trips)), fmean(m for _, m in trips)) for key, trips in flows.items()]
+    assert expected
+    assert_rows(audited(network.trip_flows(spark, awkward_dir)), expected)

@@ -32,7 +32,9 @@ def checked_date(text: str) -> str:
 
 
 def shift_date(date: str, days: int) -> str:
-    return (datetime.date.fromisoformat(date) + datetime.timedelta(days=days)).isoformat()
+    """The date ``days`` later, held within the years 1 to 9999."""
+    ordinal = datetime.date.fromisoformat(date).toordinal() + days
+    return datetime.date.fromordinal(min(max(ordinal, 1), datetime.date.max.toordinal())).isoformat()
 
 
 def wall_clock(text: str) -> Column:

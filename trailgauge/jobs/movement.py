@@ -11,17 +11,20 @@ from trailgauge.operators.movement import model
 from trailgauge.operators.network.dwell import dedupe_signals, dwell_seconds
 from trailgauge.operators.network.subscribers import main_places
 from trailgauge.sources.signals import parse_signals, read_signal_lines
-from trailgauge.sources.visits import read_visits
+from trailgauge.sources.visits import normalize_visits, read_visits
 from trailgauge.storage import files
-from trailgauge.storage.reports import write_visits
 from trailgauge.storage.tables import publish_table
 
 logger = logging.getLogger(__name__)
 
 
+def _next_locations(visits: DataFrame, k: int) -> DataFrame:
+    return model.top_next_locations(model.transition_counts(model.find_moves(visits)), k)
+
+
 def run_next_locations(spark: SparkSession, visits: str, k: int = 3) -> DataFrame:
     """The ``k`` likeliest next places from each place, from a visit file or a folder of them."""
-    return model.top_next_locations(model.transition_counts(model.find_moves(read_visits(spark, visits))), k)
+    return _next_locations(read_visits(spark, visits), k)
 
 
 def run_signals_to_next_locations(
@@ -37,11 +40,15 @@ def run_signals_to_next_locations(
         logger.info("stage %s: %s", stage, "already finished" if done else "running")
         return not done
 
+    def stored(stage: str) -> DataFrame:
+        return spark.read.parquet(f"{output}/{stage}")
+
     if is_pending("dwell"):
         positions = dedupe_signals(parse_signals(read_signal_lines(spark, folder), slots))
         publish_table(dwell_seconds(positions, slots), f"{output}/dwell")
     if is_pending("visits"):
-        write_visits(main_places(spark.read.parquet(f"{output}/dwell"), sites), f"{output}/visits")
+        publish_table(main_places(stored("dwell"), sites), f"{output}/visits")
     if is_pending("model"):
-        publish_table(run_next_locations(spark, f"{output}/visits", k), f"{output}/model")
-    return spark.read.parquet(f"{output}/model")
+        visits = normalize_visits(stored("visits").withColumnRenamed("time_text", "time"))
+        publish_table(_next_locations(visits, k), f"{output}/model")
+    return stored("model")

@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailgauge.functions.clock import checked_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
@@ -16,7 +15,7 @@ from trailgauge.operators.network.subscribers import main_places
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals, read_signal_lines
 from trailgauge.storage import files, reports
 from trailgauge.storage.scratch import materialize
-from trailgauge.storage.tables import replace_partitions, with_outcome
+from trailgauge.storage.tables import load_delivery, with_outcome
 
 logger = logging.getLogger(__name__)
 
@@ -58,5 +57,4 @@ def load_signals(lines: DataFrame, table: str, delivery: int = 1, slots: TimeSlo
     Loading a delivery again replaces its own rows and no others. Read the table with ``storage.tables.read_loaded``
     and ``read_quarantine``.
     """
-    rows = with_outcome(check_signals(lines, slots), StructType.fromDDL(SIGNAL_SCHEMA).names)
-    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), table, "outcome", "day", "delivery")
+    load_delivery(with_outcome(check_signals(lines, slots), SIGNAL_SCHEMA), table, delivery)

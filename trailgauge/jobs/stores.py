@@ -13,11 +13,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import add_seconds, hour_start
+from trailgauge.functions.clock import add_seconds, hour_start, shift_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.operators.movement import model
 from trailgauge.operators.network import dwell
 from trailgauge.operators.web import kpis, sessions
+from trailgauge.storage import files
 from trailgauge.storage.scratch import cached
 from trailgauge.storage.tables import partition_names, read_partitions, replace_partitions
 from trailgauge.storage.versioned import VersionedTable
@@ -27,14 +28,26 @@ class _History:
     """The rows that deliveries have filed, by day. Those of a delivery that never committed stay invisible."""
 
     def __init__(self, table: VersionedTable, path: str, schema: str):
-        self.table, self.path, self.schema = table, path, f"{schema}, day date, delivery int"
+        self.table = table
+        self.path = path
+        self.schema = f"{schema}, day date, delivery bigint"
 
-    def file(self, delivery: int, rows: DataFrame) -> None:
+    def file(self, delivery: int, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Store a delivery's rows; returns the stored copy and the names of the day partitions that it falls into."""
         replace_partitions(rows.withColumn("delivery", F.lit(delivery)), self.path, "day", "delivery")
+        days = files.folders_holding(self.table.spark, self.path, f"delivery={delivery}")
+        return self._read(f"{day}/delivery={delivery}" for day in days), days
 
-    def read(self, days: Iterable[str]) -> DataFrame:
-        rows = read_partitions(self.table.spark, self.path, self.schema, days)
-        return rows.where(F.col("delivery").isin(self.table.versions()))
+    def committed(self, days: Iterable[str]) -> DataFrame:
+        """What the finished deliveries have filed under the named day partitions."""
+        finished = self.table.versions()
+        if not finished:
+            return self._read([])
+        present = sorted(set(days).intersection(files.list_names(self.table.spark, self.path)))
+        return self._read(present).where(f"delivery IN ({', '.join(map(str, finished))})")
+
+    def _read(self, partitions: Iterable[str]) -> DataFrame:
+        return read_partitions(self.table.spark, self.path, self.schema, partitions)
 
 
 class WebFigureStore:
@@ -43,40 +56,41 @@ class WebFigureStore:
     def __init__(self, spark: SparkSession, folder: str, hourly: bool = False):
         hour = "hour_start timestamp_ntz, " if hourly else ""
         sums = "requests bigint, page_views bigint, bytes_served bigint"
+        schema = f"day date, {hour}{sums}, unique_ips bigint, last_delivery bigint"
         self.keys = ["day", "hour_start"] if hourly else ["day"]
-        self.table = VersionedTable(spark, f"{folder}/figures", f"day date, {hour}{sums}, unique_ips bigint, last_delivery int")
+        self.table = VersionedTable(spark, f"{folder}/figures", schema)
         # Unique addresses cannot be added up, so the figures are also kept per address.
         self.history = _History(self.table, f"{folder}/addresses", f"{hour}ip string, {sums}, is_person boolean")
 
     def apply(self, delivery: int, requests: DataFrame) -> None:
         if self.table.is_applied(delivery):
             return
-        with cached(kpis.address_figures(requests.withColumn("hour_start", hour_start("ts")), self.keys)) as new:
-            self.history.file(delivery, new)
-            days = partition_names(new, "day")
-            known = self.history.read(days).unionByName(new.withColumn("delivery", F.lit(delivery)))
-            addresses = kpis.merge_address_figures(known, self.keys, F.max("delivery").alias("delivery"))
-            figures = kpis.total_figures(addresses, self.keys, F.max("delivery").alias("last_delivery"))
-            self.table.commit(delivery, figures, days)
+        timed = requests.withColumn("hour_start", hour_start("ts"))
+        new, days = self.history.file(delivery, kpis.address_figures(timed, self.keys))
+        known = self.history.committed(days).unionByName(new)
+        addresses = kpis.merge_address_figures(known, self.keys, F.max("delivery").alias("delivery"))
+        figures = kpis.total_figures(addresses, self.keys, F.max("delivery").alias("last_delivery"))
+        self.table.commit(delivery, figures, days)
 
 
 class WebSessionStore:
     """Visitor sessions, by the day on which they end. A late page view may extend a session or join two."""
 
+    SCHEMA = "ip string, user_agent string, start_ts timestamp_ntz, end_ts timestamp_ntz, page_views bigint, day date"
+
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = sessions.IDLE_SECONDS):
-        schema = "ip string, user_agent string, start_ts timestamp_ntz, end_ts timestamp_ntz, page_views bigint, day date"
-        self.table = VersionedTable(spark, f"{folder}/sessions", schema)
         self.idle_seconds = idle_seconds
+        self.table = VersionedTable(spark, f"{folder}/sessions", self.SCHEMA, settings=f"idle {idle_seconds} seconds")
 
     def apply(self, delivery: int, requests: DataFrame) -> None:
         if self.table.is_applied(delivery):
             return
         with cached(self._sessionize(sessions.page_view_spans(requests))) as new:
             # A session that ended more than the idle time before the delivery's first page view is out of its reach.
-            (first_day,) = new.agg(F.min(add_seconds("start_ts", -self.idle_seconds)).cast("date").cast("string")).first()
-            in_reach = [day for day in self.table.partitions() if first_day and day >= f"day={first_day}"]
-            merged = self._sessionize(self.table.read(only=in_reach).unionByName(new))
-            self.table.commit(delivery, merged, sorted({*in_reach, *partition_names(new, "day")}))
+            reach = F.array(add_seconds("start_ts", -self.idle_seconds).cast("date"), "day")
+            days = partition_names(new.select(F.explode(reach).alias("day")), "day")
+            days += [day for day in self.table.partitions() if days and day > days[0] and day not in days]
+            self.table.commit(delivery, self._sessionize(self.table.read(only=days).unionByName(new)), days)
 
     def _sessionize(self, spans: DataFrame) -> DataFrame:
         merged = sessions.sessionize(spans, self.idle_seconds, page_views=F.sum("page_views"))
@@ -86,23 +100,24 @@ class WebSessionStore:
 class DwellStore:
     """Dwell ``seconds`` by day. A signal affects only its own subscriber's slot, so only those slots are redone."""
 
+    SCHEMA = "imsi string, day date, cgi string, slot string, seconds bigint"
+    POSITION_SCHEMA = "imsi string, ts timestamp_ntz, cgi string, slot string"
+
     def __init__(self, spark: SparkSession, folder: str, slots: TimeSlots = DEFAULT_SLOTS):
         self.slots = slots
-        self.table = VersionedTable(spark, f"{folder}/dwell", "imsi string, day date, cgi string, slot string, seconds bigint")
-        self.history = _History(self.table, f"{folder}/positions", "imsi string, ts timestamp_ntz, cgi string, slot string")
+        self.table = VersionedTable(spark, f"{folder}/dwell", self.SCHEMA, settings=f"timepoints {slots.timepoints}")
+        self.history = _History(self.table, f"{folder}/positions", self.POSITION_SCHEMA)
 
     def apply(self, delivery: int, signals: DataFrame) -> None:
         if self.table.is_applied(delivery):
             return
         group = ["day", "slot", "imsi"]
-        with cached(dwell.with_day_and_slot(dwell.dedupe_signals(signals), self.slots)) as new:
-            self.history.file(delivery, new)
-            days = partition_names(new, "day")
-            touched = new.select(group).distinct()
-            earlier = self.history.read(days).join(touched, group, "left_semi").select(new.columns)
-            redone = dwell.dwell_seconds(dwell.dedupe_signals(earlier.union(new)), self.slots)
-            kept = self.table.read(only=days).join(touched, group, "left_anti")
-            self.table.commit(delivery, kept.unionByName(redone), days)
+        new, days = self.history.file(delivery, dwell.with_day_and_slot(dwell.dedupe_signals(signals), self.slots))
+        touched = new.select(group).distinct()
+        earlier = self.history.committed(days).join(touched, group, "left_semi")
+        redone = dwell.dwell_seconds(earlier.unionByName(new), self.slots)
+        kept = self.table.read(only=days).join(touched, group, "left_anti")
+        self.table.commit(delivery, kept.unionByName(redone), days)
 
 
 class MovementModelStore:
@@ -112,31 +127,33 @@ class MovementModelStore:
     new visits and the stored ones near them, less the moves among those stored ones alone.
     """
 
+    SCHEMA = "loc string, next_loc string, cnt bigint, total bigint, probability double"
+    VISIT_SCHEMA = "imsi string, ts timestamp_ntz, loc string, copies bigint"
+
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "loc string, next_loc string, cnt bigint, total bigint, probability double"
-        self.table = VersionedTable(spark, f"{folder}/model", schema, bucket_by="loc")
-        self.history = _History(self.table, f"{folder}/visits", "imsi string, ts timestamp_ntz, loc string, copies bigint")
+        self.table = VersionedTable(spark, f"{folder}/model", self.SCHEMA, bucket_by="loc")
+        self.history = _History(self.table, f"{folder}/visits", self.VISIT_SCHEMA)
 
     def apply(self, delivery: int, visits: DataFrame) -> None:
         if self.table.is_applied(delivery):
             return
-        with cached(model.count_visits(visits).withColumn("day", F.col("ts").cast("date"))) as new:
-            self.history.file(delivery, new)
-            with cached(self._count_changes(new, self._stored_near(new))) as changes:
-                buckets = self.table.touched_by(changes)
-                entries = self.table.read(only=buckets).select(changes.columns).union(changes)
-                counts = entries.groupBy("loc", "next_loc").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
-                self.table.commit(delivery, model.transition_probabilities(counts), buckets)
-
-    def _stored_near(self, new: DataFrame) -> DataFrame:
+        new, days = self.history.file(delivery, model.count_visits(visits).withColumn("day", F.col("ts").cast("date")))
+        with cached(self._count_changes(new, self._stored_near(new, days))) as changes:
+            buckets = self.table.touched_by(changes)
+            entries = self.table.read(only=buckets).select(changes.columns).union(changes)
+            counts = entries.groupBy("loc", "next_loc").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
+            self.table.commit(delivery, model.transition_probabilities(counts), buckets)
+
+    def _stored_near(self, new: DataFrame, days: list[str]) -> DataFrame:
+        around = [f"day={shift_date(day.removeprefix('day='), step)}" for day in days for step in (-1, 0, 1)]
         first, last = (add_seconds("ts", way * model.BREAK_SECONDS).cast("date") for way in (-1, 1))
-        near = new.select("imsi", F.explode(F.sequence(first, last)).alias("day"))
-        return self.history.read(partition_names(near, "day")).join(near.distinct(), ["imsi", "day"], "left_semi")
+        near = new.select("imsi", F.explode(F.array(first, last)).alias("day")).distinct()
+        return self.history.committed(around).join(near, ["imsi", "day"], "left_semi")
 
     @staticmethod
     def _count_changes(new: DataFrame, stored: DataFrame) -> DataFrame:
         # Both time lines are paired in one pass: sign 1 is the one with the new visits, -1 the one without.
-        both = stored.withColumn("sign", F.explode(F.lit([1, -1]))).drop("delivery").unionByName(new.withColumn("sign", F.lit(1)))
+        both = stored.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(new.withColumn("sign", F.lit(1)))
         counted = both.groupBy("imsi", "sign", "ts", "loc").agg(F.sum("copies").alias("copies"))
         moves = model.moves_of_counted(counted, keys=("imsi", "sign"))
         return model.transition_counts(moves.withColumn("weight", F.col("weight") * F.col("sign"))).where("cnt != 0")

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.operators.web import kpis
 from trailgauge.sources.access_log import REQUEST_SCHEMA, check_requests, read_log
 from trailgauge.storage.reports import write_kpi
-from trailgauge.storage.tables import replace_partitions, with_outcome
+from trailgauge.storage.tables import load_delivery, with_outcome
 
 
 def run_page_views(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> None:
@@ -41,5 +39,4 @@ def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: Traffi
     Loading a delivery again replaces its own rows and no others. Read the table with ``storage.tables.read_loaded``
     and ``read_quarantine``.
     """
-    rows = with_outcome(check_requests(lines, rules), StructType.fromDDL(REQUEST_SCHEMA).names)
-    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), table, "outcome", "day", "delivery")
+    load_delivery(with_outcome(check_requests(lines, rules), REQUEST_SCHEMA), table, delivery)

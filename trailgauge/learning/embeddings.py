@@ -66,9 +66,11 @@ def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, s
     return places.join(measured, "id").select("loc", "visits", vector.alias("vector"))
 
 
-def similar_places(embeddings: DataFrame, loc: str | Column, k: int = 10) -> DataFrame:
-    """The ``k`` other places closest to the place named ``loc``, with their ``similarity``; none if it is unknown."""
-    is_target = F.col("loc") == F.lit(loc)
-    others = embeddings.where(~is_target).withColumn("target", embeddings.where(is_target).select("vector").scalar())
-    compared = others.select("loc", "visits", cosine(F.col("vector"), F.col("target")).alias("similarity"))
-    return compared.dropna(subset=["similarity"]).orderBy(F.desc("similarity"), "loc").limit(k)
+def similar_places(embeddings: DataFrame, loc: str = "", k: int = 10) -> DataFrame:
+    """The ``k`` places closest to ``loc``, or to the busiest place, with their ``similarity``; none if it is unknown."""
+    named = embeddings.where(F.col("loc") == loc) if loc else embeddings
+    target = named.orderBy(F.desc("visits"), "loc").limit(1).select(F.struct("loc", "vector")).scalar()
+    others = embeddings.withColumn("target", target).where(F.col("loc") != F.col("target.loc"))
+    similarity = cosine(F.col("vector"), F.col("target.vector")).alias("similarity")
+    compared = others.select("target.loc", F.col("loc").alias("similar_loc"), similarity)
+    return compared.orderBy(F.desc("similarity"), "similar_loc").limit(k)

@@ -8,6 +8,7 @@ by regression on the last week of the training moves, with shares taken from the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -43,31 +44,27 @@ class NextLocationModel:
     weights: dict[str, float]
 
 
+@cache
 def _situations() -> Column:
-    """One ``situation`` struct per context, in which the attributes that the context ignores are null."""
+    """One row per context: its number, and a hash of the ``situation`` as far as that context looks at it."""
     values = {"imsi": F.col("imsi"), "loc": F.col("loc"), "hour": F.hour("ts"), "weekend": is_weekend("ts")}
-    situations = [
-        F.struct(F.lit(number).alias("context"), *[F.when(F.lit(name in used), value).alias(name) for name, value in values.items()])
-        for number, used in enumerate(CONTEXTS.values())
-    ]
-    return F.explode(F.array(*situations)).alias("situation")
+    keys = [F.xxhash64(F.lit(name), *[values[attribute] for attribute in used]) for name, used in CONTEXTS.items()]
+    return F.posexplode(F.array(*keys)).alias("context", "situation")
 
 
 def _shares(moves: DataFrame) -> DataFrame:
     counts = markov.count_transitions(moves.select(_situations(), "next_loc", "weight"), ["situation"], "next_loc")
     likeliest = markov.likeliest(counts, ["situation"], "next_loc", PLACES_PER_CONTEXT)
-    # cnt / (total + 1): a situation seen only once or twice is trusted less.
+    # This is cnt / (total + 1): a situation seen only once or twice is trusted less.
     share = 1 / (1 / F.col("probability") + 1 / F.col("cnt"))
     return likeliest.select("situation", F.col("next_loc").alias("candidate"), share.alias("share"))
 
 
 def _candidates(cases: DataFrame, shares: DataFrame) -> DataFrame:
     """Each case's candidate places, with one share column per context."""
-    features = [
-        F.max(F.when(F.col("situation.context") == number, F.col("share")).otherwise(0.0)).alias(name)
-        for number, name in enumerate(CONTEXTS)
-    ]
-    return lookup(cases.select("*", _situations()), shares, ["situation"]).groupBy(*cases.columns, "candidate").agg(*features)
+    features = [F.expr(f"max(IF(context = {number}, share, 0))").alias(name) for number, name in enumerate(CONTEXTS)]
+    proposals = lookup(cases.select("*", _situations()), shares, ["situation"])
+    return proposals.groupBy(*cases.columns, "candidate").agg(*features)
 
 
 def train(moves: DataFrame, split: str) -> NextLocationModel:

@@ -33,15 +33,18 @@ def with_day_and_slot(positions: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) ->
 
 
 def dwell_intervals(positions: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
-    """Add ``day``, ``slot`` and ``gap_seconds``, the time until the subscriber's next position or the slot's end."""
+    """Add ``day``, ``slot`` and ``gap_seconds``, the time until the subscriber's next position or the slot's end.
+
+    Should several deliveries each hold a position for one second, all but the greatest cell get a gap of 0.
+    """
     slotted = with_day_and_slot(positions, slots)
-    next_ts = F.lead("ts").over(Window.partitionBy("day", "slot", "imsi").orderBy("ts"))
+    next_ts = F.lead("ts").over(Window.partitionBy("day", "slot", "imsi").orderBy("ts", "cgi"))
     return slotted.withColumn("gap_seconds", seconds_between("ts", F.coalesce(next_ts, slots.end("ts"))))
 
 
 def mark_active(intervals: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
     """Add ``active``: whether the phone counts as on for the whole interval."""
-    return intervals.withColumn("active", F.col("gap_seconds") <= max_silence)
+    return intervals.withColumn("active", F.col("gap_seconds").between(1, max_silence))
 
 
 def active_intervals(intervals: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:

@@ -11,7 +11,6 @@ from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS
 from trailgauge.operators.relational import lookup, totals_for_labels
 from trailgauge.operators.sequences import overlapping_buckets
 from trailgauge.sources.signals import check_signals, split_signal_lines, with_signal_time
-from trailgauge.storage.scratch import materialize
 
 # The counters of a dwell run. No subscriber is ever skipped whole; USERSKIP stays for the tools that expect it.
 REJECT_REASONS = ("LINESKIP", "OUTOFTIMESKIP", "TIMESKIP", "USERSKIP")
@@ -85,15 +84,30 @@ def feed_quality(lines: DataFrame) -> DataFrame:
     )
 
 
+def register_audit(signals: DataFrame, sites: DataFrame) -> DataFrame:
+    """The cells that are ``unregistered``, ``unused`` or ``incomplete`` in the register, with the traffic at stake."""
+    usage = signals.groupBy("cgi").agg(F.count("*").alias("signals"), F.count_distinct("imsi").alias("subscribers"))
+    unknown_values = sum(F.col(name).isNull().cast("int") for name in sites.columns)
+    problem = (
+        F.when(F.col("unknown_values").isNull(), "unregistered")
+        .when(F.col("signals").isNull(), "unused")
+        .when(F.col("unknown_values") > 0, "incomplete")
+    )
+    compared = usage.join(sites.select("cgi", unknown_values.alias("unknown_values")), "cgi", "full")
+    return compared.select("cgi", problem.alias("problem"), "signals", "subscribers").dropna(subset="problem").fillna(0)
+
+
 def net_last_position(signals: DataFrame, max_age: int = MAX_SILENCE_SECONDS) -> DataFrame:
     """Match each internet access with the subscriber's latest position update of the last ``max_age`` seconds.
 
     This as-of join runs on one row per subscriber and second, day by day, and is then joined back to the accesses.
     """
-    reports = materialize(signals.select("imsi", "ts", "cgi", (F.col("feed") == "POS").alias("is_update")).distinct())
+    # Both flags share a column, so that both uses of the reports need the same columns and can share one shuffle.
+    feeds = F.bit_or(F.when(F.col("feed") == "POS", 1).otherwise(2)).alias("feeds")
+    is_update, is_access = F.col("feeds") != 2, F.col("feeds") != 1
+    reports = signals.groupBy("imsi", "ts", "cgi").agg(feeds)
     seconds = reports.groupBy("ts", "imsi").agg(
-        F.max(F.when(F.col("is_update"), F.col("cgi"))).alias("pos_cgi"),
-        F.bool_or(~F.col("is_update")).alias("has_access"),
+        F.max(F.when(is_update, F.col("cgi"))).alias("pos_cgi"), F.bool_or(is_access).alias("has_access")
     )
     update = F.when(F.col("pos_cgi").isNotNull(), F.struct(F.col("ts").alias("pos_ts"), "pos_cgi"))
     so_far = Window.partitionBy("bucket", "imsi").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
@@ -103,5 +117,5 @@ def net_last_position(signals: DataFrame, max_age: int = MAX_SILENCE_SECONDS) ->
         .where(F.col("is_own") & F.col("has_access") & (seconds_between("update.pos_ts", "ts") <= max_age))
         .select("imsi", "ts", "update.*")
     )
-    accesses = reports.where(~F.col("is_update")).drop("is_update")
+    accesses = reports.where(is_access).drop("feeds")
     return lookup(accesses, matches, ["ts", "imsi"], "left").withColumn("same_cell", F.col("pos_cgi") == F.col("cgi"))

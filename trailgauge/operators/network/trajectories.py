@@ -98,3 +98,16 @@ def stays_and_trips(stays: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
     minutes = (seconds_between("start_ts", "end_ts") / MINUTE).alias("minutes")
     both = stays.unionByName(trips, allowMissingColumns=True).fillna(0, ["signals", "flickers"])
     return both.select("imsi", kind, "start_ts", "end_ts", "loc", "next_loc", minutes, "signals", "flickers")
+
+
+def trip_flows(time_lines: DataFrame) -> DataFrame:
+    """From :func:`stays_and_trips`: the trips, their travellers and mean minutes per origin, destination and hour."""
+    return (
+        time_lines.where(F.col("kind") == "trip")
+        .groupBy("loc", "next_loc", F.hour("end_ts").alias("arrival_hour"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("imsi").alias("subscribers"),
+            F.avg("minutes").alias("mean_minutes"),
+        )
+    )

@@ -73,9 +73,36 @@ def session_sources(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Da
     )
 
 
+def _is_page() -> Column:
+    return ~F.col("path").rlike(ASSET_PATTERN)
+
+
+def landing_exit_pages(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Per page, the sessions that begin there, that end there, and that open no other page (``lone_views``)."""
+    pages = page_view_spans(requests).withColumns(
+        {
+            "pages": F.when(_is_page(), 1),
+            **dict.fromkeys(["landing", "exit"], F.when(_is_page(), F.struct("ts", "path"))),
+        }
+    )
+    sessions = sessionize(pages, idle_seconds, pages=F.sum("pages"), landing=F.min("landing"), exit=F.max("exit"))
+    ends = F.posexplode(F.array("landing.path", "exit.path")).alias("end", "path")
+    is_landing = F.col("end") == 0
+    return (
+        sessions.where("pages > 0")
+        .select("pages", ends)
+        .groupBy("path")
+        .agg(
+            F.count_if(is_landing).alias("landings"),
+            F.count_if(~is_landing).alias("exits"),
+            F.count_if(is_landing & (F.col("pages") == 1)).alias("lone_views"),
+        )
+    )
+
+
 def top_next_pages(requests: DataFrame, k: int = 3, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """The ``k`` pages that visitors most often open next from each page, within a session."""
-    pages = requests.where(F.col("is_page_view") & ~F.col("path").rlike(ASSET_PATTERN))
+    pages = requests.where(F.col("is_page_view") & _is_page())
     counted = markov.count_copies(pages, VISITOR, "path")
     pairs = markov.weighted_pairs(counted, VISITOR, "path", bucket_seconds=CLICK_BUCKET_SECONDS)
     clicks = pairs.where(seconds_between("ts", "next_ts") <= idle_seconds)

@@ -9,7 +9,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from trailgauge.plans import learning, movement, network, streams, web
+from trailgauge.plans import feeds, learning, movement, network, streams, web
 
 _SQL_FOLDER = resources.files("trailgauge.plans") / "sql"
 
@@ -18,7 +18,7 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query, by the name of its function."""
     return {
         name: function
-        for module in (web, network, movement, learning, streams)
+        for module in (web, network, movement, learning, streams, feeds)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

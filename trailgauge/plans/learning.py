@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailgauge.jobs import learning as jobs
+from trailgauge.learning import embeddings
 from trailgauge.plans import defaults
 from trailgauge.sources.datasets import DataFolder
 
@@ -45,6 +46,11 @@ def place_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.learn_embeddings(data.visits(), data.new_output("embeddings"))
 
 
+def similar_places(spark: SparkSession, data_dir: str, loc: str = "") -> DataFrame:
+    """The ten places whose vectors are closest to that of ``loc``, by default the busiest place."""
+    return embeddings.similar_places(place_embeddings(spark, data_dir), loc)
+
+
 def mobility_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that people mostly stay within."""
     data = DataFolder(spark, data_dir)

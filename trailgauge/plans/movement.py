@@ -23,24 +23,24 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next-location job finds in the visit files: the three likeliest next places from each place."""
-    return jobs.run_next_locations(spark, DataFolder(spark, data_dir).restore_visit_files()).drop("cnt")
+    return jobs.run_next_locations(spark, DataFolder(spark, data_dir).text_files("visit_lines")).drop("cnt")
 
 
 def signals_to_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that the chain from POS and NET files over dwell time and visits stores."""
     data = DataFolder(spark, data_dir)
-    folder = data.restore_signal_files()
-    return jobs.run_signals_to_next_locations(spark, folder, data.cell_sites(), data.new_output("chain"))
+    with data.borrowed_text_files("signal_lines") as folder:
+        return jobs.run_signals_to_next_locations(spark, folder, data.cell_sites(), data.new_output("chain"))
 
 
 def visit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three text fields of every line in the visit files."""
-    return read_visit_fields(spark, DataFolder(spark, data_dir).restore_visit_files())
+    return read_visit_fields(spark, DataFolder(spark, data_dir).text_files("visit_lines"))
 
 
 def normalize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable visits in the visit files, each timed at the start of its slot."""
-    return read_visits(spark, DataFolder(spark, data_dir).restore_visit_files())
+    return read_visits(spark, DataFolder(spark, data_dir).text_files("visit_lines"))
 
 
 def visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

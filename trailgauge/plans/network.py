@@ -35,8 +35,8 @@ def dwell_time(
 ) -> DataFrame:
     """The rows that the dwell job writes for one date of the POS and NET files."""
     data = DataFolder(spark, data_dir)
-    slots = TimeSlots(timepoints)
-    return jobs.run_dwell_time(spark, data.restore_signal_files(), data.new_output("dwell"), date, slots).rows
+    with data.borrowed_text_files("signal_lines") as folder:
+        return jobs.run_dwell_time(spark, folder, data.new_output("dwell"), date, TimeSlots(timepoints)).rows
 
 
 def dwell_text_sink(spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE) -> DataFrame:
@@ -57,7 +57,7 @@ def signal_reject_counts(
 
 def signal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The POS and NET files as one table of records."""
-    return read_records(spark, DataFolder(spark, data_dir).restore_signal_files())
+    return read_records(spark, DataFolder(spark, data_dir).text_files("signal_lines"))
 
 
 def signals_on_date(spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE) -> DataFrame:
@@ -125,6 +125,12 @@ def signal_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality(DataFolder(spark, data_dir).signal_lines())
 
 
+def cell_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the register of cells disagrees with the cells in use."""
+    data = DataFolder(spark, data_dir)
+    return quality.register_audit(data.signals(), data.cell_sites())
+
+
 def net_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each internet access next to the position update before it."""
     return quality.net_last_position(DataFolder(spark, data_dir).signals())
@@ -190,6 +196,11 @@ def trajectory_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.stays_and_trips(trajectories.true_stays(_positions(data), data.cell_sites()))
 
 
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denoised trips between every two places, by hour of arrival."""
+    return trajectories.trip_flows(trajectory_denoising(spark, data_dir))
+
+
 def handset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which handset each subscriber used from when to when."""
     return identities.handset_history(DataFolder(spark, data_dir).signals())

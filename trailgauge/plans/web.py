@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,44 +17,39 @@ from trailgauge.storage.reports import read_kpi, write_kpi
 from trailgauge.storage.tables import publish_table, read_loaded
 
 
+def _report_of(job: Callable[..., None], spark: SparkSession, data_dir: str, **options: bool) -> str:
+    """Run a report job on the log files and return the folder that it has written."""
+    data = DataFolder(spark, data_dir)
+    output = data.new_output("report")
+    with data.borrowed_text_files("access_lines") as logs:
+        job(spark, logs, output, **options)
+    return output
+
+
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure that the page-view job writes for the log files."""
-    data = DataFolder(spark, data_dir)
-    output = data.new_output("page_views")
-    jobs.run_page_views(spark, data.restore_log_files(), output)
-    return read_kpi(spark, output, "page_views")
+    return read_kpi(spark, _report_of(jobs.run_page_views, spark, data_dir), "page_views")
 
 
 def unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure that the unique-address job writes for the log files."""
-    data = DataFolder(spark, data_dir)
-    output = data.new_output("unique_ips")
-    jobs.run_unique_ips(spark, data.restore_log_files(), output)
-    return read_kpi(spark, output, "unique_ips")
+    return read_kpi(spark, _report_of(jobs.run_unique_ips, spark, data_dir), "unique_ips")
 
 
 def bytes_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure that the bytes job writes for the log files."""
-    data = DataFolder(spark, data_dir)
-    output = data.new_output("bytes_served")
-    jobs.run_bytes_served(spark, data.restore_log_files(), output)
-    return read_kpi(spark, output, "bytes_served")
+    return read_kpi(spark, _report_of(jobs.run_bytes_served, spark, data_dir), "bytes_served")
 
 
 def referrer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that the referrer job writes for the log files."""
-    return _referrer_job(DataFolder(spark, data_dir), legacy_trim=False)
+    return read_kpi(spark, _report_of(jobs.run_referrers, spark, data_dir), "hits", key="referrer_host")
 
 
 def referrer_counts_legacy_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referrer report with the trimming of older reports, which loses a referrer's last character."""
-    return _referrer_job(DataFolder(spark, data_dir), legacy_trim=True)
-
-
-def _referrer_job(data: DataFolder, legacy_trim: bool) -> DataFrame:
-    output = data.new_output("referrers")
-    jobs.run_referrers(data.spark, data.restore_log_files(), output, legacy_trim=legacy_trim)
-    return read_kpi(data.spark, output, "hits", key="referrer_host")
+    report = _report_of(jobs.run_referrers, spark, data_dir, legacy_trim=True)
+    return read_kpi(spark, report, "hits", key="referrer_host")
 
 
 def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +66,7 @@ def kpi_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine fields of every well-formed line in the log files."""
-    return read_log(spark, DataFolder(spark, data_dir).restore_log_files())
+    return read_log(spark, DataFolder(spark, data_dir).text_files("access_lines"))
 
 
 def exclude_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +113,8 @@ def web_kpis_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[str] = de
     store = WebFigureStore(spark, data.new_output("daily_figures"))
     for number, lines in enumerate(split_by_arrival(data.access_lines(), cuts), start=1):
         store.apply(number, parse_requests(lines))
-    return store.table.read().select("day", "page_views", "unique_ips", "bytes_served", "last_delivery")
+    daily = store.table.read()
+    return daily.select("day", "page_views", "unique_ips", "bytes_served", daily.last_delivery.cast("int"))
 
 
 def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +179,11 @@ def session_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_sources(DataFolder(spark, data_dir).requests())
 
 
+def landing_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which sessions begin and end."""
+    return sessions.landing_exit_pages(DataFolder(spark, data_dir).requests())
+
+
 def top_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pages most often opened after each page."""
     return sessions.top_next_pages(DataFolder(spark, data_dir).requests())

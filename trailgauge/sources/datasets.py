@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailgauge.sources.access_log import parse_log, parse_requests
 from trailgauge.sources.lines import read_archive, restore_text_files
 from trailgauge.sources.signals import FEEDS, parse_signals
 from trailgauge.sources.visits import parse_visits
-from trailgauge.storage.scratch import scratch_folder
+from trailgauge.storage.scratch import scratch_folder, temporary_folder
 
 CELL_SITE_SCHEMA = "cgi string, loc string, district string, latitude double, longitude double"
 AGENT_RULE_SCHEMA = "rule_id bigint, precedence int, needle string, agent_type string, agent_family string"
@@ -19,7 +22,8 @@ IP_BLOCK_SCHEMA = "block_id bigint, first_ip bigint, last_ip bigint, area string
 
 def read_cell_sites(spark: SparkSession, path: str) -> DataFrame:
     """The register of cells: one row per ``cgi`` with its place, district and position, each possibly unknown."""
-    return spark.read.schema(CELL_SITE_SCHEMA).parquet(path)
+    sites = spark.read.schema(CELL_SITE_SCHEMA).parquet(path)
+    return sites.withColumns({axis: F.nanvl(axis, F.lit(None)) for axis in ("latitude", "longitude")})
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,17 @@ class DataFolder:
     def visits(self) -> DataFrame:
         return parse_visits(self.visit_lines())
 
-    def restore_log_files(self) -> str:
-        """Unpack the access logs into scratch space, for the jobs that read text files."""
-        return restore_text_files(self.access_lines(), self.new_output("logs"))
-
-    def restore_signal_files(self) -> str:
-        """Unpack the POS and NET files into scratch space."""
-        return restore_text_files(self.signal_lines(), self.new_output("signals"), FEEDS)
-
-    def restore_visit_files(self) -> str:
-        """Unpack the visit files into scratch space."""
-        return restore_text_files(self.visit_lines(), self.new_output("visits"))
+    def text_files(self, archive: str, folder: str | None = None) -> str:
+        """Unpack an archive for the jobs that read text files, by default into scratch space, and return the folder."""
+        lines = read_archive(self.spark, self._table(archive), spread=False)
+        prefixes = FEEDS if archive == "signal_lines" else ("",)
+        return restore_text_files(lines, folder or self.new_output(archive), prefixes)
+
+    @contextmanager
+    def borrowed_text_files(self, archive: str) -> Iterator[str]:
+        """Like :meth:`text_files`, for a job that is done with the files when the block ends."""
+        with temporary_folder(self.spark, "text") as scratch:
+            yield self.text_files(archive, f"{scratch}/{archive}")
 
     def new_output(self, name: str) -> str:
         """A path in scratch space that does not exist yet."""

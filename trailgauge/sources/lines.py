@@ -38,14 +38,14 @@ def stream_text_lines(spark: SparkSession, folder: str, zone: str = "UTC", **opt
     return _as_lines(spark.readStream.options(**options).text(folder), zone)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """The lines of an archive.
 
     Lines compress tenfold and are costly to parse, so a lone file too small for Spark to split can still be seconds
-    of work. Such a file is dealt out to all cores; any larger archive is read without a shuffle.
+    of work. With ``spread``, such a file is dealt out to all cores. A larger archive is never shuffled.
     """
     lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    if files.file_size(spark, path) in _UNSPLIT_FILE_SIZES:
+    if spread and files.file_size(spark, path) in _UNSPLIT_FILE_SIZES:
         return lines.repartition(spark.sparkContext.defaultParallelism, "line")
     return lines
 

@@ -10,9 +10,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, _PATH_CLASS)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -32,11 +34,25 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """The paths that match a glob, each split at its slashes. They cross from the JVM as one string, not one by one."""
+    fs, target = _resolve(spark, pattern)
+    found = fs.globStatus(target)
+    if not found:
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found))
+    return [path.split("/") for path in hadoop.util.StringUtils.join("\n\n", paths).split("\n\n")]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder; none if it does not exist."""
-    fs, target = _resolve(spark, folder)
-    names = [status.getPath().getName() for status in fs.listStatus(target)] if fs.exists(target) else []
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(parts[-1] for parts in _matches(spark, f"{folder}/[^._]*"))
+
+
+def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
+    """The names of the visible subfolders of ``parent`` that have an entry called ``name``."""
+    return sorted(parts[-2] for parts in _matches(spark, f"{parent}/[^._]*/{name}"))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -44,7 +60,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     fs.mkdirs(target)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name under ``parent``. It is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     fs, created = _resolve(spark, folder)
@@ -53,6 +69,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like :func:`make_session_folder`, but the folder is removed as soon as the block ends."""
+    folder = make_session_folder(spark, parent, prefix)
+    fs, created = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        fs.delete(created, True)
+        fs.cancelDeleteOnExit(created)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     require_absent(spark, target)
@@ -69,14 +97,9 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     require_absent(spark, path)
     fs, target = _resolve(spark, path)
-    parent = fs.makeQualified(target).getParent().toString().rstrip("/")
-    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-    try:
-        yield draft
-        move(spark, draft, path)
-    except Exception:
-        fs.delete(_resolve(spark, draft)[1], True)
-        raise
+    with temporary_folder(spark, fs.makeQualified(target).getParent().toString(), ".unfinished") as folder:
+        yield f"{folder}/draft"
+        move(spark, f"{folder}/draft", path)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,12 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_root(spark), purpose)
+    return files.make_session_folder(spark, _shared_root(spark), purpose)
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts for the length of a block."""
+    return files.temporary_folder(spark, _shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from trailgauge.storage import files
 LOADED = "loaded"
 
 
+def column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).where(F.lit(False))
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing) WHERE false")
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: str = "parquet") -> None:
@@ -29,8 +32,8 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: s
 
 
 def read_partitions(spark: SparkSession, path: str, schema: str, partitions: Iterable[str]) -> DataFrame:
-    """Read those of the named subfolders (``day=2024-03-12``) that exist, without listing the rest of the table."""
-    folders = [f"{path}/{partition}" for partition in partitions if files.exists(spark, f"{path}/{partition}")]
+    """Read the named subfolders (``day=2024-03-12``) of a table without listing the rest of it."""
+    folders = [f"{path}/{partition}" for partition in partitions]
     if not folders:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
@@ -42,25 +45,30 @@ def partition_names(rows: DataFrame, column: str) -> list[str]:
     return sorted(f"{column}={value}" for (value,) in values)
 
 
-def with_outcome(checked: DataFrame, columns: Iterable[str]) -> DataFrame:
+def with_outcome(checked: DataFrame, schema: str) -> DataFrame:
     """Lay out checked lines for a table that holds both the loaded records and the quarantine.
 
-    A line whose ``fault`` is null keeps its parsed ``columns``; any other keeps its text, and its fault becomes its
+    A line whose ``fault`` is null keeps the columns of ``schema``; any other keeps its text, and its fault becomes its
     ``outcome``. Partitioning by outcome then stores both in one pass, and no line can get lost between them.
     """
     sound = F.col("fault").isNull()
     return checked.select(
-        *[F.when(sound, F.col(name)).alias(name) for name in columns],
+        *[F.when(sound, F.col(name)).alias(name) for name in column_names(schema)],
         "file_name",
         F.when(~sound, F.col("line")).alias("line"),
         F.coalesce("fault", F.lit(LOADED)).alias("outcome"),
     )
 
 
+def load_delivery(rows: DataFrame, path: str, delivery: int) -> None:
+    """Store rows laid out by :func:`with_outcome`. Loading a delivery again replaces its own rows and no others."""
+    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), path, "outcome", "day", "delivery")
+
+
 def read_loaded(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The loaded records of a table laid out by :func:`with_outcome`."""
     table = spark.read.schema(f"{schema}, outcome string").parquet(path)
-    return table.where(F.col("outcome") == LOADED).select(*StructType.fromDDL(schema).names)
+    return table.where(F.col("outcome") == LOADED).select(column_names(schema))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailgauge.storage import files
 from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import partition_names, read_partitions, replace_partitions
+from trailgauge.storage.tables import column_names, partition_names, read_partitions, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -22,7 +21,8 @@ class VersionedTable:
     says which copy of each partition is current. Until the note exists readers see the table as it was, so a stopped
     merge loses nothing, and a version that has its note is never applied twice. One writer at a time is assumed.
 
-    The table is partitioned by ``day``, or by a hash of ``bucket_by`` if that is given.
+    The table is partitioned by ``day``, or by a hash of ``bucket_by`` if that is given. ``settings`` describes the
+    parameters that its rows were computed with, so that a merge with other parameters can be refused.
     """
 
     spark: SparkSession
@@ -30,38 +30,43 @@ class VersionedTable:
     schema: str
     bucket_by: str | None = None
     buckets: int = 8
+    settings: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the layout that its latest note records."""
-        notes = files.list_names(spark, f"{path}/_versions")
-        if not notes:
+        note = cls(spark, path, schema="")._note()
+        if not note:
             raise ValueError(f"{path} is not a versioned table")
-        return cls(spark, path, **files.read_json(spark, f"{path}/_versions/{max(notes, key=int)}")["layout"])
+        return cls(spark, path, **note["layout"])
 
     def versions(self) -> list[int]:
         return sorted(int(name) for name in files.list_names(self.spark, f"{self.path}/_versions"))
 
     def is_applied(self, version: int) -> bool:
-        """Whether ``version`` is already in the table. It is an error to apply one after a greater one."""
+        """Whether ``version`` is already in the table. Raises ``ValueError`` if it is not and cannot be added."""
         versions = self.versions()
-        if version not in versions and versions and version < versions[-1]:
+        if not versions or version in versions:
+            return bool(versions)
+        if version < versions[-1]:
             raise ValueError(f"{self.path} is at version {versions[-1]}; a new delivery needs a greater number")
-        return version in versions
+        stored = self._note(versions[-1])["layout"]
+        if stored != self._layout:
+            raise ValueError(f"{self.path} was built with {stored}, not with {self._layout}")
+        return False
 
     def partitions(self, version: int | None = None) -> dict[str, int]:
-        """For each partition, the version that last wrote it, as of ``version`` (default: the latest)."""
-        version = max(self.versions(), default=None) if version is None else version
-        if version is None:
-            return {}
-        return files.read_json(self.spark, f"{self.path}/_versions/{version}")["partitions"]
+        """For each partition, the version that last wrote it, as of ``version`` (default: the latest).
+
+        Older copies of a partition serve only to read earlier versions. Nothing here removes them.
+        """
+        return self._note(version).get("partitions", {})
 
     def read(self, version: int | None = None, only: Sequence[str] | None = None) -> DataFrame:
         """The rows as of ``version`` (default: the latest), from all partitions or ``only`` the named ones."""
         current = self.partitions(version)
         folders = [f"{name}/version={copy}" for name, copy in current.items() if only is None or name in only]
-        rows = read_partitions(self.spark, self.path, self.schema, folders)
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return read_partitions(self.spark, self.path, self.schema, folders).select(column_names(self.schema))
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` falls into."""
@@ -73,10 +78,10 @@ class VersionedTable:
         if touched:
             stamped = self._with_partition(rows).withColumn("version", F.lit(version))
             replace_partitions(stamped, self.path, self._partition_column, "version")
-        written = [name for name in touched if files.exists(self.spark, f"{self.path}/{name}/version={version}")]
-        current.update(dict.fromkeys(written, version))
-        layout = {"schema": self.schema, "bucket_by": self.bucket_by, "buckets": self.buckets}
-        files.write_json(self.spark, f"{self.path}/_versions/{version}", {"layout": layout, "partitions": current})
+            written = files.folders_holding(self.spark, self.path, f"version={version}")
+            current.update({name: version for name in written if name in touched})
+        note = {"layout": self._layout, "partitions": current}
+        files.write_json(self.spark, f"{self.path}/_versions/{version}", note)
 
     def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> None:
         """Insert ``changes`` in place of all stored rows with the same ``keys``."""
@@ -87,6 +92,14 @@ class VersionedTable:
                 kept = self.read(only=touched).join(changes, keys, "left_anti")
                 self.commit(version, kept.unionByName(changes), touched)
 
+    def _note(self, version: int | None = None) -> dict:
+        version = max(self.versions(), default=None) if version is None else version
+        return {} if version is None else files.read_json(self.spark, f"{self.path}/_versions/{version}")
+
+    @property
+    def _layout(self) -> dict:
+        return {"schema": self.schema, "bucket_by": self.bucket_by, "buckets": self.buckets, "settings": self.settings}
+
     @property
     def _partition_column(self) -> str:
         return "bucket" if self.bucket_by else "day"

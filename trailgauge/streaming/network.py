@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from trailgauge.functions.clock import MAX_DELAY_SECONDS, arrival_fault, epoch_seconds, is_future_dated
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
@@ -13,7 +12,7 @@ from trailgauge.jobs.stores import DwellStore
 from trailgauge.operators.network.dwell import in_minutes
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
 from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import LOADED, read_loaded, replace_partitions, with_outcome
+from trailgauge.storage.tables import LOADED, column_names, load_delivery, read_loaded, replace_partitions, with_outcome
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
@@ -28,19 +27,27 @@ def load_signals(
     """Append each on-time record once to the table ``signals``, by day, and every other line to its quarantine.
 
     A record is remembered until no copy of it can be on time any more. Lines must come in order of arrival; then no
-    on-time record is ever behind the watermark.
+    on-time record is ever behind the watermark. The state is an aggregation, because ``dropDuplicates`` on a stream
+    does not combine copies before its shuffle, and one record repeated without end would swamp a single task.
     """
-    columns = StructType.fromDDL(SIGNAL_SCHEMA).names
-    rows = with_outcome(_check_arrivals(lines, slots, max_delay), columns)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        load_delivery(batch, f"{folder}/signals", batch_id)
+
+    rows = with_outcome(_check_arrivals(lines, slots, max_delay), SIGNAL_SCHEMA)
+    # Within a stream the current time is that of the batch, and stays the same when the batch is run again.
+    times = {"event_time": F.timestamp_seconds(epoch_seconds("ts")), "batch_time": F.current_timestamp()}
     first_copies = (
         rows.where(F.col("outcome") == LOADED)
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds("ts")))
+        .withColumns(times)
         .withWatermark("event_time", f"{max_delay + 1} seconds")
-        .dropDuplicates(["event_time", "feed", "imsi", "imei", "cgi", "url"])
-        .drop("event_time")
+        .groupBy("event_time", *column_names(SIGNAL_SCHEMA), "outcome")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("event_time", "is_new")
     )
-    writer = checkpointed(first_copies.union(rows.where(F.col("outcome") != LOADED)), folder)
-    return writer.format("parquet").partitionBy("outcome", "day").option("path", f"{folder}/signals")
+    both = first_copies.unionByName(rows.where(F.col("outcome") != LOADED), allowMissingColumns=True)
+    return checkpointed(both, folder).outputMode("update").foreachBatch(append)
 
 
 def read_loaded_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +85,7 @@ def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _last_cell_table(changed.sparkSession, folder).upsert(batch_id, changed, ["imsi"])
+        _last_cell_table(lines.sparkSession, folder).upsert(batch_id, changed, ["imsi"])
 
     usable = parse_signals(lines).where((F.col("imsi") != "") & (F.col("cgi") != "") & ~is_future_dated())
     latest = F.max(F.struct("ts", "cgi"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trailgauge.functions.clock import wall_clock
 from trailgauge.sources.lines import stream_archive
 from trailgauge.storage import files
-from trailgauge.storage.scratch import scratch_folder
+from trailgauge.storage.scratch import temporary_folder
 
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -32,16 +33,19 @@ def replay(job: StreamJob, lines: DataFrame, folder: str, batches: int = 3) -> N
     """
     spark = lines.sparkSession
     files.require_absent(spark, folder)
-    scratch = scratch_folder(spark, "replay")
+    with temporary_folder(spark, "replay") as scratch:
+        lines.withColumn("part", _arrival_part(lines, batches)).write.partitionBy("part").parquet(f"{scratch}/waiting")
+        files.make_folder(spark, f"{scratch}/inbox")
+        writer = job(stream_archive(spark, f"{scratch}/inbox/*"), folder)
+        for number in range(batches):
+            if files.exists(spark, f"{scratch}/waiting/part={number}"):
+                files.move(spark, f"{scratch}/waiting/part={number}", f"{scratch}/inbox/{number}")
+            drain(writer)
+
+
+def _arrival_part(lines: DataFrame, parts: int) -> Column:
+    """The number, from 0, of the quantile of arrival times that a line falls into."""
     arrival = F.col("arrived_at")
-    quantiles = F.percentile_approx(arrival, [part / batches for part in range(1, batches + 1)])
+    quantiles = F.percentile_approx(arrival, [part / parts for part in range(1, parts + 1)])
     (limits,) = lines.agg(quantiles.cast("array<string>")).first()
-    part = sum(((arrival > F.lit(limit).cast("timestamp_ntz")).cast("int") for limit in limits or []), F.lit(0))
-    lines.withColumn("part", part).write.partitionBy("part").parquet(f"{scratch}/waiting")
-
-    files.make_folder(spark, f"{scratch}/inbox")
-    writer = job(stream_archive(spark, f"{scratch}/inbox/*"), folder)
-    for number in range(batches):
-        if files.exists(spark, f"{scratch}/waiting/part={number}"):
-            files.move(spark, f"{scratch}/waiting/part={number}", f"{scratch}/inbox/{number}")
-        drain(writer)
+    return sum(((arrival > wall_clock(limit)).cast("int") for limit in (limits or [])[:-1]), F.lit(0))

@@ -44,7 +44,7 @@ def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep hits and first and last arrival per referring host current. The state is one row per host."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _referrer_table(changed.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
+        _referrer_table(lines.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
 
     attributed = kpis.with_referrer_host(kpis.exclude_requests(parse_log(lines)))
     hosts = attributed.groupBy("referrer_host").agg(
