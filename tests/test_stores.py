@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_rows, at, frame, rows_of
+from trailgauge.functions.slots import TimeSlots
 from trailgauge.jobs.stores import DwellStore, MovementModelStore, WebFigureStore, WebSessionStore
 
 REQUESTS = "ip string, user_agent string, ts timestamp_ntz, day date, bytes bigint, is_robot boolean, is_page_view boolean"
@@ -82,3 +83,9 @@ def test_untouched_days_are_not_rewritten_and_an_abandoned_delivery_leaves_no_tr
     assert_rows(store.table.read().select("day", "unique_ips"), [(FIRST, 1), (SECOND, 2)])
     with pytest.raises(ValueError, match="greater number"):
         store.apply(2, requests(spark))
+
+
+def test_a_store_refuses_other_parameters_than_it_was_built_with(spark, tmp_path):
+    DwellStore(spark, str(tmp_path)).apply(1, signals(spark))
+    with pytest.raises(ValueError, match="timepoints 09-17-24"):
+        DwellStore(spark, str(tmp_path), TimeSlots("12-24")).apply(2, signals(spark))

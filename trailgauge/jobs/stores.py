@@ -43,7 +43,7 @@ class _History:
         finished = self.table.versions()
         if not finished:
             return self._read([])
-        present = sorted(set(days).intersection(files.list_names(self.table.spark, self.path)))
+        present = [day for day in sorted(set(days)) if files.exists(self.table.spark, f"{self.path}/{day}")]
         return self._read(present).where(f"delivery IN ({', '.join(map(str, finished))})")
 
     def _read(self, partitions: Iterable[str]) -> DataFrame:

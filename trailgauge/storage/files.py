@@ -34,25 +34,17 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[list[str]]:
-    """The paths that match a glob, each split at its slashes. They cross from the JVM as one string, not one by one."""
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the entries that match a glob."""
     fs, target = _resolve(spark, pattern)
     found = fs.globStatus(target)
-    if not found:
-        return []
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found))
-    return [path.split("/") for path in hadoop.util.StringUtils.join("\n\n", paths).split("\n\n")]
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The visible entries of a folder; none if it does not exist."""
-    return sorted(parts[-1] for parts in _matches(spark, f"{folder}/[^._]*"))
+    return found[-1].getPath().getName() if found else None
 
 
 def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
     """The names of the visible subfolders of ``parent`` that have an entry called ``name``."""
-    return sorted(parts[-2] for parts in _matches(spark, f"{parent}/[^._]*/{name}"))
+    fs, pattern = _resolve(spark, f"{parent}/[^._]*/{name}")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

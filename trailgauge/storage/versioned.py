@@ -41,19 +41,18 @@ class VersionedTable:
         return cls(spark, path, **note["layout"])
 
     def versions(self) -> list[int]:
-        return sorted(int(name) for name in files.list_names(self.spark, f"{self.path}/_versions"))
+        """The versions that have been committed, in order."""
+        return self._note().get("versions", [])
 
     def is_applied(self, version: int) -> bool:
         """Whether ``version`` is already in the table. Raises ``ValueError`` if it is not and cannot be added."""
-        versions = self.versions()
-        if not versions or version in versions:
-            return bool(versions)
-        if version < versions[-1]:
-            raise ValueError(f"{self.path} is at version {versions[-1]}; a new delivery needs a greater number")
-        stored = self._note(versions[-1])["layout"]
-        if stored != self._layout:
-            raise ValueError(f"{self.path} was built with {stored}, not with {self._layout}")
-        return False
+        note = self._note()
+        if note.get("layout", self._layout) != self._layout:
+            raise ValueError(f"{self.path} was built with {note['layout']}, not with {self._layout}")
+        versions = note.get("versions", [])
+        if version not in versions and version <= max(versions, default=-1):
+            raise ValueError(f"a new delivery to {self.path} needs a greater number than {max(versions, default=-1)}")
+        return version in versions
 
     def partitions(self, version: int | None = None) -> dict[str, int]:
         """For each partition, the version that last wrote it, as of ``version`` (default: the latest).
@@ -74,14 +73,15 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame, touched: Sequence[str]) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions; one that gets no row disappears."""
-        current = {name: copy for name, copy in self.partitions().items() if name not in touched}
+        before = self._note()
+        current = {name: copy for name, copy in before.get("partitions", {}).items() if name not in touched}
         if touched:
             stamped = self._with_partition(rows).withColumn("version", F.lit(version))
             replace_partitions(stamped, self.path, self._partition_column, "version")
             written = files.folders_holding(self.spark, self.path, f"version={version}")
             current.update({name: version for name in written if name in touched})
-        note = {"layout": self._layout, "partitions": current}
-        files.write_json(self.spark, f"{self.path}/_versions/{version}", note)
+        note = {"layout": self._layout, "versions": [*before.get("versions", []), version], "partitions": current}
+        files.write_json(self.spark, self._note_path(version), note)
 
     def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> None:
         """Insert ``changes`` in place of all stored rows with the same ``keys``."""
@@ -93,8 +93,13 @@ class VersionedTable:
                 self.commit(version, kept.unionByName(changes), touched)
 
     def _note(self, version: int | None = None) -> dict:
-        version = max(self.versions(), default=None) if version is None else version
-        return {} if version is None else files.read_json(self.spark, f"{self.path}/_versions/{version}")
+        if version is None:
+            latest = files.last_name(self.spark, f"{self.path}/_versions/[0-9]*")
+            return self._note(int(latest)) if latest else {}
+        return files.read_json(self.spark, self._note_path(version))
+
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:019}"
 
     @property
     def _layout(self) -> dict:
