@@ -28,20 +28,26 @@ SCHEMAS = {
 HOUR = 3600
 DELAYS = [0, 1, HOUR, HOUR, 6 * HOUR, 24 * HOUR, 48 * HOUR, 48 * HOUR + 0.5, 9 * 24 * HOUR, -0.5]
 
-IPS = ["10.0.0.1", "10.0.0.255", "10.0.1.0", "010.0.0.1", "10.9.9.9", "10.0.0.256", "255.255.255.255", "2001:db8::1", ""]
-AGENTS = ['"Glide/5.0 (X)"', '"Glide/5.0 (X)"', '"RoBOT/1.*"', '"a_b SLURP"', '"ſlurp spİder É"', "bare", '"bare"', '""']
+IPS = [
+    *["10.0.0.1", "10.0.0.255", "10.0.1.0", "010.0.0.1", "10.9.9.9"],
+    *["10.0.0.256", "255.255.255.255", "2001:db8::1", ""],
+]
+AGENTS = [*['"Glide/5.0 (X)"'] * 2, '"RoBOT/1.*"', '"a_b SLURP"', '"ſlurp spİder É"', "bare", '"bare"', '""']
 REQUESTS = [
     *['"GET / HTTP/1.1"', '"GET /a.HTML?x=1.js HTTP/1.1"', '"POST /b"', '"GET /ｚ HTTP/1.0"', '"GET /𠀋 HTTP/1.0"'] * 3,
-    *['"GET /s.CSS HTTP/1.1"', '"GET /x.tar.gz HTTP/1.1"', '"GET ?q HTTP/1.1"', '"GET  /gap"', '"GET /a b c"', "-", '""'],
+    *['"GET /s.CSS HTTP/1.1"', '"GET /x.tar.gz HTTP/1.1"', '"GET ?q HTTP/1.1"'],
+    *['"GET  /gap"', '"GET /a b c"', "-", '""'],
     *['"GET /ctp080113.php HTTP/1.1"', '"GET /?popwin_js HTTP/1.1"', '"GET /CTP080113 HTTP/1.1"', '"GET /d. HTTP/1.1"'],
 ]
 STATUSES = [*["200"] * 10, "0200", "404", "404", "304", "-", "", "99999999999"]
 SIZES = ["0", "7", "0012", "3000000000", "-", "", "9" * 20]
 REFERRERS = [
     *['"-"', "-", '""', "", "ab", '"x"', "http://bare.example/", '"no url\tat all"', '"android-app://mail/"'],
-    *['"http://www.velmuboard.example"', '"HTTP://WWW.Velmuboard.example:80/"', '"https://u:p@[::1]:8/x"', '"ftp:///x"'],
+    *['"http://www.velmuboard.example"', '"HTTP://WWW.Velmuboard.example:80/"'],
+    *['"https://u:p@[::1]:8/x"', '"ftp:///x"'],
     *['"http://a_b.example:port/"', '"http://𠀋.example#𠀋"', '"http://a.example:80\N{LINE SEPARATOR}"'],
-    *[f'"http://s.example/?{query}"' for query in ("q=A++%C3%89+", "faq=1&q=a%20%C3%89&q=b#c", "Q=a", "q=&q=a", "x#?q=a")],
+    *[f'"http://s.example/?{query}"' for query in ("q=A++%C3%89+", "faq=1&q=a%20%C3%89&q=b#c")],
+    *[f'"http://s.example/?{query}"' for query in ("Q=a", "q=&q=a", "x#?q=a")],
     *[f'"http://s.example/?{query}"' for query in ("q=%", "q=%+1", "q=%E5", "q=%EF%BF%BD", "q=%2541|é?", "a=?q=b")],
 ]
 BAD_LOG_TIMES = [
@@ -56,10 +62,14 @@ CELLS = ["A", "A", "B", "B", "C", "D", "E", "F", "A ", "", "G|H", "ｚ", "𠀋"]
 URLS = ["a.example", "HTTP://A.example/x", "https://É.example:1/", "http://b.example:x/", "B.example", "c", "d", ""]
 SIGNAL_TIMES = [
     *["%Y-%m-%d %H:%M:%S"] * 40,
-    *["%Y-%m-%d %H:%M:%S.250", "%Y-%m-%d %-H:%-M:%-S LT", "%Y-%m-%d %H:%M:%S0", "%Y-%m-%d 24:00:00", "%Y-%m-%d %H:61:00"],
+    *["%Y-%m-%d %H:%M:%S.250", "%Y-%m-%d %-H:%-M:%-S LT"],
+    *["%Y-%m-%d %H:%M:%S0", "%Y-%m-%d 24:00:00", "%Y-%m-%d %H:61:00"],
     *["%Y-%m-%dT%H:%M:%S", " %Y-%m-%d %H:%M:%S", "%Y-%m-%d", "2023-02-29 %H:%M:%S", "1969-12-31 23:%M:%S", ""],
 ]
-VISIT_TIMES = [*["%Y-%m-%d %H-24"] * 30, "%Y-%m-%d %H", "%Y-%m-%d 24-25", "%Y-%m-%d 9-17", "%Y/%m/%d %H", "2024-02-30 %H"]
+VISIT_TIMES = [
+    *["%Y-%m-%d %H-24"] * 30,
+    *["%Y-%m-%d %H", "%Y-%m-%d 24-25", "%Y-%m-%d 9-17", "%Y/%m/%d %H", "2024-02-30 %H"],
+]
 
 CELL_SITES = [
     ("A", "Park", "North", 10.1, 20.3),
@@ -127,7 +137,8 @@ def _access_lines(rng: random.Random) -> Iterator[tuple]:
 def _signal_lines(rng: random.Random) -> Iterator[tuple]:
     starts = ["2024-03-09 23:00", "2024-03-11 06:00", "2024-03-11 22:00", "2024-03-12 08:00", "2024-03-12 16:00"]
     for _ in range(30):
-        cards = {rng.choice(["000"] * 6 + ["", *(f"0{number}" for number in range(12))]) for _ in range(rng.choice([1, 2]))}
+        identities = ["000"] * 6 + ["", *(f"0{number}" for number in range(12))]
+        cards = {rng.choice(identities) for _ in range(rng.choice([1, 2]))}
         cell, handset = "A", 0
         for ts in _time_line(rng, starts, [0, 1, 1, 60, 120, 121, 300, 3599, 3600, 3601], 30):
             cell = rng.choice([cell, "A", rng.choice(CELLS)])

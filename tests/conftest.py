@@ -16,7 +16,7 @@ hypothesis.settings.register_profile("spark", max_examples=6, deadline=None, der
 hypothesis.settings.load_profile("spark")
 
 # Steps that no plan may hold: all-pairs joins, Python in the data path, and windows over a whole table.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\([^,]*(SC NULLS|frame)")
+UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\([^,]*(SC NULLS|frame)")
 
 
 @pytest.fixture(scope="session")

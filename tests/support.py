@@ -32,7 +32,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def lines_frame(spark: SparkSession, files: Mapping[str, Iterable[str | None]], arrived: str = "2024-03-13") -> DataFrame:
+def lines_frame(spark: SparkSession, files: Mapping[str, Iterable[str | None]]) -> DataFrame:
+    arrived = "2024-03-13"
     return frame(spark, [(name, at(arrived), line) for name, lines in files.items() for line in lines], LINE_SCHEMA)
 
 

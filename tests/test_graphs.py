@@ -76,7 +76,8 @@ def test_likeliest_routes_equal_dijkstra(spark, data_dir):
 def test_zones_recover_towns_that_share_a_station(spark):
     towns = [[f"{town}{number}" for number in range(6)] for town in "abcd"]
     counts = [(a, b, 5) for town in towns for a, b in combinations(town, 2)]
-    counts += [(place, "station", 1) for town in towns for place in town] + [("a0", "station", 4), ("alone", "alone", 9)]
+    counts += [(place, "station", 1) for town in towns for place in town]
+    counts += [("a0", "station", 4), ("alone", "alone", 9)]
     zones = places.mobility_zones(places.traffic_graph(frame(spark, counts, COUNT_SCHEMA)))
     towns[0].append("station")
     assert_rows(zones, [(place, town[0], len(town)) for town in towns for place in town])
@@ -96,7 +97,8 @@ def test_zones_are_about_as_modular_as_the_districts(spark, data_dir, tmp_path):
         return inner / total - sum((degree / 2 / total) ** 2 for degree in degrees.values())
 
     data = DataFolder(spark, data_dir)
-    zones = {loc: zone for loc, zone, _ in rows_of(learn_zones(data.visits(), data.cell_sites(), str(tmp_path / "out")))}
+    result = learn_zones(data.visits(), data.cell_sites(), str(tmp_path / "out"))
+    zones = {loc: zone for loc, zone, _ in rows_of(result)}
     found, registered = modularity(zones.get), modularity(lambda loc: districts.get(loc, (loc,)))
     assert zones.keys() == {loc for edge in edges for loc in edge[:2]}
     assert found >= max(0.9 * registered, 0) - 1e-12

@@ -60,12 +60,16 @@ def test_next_location(spark, data, output, has_patterns):
 
 def test_next_location_from_a_single_move(spark, output):
     rows = [("1", "03-01 00", "A"), ("1", "03-01 09", "B"), ("2", "03-12 00", "X"), ("2", "03-12 09", "Y")]
-    visits = frame(spark, [(i, at(f"2024-{time}"), loc) for i, time, loc in rows], "imsi string, ts timestamp_ntz, loc string")
+    timed = [(imsi, at(f"2024-{time}"), loc) for imsi, time, loc in rows]
+    visits = frame(spark, timed, "imsi string, ts timestamp_ntz, loc string")
     assert_rows(jobs.learn_next_location(visits, output, SPLIT), [("2", at("2024-03-12"), "X", "B")])
 
 
 def test_robot_detection(spark, data, output, has_patterns):
-    cases = f"SELECT ip, day, count(*) n, 2 * count_if(is_robot) > n FROM r WHERE day >= '{SPLIT}' GROUP BY 1, 2 HAVING n > 2"
+    cases = f"""
+        SELECT ip, day, count(*) AS n, 2 * count_if(is_robot) > n
+        FROM r WHERE day >= '{SPLIT}' GROUP BY ip, day HAVING n >= 3
+    """
     scored = rows_of(jobs.learn_robots(data.requests(), output, SPLIT))
     assert_rows([row[:4] for row in scored], sql_rows(data.path, cases, r="access_log_load"))
     assert all(0 <= row[4] <= 1 for row in scored)
@@ -142,13 +146,15 @@ def test_recommendations(spark, data, output, has_patterns):
     assert read_json(spark, f"{output}/metrics.json") == {"model_hits": hits, "baseline_hits": baseline_hits}
     if has_patterns:
         assert hits >= 1.5 * baseline_hits
-        assert rows_of(jobs.learn_recommendations(data.visits().where(BEFORE_SPLIT), f"{output}-blind", SPLIT)) == result
+        blind = jobs.learn_recommendations(data.visits().where(BEFORE_SPLIT), f"{output}-blind", SPLIT)
+        assert rows_of(blind) == result
 
 
 def test_embeddings(spark, data, has_patterns):
     result = plans.place_embeddings(spark, data.path)
     rows = rows_of(result)
-    assert_rows([row[:2] for row in rows], sql_rows(data.path, "SELECT loc, count(*) FROM v GROUP BY 1", v="normalize_visits"))
+    visited = sql_rows(data.path, "SELECT loc, count(*) FROM v GROUP BY loc", v="normalize_visits")
+    assert_rows([row[:2] for row in rows], visited)
     vectors = {loc: np.array(vector) for loc, _, vector in rows}
     assert [np.linalg.norm(vector) for vector in vectors.values()] == pytest.approx([1] * len(rows), abs=1e-3)
 
@@ -164,4 +170,5 @@ def test_embeddings(spark, data, has_patterns):
         # The model never sees the register, yet a place's nearest neighbour mostly lies in its own district.
         registered = sql_rows(data.path, "SELECT loc, min(district) FROM cell_sites WHERE district NOT NULL GROUP BY 1")
         districts = {loc: district for loc, district in registered if loc in vectors}
-        assert np.mean([districts[nearest(loc, districts)[0]] == district for loc, district in districts.items()]) >= 0.8
+        at_home = [districts[nearest(loc, districts)[0]] == district for loc, district in districts.items()]
+        assert np.mean(at_home) >= 0.8

@@ -25,7 +25,8 @@ VISITS = [
     "imsi|time|loc",
 ]
 SIGNALS = {
-    "POS_1": ["1\te\t0\tc1\t2024-03-12 08:30:00", "1\te\t0\tc2\t2024-03-12 16:00:00", "1\te\t0\tc3\t2024-03-12 16:20:00"],
+    "POS_1": ["1\te\t0\tc1\t2024-03-12 08:30:00"],
+    "POS_2": ["1\te\t0\tc2\t2024-03-12 16:00:00", "1\te\t0\tc3\t2024-03-12 16:20:00"],
     "NET_1": ["1\te\tc1\t2024-03-12 16:35:00", "1\te\tc1\t2024-03-12 23:59:00"],
 }
 SITES = [("c1", "Home"), ("c2", "Mill"), ("c3", "Mill")]
@@ -50,7 +51,8 @@ def test_top_three_are_not_rescaled_and_twelve_hours_is_no_move(spark, tmp_path)
 def test_a_much_repeated_visit_pairs_with_itself(spark, tmp_path):
     lines = ["1|2024-03-01 00|A"] * 25_001 + ["1|2031-03-01 00|B"]
     pairs = model.visit_pairs(read_visits(spark, text_folder(tmp_path / "in", {"visits.txt": lines})))
-    assert_rows(pairs.groupBy("loc", "next_loc", "continuous").count(), [("A", "A", True, 25_000), ("A", "B", False, 1)])
+    counted = pairs.groupBy("loc", "next_loc", "continuous").count()
+    assert_rows(counted, [("A", "A", True, 25_000), ("A", "B", False, 1)])
 
 
 def test_routes_skip_stays_and_end_at_breaks(spark, tmp_path):
@@ -62,7 +64,12 @@ def test_own_habits_outrank_popular_places(spark, tmp_path):
     visits = visits_at(spark, tmp_path, {"crowd": "HA HA HA HB HB HC HC", "loner": "HZ H", "new": "H"})
     assert_rows(
         prediction.predict_next_location(visits, k=2),
-        [("loner", 1, "H", "Z", 9 / 16), ("loner", 2, "H", "A", 3 / 16), ("new", 1, "H", "A", 3 / 8), ("new", 2, "H", "B", 2 / 8)],
+        [
+            ("loner", 1, "H", "Z", 9 / 16),
+            ("loner", 2, "H", "A", 3 / 16),
+            ("new", 1, "H", "A", 3 / 8),
+            ("new", 2, "H", "B", 2 / 8),
+        ],
     )
 
 

@@ -38,7 +38,11 @@ def test_following_rows_are_found_across_buckets(spark, reach, rows, bucket_hour
     options = {"reach": reach, "bucket_seconds": bucket_hours * HOUR}
     linked = with_following(frame(spark, rows, SCHEMA), ["key"], ["ts"], ["ts"], ["next", "then"], **options)
     actual = rows_of(linked.selectExpr("key", "ts", "next.ts AS next", "then.ts AS then"))
-    assert_rows(*[[(k, ts, within_reach(ts, a), within_reach(ts, b)) for k, ts, a, b in side] for side in (actual, expected)])
+    actual, expected = (
+        [(key, ts, within_reach(ts, first), within_reach(ts, second)) for key, ts, first, second in side]
+        for side in (actual, expected)
+    )
+    assert_rows(actual, expected)
 
 
 @given(rows=TIME_LINES, max_gap=st.sampled_from([None, 6 * HOUR]))
@@ -57,7 +61,10 @@ def test_runs_are_joined_across_days(spark, rows, max_gap):
     assert_rows(runs.select("key", "start_ts", "end_ts", "value", "n", "next_start_ts"), expected)
 
 
-@given(st.dictionaries(st.tuples(st.sampled_from(["k", None]), st.text("aBｚ𠀋", max_size=3)), st.integers(1, 3), min_size=15))
+NAMED = st.tuples(st.sampled_from(["k", None]), st.text("aBｚ𠀋", max_size=3))
+
+
+@given(st.dictionaries(NAMED, st.integers(1, 3), min_size=15))
 def test_ranks_run_through_all_shards(spark, counts):
     rows = sorted(((key, name, n) for (key, name), n in counts.items()), key=lambda row: (str(row[0]), -row[2], row[1]))
     expected = [(*row, rank) for line in by_key(rows) for rank, row in enumerate(line, start=1)]

@@ -84,8 +84,10 @@ def test_heavy_hitters_are_exact_for_few_values(spark, data_dir, audited):
 
 
 def test_dwell_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, audited):
-    grouped = "SELECT coalesce(district, ''), slot, list(stay_minutes) FROM dwell LEFT JOIN cell_sites USING (cgi) GROUP BY ALL"
-    groups = {(district, slot): stays for district, slot, stays in sql_rows(data_dir, grouped, dwell="dwell_time_backfill")}
+    grouped = """
+        SELECT coalesce(district, ''), slot, list(stay_minutes) FROM dwell LEFT JOIN cell_sites USING (cgi) GROUP BY ALL
+    """
+    groups = {row[:2]: row[2] for row in sql_rows(data_dir, grouped, dwell="dwell_time_backfill")}
     estimates = rows_of(audited(network.approx_dwell_quantiles(spark, data_dir)))
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(stays)) for key, stays in groups.items())
     for district, slot, n, *quantiles in estimates:

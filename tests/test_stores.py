@@ -8,7 +8,7 @@ from tests.support import assert_rows, at, frame, rows_of
 from trailgauge.functions.slots import TimeSlots
 from trailgauge.jobs.stores import DwellStore, MovementModelStore, WebFigureStore, WebSessionStore
 
-REQUESTS = "ip string, user_agent string, ts timestamp_ntz, day date, bytes bigint, is_robot boolean, is_page_view boolean"
+REQUESTS = "ip string, user_agent string, ts timestamp_ntz, day date, bytes int, is_robot boolean, is_page_view boolean"
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
 
@@ -18,7 +18,8 @@ def requests(spark, *rows):
 
 
 def signals(spark, *rows):
-    return frame(spark, [("1", at(f"2024-03-{time}"), cgi) for cgi, time in rows], "imsi string, ts timestamp_ntz, cgi string")
+    timed = [("1", at(f"2024-03-{time}"), cgi) for cgi, time in rows]
+    return frame(spark, timed, "imsi string, ts timestamp_ntz, cgi string")
 
 
 def visits(spark, *rows):
@@ -72,7 +73,7 @@ def test_a_delivery_counts_once_however_often_it_is_stopped_or_repeated(spark, t
     assert_rows(store.table.read(version=1), before)
 
 
-def test_untouched_days_are_not_rewritten_and_an_abandoned_delivery_leaves_no_trace(spark, tmp_path, stop_before_commit):
+def test_untouched_days_stay_and_an_abandoned_delivery_leaves_no_trace(spark, tmp_path, stop_before_commit):
     store = WebFigureStore(spark, str(tmp_path))
     store.apply(1, requests(spark, ("a", "01 10:00"), ("a", "02 10:00")))
     with stop_before_commit(), pytest.raises(InterruptedError):

@@ -25,7 +25,8 @@ JOBS = {
 }
 NOT_ON_TIME = "WHEN ts > arrived_at THEN 'future_dated' WHEN arrived_at > ts + INTERVAL 48 HOUR THEN 'late'"
 SIGNAL_FAULTS = f"""
-    SELECT CASE WHEN time_text IS NULL THEN 'short_line' WHEN ts IS NULL THEN 'bad_time' {NOT_ON_TIME} END AS fault, count(*)
+    SELECT CASE WHEN time_text IS NULL THEN 'short_line' WHEN ts IS NULL THEN 'bad_time' {NOT_ON_TIME} END AS fault,
+           count(*)
     FROM checked WHERE fault IS NOT NULL GROUP BY fault
 """
 
@@ -71,7 +72,7 @@ def test_a_stateful_job_recovers_from_a_failed_commit(spark, tmp_path, stop_befo
     def run():
         drain(network.last_cells(stream_text_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")))
 
-    land(tmp_path / "in", "POS_1", "2024-03-10 12:00", ["1\te\t0\tA\t2024-03-10 10:00:00", "2\te\t0\tA\t2024-03-10 10:00:00"])
+    land(tmp_path / "in", "POS_1", "2024-03-10 12:00", [f"{imsi}\te\t0\tA\t2024-03-10 10:00:00" for imsi in "12"])
     run()
     land(tmp_path / "in", "NET_2", "2024-03-10 18:00", ["1\te\tB\t2024-03-10 02:30:00", "1\te\tC\t2031-01-01 00:00:00"])
     with stop_before_commit(), pytest.raises(StreamingQueryException):
@@ -87,7 +88,8 @@ def test_a_copy_at_the_last_on_time_moment_is_neither_lost_nor_loaded_twice(spar
     # Midnight UTC is eight in the morning on this network's clock.
     for name, lines in (("POS_1", [old, newest]), ("POS_2", [newest]), ("POS_3", [old, unseen])):
         land(tmp_path / "in", name, "2024-03-11 00:00", lines)
-        drain(network.load_signals(stream_text_lines(spark, str(tmp_path / "in"), "Asia/Shanghai"), str(tmp_path / "out")))
+        arriving = stream_text_lines(spark, str(tmp_path / "in"), "Asia/Shanghai")
+        drain(network.load_signals(arriving, str(tmp_path / "out")))
     loaded = read_loaded(spark, str(tmp_path / "out" / "signals"), SIGNAL_SCHEMA)
     assert_rows(loaded.select("cgi"), [("A",), ("B",), ("C",)])
 

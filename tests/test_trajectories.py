@@ -27,7 +27,8 @@ def test_an_itinerary_is_recovered(spark):
     positions = [("1", minute(number), cell) for number, cell in enumerate(cells)] + [("1", minute(900), "h2")]
 
     stays = trajectories.true_stays(
-        frame(spark, positions, "imsi string, ts timestamp_ntz, cgi string"), frame(spark, SITES, "cgi string, loc string")
+        frame(spark, positions, "imsi string, ts timestamp_ntz, cgi string"),
+        frame(spark, SITES, "cgi string, loc string"),
     )
     assert_rows(
         trajectories.stays_and_trips(stays).drop("imsi"),
@@ -41,7 +42,8 @@ def test_an_itinerary_is_recovered(spark):
 
 
 def test_time_lines_are_consistent_and_much_shorter_than_the_raw_ones(spark, data_dir, audited):
-    segments = sorted(rows_of(audited(network.trajectory_denoising(spark, data_dir))), key=lambda row: (row[0], *row[2:4]))
+    segments = rows_of(audited(network.trajectory_denoising(spark, data_dir)))
+    segments.sort(key=lambda row: (row[0], *row[2:4]))
     for _, line in groupby(segments, key=lambda row: row[0]):
         for (_, kind, _, end, loc, next_loc, *_), (_, later_kind, start, _, later_loc, *_) in pairwise(line):
             if "trip" in (kind, later_kind):

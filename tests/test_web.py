@@ -84,7 +84,7 @@ def test_an_existing_output_folder_is_left_alone(spark, logs, tmp_path):
 
 
 def test_a_failed_run_leaves_nothing_behind(spark, tmp_path):
-    doomed = spark.range(8, numPartitions=8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stop")))
+    doomed = spark.range(8, numPartitions=8).select(F.expr("IF(id < 7, id, raise_error('stop'))").alias("n"))
     with pytest.raises(PySparkException):
         write_kpi(doomed, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -27,6 +27,7 @@ from trailgauge.sources.access_log import parse_requests
 from trailgauge.sources.datasets import read_cell_sites
 from trailgauge.sources.signals import parse_signals, read_signal_lines
 from trailgauge.sources.visits import read_visits
+from trailgauge.storage.files import require_absent
 from trailgauge.storage.tables import publish_table
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming import movement as movement_streams
@@ -324,8 +325,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailgauge").setLevel(logging.INFO)
     handler, _ = COMMANDS[args.command]
+    spark = get_session(f"trailgauge {args.command}")
     try:
-        handler(get_session(f"trailgauge {args.command}"), args)
+        if getattr(args, "output", None):
+            require_absent(spark, args.output)
+        handler(spark, args)
     except (FileExistsError, ValueError) as error:
         print(f"trailgauge {args.command}: {error}", file=sys.stderr)
         return 1

@@ -17,7 +17,8 @@ URL_PATTERN = r"(?is)\A(?:https?|ftp)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     text = as_column(text)
-    return F.when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(text)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def unquote(field: ColumnOrName) -> Column:

@@ -72,7 +72,8 @@ def learn_segments(signals: DataFrame, output: str, count: int = 5) -> DataFrame
 
 def learn_visit_forecast(visits: DataFrame, output: str, split: str) -> DataFrame:
     """Forecast each place's daily visits for the week from ``split``."""
-    result = publish_table(forecast.forecast_week(materialize(forecast.daily_visits(visits)), split), f"{output}/result")
+    daily = materialize(forecast.daily_visits(visits))
+    result = publish_table(forecast.forecast_week(daily, split), f"{output}/result")
     _report(visits.sparkSession, output, forecast.evaluate(result))
     return result
 
@@ -84,7 +85,8 @@ def learn_recommendations(visits: DataFrame, output: str, split: str, k: int = 5
     model = publish_table(recommendations.train(history, bases), f"{output}/model")
     result = publish_table(recommendations.recommend(model, history, bases, k), f"{output}/result")
     compared = {"model_hits": result, "baseline_hits": recommendations.most_popular(model, history, bases, k)}
-    _report(visits.sparkSession, output, {name: recommendations.count_hits(rows, history) for name, rows in compared.items()})
+    hits = {name: recommendations.count_hits(rows, history) for name, rows in compared.items()}
+    _report(visits.sparkSession, output, hits)
     return result
 
 

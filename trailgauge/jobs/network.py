@@ -29,7 +29,8 @@ def run_dwell_time(spark: SparkSession, folder: str, output: str, date: str, slo
     """Write one date's dwell time from a folder of POS and NET files to a new folder, and count the skipped lines."""
     checked_date(date)
     files.require_absent(spark, output)
-    screened = materialize(quality.positions_and_rejects(quality.screen_lines(read_signal_lines(spark, folder), date, slots)))
+    lines = read_signal_lines(spark, folder)
+    screened = materialize(quality.positions_and_rejects(quality.screen_lines(lines, date, slots)))
     rows = dwell.in_minutes(dwell.dwell_seconds(screened.where(F.col("reason").isNull()), slots))
     reports.write_dwell(rows, output)
     rejected = dict(sorted(quality.reject_counts(screened, weight="n").collect()))
@@ -46,7 +47,8 @@ def backfill_dwell_time(lines: DataFrame, output: str, slots: TimeSlots = DEFAUL
 
 def export_visits(lines: DataFrame, sites: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
     """Write each subscriber's main place per slot to a new folder of visit files, and return the rows."""
-    rows = materialize(main_places(dwell.dwell_seconds(dwell.dedupe_signals(parse_signals(lines, slots)), slots), sites))
+    positions = dwell.dedupe_signals(parse_signals(lines, slots))
+    rows = materialize(main_places(dwell.dwell_seconds(positions, slots), sites))
     reports.write_visits(rows, output)
     return rows
 

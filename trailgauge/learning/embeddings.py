@@ -57,8 +57,8 @@ def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, s
     if not blocks:
         return empty_table(visits.sparkSession, EMBEDDING_SCHEMA)
     table = lookup(_contexts(counted), places, ["loc"]).select("id", "context", F.log1p("times").alias("rating"))
-    als = ALS(userCol="id", itemCol="context", implicitPrefs=True, alpha=5.0, rank=dimensions, maxIter=iterations, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(materialize(table)).userFactors
+    als = ALS(userCol="id", itemCol="context", implicitPrefs=True, alpha=5.0, rank=dimensions, maxIter=iterations)
+    factors = als.setSeed(seed).setNumBlocks(blocks).fit(materialize(table)).userFactors
 
     raw = factors.select("id", F.col("features").cast("array<double>").alias("raw"))
     measured = raw.withColumn("length", F.sqrt(cosine(F.col("raw"), F.col("raw"))))
@@ -67,7 +67,7 @@ def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, s
 
 
 def similar_places(embeddings: DataFrame, loc: str = "", k: int = 10) -> DataFrame:
-    """The ``k`` places closest to ``loc``, or to the busiest place, with their ``similarity``; none if it is unknown."""
+    """The ``k`` places closest to ``loc``, by default the busiest, with their ``similarity``; none if it is unknown."""
     named = embeddings.where(F.col("loc") == loc) if loc else embeddings
     target = named.orderBy(F.desc("visits"), "loc").limit(1).select(F.struct("loc", "vector")).scalar()
     others = embeddings.withColumn("target", target).where(F.col("loc") != F.col("target.loc"))

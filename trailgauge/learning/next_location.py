@@ -94,7 +94,8 @@ def predict(model: NextLocationModel, visits: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame, moves: DataFrame, split: str) -> dict[str, float | None]:
     """Hit rates on the moves from ``split`` on, of the predictions and of the first-order model's best guess."""
-    baseline = best_guesses(transition_counts(moves.where(is_training(split)))).toDF("loc", "baseline_loc", "probability")
+    guesses = best_guesses(transition_counts(moves.where(is_training(split))))
+    baseline = guesses.withColumnRenamed("predicted_loc", "baseline_loc")
     tested = lookup(lookup(moves.where(is_tested(split)), predictions, CASE), baseline, ["loc"], "left")
 
     def hit_rate(guess: str) -> Column:

@@ -16,13 +16,14 @@ from trailgauge.operators.relational import lookup, rank_all, top_k
 
 
 def visit_history(visits: DataFrame, split: str) -> DataFrame:
-    """Each ``imsi`` and ``loc`` with its number of ``known`` visits, those before ``split``; 0 marks a later discovery."""
+    """Each ``imsi`` and ``loc`` with its ``known`` visits, those before ``split``; 0 marks a later discovery."""
     return visits.groupBy("imsi", "loc").agg(F.count_if(F.col("ts") < wall_clock(split)).alias("known"))
 
 
 def subscriber_bases(history: DataFrame) -> DataFrame:
     """Each known subscriber's ``base`` and number of known ``places``."""
-    return history.where("known > 0").groupBy("imsi").agg(most_by("loc", "known").alias("base"), F.count("*").alias("places"))
+    known = history.where("known > 0")
+    return known.groupBy("imsi").agg(most_by("loc", "known").alias("base"), F.count("*").alias("places"))
 
 
 def train(history: DataFrame, bases: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def recommend(model: DataFrame, history: DataFrame, bases: DataFrame, k: int = 5
     merged = candidates.groupBy("imsi", "loc").agg(
         F.min(F.when(F.col("base").isNotNull(), F.col("rank"))).alias("local_rank"), F.min("rank").alias("rank")
     )
-    return top_k(merged, ["imsi"], [F.asc_nulls_last("local_rank"), "rank"], k, "choice").select("imsi", "choice", "loc")
+    chosen = top_k(merged, ["imsi"], [F.asc_nulls_last("local_rank"), "rank"], k, "choice")
+    return chosen.select("imsi", "choice", "loc")
 
 
 def most_popular(model: DataFrame, history: DataFrame, bases: DataFrame, k: int = 5) -> DataFrame:

@@ -78,7 +78,7 @@ def score(model: dict[str, float], cases: DataFrame) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve against the declarations, and the number of undeclared cases that look like robots."""
+    """The area under the ROC curve against the declarations, and how many undeclared cases look like robots."""
     counts = scored.agg(
         F.count("*").alias("cases"),
         F.count_if("declared_robot").alias("declared_robots"),

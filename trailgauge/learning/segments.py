@@ -48,7 +48,8 @@ def _distances(centres: Centres) -> Column:
 def assign(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add ``segment``, the number of the nearest centre."""
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return profiles.withColumn("distances", _distances(centres)).withColumn("segment", nearest.cast("int")).drop("distances")
+    measured = profiles.withColumn("distances", _distances(centres))
+    return measured.withColumn("segment", nearest.cast("int")).drop("distances")
 
 
 def member_means(assigned: DataFrame, centres: Centres) -> Centres:

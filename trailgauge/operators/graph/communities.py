@@ -32,7 +32,8 @@ def modularity(graph: DataFrame) -> float:
     """The modularity of an :func:`undirected` graph whose nodes have been renamed to their communities."""
     inner = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
     communities = graph.groupBy("a").agg(inner.alias("inner"), F.sum("weight").cast("decimal(18)").alias("degree"))
-    inside, total, squares = communities.agg(F.sum("inner"), F.sum("degree"), F.sum(F.col("degree") * F.col("degree"))).first()
+    degree = F.col("degree")
+    inside, total, squares = communities.agg(F.sum("inner"), F.sum(degree), F.sum(degree * degree)).first()
     return float(inside / total - squares / total**2) if total else 0.0
 
 

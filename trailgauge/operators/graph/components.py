@@ -16,7 +16,8 @@ from trailgauge.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, from two columns of edges. Roots have no row."""
     a, b = (F.col(name) for name in edges.columns)
-    links = materialize(edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    oriented = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links = materialize(oriented.distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "root")

@@ -74,12 +74,14 @@ def stationary_shares(model: DataFrame, damping: float = 0.85, tolerance: float
     reductions = [F.col(before) - F.col(after) for before, after in pairwise(moved)]
     extrapolate, guaranteed = True, math.inf
     while True:
-        largest, total, all_visits = state.agg(F.max(F.abs("residual")), F.sum(F.abs("residual")), F.sum("visits")).first()
+        error = F.abs("residual")
+        largest, total, all_visits = state.agg(F.max(error), F.sum(error), F.sum("visits")).first()
         if largest is None or largest <= tolerance:
             return state.select("loc", (F.col("visits") / F.lit(all_visits)).alias("score"))
         extrapolate, guaranteed = extrapolate and total <= guaranteed, total * damping**RANK_STEPS_PER_PASS
         spread = materialize(_spread(state, links, moved, damping))
-        mix = _best_mix(spread, reductions, sum(map(F.col, moved), F.col("visits"))) if extrapolate else [1.0] * len(reductions)
+        plain_estimate = sum(map(F.col, moved), F.col("visits"))
+        mix = _best_mix(spread, reductions, plain_estimate) if extrapolate else [1.0] * len(reductions)
         state = spread.select(
             "loc",
             (F.col("visits") + sum(share * F.col(name) for share, name in zip(mix, moved))).alias("visits"),

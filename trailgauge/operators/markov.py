@@ -29,7 +29,8 @@ def weighted_pairs(
     linked = with_following(counted, keys, ["ts", state], ["ts", state], reach=reach, bucket_seconds=bucket_seconds)
 
     def pair(next_ts: str, next_state: str, weight: Column) -> Column:
-        return F.struct(F.col(next_ts).alias("next_ts"), F.col(next_state).alias(f"next_{state}"), weight.alias("weight"))
+        successor = F.col(next_ts).alias("next_ts"), F.col(next_state).alias(f"next_{state}")
+        return F.struct(*successor, weight.alias("weight"))
 
     pairs = F.array(pair("ts", state, F.col("copies") - 1), pair("next.ts", f"next.{state}", F.lit(1).cast("long")))
     return linked.select(*keys, "ts", state, F.inline(pairs)).where("weight > 0 AND next_ts IS NOT NULL")

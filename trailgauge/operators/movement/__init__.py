@@ -1,6 +1,6 @@
 """Operators over visit histories.
 
 ``visits`` have ``imsi``, ``ts`` and ``loc``. ``moves`` are pairs of consecutive visits close in time, each row standing
-for ``weight`` equal pairs. ``counts`` hold the number ``cnt`` of moves from ``loc`` to ``next_loc``, and a ``model`` adds
+for ``weight`` equal pairs. ``counts`` hold the number ``cnt`` of moves from ``loc`` to ``next_loc``. A ``model`` adds
 each origin's ``total`` and the ``probability``.
 """

@@ -37,7 +37,9 @@ def continuous_pairs(pairs: DataFrame, break_seconds: int = BREAK_SECONDS) -> Da
     return pairs.where(is_continuous(break_seconds=break_seconds))
 
 
-def moves_of_counted(counted: DataFrame, break_seconds: int = BREAK_SECONDS, keys: tuple[str, ...] = ("imsi",)) -> DataFrame:
+def moves_of_counted(
+    counted: DataFrame, break_seconds: int = BREAK_SECONDS, keys: tuple[str, ...] = ("imsi",)
+) -> DataFrame:
     """The moves among visits that :func:`count_visits` has already counted."""
     pairs = markov.weighted_pairs(counted, keys, "loc", reach=break_seconds, bucket_seconds=BUCKET_SECONDS)
     return continuous_pairs(pairs, break_seconds)

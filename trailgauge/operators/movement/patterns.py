@@ -25,7 +25,8 @@ def frequent_routes(
     distinct = visits.select("imsi", *order).distinct()
     linked = with_following(distinct, ["imsi"], order, order, reach=break_seconds, bucket_seconds=BUCKET_SECONDS)
     # The last visit of each stay remains, with the place it leads to: null where the history breaks off.
-    onward = linked.select("imsi", *order, F.when(is_continuous("ts", "next.ts", break_seconds), F.col("next.loc")).alias("to"))
+    destination = F.when(is_continuous("ts", "next.ts", break_seconds), F.col("next.loc"))
+    onward = linked.select("imsi", *order, destination.alias("to"))
     departures = onward.where(~F.col("to").eqNullSafe(F.col("loc")))
 
     later = [f"later_{number}" for number in range(1, max_places - 1)]

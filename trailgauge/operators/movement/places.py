@@ -19,7 +19,7 @@ from trailgauge.storage.scratch import materialize
 
 
 def place_rank(counts: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each place's share of the time of a walker who follows the model with chance ``damping`` and else jumps anywhere."""
+    """Each place's share of a walk that follows the model with chance ``damping`` and otherwise jumps anywhere."""
     return walks.stationary_shares(transition_probabilities(materialize(counts)), damping)
 
 

@@ -67,13 +67,15 @@ def predict_next_location(visits: DataFrame, k: int = 3) -> DataFrame:
 
 
 def backtest(moves: DataFrame, split: str) -> DataFrame:
-    """Per day from ``split`` on, how often the model of the earlier moves had the next place first or in its top three."""
+    """Per day from ``split`` on, how often the model of earlier moves had the next place first or in its top three."""
     dated = moves.where(is_training(split) | is_tested(split)).withColumn(
         "day", F.when(is_tested(split), F.col("ts").cast("date"))
     )
     counts = materialize(markov.count_transitions(dated, ["day", "loc"], "next_loc"))
     ranked = top_k(counts.where(F.col("day").isNull()), ["loc"], [F.desc("cnt"), "next_loc"], 3)
-    guesses = ranked.groupBy("loc").agg(F.min_by("next_loc", "rank").alias("top1"), F.collect_list("next_loc").alias("top3"))
+    guesses = ranked.groupBy("loc").agg(
+        F.min_by("next_loc", "rank").alias("top1"), F.collect_list("next_loc").alias("top3")
+    )
     outcomes = {
         "moves": F.lit(True),
         "covered": F.col("top1").isNotNull(),

@@ -79,7 +79,8 @@ def handovers(
 ) -> DataFrame:
     """Each change of a switched-on phone from ``cgi`` to ``next_cgi`` at ``ts``; ``is_bounce`` if it soon goes back."""
     known = positions.where((F.col("imsi") != "") & (F.col("cgi") != ""))
-    linked = with_following(known, ["imsi"], ["ts"], ["ts", "cgi"], ["next", "then"], reach=max_silence + bounce_seconds)
+    reach = max_silence + bounce_seconds
+    linked = with_following(known, ["imsi"], ["ts"], ["ts", "cgi"], ["next", "then"], reach=reach)
     changes = linked.where((F.col("next.cgi") != F.col("cgi")) & (seconds_between("ts", "next.ts") <= max_silence))
     returns = (F.col("then.cgi") == F.col("cgi")) & (seconds_between("next.ts", "then.ts") <= bounce_seconds)
     is_bounce = F.coalesce(returns, F.lit(False))

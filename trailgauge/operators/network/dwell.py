@@ -65,14 +65,17 @@ def in_minutes(dwell: DataFrame) -> DataFrame:
     return dwell.withColumn("stay_minutes", F.col("seconds") / MINUTE).drop("seconds")
 
 
-def dwell_time(signals: DataFrame, slots: TimeSlots = DEFAULT_SLOTS, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
+def dwell_time(
+    signals: DataFrame, slots: TimeSlots = DEFAULT_SLOTS, max_silence: int = MAX_SILENCE_SECONDS
+) -> DataFrame:
     """``stay_minutes`` per subscriber, day, cell and slot, for all days in ``signals``."""
     return in_minutes(dwell_seconds(dedupe_signals(signals), slots, max_silence))
 
 
 def dwell_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two dwell tables row by row: ``inserted``, ``deleted``, ``updated`` or ``unchanged``."""
-    both = old.withColumnRenamed("seconds", "old").join(new.withColumnRenamed("seconds", "new"), list(DWELL_KEY), "full")
+    before, after = old.withColumnRenamed("seconds", "old"), new.withColumnRenamed("seconds", "new")
+    both = before.join(after, list(DWELL_KEY), "full")
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")

@@ -40,7 +40,10 @@ def device_groups(signals: DataFrame) -> DataFrame:
 
     owned = owners.select(F.col("owner").alias("imsi"), F.lit(1).alias("owned"))
     subscribers = (
-        uses.select("imsi").unionByName(owned, allowMissingColumns=True).groupBy("imsi").agg(F.count("owned").alias("owned"))
+        uses.select("imsi")
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("imsi")
+        .agg(F.count("owned").alias("owned"))
     )
     members = lookup(subscribers, groups, ["imsi"], "left").withColumn("group_imsi", F.coalesce("group_imsi", "imsi"))
     sizes = members.groupBy("group_imsi").agg(

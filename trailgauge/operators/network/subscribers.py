@@ -35,7 +35,10 @@ def phone_off_periods(signals: DataFrame, max_silence: int = MAX_SILENCE_SECONDS
         ends.withColumn("next", F.lead("first").over(Window.partitionBy("imsi").orderBy("period")))
         .select(
             "imsi",
-            *[F.col(f"{side}.{field}").alias(f"{side}_{field}") for field in ("ts", "cgi") for side in ("last", "next")],
+            F.col("last.ts").alias("last_ts"),
+            F.col("next.ts").alias("next_ts"),
+            F.col("last.cgi").alias("last_cgi"),
+            F.col("next.cgi").alias("next_cgi"),
             seconds_between("last.ts", "next.ts").alias("gap_seconds"),
         )
         .where(F.col("gap_seconds") > max_silence)
@@ -75,7 +78,7 @@ def commute_flows(anchors: DataFrame, sites: DataFrame) -> DataFrame:
     """From :func:`home_work_cells`: subscribers, their share and mean distance from each district to each other."""
     commuters = anchors.dropna(subset=["home_cgi", "work_cgi"])
     for end in ("home", "work"):
-        site = sites.select(*[F.col(name).alias(f"{end}_{name}") for name in ("cgi", "district", "latitude", "longitude")])
+        site = sites.toDF(*[f"{end}_{name}" for name in sites.columns])
         commuters = lookup(commuters, site, [f"{end}_cgi"], "left").fillna("", [f"{end}_district"])
     km = distance_km("home_latitude", "home_longitude", "work_latitude", "work_longitude")
     flows = commuters.groupBy("home_district", "work_district").agg(

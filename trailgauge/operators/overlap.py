@@ -38,7 +38,7 @@ def shared_items(
     if min_overlap < 2:
         raise ValueError("pairs must be required to share at least two items")
     rated = materialize(_rate(materialize(members.toDF("owner", "item")), min_overlap, min_jaccard, min_size, crowd))
-    proposing = rated.where(F.col("remaining") >= F.col("needed") - 1)
+    proposing = rated.where("proposes")
     pairs = _by_one_item(proposing, min_jaccard).union(_by_two_items(proposing, min_jaccard)).distinct()
 
     # Only the smaller set of a pair is spelled out, so a huge set is never repeated for each of its partners.
@@ -75,7 +75,8 @@ def _rate(members: DataFrame, min_overlap: int, min_jaccard: float, min_size: in
                 "is_crowded": F.col("holders") > F.greatest(F.lit(crowd), "size"),
             }
         )
-        .withColumn("in_crowds", F.bool_or(F.col("is_crowded") & (F.col("remaining") >= F.col("needed") - 1)).over(owner))
+        .withColumn("proposes", F.col("remaining") >= F.col("needed") - 1)
+        .withColumn("in_crowds", F.bool_or(F.col("is_crowded") & F.col("proposes")).over(owner))
         .where(is_shared & (F.col("size") >= min_size) & (F.col("shareable") >= F.col("needed")))
     )
     return lookup(counted.where(is_shared), levels.drop("items", "shareable"), ["owner", "holders"])

@@ -18,9 +18,16 @@ def arrival_delays(records: DataFrame, limits_hours: tuple[int, ...] = (1, 6, 12
         for hours in limits_hours
     ]
     feeds = records.groupBy("feed").agg(
-        F.count("*").alias("records"), F.count_if(is_future_dated()).alias("future_dated"), F.array(*late).alias("limits")
+        F.count("*").alias("records"),
+        F.count_if(is_future_dated()).alias("future_dated"),
+        F.array(*late).alias("limits"),
     )
     on_time = F.col("records") - F.col("future_dated") - F.col("late")
     return feeds.select("*", F.inline("limits")).select(
-        "feed", "limit_hours", on_time.alias("on_time"), "late", "future_dated", (on_time / F.col("records")).alias("share")
+        "feed",
+        "limit_hours",
+        on_time.alias("on_time"),
+        "late",
+        "future_dated",
+        (on_time / F.col("records")).alias("share"),
     )

@@ -62,7 +62,8 @@ def classify_agents(agents: DataFrame, agent_rules: DataFrame) -> DataFrame:
     """
     needle = F.col("needle")
     key_length = F.when(F.length(needle) < NEEDLE_KEY_LENGTH, 1).otherwise(NEEDLE_KEY_LENGTH)
-    rule = F.struct(F.col("precedence").isNull().alias("is_last"), "precedence", "rule_id", "agent_type", "agent_family")
+    is_last = F.col("precedence").isNull().alias("is_last")
+    rule = F.struct(is_last, "precedence", "rule_id", "agent_type", "agent_family")
     needles = (
         agent_rules.where(needle != "")
         .select(ascii_lower(needle).alias("needle"), rule.alias("rule"))

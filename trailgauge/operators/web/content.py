@@ -16,13 +16,15 @@ from trailgauge.storage.scratch import materialize
 def top_pages_daily(requests: DataFrame, k: int = 10) -> DataFrame:
     """Each day's ``k`` most viewed paths, with their page views and distinct addresses."""
     views = requests.where(F.col("is_page_view") & F.col("path").isNotNull())
-    pages = views.groupBy("day", "path").agg(F.count("*").alias("page_views"), F.count_distinct("ip").alias("unique_ips"))
+    pages = views.groupBy("day", "path").agg(
+        F.count("*").alias("page_views"), F.count_distinct("ip").alias("unique_ips")
+    )
     ranked = top_k(pages, ["day"], [F.desc("page_views"), "path"], k, "page_rank")
     return ranked.select("day", "page_rank", "path", "page_views", "unique_ips")
 
 
 def bytes_by_content(requests: DataFrame, own_host: str) -> DataFrame:
-    """Bandwidth by file extension and by who asked for it: ``direct`` visitors, the ``own`` site or ``foreign`` ones."""
+    """Bandwidth by file extension and by origin: ``direct`` visitors, the ``own`` site or ``foreign`` ones."""
     per_host = requests.groupBy(file_extension("path").alias("extension"), "referrer_host").agg(
         F.count("*").alias("requests"), sum_or_zero("bytes").alias("bytes_served")
     )

@@ -34,7 +34,10 @@ def estimate_unique_ips(sketches: DataFrame) -> DataFrame:
     return (
         with_grand_total(sketches.select("requests", "sketch", F.inline(periods)))
         .groupBy("grain", "period")
-        .agg(sum_or_zero("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_ips"))
+        .agg(
+            sum_or_zero("requests").alias("requests"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_ips"),
+        )
     )
 
 

@@ -62,7 +62,8 @@ def signal_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signals_on_date(spark: SparkSession, data_dir: str, date: str = defaults.DWELL_DATE) -> DataFrame:
     """The records of one date."""
-    return dwell.signals_on_date(parse_records(DataFolder(spark, data_dir).signal_lines()), date).select(*RECORD_COLUMNS)
+    records = parse_records(DataFolder(spark, data_dir).signal_lines())
+    return dwell.signals_on_date(records, date).select(*RECORD_COLUMNS)
 
 
 def valid_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The default provider keeps all streaming state on the heap, which two days of signalling records would overflow.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 def get_session(app_name: str = "trailgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one.
@@ -13,4 +17,10 @@ def get_session(app_name: str = "trailgauge", settings: Mapping[str, str] | None
     Master, memory and shuffle width are left to ``spark-submit``. No result depends on the session's time zone or
     ANSI mode, so the library also works in a session that it did not start.
     """
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    active = SparkSession.getActiveSession()
+    if active:
+        return active
+    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    if not spark.sparkContext.getConf().contains(STATE_PROVIDER):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+    return spark

@@ -33,7 +33,7 @@ def read_next_locations(spark: SparkSession, folder: str, k: int = 3) -> DataFra
 def score_visits(lines: DataFrame, folder: str, model_path: str) -> DataStreamWriter:
     """Append each visit to the table ``scored``, with the next place that the model at ``model_path`` expects.
 
-    The model is a Parquet table of ``loc``, ``next_loc`` and ``cnt``. It is reduced to one guess per place at the start.
+    The model is a Parquet table of ``loc``, ``next_loc`` and ``cnt``. It is reduced once, to one guess per place.
     """
     guesses = materialize(prediction.best_guesses(lines.sparkSession.read.parquet(model_path)))
     scored = prediction.score_visits(parse_visits(lines), guesses)

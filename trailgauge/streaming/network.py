@@ -11,8 +11,17 @@ from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.jobs.stores import DwellStore
 from trailgauge.operators.network.dwell import in_minutes
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
+from trailgauge.storage import files
 from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import LOADED, column_names, load_delivery, read_loaded, replace_partitions, with_outcome
+from trailgauge.storage.tables import (
+    LOADED,
+    column_names,
+    empty_table,
+    load_delivery,
+    read_loaded,
+    replace_partitions,
+    with_outcome,
+)
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
@@ -51,13 +60,15 @@ def load_signals(
 
 
 def read_loaded_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_loaded(spark, f"{folder}/signals", SIGNAL_SCHEMA)
+    """The signals loaded so far; none before the first batch."""
+    table = f"{folder}/signals"
+    return read_loaded(spark, table, SIGNAL_SCHEMA) if files.exists(spark, table) else empty_table(spark, SIGNAL_SCHEMA)
 
 
 def dwell_time(
     lines: DataFrame, folder: str, slots: TimeSlots = DEFAULT_SLOTS, max_delay: int = MAX_DELAY_SECONDS
 ) -> DataStreamWriter:
-    """Keep the dwell time of on-time signals current. The table ``rejects`` counts the other lines by batch and fault."""
+    """Keep the dwell time of on-time signals current. The table ``rejects`` counts the other lines by fault."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -89,7 +100,9 @@ def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
 
     usable = parse_signals(lines).where((F.col("imsi") != "") & (F.col("cgi") != "") & ~is_future_dated())
     latest = F.max(F.struct("ts", "cgi"))
-    cells = usable.groupBy("imsi").agg(latest["cgi"].alias("cgi"), F.min("ts").alias("first_ts"), latest["ts"].alias("last_ts"))
+    cells = usable.groupBy("imsi").agg(
+        latest["cgi"].alias("cgi"), F.min("ts").alias("first_ts"), latest["ts"].alias("last_ts")
+    )
     return checkpointed(cells, folder).outputMode("update").foreachBatch(upsert)
 
 

@@ -21,7 +21,8 @@ def hourly_figures(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SEC
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            aside = batch.where("reason IS NOT NULL").select("file_name", "line", "reason", F.lit(batch_id).alias("batch"))
+            unused = batch.where("reason IS NOT NULL")
+            aside = unused.select("file_name", "line", "reason", F.lit(batch_id).alias("batch"))
             replace_partitions(aside, f"{folder}/set_aside", "batch")
             WebFigureStore(batch.sparkSession, folder, hourly=True).apply(batch_id, batch.where("reason IS NULL"))
 
