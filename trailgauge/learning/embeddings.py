@@ -7,8 +7,6 @@ the number of places is not limited by one machine's memory.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +19,8 @@ from trailgauge.storage.scratch import materialize
 from trailgauge.storage.tables import empty_table
 
 EMBEDDING_SCHEMA = "loc string, visits bigint, vector array<double>"
-PLACES_PER_BLOCK = 2_000
+PLACES_PER_BLOCK = 5_000
+MIN_BLOCKS = 4
 ID_SHARDS = 1021
 
 
@@ -53,11 +52,12 @@ def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, s
     """Every visited ``loc`` with its number of ``visits`` and a ``vector`` of length 1."""
     counted = materialize(count_visits(visits))
     places = materialize(_numbered_places(counted))
-    blocks = math.ceil(places.count() / PLACES_PER_BLOCK)
-    if not blocks:
+    count = places.count()
+    if not count:
         return empty_table(visits.sparkSession, EMBEDDING_SCHEMA)
     table = lookup(_contexts(counted), places, ["loc"]).select("id", "context", F.log1p("times").alias("rating"))
     als = ALS(userCol="id", itemCol="context", implicitPrefs=True, alpha=5.0, rank=dimensions, maxIter=iterations)
+    blocks = max(MIN_BLOCKS, count // PLACES_PER_BLOCK)
     factors = als.setSeed(seed).setNumBlocks(blocks).fit(materialize(table)).userFactors
 
     raw = factors.select("id", F.col("features").cast("array<double>").alias("raw"))

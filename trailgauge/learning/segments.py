@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,6 +11,7 @@ from trailgauge.learning import DIGITS
 
 HOURS = range(24)
 PROFILES_PER_TASK = 100_000
+MIN_TASKS = 8
 
 Centres = list[list[float]]
 
@@ -30,7 +29,8 @@ def train(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Centres:
     if not count:
         return []
     # The random start depends on how rows lie in partitions, so they are laid out by their content alone.
-    laid_out = profiles.repartition(math.ceil(count / PROFILES_PER_TASK), "imsi").sortWithinPartitions("imsi")
+    tasks = max(MIN_TASKS, count // PROFILES_PER_TASK)
+    laid_out = profiles.repartition(tasks, "imsi").sortWithinPartitions("imsi")
     points = laid_out.select(array_to_vector("profile").alias("features"))
     # The block solver fails when there are fewer distinct profiles than segments.
     fitted = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, solver="row").fit(points)
