@@ -1,5 +1,7 @@
 """The command line."""
 
+from unittest import mock
+
 import pytest
 
 from tests.support import assert_rows, text_folder, written_text
@@ -83,3 +85,46 @@ def test_archived_lines_can_be_queried_restored_and_replayed(spark, tmp_path, ca
     assert run("replay", "last-cells", archive, tmp_path / "cells", "--batches", "1") == 0
     assert run("export", tmp_path / "cells" / "last_cells", tmp_path / "current") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "current")).select("imsi", "cgi"), [("1", "B")])
+
+
+def test_queries_use_loaded_tables_where_there_are_no_lines(spark, tmp_path):
+    data = tmp_path / "data"
+    assert run("load-requests", text_folder(tmp_path / "logs", {"a.log": LOG}), data / "requests", 20240312100000) == 0
+    assert run("load-signals", text_folder(tmp_path / "signals", SIGNALS), data / "signals", 1) == 0
+    assert_rows(catalog.queries()["bytes_by_content"](spark, str(data)), [("", "foreign", 1, 5, 1.0)])
+    assert_rows(catalog.queries()["home_work_cells"](spark, str(data)), [("1", "A", 30.0, "B", 15.0)])
+
+
+@pytest.mark.usefixtures("spark")
+def test_sketches_of_several_deliveries_combine(tmp_path, capsys):
+    logs = text_folder(tmp_path / "logs", {"a.log": [LOG[0].replace("Robot", "Glide")]})
+    for delivery in (1, 2, 2):
+        assert run("estimate-unique-ips", logs, tmp_path / "sketches", delivery) == 0
+        printed = capsys.readouterr().out
+    assert printed == "all\tall\t2\t1\nday\t2024-03-12\t2\t1\nweek\t2024-03-11\t2\t1\n"
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize(
+    ("arguments", "job"),
+    [
+        ("dwell-backfill IN OUT", "jobs.network.backfill_dwell_time"),
+        ("export-visits IN IN OUT", "jobs.network.export_visits"),
+        ("signals-to-next-locations IN IN OUT", "jobs.movement.run_signals_to_next_locations"),
+        ("merge-web-figures IN OUT 1", "jobs.stores.WebFigureStore"),
+        ("merge-dwell IN OUT 1", "jobs.stores.DwellStore"),
+        ("merge-model IN OUT 1", "jobs.stores.MovementModelStore"),
+        ("learn-next-location IN OUT 2024-03-11", "jobs.learning.learn_next_location"),
+        ("learn-robots IN OUT 2024-03-11", "jobs.learning.learn_robots"),
+        ("learn-segments IN OUT", "jobs.learning.learn_segments"),
+        ("learn-forecast IN OUT 2024-03-11", "jobs.learning.learn_visit_forecast"),
+        ("learn-recommendations IN OUT 2024-03-11", "jobs.learning.learn_recommendations"),
+        ("learn-embeddings IN OUT", "jobs.learning.learn_embeddings"),
+        ("learn-zones IN IN OUT", "jobs.learning.learn_zones"),
+    ],
+)
+def test_a_command_hands_its_output_folder_to_its_job(tmp_path, arguments, job):
+    paths = {"IN": text_folder(tmp_path / "in", SIGNALS), "OUT": str(tmp_path / "out")}
+    with mock.patch(f"trailgauge.{job}", autospec=True) as started:
+        assert run(*[paths.get(word, word) for word in arguments.split()]) == 0
+    assert paths["OUT"] in started.call_args.args

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trailgauge.functions.clock import checked_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
@@ -115,6 +115,10 @@ def command(*arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return parse_requests(lines.read_text_lines(spark, args.logs))
+
+
 @command("logs", "output", "--robots")
 def page_views(spark, args):
     """Count the page views."""
@@ -190,11 +194,18 @@ def load_signals(spark, args):
     network.load_signals(read_signal_lines(spark, args.signals), args.store, args.delivery, args.timepoints)
 
 
+@command("logs", "store", "delivery")
+def estimate_unique_ips(spark, args):
+    """Add a delivery of logs to the stored address sketches and print the estimates per day, week and overall."""
+    estimates = web.estimate_unique_ips(_requests(spark, args), args.store, args.delivery)
+    for row in estimates.orderBy("grain", "period").toLocalIterator():
+        print(*row, sep="\t")
+
+
 @command("logs", "store", "delivery")
 def merge_web_figures(spark, args):
     """Merge a delivery of logs into the stored daily figures."""
-    requests = parse_requests(lines.read_text_lines(spark, args.logs))
-    stores.WebFigureStore(spark, args.store).apply(args.delivery, requests)
+    stores.WebFigureStore(spark, args.store).apply(args.delivery, _requests(spark, args))
 
 
 @command("signals", "store", "delivery", "--timepoints")
@@ -225,7 +236,7 @@ def learn_next_location(spark, args):
 @command("logs", "output", "split")
 def learn_robots(spark, args):
     """Train the robot detector and score the later days."""
-    learning.learn_robots(parse_requests(lines.read_text_lines(spark, args.logs)), args.output, args.split)
+    learning.learn_robots(_requests(spark, args), args.output, args.split)
 
 
 @command("signals", "output")

@@ -2,8 +2,8 @@
 
 All stores work the same way. A delivery has a number, greater than those before it. Whatever later corrections will
 need of it is filed by day; then only the results that it touches are computed again and committed as that version of a
-:class:`VersionedTable`. The commit comes last and is atomic, so a stopped delivery is simply applied again, and
-applying a finished one again does nothing.
+:class:`VersionedTable`. The commit comes last and is atomic, so a stopped delivery is simply applied again, with
+the same lines and number, and applying a finished one again does nothing.
 """
 
 from __future__ import annotations

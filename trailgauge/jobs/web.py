@@ -1,14 +1,15 @@
-"""The web reports: each reads a folder of access logs and writes text to a folder that must not exist yet."""
+"""The jobs on access logs. Each ``run_`` job reads a folder of logs and writes text to a folder that must not exist."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
-from trailgauge.operators.web import kpis
+from trailgauge.operators.web import kpis, sketches
 from trailgauge.sources.access_log import REQUEST_SCHEMA, check_requests, read_log
 from trailgauge.storage.reports import write_kpi
-from trailgauge.storage.tables import load_delivery, with_outcome
+from trailgauge.storage.tables import load_delivery, replace_partitions, with_outcome
 
 
 def run_page_views(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> None:
@@ -40,3 +41,10 @@ def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: Traffi
     and ``read_quarantine``.
     """
     load_delivery(with_outcome(check_requests(lines, rules), REQUEST_SCHEMA), table, delivery)
+
+
+def estimate_unique_ips(requests: DataFrame, table: str, delivery: int = 1) -> DataFrame:
+    """Store a delivery's daily address sketches, and return the estimates from all sketches stored so far."""
+    daily = sketches.daily_address_sketches(requests).withColumn("delivery", F.lit(delivery).cast("long"))
+    replace_partitions(daily, table, "delivery")
+    return sketches.estimate_unique_ips(requests.sparkSession.read.schema(daily.schema).parquet(table))

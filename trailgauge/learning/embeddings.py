@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import is_weekend
+from trailgauge.functions.vectors import dot
 from trailgauge.learning import DIGITS
 from trailgauge.operators.movement.model import count_visits, moves_of_counted
 from trailgauge.operators.relational import lookup
@@ -43,11 +44,6 @@ def _contexts(counted: DataFrame) -> DataFrame:
     return travelled.union(timed).groupBy("loc", "context").agg(F.count("*").alias("times"))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """The dot product, which for two vectors of length 1 is their cosine similarity."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
-
-
 def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 1) -> DataFrame:
     """Every visited ``loc`` with its number of ``visits`` and a ``vector`` of length 1."""
     counted = materialize(count_visits(visits))
@@ -61,7 +57,7 @@ def embed_places(visits: DataFrame, dimensions: int = 16, iterations: int = 6, s
     factors = als.setSeed(seed).setNumBlocks(blocks).fit(materialize(table)).userFactors
 
     raw = factors.select("id", F.col("features").cast("array<double>").alias("raw"))
-    measured = raw.withColumn("length", F.sqrt(cosine(F.col("raw"), F.col("raw"))))
+    measured = raw.withColumn("length", F.sqrt(dot("raw", "raw")))
     vector = F.transform("raw", lambda x: F.round(F.coalesce(F.try_divide(x, "length"), F.lit(0.0)), DIGITS))
     return places.join(measured, "id").select("loc", "visits", vector.alias("vector"))
 
@@ -71,6 +67,6 @@ def similar_places(embeddings: DataFrame, loc: str = "", k: int = 10) -> DataFra
     named = embeddings.where(F.col("loc") == loc) if loc else embeddings
     target = named.orderBy(F.desc("visits"), "loc").limit(1).select(F.struct("loc", "vector")).scalar()
     others = embeddings.withColumn("target", target).where(F.col("loc") != F.col("target.loc"))
-    similarity = cosine(F.col("vector"), F.col("target.vector")).alias("similarity")
+    similarity = dot("vector", "target.vector").alias("similarity")
     compared = others.select("target.loc", F.col("loc").alias("similar_loc"), similarity)
     return compared.orderBy(F.desc("similarity"), "similar_loc").limit(k)

@@ -44,7 +44,9 @@ def _unvisited(bases: DataFrame, model: DataFrame, history: DataFrame, k: int) -
     Someone who knows n places finds their ``k`` best new ones within the first n + ``k`` ranks, so this is exact.
     """
     wanted = bases.select("imsi", "base", F.explode(F.sequence(F.lit(1), F.col("places") + k)).alias("rank"))
-    return lookup(wanted, model, ["base", "rank"]).join(history.where("known > 0"), ["imsi", "loc"], "left_anti")
+    # Size estimates ignore the explosion, so without the hint Spark might broadcast all of it.
+    ranked = lookup(wanted, model.hint("merge"), ["base", "rank"])
+    return ranked.join(history.where("known > 0"), ["imsi", "loc"], "left_anti")
 
 
 def recommend(model: DataFrame, history: DataFrame, bases: DataFrame, k: int = 5) -> DataFrame:

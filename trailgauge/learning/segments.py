@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailgauge.functions.vectors import euclidean_distance
 from trailgauge.learning import DIGITS
 
 HOURS = range(24)
 PROFILES_PER_TASK = 100_000
 MIN_TASKS = 8
+# Enough places for exact distances, and few enough to hide the order in which a mean was summed.
+MEAN_DIGITS = 12
 
 Centres = list[list[float]]
 
@@ -39,10 +44,8 @@ def train(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Centres:
 
 
 def _distances(centres: Centres) -> Column:
-    def distance(centre: list[float]) -> str:
-        return f"sqrt({' + '.join(f'pow(profile[{hour}] - {centre[hour]!r}D, 2)' for hour in HOURS)})"
-
-    return F.array(*[F.expr(distance(centre)) for centre in centres]).cast("array<double>")
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(constant, lambda centre: euclidean_distance("profile", centre))
 
 
 def assign(profiles: DataFrame, centres: Centres) -> DataFrame:
@@ -56,7 +59,8 @@ def member_means(assigned: DataFrame, centres: Centres) -> Centres:
     """Each centre moved to the exact mean of its members; one without members stays."""
     mean = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in HOURS])
     means = dict(assigned.groupBy("segment").agg(mean).collect())
-    return [[round(share, 13) for share in means.get(segment, centre)] for segment, centre in enumerate(centres)]
+    moved = [means.get(segment, centre) for segment, centre in enumerate(centres)]
+    return [[round(share, MEAN_DIGITS) for share in centre] for centre in moved]
 
 
 def with_distances(assigned: DataFrame, centres: Centres) -> DataFrame:

@@ -68,34 +68,48 @@ def stationary_shares(model: DataFrame, damping: float = 0.85, tolerance: float
     leaves the smallest residual (restarted GMRES), which takes far fewer steps than adding them as they are. Should
     a pass do worse than plain addition is sure to, the remaining passes add plainly.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and less than 1, not {damping}")
     links = _links(model)
     state = links.where("carrier").select("loc", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
-    moved = ["residual", *[f"moved_{step + 1}" for step in range(RANK_STEPS_PER_PASS)]]
-    reductions = [F.col(before) - F.col(after) for before, after in pairwise(moved)]
+    residuals = ["residual", *[f"moved_{step + 1}" for step in range(RANK_STEPS_PER_PASS)]]
     extrapolate, guaranteed = True, math.inf
     while True:
         error = F.abs("residual")
         largest, total, all_visits = state.agg(F.max(error), F.sum(error), F.sum("visits")).first()
         if largest is None or largest <= tolerance:
             return state.select("loc", (F.col("visits") / F.lit(all_visits)).alias("score"))
-        extrapolate, guaranteed = extrapolate and total <= guaranteed, total * damping**RANK_STEPS_PER_PASS
-        spread = materialize(_spread(state, links, moved, damping))
-        plain_estimate = sum(map(F.col, moved), F.col("visits"))
-        mix = _best_mix(spread, reductions, plain_estimate) if extrapolate else [1.0] * len(reductions)
-        state = spread.select(
-            "loc",
-            (F.col("visits") + sum(share * F.col(name) for share, name in zip(mix, moved))).alias("visits"),
-            (F.col("residual") - sum(share * cut for share, cut in zip(mix, reductions))).alias("residual"),
-        )
-
-
-def _best_mix(spread: DataFrame, reductions: list[Column], scale: Column) -> list[float]:
-    """The least-squares mix of ``reductions`` that cancels ``residual``, each place weighted by 1 / ``scale``."""
-    norm = F.sqrt(F.greatest(scale, F.lit(1.0)))
-    terms = spread.select(*[(term / norm).alias(f"t{i}") for i, term in enumerate([*reductions, F.col("residual")])])
-    cells = list(combinations_with_replacement(range(len(reductions) + 1), 2))
-    products = np.zeros((len(reductions) + 1,) * 2)
-    for (i, j), value in zip(cells, terms.selectExpr(*[f"sum(t{i} * t{j})" for i, j in cells]).first()):
+        extrapolate = extrapolate and total <= guaranteed
+        guaranteed = total * damping**RANK_STEPS_PER_PASS
+        spread = materialize(_spread(state, links, residuals, damping))
+        mix = _best_mix(spread, residuals) if extrapolate else [1.0] * RANK_STEPS_PER_PASS
+        state = _absorb(spread, residuals, mix)
+
+
+def _reductions(residuals: list[str]) -> list[Column]:
+    """What adding each of the moved residuals to the estimate takes off the residual."""
+    return [F.col(before) - F.col(after) for before, after in pairwise(residuals)]
+
+
+def _absorb(spread: DataFrame, residuals: list[str], mix: list[float]) -> DataFrame:
+    gained = sum(share * F.col(name) for share, name in zip(mix, residuals))
+    settled = sum(share * reduction for share, reduction in zip(mix, _reductions(residuals)))
+    return spread.select(
+        "loc", (F.col("visits") + gained).alias("visits"), (F.col("residual") - settled).alias("residual")
+    )
+
+
+def _best_mix(spread: DataFrame, residuals: list[str]) -> list[float]:
+    """The mix that leaves the least squared residual, with each place weighted by the inverse of its visits.
+
+    Only the small matrix of the columns' inner products leaves the cluster.
+    """
+    norm = F.sqrt(F.greatest(sum(map(F.col, residuals), F.col("visits")), F.lit(1.0)))
+    columns = [*_reductions(residuals), F.col("residual")]
+    weighted = spread.select(*[(column / norm).alias(f"c{i}") for i, column in enumerate(columns)])
+    cells = list(combinations_with_replacement(range(len(columns)), 2))
+    products = np.zeros((len(columns), len(columns)))
+    for (i, j), value in zip(cells, weighted.selectExpr(*[f"sum(c{i} * c{j})" for i, j in cells]).first()):
         products[i, j] = products[j, i] = value
     return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-13)[0].tolist()
 

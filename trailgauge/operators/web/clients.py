@@ -17,9 +17,10 @@ from trailgauge.operators.web.kpis import address_figures, total_figures
 from trailgauge.storage.scratch import materialize
 
 LAST_IPV4 = 2**32 - 1
-# Address grids with tiles of 2^8, 2^16 and 2^24 addresses. A block is filed in the finest grid where it covers about
-# 256 tiles or fewer, so a very wide block costs no more than a narrow one.
-TILE_BITS = (8, 16, 24)
+# Address grids with tiles of 2^4, 2^8, ... addresses. A block is filed in the finest grid in which it is at most 16
+# tiles wide, so a very wide block costs no more than a narrow one.
+TILE_BITS = range(4, 32, 4)
+TILES_PER_BLOCK = 16
 # A needle is looked up by this many leading characters, or by one if it is shorter.
 NEEDLE_KEY_LENGTH = 4
 
@@ -30,7 +31,7 @@ def with_area(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     clipped = usable.withColumns(
         {"low": F.greatest("first_ip", F.lit(0)), "high": F.least("last_ip", F.lit(LAST_IPV4))}
     )
-    bits = F.coalesce(*[F.when(F.col("high") - F.col("low") < 256 << bits, bits) for bits in TILE_BITS])
+    bits = F.coalesce(*[F.when(F.col("high") - F.col("low") < TILES_PER_BLOCK << n, n) for n in TILE_BITS])
     width = F.col("last_ip").cast("decimal(20)") - F.col("first_ip").cast("decimal(20)")
     tiles = clipped.withColumn("bits", bits).select(
         "bits",

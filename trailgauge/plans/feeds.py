@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.operators import timeliness
+from trailgauge.sources.access_log import parse_requests
 from trailgauge.sources.datasets import DataFolder
+from trailgauge.sources.signals import parse_signals
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each feed that arrives within an hour, a day and so on, to choose the streams' maximum delay by."""
     data = DataFolder(spark, data_dir)
     feeds = [
-        data.requests().withColumn("feed", F.lit("access")),
-        data.signals(),
+        parse_requests(data.access_lines()).withColumn("feed", F.lit("access")),
+        parse_signals(data.signal_lines()),
         data.visits().withColumn("feed", F.lit("visits")),
     ]
     records = reduce(DataFrame.union, [feed.select("feed", "ts", "arrived_at") for feed in feeds])

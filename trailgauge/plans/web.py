@@ -14,7 +14,7 @@ from trailgauge.sources.access_log import LOG_COLUMNS, REQUEST_SCHEMA, parse_req
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.lines import split_by_arrival
 from trailgauge.storage.reports import read_kpi, write_kpi
-from trailgauge.storage.tables import publish_table, read_loaded
+from trailgauge.storage.tables import read_loaded
 
 
 def _report_of(job: Callable[..., None], spark: SparkSession, data_dir: str, **options: bool) -> str:
@@ -192,8 +192,7 @@ def top_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique addresses per day, per week and overall, answered from stored daily sketches."""
     data = DataFolder(spark, data_dir)
-    stored = publish_table(sketches.daily_address_sketches(data.requests()), data.new_output("address_sketches"))
-    return sketches.estimate_unique_ips(stored)
+    return jobs.estimate_unique_ips(data.requests(), data.new_output("address_sketches"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

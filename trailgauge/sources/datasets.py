@@ -1,4 +1,7 @@
-"""A data folder: the three line archives and the lookup tables, each stored as ``<name>.parquet``."""
+"""A data folder: the three line archives and the lookup tables, each stored as ``<name>.parquet``.
+
+If the load jobs have put a table ``requests`` or ``signals`` into the folder, it is read in place of parsing the lines.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgauge.sources.access_log import parse_log, parse_requests
+from trailgauge.sources.access_log import REQUEST_SCHEMA, parse_log, parse_requests
 from trailgauge.sources.lines import read_archive, restore_text_files
-from trailgauge.sources.signals import FEEDS, parse_signals
+from trailgauge.sources.signals import FEEDS, SIGNAL_SCHEMA, parse_signals
 from trailgauge.sources.visits import parse_visits
+from trailgauge.storage import files
 from trailgauge.storage.scratch import scratch_folder, temporary_folder
+from trailgauge.storage.tables import read_loaded
 
 CELL_SITE_SCHEMA = "cgi string, loc string, district string, latitude double, longitude double"
 AGENT_RULE_SCHEMA = "rule_id bigint, precedence int, needle string, agent_type string, agent_family string"
@@ -28,6 +33,8 @@ def read_cell_sites(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataFolder:
+    """The tables of one data folder, raw and parsed."""
+
     spark: SparkSession
     path: str
 
@@ -53,9 +60,13 @@ class DataFolder:
         return parse_log(self.access_lines())
 
     def requests(self) -> DataFrame:
+        if files.exists(self.spark, f"{self.path}/requests"):
+            return read_loaded(self.spark, f"{self.path}/requests", REQUEST_SCHEMA)
         return parse_requests(self.access_lines())
 
     def signals(self) -> DataFrame:
+        if files.exists(self.spark, f"{self.path}/signals"):
+            return read_loaded(self.spark, f"{self.path}/signals", SIGNAL_SCHEMA)
         return parse_signals(self.signal_lines())
 
     def visits(self) -> DataFrame:
