@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import HOUR, add_seconds
-from trailgauge.functions.columns import ColumnOrName, as_column
 
 
 @dataclass(frozen=True)
@@ -37,19 +36,18 @@ class TimeSlots:
     def labels(self) -> list[str]:
         return [f"{start}-{end}" for start, end in pairwise(["00", *self.timepoints.split("-")])]
 
-    def label(self, ts: ColumnOrName) -> Column:
-        """The label of the slot that holds ``ts``, or null."""
+    def label(self, ts: str) -> Column:
+        """The label of the slot that holds the time in column ``ts``, or null."""
         return self._by_slot(ts, self.labels)
 
-    def end(self, ts: ColumnOrName) -> Column:
-        """When the slot that holds ``ts`` ends; hour 24 is the next midnight."""
-        midnight = as_column(ts).cast("date").cast("timestamp_ntz")
+    def end(self, ts: str) -> Column:
+        """When that slot ends; hour 24 is the next midnight."""
+        midnight = F.col(ts).cast("date").cast("timestamp_ntz")
         return add_seconds(midnight, self._by_slot(ts, [hour * HOUR for hour in self.end_hours]))
 
-    def _by_slot(self, ts: ColumnOrName, values: list[str] | list[int]) -> Column:
-        hour = F.hour(ts)
-        slots_ended = sum((hour >= end).cast("int") for end in self.end_hours)
-        return F.get(F.lit(values), slots_ended)
+    def _by_slot(self, ts: str, values: list[str] | list[int]) -> Column:
+        branches = [f"WHEN hour(`{ts}`) < {end} THEN {value!r}" for end, value in zip(self.end_hours, values)]
+        return F.expr(f"CASE {' '.join(branches)} END")
 
 
 DEFAULT_SLOTS = TimeSlots("09-17-24")

@@ -38,17 +38,29 @@ def run_dwell_time(spark: SparkSession, folder: str, output: str, date: str, slo
     return DwellRun(rows, rejected)
 
 
-def backfill_dwell_time(lines: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
-    """Write the dwell time of every date in ``lines`` to one folder per day, and return it. Other days are kept."""
-    rows = materialize(dwell.dwell_time(parse_signals(lines, slots), slots))
+def backfill_dwell_time(
+    lines: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS, keep_rows: bool = False
+) -> DataFrame:
+    """Write the dwell time of every date in ``lines`` to one folder per day, and return it. Other days are kept.
+
+    With ``keep_rows`` the rows go through a scratch table, so that using the result does not compute them again.
+    """
+    rows = dwell.dwell_time(parse_signals(lines, slots), slots)
+    rows = materialize(rows) if keep_rows else rows
     reports.write_dwell_by_day(rows, output)
     return rows
 
 
-def export_visits(lines: DataFrame, sites: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
-    """Write each subscriber's main place per slot to a new folder of visit files, and return the rows."""
+def export_visits(
+    lines: DataFrame, sites: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS, keep_rows: bool = False
+) -> DataFrame:
+    """Write each subscriber's main place per slot to a new folder of visit files, and return the rows.
+
+    ``keep_rows`` is as in :func:`backfill_dwell_time`.
+    """
     positions = dwell.dedupe_signals(parse_signals(lines, slots))
-    rows = materialize(main_places(dwell.dwell_seconds(positions, slots), sites))
+    rows = main_places(dwell.dwell_seconds(positions, slots), sites)
+    rows = materialize(rows) if keep_rows else rows
     reports.write_visits(rows, output)
     return rows
 

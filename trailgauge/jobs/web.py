@@ -14,24 +14,25 @@ from trailgauge.storage.tables import load_delivery, replace_partitions, with_ou
 
 def run_page_views(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> None:
     """Count the page views."""
-    write_kpi(kpis.page_views(read_log(spark, logs), rules), output)
+    write_kpi(kpis.page_views(read_log(spark, logs, ["request", "status", "user_agent"]), rules), output)
 
 
 def run_unique_ips(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> None:
     """Count the distinct addresses, robots aside."""
-    write_kpi(kpis.unique_ips(read_log(spark, logs), rules), output)
+    write_kpi(kpis.unique_ips(read_log(spark, logs, ["ip", "user_agent"]), rules), output)
 
 
 def run_bytes_served(spark: SparkSession, logs: str, output: str) -> None:
     """Total the bytes served."""
-    write_kpi(kpis.bytes_served(read_log(spark, logs)), output)
+    write_kpi(kpis.bytes_served(read_log(spark, logs, ["bytes"])), output)
 
 
 def run_referrers(
     spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES, legacy_trim: bool = False
 ) -> None:
     """Count the requests per referring host, sorted by host."""
-    write_kpi(kpis.referrer_report(kpis.referrer_counts(read_log(spark, logs), rules, legacy_trim)), output)
+    log = read_log(spark, logs, ["request", "referrer"])
+    write_kpi(kpis.referrer_report(kpis.referrer_counts(log, rules, legacy_trim)), output)
 
 
 def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: TrafficRules = DEFAULT_RULES) -> None:

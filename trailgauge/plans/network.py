@@ -98,7 +98,8 @@ def active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_time_backfill(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
     """The rows that the backfill job writes for all dates."""
     data = DataFolder(spark, data_dir)
-    return jobs.backfill_dwell_time(data.signal_lines(), data.new_output("dwell"), TimeSlots(timepoints))
+    slots = TimeSlots(timepoints)
+    return jobs.backfill_dwell_time(data.signal_lines(), data.new_output("dwell"), slots, keep_rows=True)
 
 
 def dwell_time_upsert(
@@ -118,7 +119,7 @@ def dwell_time_upsert(
 def dwell_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the visit files that are exported from dwell time."""
     data = DataFolder(spark, data_dir)
-    return jobs.export_visits(data.signal_lines(), data.cell_sites(), data.new_output("visits"))
+    return jobs.export_visits(data.signal_lines(), data.cell_sites(), data.new_output("visits"), keep_rows=True)
 
 
 def signal_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from trailgauge.jobs import web as jobs
 from trailgauge.jobs.stores import WebFigureStore
 from trailgauge.operators.web import audience, clients, content, kpis, sessions, sketches
 from trailgauge.plans import defaults
-from trailgauge.sources.access_log import LOG_COLUMNS, REQUEST_SCHEMA, parse_requests, read_log, split_log_lines
+from trailgauge.sources.access_log import REQUEST_SCHEMA, parse_requests, read_log, split_log_lines
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.lines import split_by_arrival
 from trailgauge.storage.reports import read_kpi, write_kpi
@@ -54,7 +54,7 @@ def referrer_counts_legacy_trim(spark: SparkSession, data_dir: str) -> DataFrame
 
 def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per referring host, in order of host."""
-    return kpis.referrer_report(kpis.referrer_counts(DataFolder(spark, data_dir).log()))
+    return kpis.referrer_report(kpis.referrer_counts(DataFolder(spark, data_dir).log(["request", "referrer"])))
 
 
 def kpi_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +71,17 @@ def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the requests for the hit counter and the pop-up script."""
-    return kpis.exclude_requests(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+    return kpis.exclude_requests(DataFolder(spark, data_dir).log())
 
 
 def successful_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the requests that got a status other than 200."""
-    return kpis.successful_requests(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+    return kpis.successful_requests(DataFolder(spark, data_dir).log())
 
 
 def exclude_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the requests of declared robots."""
-    return kpis.exclude_robots(DataFolder(spark, data_dir).log()).select(*LOG_COLUMNS)
+    return kpis.exclude_robots(DataFolder(spark, data_dir).log())
 
 
 def page_view_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def page_view_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw referrer with the host that it counts for."""
-    return kpis.referrer_breakdown(DataFolder(spark, data_dir).log())
+    return kpis.referrer_breakdown(DataFolder(spark, data_dir).log(["referrer"]))
 
 
 def access_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search phrases that led to the site."""
-    return content.search_terms(DataFolder(spark, data_dir).log())
+    return content.search_terms(DataFolder(spark, data_dir).log(["ip", "request", "referrer"]))
 
 
 def rolling_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def traffic_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by type and family of user agent."""
     data = DataFolder(spark, data_dir)
-    return clients.traffic_by_agent(data.log(), data.agent_rules())
+    return clients.traffic_by_agent(data.log(["ip", "bytes", "user_agent"]), data.agent_rules())
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ LOG_COLUMNS = ("ip", "ident", "auth_user", "time_local", "request", "status", "b
 LOG_PATTERN = (
     r'([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) (-|[0-9]*) ([^ "]*|"[^"]*") ([^ "]*|"[^"]*")'
 )
+NUMBER_TYPES = {"status": "int", "bytes": "bigint"}
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 # [dd/MMM/yyyy:HH:mm:ss +hhmm], with an offset of at most 18 hours.
@@ -32,27 +34,31 @@ REQUEST_SCHEMA = (
 )
 
 
-def split_log_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine log fields and ``well_formed`` to every line. Text fields keep their quotes and brackets."""
-    # One match yields all nine groups. They are joined by line breaks, which no line can hold.
-    groups = "\n".join(f"${number}" for number in range(1, len(LOG_COLUMNS) + 1))
+def split_log_lines(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """Add log fields and ``well_formed`` to every line. Text fields keep their quotes and brackets.
+
+    The optimizer cannot prune inside a regular expression, so naming fewer ``columns`` saves up to a third.
+    """
+    # One match yields all the groups. Each is followed by a line break, which no line can hold.
+    groups = "".join(f"${LOG_COLUMNS.index(name) + 1}\n" for name in columns)
     split = compute_once(lines, fields=F.split(F.regexp_replace("line", rf"\A{LOG_PATTERN}\z", groups), "\n"))
-    return split.select(*lines.columns, *_log_columns())
+    return split.select(*lines.columns, *_log_columns(tuple(columns)))
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """The log: the lines that match the format in full, with their nine fields."""
-    return split_log_lines(lines).where("well_formed").drop("well_formed")
+def parse_log(lines: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """The log: the lines that match the format in full, with their fields."""
+    return split_log_lines(lines, columns).where("well_formed").drop("well_formed")
 
 
-def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine fields of every well-formed line in a folder of log files."""
-    return parse_log(read_text_lines(spark, folder)).select(*LOG_COLUMNS)
+def read_log(spark: SparkSession, folder: str, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+    """The fields of every well-formed line in a folder of log files."""
+    return parse_log(read_text_lines(spark, folder), columns).select(*columns)
 
 
 def check_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
     """Add the columns of ``REQUEST_SCHEMA`` and a ``fault`` to every line: ``malformed``, ``untimed`` or null."""
-    log = compute_once(split_log_lines(lines), ts=_utc_time())
+    used = [name for name in LOG_COLUMNS if name not in ("ident", "auth_user")]
+    log = compute_once(split_log_lines(lines, used), ts=_utc_time())
     return log.select(*lines.columns, *_request_columns(rules))
 
 
@@ -62,11 +68,12 @@ def parse_requests(lines: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> Dat
 
 
 @cache
-def _log_columns() -> tuple[Column, ...]:
-    fields = {name: F.get("fields", position) for position, name in enumerate(LOG_COLUMNS)}
-    fields["status"], fields["bytes"] = _number(fields["status"], "int"), _number(fields["bytes"], "bigint")
-    fields["well_formed"] = fields["user_agent"].isNotNull()
-    return tuple(field.alias(name) for name, field in fields.items())
+def _log_columns(columns: tuple[str, ...]) -> tuple[Column, ...]:
+    well_formed = F.get("fields", len(columns)).isNotNull()
+    fields = [_typed(F.get("fields", position), NUMBER_TYPES.get(name)) for position, name in enumerate(columns)]
+    # A line that does not match comes through whole, in the place of the first field.
+    fields[0] = F.when(well_formed, fields[0])
+    return *[field.alias(name) for field, name in zip(fields, columns)], well_formed.alias("well_formed")
 
 
 @cache
@@ -90,9 +97,9 @@ def _request_columns(rules: TrafficRules) -> tuple[Column | str, ...]:
     )
 
 
-def _number(field: Column, data_type: str) -> Column:
+def _typed(field: Column, number_type: str | None) -> Column:
     # A failing try_cast costs an exception, and dashes are common.
-    return F.when(~field.isin("-", ""), field.try_cast(data_type))
+    return F.when(~field.isin("-", ""), field.try_cast(number_type)) if number_type else field
 
 
 @cache

@@ -5,14 +5,14 @@ If the load jobs have put a table ``requests`` or ``signals`` into the folder, i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgauge.sources.access_log import REQUEST_SCHEMA, parse_log, parse_requests
+from trailgauge.sources.access_log import LOG_COLUMNS, REQUEST_SCHEMA, parse_log, parse_requests
 from trailgauge.sources.lines import read_archive, restore_text_files
 from trailgauge.sources.signals import FEEDS, SIGNAL_SCHEMA, parse_signals
 from trailgauge.sources.visits import parse_visits
@@ -56,8 +56,8 @@ class DataFolder:
     def ip_blocks(self) -> DataFrame:
         return self.spark.read.schema(IP_BLOCK_SCHEMA).parquet(self._table("ip_blocks"))
 
-    def log(self) -> DataFrame:
-        return parse_log(self.access_lines())
+    def log(self, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
+        return parse_log(self.access_lines(), columns).select(*columns)
 
     def requests(self) -> DataFrame:
         if files.exists(self.spark, f"{self.path}/requests"):

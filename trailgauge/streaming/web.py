@@ -47,7 +47,7 @@ def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
     def upsert(changed: DataFrame, batch_id: int) -> None:
         _referrer_table(lines.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
 
-    attributed = kpis.with_referrer_host(kpis.exclude_requests(parse_log(lines)))
+    attributed = kpis.with_referrer_host(kpis.exclude_requests(parse_log(lines, ["request", "referrer"])))
     hosts = attributed.groupBy("referrer_host").agg(
         F.count("*").alias("hits"),
         F.min("arrived_at").alias("first_arrived_at"),
