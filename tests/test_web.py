@@ -123,3 +123,11 @@ def test_search_terms_are_decoded_once_and_tidied(spark):
     queries = ["q=+Caf%C3%A9++Noir", "faq=1&q=caf%C3%A9%20noir&q=other#top", "q=%2541", "q=%E5", "q=50%", "Q=no", "q=+"]
     log = parse_log(lines_frame(spark, {"a.log": [entry(referrer=f"http://s.example/?{query}") for query in queries]}))
     assert_rows(content.search_terms(log), [("s.example", "café noir", 2, 1), ("s.example", "%41", 1, 1)])
+
+
+def test_a_link_has_recovered_only_after_a_later_200(spark):
+    answers = [("/same", 404, 5), ("/same", 200, 5), ("/same", "-", 6), ("/later", 404, 5), ("/later", 200, 6)]
+    lines = [entry(path=path, status=status, time=f"12/Mar/2024:10:00:0{s} +0000") for path, status, s in answers]
+    links = content.broken_links(parse_requests(lines_frame(spark, {"a.log": lines})))
+    expected = [("/same", None, False), ("/later", None, True)]
+    assert_rows(links.select("path", "top_referrer_host", "recovered"), expected)
