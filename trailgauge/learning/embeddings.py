@@ -1,8 +1,8 @@
 """A vector for each place, such that places used in the same way lie close together.
 
 A place is described by where people come from, where they go next and when they are there. Implicit-feedback ALS
-(Hu, Koren and Volinsky 2008) factors that sparse table. Unlike Spark's Word2Vec it keeps the vectors distributed, so
-the number of places is not limited by one machine's memory.
+(Hu, Koren and Volinsky 2008) factors that sparse table. Unlike Spark's Word2Vec it needs no subscriber's whole
+history as one array, and it does not copy all vectors to every task.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import MINUTE, checked_date, seconds_between
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
+from trailgauge.sources.signals import assign_time_slots
 
 # A phone that is silent for longer than this counts as switched off.
 MAX_SILENCE_SECONDS = 60 * MINUTE
@@ -29,7 +30,8 @@ def dedupe_signals(signals: DataFrame) -> DataFrame:
 
 
 def with_day_and_slot(positions: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
-    return positions.withColumns({"day": F.col("ts").cast("date"), "slot": slots.label("ts")})
+    """Add ``day`` and ``slot``, and drop the positions after the last slot."""
+    return assign_time_slots(positions.withColumn("day", F.col("ts").cast("date")), slots)
 
 
 def dwell_intervals(positions: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:

@@ -12,7 +12,8 @@ FROM (
            regexp_extract(
                coalesce(line, ''),
                '^(([^ ]*) ([^ ]*) ([^ ]*) (-|\[[^\]]*\]) ([^ "]*|"[^"]*") (-|[0-9]*) (-|[0-9]*) ([^ "]*|"[^"]*") ([^ "]*|"[^"]*"))$',
-               ['whole', 'ip', 'ident', 'auth_user', 'time_local', 'request', 'status', 'bytes', 'referrer', 'user_agent']
+               ['whole', 'ip', 'ident', 'auth_user', 'time_local', 'request', 'status', 'bytes',
+                'referrer', 'user_agent']
            ) AS f
     FROM access_lines
 )

@@ -4,7 +4,8 @@ WITH placed AS (
     WHERE imsi <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL
 ), centres AS (
     SELECT imsi, count(DISTINCT cgi) AS cells,
-           weighted_avg(latitude, gap_seconds) AS centre_latitude, weighted_avg(longitude, gap_seconds) AS centre_longitude
+           weighted_avg(latitude, gap_seconds) AS centre_latitude,
+           weighted_avg(longitude, gap_seconds) AS centre_longitude
     FROM placed
     GROUP BY imsi
 )

@@ -10,8 +10,9 @@ WITH accesses AS (
     WHERE feed = 'NET' AND url <> ''
 )
 SELECT district, slot,
-       (row_number() OVER (PARTITION BY district, slot ORDER BY count(DISTINCT imsi) DESC, count(*) DESC, host))::INTEGER
-           AS host_rank,
+       (row_number() OVER (
+           PARTITION BY district, slot ORDER BY count(DISTINCT imsi) DESC, count(*) DESC, host
+       ))::INTEGER AS host_rank,
        host, count(DISTINCT imsi) AS subscribers, count(*) AS accesses
 FROM accesses
 GROUP BY district, slot, host

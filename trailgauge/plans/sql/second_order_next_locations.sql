@@ -1,5 +1,6 @@
 -- uses: timed_visits
-SELECT prev_loc, loc, next_loc, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY prev_loc, loc) AS probability
+SELECT prev_loc, loc, next_loc, count(*) AS cnt,
+       count(*) / sum(count(*)) OVER (PARTITION BY prev_loc, loc) AS probability
 FROM (
     SELECT lag(loc) OVER history AS prev_loc, loc, lead(loc) OVER history AS next_loc,
            ts - lag(ts) OVER history AS pause_before, lead(ts) OVER history - ts AS pause_after
