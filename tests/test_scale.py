@@ -5,6 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from trailgauge.operators.movement.model import find_moves, visit_pairs
+from trailgauge.operators.network.dwell import dedupe_signals, dwell_intervals
+from trailgauge.operators.network.subscribers import cell_stays
 from trailgauge.operators.relational import lookup
 from trailgauge.plans import catalog
 from trailgauge.storage import scratch
@@ -53,6 +56,27 @@ def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, conf
     assert "SortMergeJoin(skew=true)" in final_plan(result)
 
 
+@pytest.mark.parametrize(
+    ("operator", "time"),
+    [
+        (lambda rows: dwell_intervals(dedupe_signals(rows)), "id * 17"),
+        (lambda rows: cell_stays(dedupe_signals(rows)), "id * 17"),
+        (find_moves, "id div 40 * 3600"),
+        (visit_pairs, "0"),
+    ],
+)
+def test_one_subscriber_with_all_rows_is_spread_over_the_tasks(spark, configure, operator, time):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(200_000).selectExpr(
+        "'placeholder' AS imsi",
+        f"TIMESTAMP_NTZ '2024-01-01' + ({time}) * INTERVAL 1 SECOND AS ts",
+        "string(id % 3) AS cgi",
+        "string(id % 3) AS loc",
+    )
+    sizes = [size for _, size in operator(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     stored = scratch.materialize(spark.range(3))

@@ -14,7 +14,7 @@ from trailgauge.storage.scratch import materialize
 
 # How many steps share one job and one scratch table.
 RANK_STEPS_PER_PASS = 8
-ROUTE_STEPS_PER_PASS = 4
+ROUTE_STEPS_PER_PASS = 6
 
 
 def _links(model: DataFrame, dead_end_stays: bool = False) -> DataFrame:
@@ -32,15 +32,17 @@ def _carried(name: str) -> Column:
     return F.max(F.when(F.col("carrier"), F.col(name)))
 
 
-def _step(state: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
-    return lookup(links, state, ["loc"]).groupBy(F.col("next_loc").alias("loc")).agg(*aggregates)
+def _arrive(travelling: DataFrame, *aggregates: Column) -> DataFrame:
+    """End a step: combine what the links bring to each place."""
+    return travelling.groupBy(F.col("next_loc").alias("loc")).agg(*aggregates)
 
 
 def _spread(state: DataFrame, links: DataFrame, amounts: list[str], keep: float = 1.0) -> DataFrame:
     """Add a column for each of ``amounts`` after the first: the share ``keep`` of the one before, moved one step."""
     carried = [_carried(name).alias(name) for name in state.columns if name != "loc"]
     for before, after in pairwise(amounts):
-        state = _step(state, links, *carried, (keep * F.sum(F.col(before) * F.col("probability"))).alias(after))
+        moved = keep * F.sum(F.col(before) * F.col("probability"))
+        state = _arrive(lookup(links, state, ["loc"]), *carried, moved.alias(after))
         carried.append(_carried(after).alias(after))
     return state
 
@@ -117,20 +119,30 @@ def _best_mix(spread: DataFrame, residuals: list[str]) -> list[float]:
 def likeliest_routes(model: DataFrame, sources: DataFrame) -> DataFrame:
     """For each place reachable from a ``loc`` of ``sources``: the best route's ``probability``, ``hops`` and last stop.
 
-    This is Bellman-Ford relaxation, run until nothing changes. Among equally likely routes the shortest wins.
+    This is Bellman-Ford relaxation; among equally likely routes the shortest wins. Within a pass only the routes
+    that have just changed are extended. Its last step derives every route afresh from all edges, and the search
+    ends when that changes nothing, so each route is exactly its last stop's route plus one hop.
     """
 
     def route(negated_probability: Column, hops: Column, previous_loc: Column) -> Column:
         return F.struct(negated_probability.alias("cost"), hops.alias("hops"), previous_loc.alias("previous_loc"))
 
     links = _links(model)
+    carrier, best = F.col("carrier"), F.col("best")
+    extended = route(best["cost"] * F.col("probability"), best["hops"] + 1, F.col("loc"))
+    from_changed = F.when(carrier, best).when(F.col("changed"), extended)
+    from_all = F.when(~carrier, extended).when(best["hops"] == 0, best)
+
+    def relax(state: DataFrame, offer: Column) -> DataFrame:
+        offers = lookup(links, state, ["loc"]).withColumn("offer", offer).where("carrier OR offer IS NOT NULL")
+        chosen = F.min("offer")
+        return _arrive(offers, chosen.alias("best"), (~chosen.eqNullSafe(_carried("best"))).alias("changed"))
+
     start = route(F.lit(-1.0), F.lit(0), F.lit(None).cast("string"))
-    extended = route(F.col("best.cost") * F.col("probability"), F.col("best.hops") + 1, F.col("loc"))
-    offer = F.when(~F.col("carrier"), extended).when(F.col("best.hops") == 0, F.col("best"))
-    state = sources.select("loc", start.alias("best"))
+    state = sources.select("loc", start.alias("best"), F.lit(True).alias("changed"))
     while True:
-        for _ in range(ROUTE_STEPS_PER_PASS):
-            state = _step(state, links, F.min(offer).alias("best"), _carried("best").alias("before"))
-        state = materialize(state)
-        if state.where(~F.col("best").eqNullSafe(F.col("before"))).isEmpty():
-            return state.select("loc", (-F.col("best.cost")).alias("probability"), "best.previous_loc", "best.hops")
+        for _ in range(ROUTE_STEPS_PER_PASS - 1):
+            state = relax(state, from_changed)
+        state = materialize(relax(state, from_all))
+        if state.where("changed").isEmpty():
+            return state.select("loc", (-best["cost"]).alias("probability"), "best.previous_loc", "best.hops")

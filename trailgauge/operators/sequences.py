@@ -94,7 +94,7 @@ def merge_spans(
     return (
         spans.withColumn("_opens_at", F.when(~continues, F.col("start_ts")))
         .withColumn("_opened_at", F.max("_opens_at").over(window))
-        .groupBy(*keys, "_opened_at")
+        .groupBy(*keys, "_opened_at", *([same] if same else []))
         .agg(F.max("end_ts").alias("end_ts"), *[value.alias(name) for name, value in aggregates.items()])
         .withColumnRenamed("_opened_at", "start_ts")
     )
@@ -109,7 +109,7 @@ def collapse_runs(
     ``next_start_ts``, the start of the key's next run. Runs are found day by day; only the first and last run of a
     day can go on in another, so only those are compared across days.
     """
-    totals = {value: F.first(value), **{name: F.sum(name) for name in sums}}
+    totals = {name: F.sum(name) for name in sums}
     by_day = spans.withColumn("_bucket", time_bucket("start_ts", DAY))
     in_day = Window.partitionBy("_bucket", *keys).orderBy("start_ts")
     daily = merge_spans(by_day, ["_bucket", *keys], totals, max_gap=max_gap, same=value).withColumns(

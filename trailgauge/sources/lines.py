@@ -46,7 +46,7 @@ def read_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFra
     """
     lines = spark.read.schema(LINE_SCHEMA).parquet(path)
     if spread and files.file_size(spark, path) in _UNSPLIT_FILE_SIZES:
-        return lines.repartition(spark.sparkContext.defaultParallelism, "line")
+        return lines.repartition(spark.sparkContext.defaultParallelism, F.expr("_metadata.row_index div 256"))
     return lines
 
 
