@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, at, frame, rows_of
-from trailgauge.operators.relational import rank_all
+from trailgauge.operators.relational import COPIES_PER_CHUNK, number_copies, rank_all
 from trailgauge.operators.sequences import as_spans, collapse_runs, with_following
 
 SCHEMA = "key string, ts timestamp_ntz, value string"
@@ -69,3 +69,9 @@ def test_ranks_run_through_all_shards(spark, counts):
     rows = sorted(((key, name, n) for (key, name), n in counts.items()), key=lambda row: (str(row[0]), -row[2], row[1]))
     expected = [(*row, rank) for line in by_key(rows) for rank, row in enumerate(line, start=1)]
     assert_rows(rank_all(frame(spark, rows, "key string, name string, n int"), ["key"], "n", "name"), expected)
+
+
+def test_copies_are_numbered_through_all_chunks(spark):
+    counts = [("one", 1), ("full", COPIES_PER_CHUNK), (None, 2 * COPIES_PER_CHUNK + 1)]
+    numbered = number_copies(frame(spark, counts, "key string, copies bigint"), "copies", "number")
+    assert_rows(numbered, [(key, number + 1) for key, copies in counts for number in range(copies)])

@@ -3,10 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
 from trailgauge.functions.slots import TimeSlots
 from trailgauge.jobs.stores import DwellStore, MovementModelStore, WebFigureStore, WebSessionStore
+from trailgauge.storage.versioned import VersionedTable
 
 REQUESTS = "ip string, user_agent string, ts timestamp_ntz, day date, bytes int, is_robot boolean, is_page_view boolean"
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -90,3 +92,20 @@ def test_a_store_refuses_other_parameters_than_it_was_built_with(spark, tmp_path
     DwellStore(spark, str(tmp_path)).apply(1, signals(spark))
     with pytest.raises(ValueError, match="timepoints 09-17-24"):
         DwellStore(spark, str(tmp_path), TimeSlots("12-24")).apply(2, signals(spark))
+
+
+def test_an_address_counts_from_the_first_delivery_in_which_it_is_no_robot(spark, tmp_path):
+    store = WebFigureStore(spark, str(tmp_path))
+    for number, (is_robot, unique_ips) in enumerate([(True, 0), (False, 1), (False, 1), (True, 1), (False, 1)], 1):
+        store.apply(number, requests(spark, ("a", "01 10:00")).withColumn("is_robot", F.lit(is_robot)))
+        assert_rows(store.table.read().select("requests", "unique_ips"), [(number, unique_ips)])
+
+
+def test_consecutive_versions_are_noted_as_one_range(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "day date")
+    for version in (0, 1, 2, 5, 6):
+        table.commit(version, table.read(), touched=[])
+    assert table.versions() == [range(3), range(5, 7)]
+    assert [table.is_applied(version) for version in (0, 2, 6, 7)] == [True, True, True, False]
+    with pytest.raises(ValueError, match="greater number than 6"):
+        table.is_applied(3)

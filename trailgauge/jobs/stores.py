@@ -44,14 +44,19 @@ class _History:
         if not finished:
             return self._read([])
         present = [day for day in sorted(set(days)) if files.exists(self.table.spark, f"{self.path}/{day}")]
-        return self._read(present).where(f"delivery IN ({', '.join(map(str, finished))})")
+        ranges = [F.col("delivery").between(versions[0], versions[-1]) for versions in finished]
+        return self._read(present).where(F.array_contains(F.array(*ranges), True))
 
     def _read(self, partitions: Iterable[str]) -> DataFrame:
         return read_partitions(self.table.spark, self.path, self.schema, partitions)
 
 
 class WebFigureStore:
-    """The headline web figures per UTC day, or per hour, with the last delivery that had a request of that period."""
+    """The headline web figures per UTC day, or per hour, with the last delivery that had a request of that period.
+
+    A delivery's figures are added to the stored ones, less the addresses that an earlier delivery has already counted
+    for that period. So the stored addresses are only searched, and never counted again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, hourly: bool = False):
         hour = "hour_start timestamp_ntz, " if hourly else ""
@@ -59,7 +64,6 @@ class WebFigureStore:
         schema = f"day date, {hour}{sums}, unique_ips bigint, last_delivery bigint"
         self.keys = ["day", "hour_start"] if hourly else ["day"]
         self.table = VersionedTable(spark, f"{folder}/figures", schema)
-        # Unique addresses cannot be added up, so the figures are also kept per address.
         self.history = _History(self.table, f"{folder}/addresses", f"{hour}ip string, {sums}, is_person boolean")
 
     def apply(self, delivery: int, requests: DataFrame) -> None:
@@ -67,11 +71,21 @@ class WebFigureStore:
             return
         timed = requests.withColumn("hour_start", hour_start("ts"))
         new, days = self.history.file(delivery, kpis.address_figures(timed, self.keys))
-        known = self.history.committed(days).unionByName(new)
-        addresses = kpis.merge_address_figures(known, self.keys, F.max("delivery").alias("delivery"))
-        figures = kpis.total_figures(addresses, self.keys, F.max("delivery").alias("last_delivery"))
+        added = kpis.total_figures(new, self.keys, F.max("delivery").alias("last_delivery"))
+        parts = self.table.read(only=days).unionByName(added)
+        figures = (
+            parts.unionByName(self._counted_twice(new, days), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*[F.sum(name).alias(name) for name in kpis.FIGURES], F.max("last_delivery").alias("last_delivery"))
+        )
         self.table.commit(delivery, figures, days)
 
+    def _counted_twice(self, new: DataFrame, days: list[str]) -> DataFrame:
+        """The correction to ``unique_ips`` per period."""
+        earlier = self.history.committed(days).where("is_person")
+        returning = earlier.join(new.where("is_person"), [*self.keys, "ip"], "left_semi")
+        return returning.groupBy(*self.keys).agg((-F.count_distinct("ip")).alias("unique_ips"))
+
 
 class WebSessionStore:
     """Visitor sessions, by the day on which they end. A late page view may extend a session or join two."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import wall_clock
 from trailgauge.functions.columns import most_by
-from trailgauge.operators.relational import lookup, rank_all, top_k
+from trailgauge.operators.relational import lookup, number_copies, rank_all, top_k
 
 
 def visit_history(visits: DataFrame, split: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _unvisited(bases: DataFrame, model: DataFrame, history: DataFrame, k: int) -
 
     Someone who knows n places finds their ``k`` best new ones within the first n + ``k`` ranks, so this is exact.
     """
-    wanted = bases.select("imsi", "base", F.explode(F.sequence(F.lit(1), F.col("places") + k)).alias("rank"))
+    wanted = number_copies(bases.select("imsi", "base", (F.col("places") + k).alias("depth")), "depth", "rank")
     # Size estimates ignore the explosion, so without the hint Spark might broadcast all of it.
     ranked = lookup(wanted, model.hint("merge"), ["base", "rank"])
     return ranked.join(history.where("known > 0"), ["imsi", "loc"], "left_anti")

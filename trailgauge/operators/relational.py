@@ -34,12 +34,20 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Replace each row by ``count`` (at least 1) copies. A huge count is spread over tasks before it is expanded."""
-    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_CHUNK))))
-    size = F.least(F.col(count) - F.col("_done"), F.lit(COPIES_PER_CHUNK)).cast("int")
+def number_copies(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Replace each row by ``count`` (at least 1) copies with a ``number`` from 1.
+
+    A huge count is spread over tasks before it is expanded.
+    """
+    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col(count), F.lit(COPIES_PER_CHUNK))))
+    last = F.least(F.col(count), F.col("_first") + (COPIES_PER_CHUNK - 1))
     spread = chunks.repartition(*chunks.columns)
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(count, "_done", "_copy")
+    return spread.withColumn(number, F.explode(F.sequence("_first", last))).drop(count, "_first")
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Like :func:`number_copies`, without the numbers."""
+    return number_copies(rows, count, "_copy").drop("_copy")
 
 
 def totals_for_labels(rows: DataFrame, label: str, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:

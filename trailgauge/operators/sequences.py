@@ -67,34 +67,19 @@ def as_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"start_ts": F.col("ts"), "end_ts": F.col("ts")})
 
 
-def merge_spans(
-    spans: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, Column],
-    *,
-    max_gap: int | None = None,
-    same: str | None = None,
-    only_if: str | None = None,
-) -> DataFrame:
-    """Merge each span (``start_ts``, ``end_ts``) into the one before it, and compute ``aggregates`` per merged span.
+def merge_spans(spans: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], *, max_gap: int) -> DataFrame:
+    """Merge spans (``start_ts``, ``end_ts``) at most ``max_gap`` seconds apart, and compute ``aggregates`` for each.
 
-    A span is merged if it starts at most ``max_gap`` seconds after the earlier ones end, has the ``same`` value as
-    the one before, and its flag ``only_if`` is set; each condition is optional. All spans of a key meet in one task,
-    so ``keys`` or an earlier aggregation must bound their number.
+    Spans may overlap. All spans of a key meet in one task, so ``keys`` or an earlier aggregation must bound their
+    number.
     """
     window = Window.partitionBy(*keys).orderBy("start_ts")
     earlier_end = F.max("end_ts").over(window.rowsBetween(Window.unboundedPreceding, -1))
-    continues = earlier_end.isNotNull()
-    if max_gap is not None:
-        continues &= seconds_between(earlier_end, "start_ts") <= max_gap
-    if same:
-        continues &= F.lag(same).over(window).eqNullSafe(F.col(same))
-    if only_if:
-        continues &= F.col(only_if)
+    opens = earlier_end.isNull() | (seconds_between(earlier_end, "start_ts") > max_gap)
     return (
-        spans.withColumn("_opens_at", F.when(~continues, F.col("start_ts")))
+        spans.withColumn("_opens_at", F.when(opens, F.col("start_ts")))
         .withColumn("_opened_at", F.max("_opens_at").over(window))
-        .groupBy(*keys, "_opened_at", *([same] if same else []))
+        .groupBy(*keys, "_opened_at")
         .agg(F.max("end_ts").alias("end_ts"), *[value.alias(name) for name, value in aggregates.items()])
         .withColumnRenamed("_opened_at", "start_ts")
     )
@@ -105,20 +90,47 @@ def collapse_runs(
 ) -> DataFrame:
     """Merge consecutive spans with the same ``value`` unless more than ``max_gap`` seconds lie between them.
 
-    Spans do not overlap. The result has ``keys``, ``start_ts``, ``end_ts``, ``value``, the totals of ``sums``, and
-    ``next_start_ts``, the start of the key's next run. Runs are found day by day; only the first and last run of a
-    day can go on in another, so only those are compared across days.
+    Spans do not overlap. The result has ``keys``, ``start_ts``, ``end_ts``, ``value``, the totals of the counts in
+    ``sums``, and ``next_start_ts``, the start of the key's next run. Runs are found day by day; only the first and
+    last run of a day can go on in another, so only those are compared across days.
     """
-    totals = {name: F.sum(name) for name in sums}
-    by_day = spans.withColumn("_bucket", time_bucket("start_ts", DAY))
-    in_day = Window.partitionBy("_bucket", *keys).orderBy("start_ts")
-    daily = merge_spans(by_day, ["_bucket", *keys], totals, max_gap=max_gap, same=value).withColumns(
-        {"_is_head": F.row_number().over(in_day) == 1, "next_start_ts": F.lead("start_ts").over(in_day)}
+    pieces = spans.withColumns(
+        {"_bucket": time_bucket("start_ts", DAY), "_may_continue": F.lit(True), "next_start_ts": F.lit(None)}
     )
-    at_edge = F.col("_is_head") | F.col("next_start_ts").isNull()
+    daily = _runs(pieces, ["_bucket", *keys], value, max_gap, sums).drop("_bucket")
+    at_edge = F.col("_may_continue") | F.col("next_start_ts").isNull()
+    joined = _runs(daily.where(at_edge), keys, value, max_gap, sums)
+    return daily.where(~at_edge).unionByName(joined).drop("_may_continue")
+
 
-    next_day_start = F.lead("start_ts").over(Window.partitionBy(*keys).orderBy("start_ts"))
-    edges = daily.where(at_edge).withColumn("next_start_ts", F.coalesce("next_start_ts", next_day_start))
-    totals["next_start_ts"] = F.max_by("next_start_ts", "start_ts")
-    joined = merge_spans(edges, keys, totals, max_gap=max_gap, same=value, only_if="_is_head")
-    return daily.where(~at_edge).drop("_bucket", "_is_head").unionByName(joined)
+def _runs(pieces: DataFrame, keys: Sequence[str], value: str, max_gap: int | None, sums: Sequence[str]) -> DataFrame:
+    """The runs within ``keys``. Only a piece that ``_may_continue`` joins the one before; so may a key's first run.
+
+    A run is represented by its last piece, and its totals are differences of running totals. That takes one sort and
+    no aggregation.
+    """
+    window = Window.partitionBy(*keys).orderBy("end_ts")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    following_start = F.lead("start_ts").over(window)
+    goes_on = F.lead("_may_continue").over(window) & F.lead(value).over(window).eqNullSafe(F.col(value))
+    if max_gap is not None:
+        goes_on &= seconds_between("end_ts", following_start) <= max_gap
+    last_pieces = pieces.withColumns(
+        {
+            "_goes_on": goes_on,
+            "_following_start": following_start,
+            "_first_start": F.first("start_ts").over(so_far),
+            **{name: F.sum(name).over(so_far) for name in sums},
+        }
+    ).where("_goes_on IS NOT TRUE")
+
+    start = F.lag("_following_start").over(window)
+    return last_pieces.select(
+        *keys,
+        F.coalesce(start, "_first_start").alias("start_ts"),
+        "end_ts",
+        value,
+        *[(F.col(name) - F.lag(name, 1, 0).over(window)).alias(name) for name in sums],
+        F.coalesce("next_start_ts", "_following_start").alias("next_start_ts"),
+        start.isNull().alias("_may_continue"),
+    )

@@ -14,13 +14,15 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 def get_session(app_name: str = "trailgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one.
 
-    Master, memory and shuffle width are left to ``spark-submit``. No result depends on the session's time zone or
-    ANSI mode, so the library also works in a session that it did not start.
+    Master, memory and shuffle width are left to ``spark-submit``. Spark's web page stays off unless ``settings``
+    turns it on. No result depends on the session's time zone or ANSI mode, so the library also works in a session
+    that it did not start.
     """
     active = SparkSession.getActiveSession()
     if active:
         return active
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     if not spark.sparkContext.getConf().contains(STATE_PROVIDER):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
     return spark

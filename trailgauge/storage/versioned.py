@@ -40,19 +40,22 @@ class VersionedTable:
             raise ValueError(f"{path} is not a versioned table")
         return cls(spark, path, **note["layout"])
 
-    def versions(self) -> list[int]:
-        """The versions that have been committed, in order."""
-        return self._note().get("versions", [])
+    def versions(self) -> list[range]:
+        """The committed versions, in order. Consecutive ones form one range, so a stream's notes do not grow."""
+        return [range(first, last + 1) for first, last in self._note().get("versions", [])]
 
     def is_applied(self, version: int) -> bool:
         """Whether ``version`` is already in the table. Raises ``ValueError`` if it is not and cannot be added."""
-        note = self._note()
-        if note.get("layout", self._layout) != self._layout:
-            raise ValueError(f"{self.path} was built with {note['layout']}, not with {self._layout}")
-        versions = note.get("versions", [])
-        if version not in versions and version <= max(versions, default=-1):
-            raise ValueError(f"a new delivery to {self.path} needs a greater number than {max(versions, default=-1)}")
-        return version in versions
+        layout = self._note().get("layout", self._layout)
+        if layout != self._layout:
+            raise ValueError(f"{self.path} was built with {layout}, not with {self._layout}")
+        committed = self.versions()
+        if any(version in versions for versions in committed):
+            return True
+        latest = committed[-1][-1] if committed else -1
+        if version <= latest:
+            raise ValueError(f"a new delivery to {self.path} needs a greater number than {latest}")
+        return False
 
     def partitions(self, version: int | None = None) -> dict[str, int]:
         """For each partition, the version that last wrote it, as of ``version`` (default: the latest).
@@ -80,7 +83,9 @@ class VersionedTable:
             replace_partitions(stamped, self.path, self._partition_column, "version")
             written = files.folders_holding(self.spark, self.path, f"version={version}")
             current.update({name: version for name in written if name in touched})
-        note = {"layout": self._layout, "versions": [*before.get("versions", []), version], "partitions": current}
+        ranges = before.get("versions", [])
+        first = ranges.pop()[0] if ranges and ranges[-1][1] == version - 1 else version
+        note = {"layout": self._layout, "versions": [*ranges, [first, version]], "partitions": current}
         files.write_json(self.spark, self._note_path(version), note)
 
     def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> None:
