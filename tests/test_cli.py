@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, text_folder, written_text
 from trailgauge import cli
 from trailgauge.plans import catalog
+from trailgauge.storage.versioned import VersionedTable
 
 # Made up for the test.
 LOG = ['192.0.2.1 - - [12/Mar/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "http://a.example" "Robot"']
@@ -63,6 +64,23 @@ def test_web_reports_run_once_per_output(tmp_path, capsys, arguments, text):
     assert written_text(tmp_path / "out") == text
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_web_report_holds_all_four_reports(tmp_path):
+    logs = text_folder(tmp_path / "in", {"a.log": LOG})
+    assert run("web-report", logs, tmp_path / "out", "--robots", "", "--legacy-trim") == 0
+    written = {report.name: written_text(report) for report in (tmp_path / "out").iterdir()}
+    figures = {"page_views": "\t1\n", "unique_ips": "\t1\n", "bytes_served": "\t5\n"}
+    assert written == {**figures, "referrers": "a.exampl\t1\n"}
+
+
+def test_a_stream_works_off_a_backlog_in_several_batches(spark, tmp_path):
+    inbox = text_folder(tmp_path / "in", {f"{number}.log": LOG for number in range(3)})
+    assert run("stream", "referrers", inbox, tmp_path / "store", "--once", "--batch-bytes", len(LOG[0]) + 1) == 0
+    table = VersionedTable.open(spark, str(tmp_path / "store" / "referrers"))
+    assert table.versions() == [range(3)]
+    assert_rows(table.read().select("referrer_host", "hits"), [("a.example", 3)])
+
+
 @pytest.mark.usefixtures("spark")
 def test_next_locations_are_printed(tmp_path, capsys):
     assert run("next-locations", text_folder(tmp_path / "in", {"visits": VISITS})) == 0

@@ -11,7 +11,7 @@ DEFINED = [name for name in QUERIES if catalog.has_definition(name)]
 SENSITIVE_TO_EMPTINESS = [
     *["page_views", "unique_ips", "bytes_served", "page_view_funnel", "web_kpi_rollup", "signal_reject_counts"],
     *["access_log_load", "dwell_time", "signals_to_next_locations", "transition_model_upsert", "stream_signal_load"],
-    *["device_groups", "place_rank"],
+    *["device_groups", "place_rank", "trajectory_denoising", "trip_flows", "web_report", "anonymous_flows"],
 ]
 
 

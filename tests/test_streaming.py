@@ -21,6 +21,7 @@ JOBS = {
     "stream_signal_load": (DataFolder.signal_lines, network.load_signals, network.read_loaded_signals),
     "stream_dwell_time": (DataFolder.signal_lines, network.dwell_time, network.read_dwell_time),
     "stream_last_cell": (DataFolder.signal_lines, network.last_cells, network.read_last_cells),
+    "stream_cell_load": (DataFolder.signal_lines, network.cell_load, network.read_cell_load),
     "stream_next_locations": (DataFolder.visit_lines, movement.movement_model, movement.read_next_locations),
 }
 NOT_ON_TIME = "WHEN ts > arrived_at THEN 'future_dated' WHEN arrived_at > ts + INTERVAL 48 HOUR THEN 'late'"

@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby, pairwise
 from statistics import fmean
 
 from tests.support import assert_rows, at, frame, rows_of, sql_rows
+from trailgauge.functions.slots import TimeSlots
 from trailgauge.operators.network import trajectories
 from trailgauge.plans import network
 
@@ -62,3 +63,12 @@ def test_trip_flows_add_up_the_trips(spark, awkward_dir, audited):
     expected = [(*key, len(trips), len(dict(trips)), fmean(m for _, m in trips)) for key, trips in flows.items()]
     assert expected
     assert_rows(audited(network.trip_flows(spark, awkward_dir)), expected)
+
+
+def test_a_stay_is_cut_at_slot_ends_and_midnight(spark):
+    stays = [("1", at("2024-03-09 16:30"), at("2024-03-10 09:00"), "Home"), ("2", START, START, "Road")]
+    schema = "imsi string, start_ts timestamp_ntz, end_ts timestamp_ntz, loc string"
+    assert_rows(
+        trajectories.place_dwell_time(frame(spark, stays, schema), TimeSlots("09-17")),
+        [("1", date(2024, 3, 9), "09-17", "Home", 30.0), ("1", date(2024, 3, 10), "00-09", "Home", 540.0)],
+    )

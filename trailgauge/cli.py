@@ -42,6 +42,7 @@ STREAM_JOBS = {
     "signal-load": network_streams.load_signals,
     "dwell-time": network_streams.dwell_time,
     "last-cells": network_streams.last_cells,
+    "cell-load": network_streams.cell_load,
     "movement-model": movement_streams.movement_model,
     "visit-scoring": movement_streams.score_visits,
 }
@@ -97,6 +98,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "--model": {"help": "stored movement model, for visit-scoring"},
     "--version": {"type": int, "help": "the delivery or batch to read as of; default: the latest"},
     "--once": {"action": "store_true", "help": "stop when the files that have arrived are done"},
+    "--every": {"type": int, "default": 60, "metavar": "SECONDS", "help": "time between looks for new files"},
+    "--batch-bytes": {"type": int, "default": 2**38, "help": "most input per batch; a backlog takes several"},
     "--batches": {"type": int, "default": 3, "help": "parts to cut the archive into"},
     "--set": {"type": _checked(_setting), "nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters"},
 }
@@ -143,6 +146,12 @@ def referrers(spark, args):
     web.run_referrers(spark, args.logs, args.output, legacy_trim=args.legacy_trim)
 
 
+@command("logs", "output", "--robots", "--legacy-trim")
+def web_report(spark, args):
+    """Write all four web reports from one pass over the logs."""
+    web.run_web_report(spark, args.logs, args.output, args.robots, args.legacy_trim)
+
+
 @command("signals", "output", "date", "timepoints")
 def dwell_time(spark, args):
     """Compute one date's minutes per subscriber, cell and slot, and print the counts of skipped lines."""
@@ -278,14 +287,15 @@ def _stream_job(args: argparse.Namespace) -> runner.StreamJob:
     return partial(job, **wanted)
 
 
-@command("job", "input", "store", "--once", "--zone", "--timepoints", "--model")
+@command("job", "input", "store", "--once", "--every", "--batch-bytes", "--zone", "--timepoints", "--model")
 def stream(spark, args):
-    """Run a streaming job on the files that land in a folder."""
-    writer = _stream_job(args)(lines.stream_text_lines(spark, args.input, args.zone), args.store)
+    """Run a streaming job on the files that land in a folder, oldest first."""
+    arriving = lines.stream_text_lines(spark, args.input, args.zone, maxBytesPerTrigger=str(args.batch_bytes))
+    writer = _stream_job(args)(arriving, args.store)
     if args.once:
         runner.drain(writer)
     else:
-        writer.start().awaitTermination()
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
 
 
 @command("job", "archive", "output", "--batches", "--timepoints", "--model")

@@ -45,6 +45,15 @@ class TimeSlots:
         midnight = F.col(ts).cast("date").cast("timestamp_ntz")
         return add_seconds(midnight, self._by_slot(ts, [hour * HOUR for hour in self.end_hours]))
 
+    def of_day(self, day: str) -> Column:
+        """All slots of the date in column ``day``, as an array of ``slot``, ``slot_start`` and ``slot_end``."""
+        bounds = [add_seconds(F.col(day).cast("timestamp_ntz"), hour * HOUR) for hour in (0, *self.end_hours)]
+        slots = [
+            F.struct(F.lit(label).alias("slot"), start.alias("slot_start"), end.alias("slot_end"))
+            for label, (start, end) in zip(self.labels, pairwise(bounds))
+        ]
+        return F.array(*slots)
+
     def _by_slot(self, ts: str, values: list[str] | list[int]) -> Column:
         branches = [f"WHEN hour(`{ts}`) < {end} THEN {value!r}" for end, value in zip(self.end_hours, values)]
         return F.expr(f"CASE {' '.join(branches)} END")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.operators.web import kpis, sketches
 from trailgauge.sources.access_log import REQUEST_SCHEMA, check_requests, read_log
+from trailgauge.storage import files
 from trailgauge.storage.reports import write_kpi
+from trailgauge.storage.scratch import materialize
 from trailgauge.storage.tables import load_delivery, replace_partitions, with_outcome
 
 
@@ -35,6 +37,17 @@ def run_referrers(
     write_kpi(kpis.referrer_report(kpis.referrer_counts(log, rules, legacy_trim)), output)
 
 
+def run_web_report(
+    spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES, legacy_trim: bool = False
+) -> None:
+    """Write what the four jobs above write, each to a subfolder, for the price of reading the logs once."""
+    with files.publishing(spark, output) as draft:
+        log = read_log(spark, logs, ["ip", "request", "status", "bytes", "referrer", "user_agent"])
+        tallies = materialize(kpis.headline_tallies(log, rules, legacy_trim))
+        for name, report in kpis.headline_reports(tallies).items():
+            write_kpi(report, f"{draft}/{name}")
+
+
 def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: TrafficRules = DEFAULT_RULES) -> None:
     """Load log lines into a request table by UTC day, quarantining those that cannot be parsed or timed.
 

@@ -49,10 +49,15 @@ def mobility_zones(graph: DataFrame) -> DataFrame:
     return lookup(members, zones, ["zone"]).drop("zone")
 
 
+def place_districts(sites: DataFrame) -> DataFrame:
+    """Each registered ``loc`` with its ``district``: the least that its cells name, or null if none does."""
+    return sites.groupBy("loc").agg(F.min("district").alias("district"))
+
+
 def zone_quality(graph: DataFrame, zones: DataFrame, sites: DataFrame) -> dict[str, float]:
     """The modularity of the zones and, for comparison, of the registered districts."""
     # No place name holds a pipe, so a district cannot be confused with a place that stands alone.
-    districts = sites.groupBy("loc").agg(F.concat(F.lit("|"), F.min("district")))
+    districts = place_districts(sites).select("loc", F.concat(F.lit("|"), "district"))
     return {
         "zone_modularity": communities.modularity(communities.relabel(graph, zones.select("loc", "zone_loc"))),
         "district_modularity": communities.modularity(communities.relabel(graph, districts)),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import wall_clock
+from trailgauge.functions.clock import HOUR, add_seconds, is_weekend, wall_clock
 from trailgauge.functions.columns import most_by, sum_or_zero
 from trailgauge.operators import markov
 from trailgauge.operators.movement.model import (
@@ -130,3 +130,30 @@ def transition_drift(moves: DataFrame, split: str) -> DataFrame:
         .agg((difference / (2 * early_moves * late_moves)).alias("drift"))
         .select("loc", "early_moves", "late_moves", "drift", "early_top", "late_top")
     )
+
+
+def fill_missing_visits(visits: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The visits that the feed has probably lost, guessed from each subscriber's habits.
+
+    A habit is the place most often reported at an hour of weekdays, or of weekends, if it is reported on more than
+    ``min_share`` of the subscriber's days of that kind. It fills the hour on those of the days that lack it; days
+    without any visit stay empty. ``share`` tells how strong the habit is.
+    """
+    kind = ["imsi", "weekend"]
+    times = {"day": F.col("ts").cast("date"), "weekend": is_weekend("ts"), "hour": F.hour("ts")}
+    seen = materialize(visits.select("imsi", "ts", "loc").distinct()).withColumns(times)
+    days = (
+        seen.groupBy(*kind, "day")
+        .agg(F.bit_or(F.expr("shiftleft(1, hour)")).alias("reported_hours"))
+        .withColumn("days", F.count("*").over(Window.partitionBy(*kind)))
+    )
+    habits = (
+        seen.groupBy(*kind, "hour", "loc")
+        .agg(F.count("*").alias("times"))
+        .groupBy(*kind, "hour")
+        .agg(most_by("loc", "times").alias("loc"), F.max("times").alias("times"))
+    )
+    share = F.col("times") / F.col("days")
+    gaps = days.join(habits, kind).where((F.bit_get("reported_hours", "hour") == 0) & (share > min_share))
+    ts = add_seconds(F.col("day").cast("timestamp_ntz"), F.col("hour") * HOUR)
+    return gaps.select("imsi", ts.alias("ts"), "loc", share.alias("share"))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import MINUTE, add_seconds, seconds_between
 from trailgauge.functions.columns import compute_once, most_by
+from trailgauge.functions.geo import distance_km
 from trailgauge.functions.text import ascii_lower, host_or_text
 from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS, in_minutes
 from trailgauge.operators.relational import lookup, top_k
 from trailgauge.operators.sequences import with_following
 
 BOUNCE_SECONDS = 2 * MINUTE
+# Phones bounce only between cells that overlap, so a bounce says as much about nearness as this many handovers.
+HANDOVERS_PER_BOUNCE = 20
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -96,6 +99,32 @@ def handover_counts(changes: DataFrame) -> DataFrame:
     )
 
 
+def cell_links(changes: DataFrame) -> DataFrame:
+    """``handovers`` and ``bounces`` between each ``cgi`` and each ``partner``, both directions together."""
+    either_way = F.array(F.array("cgi", "next_cgi"), F.array("next_cgi", "cgi"))
+    return (
+        changes.select(F.explode(either_way).alias("cells"), "is_bounce")
+        .groupBy(F.col("cells")[0].alias("cgi"), F.col("cells")[1].alias("partner"))
+        .agg(F.count("*").alias("handovers"), F.count_if("is_bounce").alias("bounces"))
+    )
+
+
+def estimate_positions(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """Where each cell seems to stand: the centre of its registered partners in :func:`cell_links`.
+
+    A partner weighs the square of its link's strength, so that a few stray handovers from afar hardly count. The
+    cell's own entry is never used. So ``offset_km``, the distance to that entry, shows both how good the estimates
+    are and which entries look wrong; it is null for the cells whose position the register lacks.
+    """
+    weight = F.pow(F.col("handovers") + HANDOVERS_PER_BOUNCE * F.col("bounces"), 2)
+    centre = [(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("latitude", "longitude")]
+    placed = with_coordinates(links, sites)
+    estimates = placed.groupBy(F.col("partner").alias("cgi")).agg(F.count("*").alias("partners"), *centre)
+    entries = sites.select("cgi", F.struct("latitude", "longitude").alias("entry"))
+    offset = distance_km("latitude", "longitude", "entry.latitude", "entry.longitude")
+    return estimates.join(entries, "cgi", "left").withColumn("offset_km", offset).drop("entry")
+
+
 def top_hosts(signals: DataFrame, sites: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` internet hosts with the most subscribers in each district and slot."""
     accesses = compute_once(signals.where((F.col("feed") == "NET") & (F.col("url") != "")), host=host_or_text("url"))

@@ -119,3 +119,24 @@ def net_last_position(signals: DataFrame, max_age: int = MAX_SILENCE_SECONDS) ->
     )
     accesses = reports.where(is_access).drop("feeds")
     return lookup(accesses, matches, ["ts", "imsi"], "left").withColumn("same_cell", F.col("pos_cgi") == F.col("cgi"))
+
+
+def visit_agreement(derived: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per slot start ``ts``, how well the visit feed bears out the visits that were ``derived`` from signals.
+
+    A derived visit is ``comparable`` if the feed has a visit of that subscriber with the same start, and
+    ``confirmed`` if one of those is at the same place.
+    """
+    visit = ["ts", "imsi", "loc"]
+    both = derived.select(*visit, F.lit(True).alias("is_derived")).union(reported.select(*visit, F.lit(False)))
+    places = both.groupBy(*visit).agg(
+        F.bool_or("is_derived").alias("is_derived"), F.bool_or(~F.col("is_derived")).alias("is_reported")
+    )
+    subscribers = places.groupBy("ts", "imsi").agg(
+        F.bool_or("is_derived").alias("is_derived"),
+        F.bool_or("is_reported").alias("is_comparable"),
+        F.bool_or(F.col("is_derived") & F.col("is_reported")).alias("is_confirmed"),
+    )
+    counts = [F.count_if(f"is_{name}").alias(name) for name in ("derived", "comparable", "confirmed")]
+    slots = subscribers.where("is_derived").groupBy("ts").agg(*counts)
+    return slots.withColumn("agreement", F.try_divide("confirmed", "comparable"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import HOUR, MINUTE, seconds_between
 from trailgauge.functions.columns import most_by
-from trailgauge.operators.network.cells import handovers
-from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS
+from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
+from trailgauge.operators.network.cells import cell_links, handovers
+from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS, in_minutes
 from trailgauge.operators.relational import lookup
 from trailgauge.operators.sequences import as_spans, collapse_runs, with_following
 from trailgauge.storage.scratch import materialize
@@ -22,13 +23,7 @@ from trailgauge.storage.scratch import materialize
 def cell_places(positions: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``loc`` of each cell: the registered one, or else that of the cells it bounces with most."""
     registered = sites.where(F.col("loc") != "").select("cgi", "loc")
-    bounces = handovers(positions).where("is_bounce")
-    either_way = F.array(F.array("cgi", "next_cgi"), F.array("next_cgi", "cgi"))
-    partners = (
-        bounces.select(F.explode(either_way).alias("cells"))
-        .groupBy(F.col("cells")[0].alias("cgi"), F.col("cells")[1].alias("partner"))
-        .agg(F.count("*").alias("bounces"))
-    )
+    partners = cell_links(handovers(positions).where("is_bounce"))
     inferred = (
         lookup(partners, registered.toDF("partner", "loc"), ["partner"])
         .groupBy("cgi")
@@ -82,6 +77,20 @@ def true_stays(
     return merged(merged(fold_flickers(runs, max_flicker)).where(~is_passing))
 
 
+def place_dwell_time(stays: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
+    """``stay_minutes`` per subscriber, day, slot and place. A stay of :func:`true_stays` is cut where slots end."""
+    days = F.sequence(F.lit(0), F.datediff(F.col("end_ts").cast("date"), F.col("start_ts").cast("date")))
+    overlap = seconds_between(F.greatest("start_ts", "slot_start"), F.least("end_ts", "slot_end"))
+    return in_minutes(
+        stays.withColumn("days_later", F.explode(days))
+        .withColumn("day", F.date_add(F.col("start_ts").cast("date"), "days_later"))
+        .select("*", F.inline(slots.of_day("day")))
+        .where(overlap > 0)
+        .groupBy("imsi", "day", "slot", "loc")
+        .agg(F.sum(overlap).alias("seconds"))
+    )
+
+
 def stays_and_trips(stays: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
     """A time line of :func:`true_stays` and of the trips between them, told apart by ``kind``.
 

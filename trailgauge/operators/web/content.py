@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailgauge.functions.clock import DAY, MINUTE, from_epoch_seconds, time_bucket
 from trailgauge.functions.columns import compute_once, most_by, sum_or_zero
 from trailgauge.functions.text import ascii_lower, file_extension, form_decode, query_parameter, unquote
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
@@ -12,6 +13,9 @@ from trailgauge.operators.relational import top_k
 from trailgauge.operators.web.kpis import exclude_requests, with_referrer_host
 from trailgauge.storage.scratch import materialize
 
+# Carriers meter bandwidth in periods of this length.
+METER_SECONDS = 5 * MINUTE
+
 
 def top_pages_daily(requests: DataFrame, k: int = 10) -> DataFrame:
     """Each day's ``k`` most viewed paths, with their page views and distinct addresses."""
@@ -38,6 +42,24 @@ def bytes_by_content(requests: DataFrame, own_host: str) -> DataFrame:
     return usage.withColumn("byte_share", F.try_divide("bytes_served", usage.agg(F.sum("bytes_served")).scalar()))
 
 
+def bandwidth_peaks(requests: DataFrame, billed_percentile: int = 95) -> DataFrame:
+    """Each day's mean, billed and peak bandwidth in bits per second, and when the peak first began.
+
+    Carriers forgive the busiest periods of the day, those above ``billed_percentile``, and bill for the next one. A
+    period without requests counts as 0. A day on which nothing was sent has no ``peak_start``.
+    """
+    forgiven = DAY // METER_SECONDS * (100 - billed_percentile) // 100
+    start = from_epoch_seconds(time_bucket("ts", METER_SECONDS) * METER_SECONDS).alias("start")
+    periods = requests.groupBy("day", start).agg((sum_or_zero("bytes") * 8.0).alias("bits"))
+    billed = F.get(F.sort_array(F.collect_list("bits"), asc=False), forgiven)
+    return periods.groupBy("day").agg(
+        (F.sum("bits") / DAY).alias("mean_bps"),
+        (F.coalesce(billed, F.lit(0.0)) / METER_SECONDS).alias("billed_bps"),
+        (F.max("bits") / METER_SECONDS).alias("peak_bps"),
+        most_by("start", "bits").alias("peak_start"),
+    )
+
+
 def broken_links(requests: DataFrame) -> DataFrame:
     """Paths that have answered 404: when, the host that links to them most, and whether a 200 has followed."""
     is_error = F.col("status") == 404

@@ -71,6 +71,29 @@ def referrer_report(counts: DataFrame) -> DataFrame:
     return counts.orderBy("referrer_host")
 
 
+def headline_tallies(log: DataFrame, rules: TrafficRules = DEFAULT_RULES, legacy_trim: bool = False) -> DataFrame:
+    """All that the four headline figures need, from one scan: a row per ``ip`` and a row per ``referrer_host``."""
+    flags = {"is_robot": rules.is_robot(), "is_excluded": rules.is_excluded(), "is_successful": rules.is_successful()}
+    flagged = with_referrer_host(log, legacy_trim).withColumns(flags)
+    return flagged.groupingSets([["ip"], ["referrer_host"]], "ip", "referrer_host").agg(
+        F.count_if(~F.col("is_excluded") & F.col("is_successful") & ~F.col("is_robot")).alias("page_views"),
+        F.bool_or(~F.col("is_robot")).alias("is_person"),
+        F.sum("bytes").alias("bytes_served"),
+        F.count_if(~F.col("is_excluded")).alias("hits"),
+    )
+
+
+def headline_reports(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The four reports by name, from stored :func:`headline_tallies`."""
+    addresses = tallies.where("ip IS NOT NULL")
+    return {
+        "page_views": addresses.agg(sum_or_zero("page_views").alias("page_views")),
+        "unique_ips": addresses.agg(F.count_if("is_person").alias("unique_ips")),
+        "bytes_served": addresses.agg(sum_or_zero("bytes_served").alias("bytes_served")),
+        "referrers": referrer_report(tallies.where("ip IS NULL AND hits > 0").select("referrer_host", "hits")),
+    }
+
+
 def referrer_breakdown(log: DataFrame) -> DataFrame:
     """Every raw referrer with its host and number of requests."""
     counted = log.groupBy("referrer").agg(F.count("*").alias("requests"))

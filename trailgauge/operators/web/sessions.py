@@ -100,10 +100,29 @@ def landing_exit_pages(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
     )
 
 
-def top_next_pages(requests: DataFrame, k: int = 3, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """The ``k`` pages that visitors most often open next from each page, within a session."""
+def _clicks(requests: DataFrame, idle_seconds: int) -> DataFrame:
+    """The steps within sessions from ``path`` to ``next_path``, each with its ``weight`` and the ``seconds`` it took."""
     pages = requests.where(F.col("is_page_view") & _is_page())
     counted = markov.count_copies(pages, VISITOR, "path")
     pairs = markov.weighted_pairs(counted, VISITOR, "path", bucket_seconds=CLICK_BUCKET_SECONDS)
-    clicks = pairs.where(seconds_between("ts", "next_ts") <= idle_seconds)
-    return markov.likeliest(markov.count_transitions(clicks, ["path"], "next_path"), ["path"], "next_path", k)
+    return pairs.withColumn("seconds", seconds_between("ts", "next_ts")).where(F.col("seconds") <= idle_seconds)
+
+
+def top_next_pages(requests: DataFrame, k: int = 3, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The ``k`` pages that visitors most often open next from each page, within a session."""
+    counts = markov.count_transitions(_clicks(requests, idle_seconds), ["path"], "next_path")
+    return markov.likeliest(counts, ["path"], "next_path", k)
+
+
+def time_on_page(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Dwell time for the web: how long each page stays open until the visitor opens the next.
+
+    The last page of a session cannot be timed and does not count. The median is exact, and cheap even for the
+    busiest page, whose times are whole seconds up to ``idle_seconds``.
+    """
+    durations = markov.count_transitions(_clicks(requests, idle_seconds), ["path"], "seconds")
+    return durations.groupBy("path").agg(
+        F.sum("cnt").alias("timed_views"),
+        F.sum(F.col("seconds") * F.col("cnt")).alias("total_seconds"),
+        F.percentile("seconds", 0.5, F.col("cnt")).alias("median_seconds"),
+    )

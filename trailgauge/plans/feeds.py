@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.operators import timeliness
+from trailgauge.operators.network import dwell, quality, subscribers
 from trailgauge.sources.access_log import parse_requests
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.signals import parse_signals
+from trailgauge.sources.visits import normalize_visits
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +25,10 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     records = reduce(DataFrame.union, [feed.select("feed", "ts", "arrived_at") for feed in feeds])
     return timeliness.arrival_delays(records)
+
+
+def visit_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the visit feed names the place where the signals put a subscriber, per day and slot."""
+    data = DataFolder(spark, data_dir)
+    main = subscribers.main_places(dwell.dwell_seconds(dwell.dedupe_signals(data.signals())), data.cell_sites())
+    return quality.visit_agreement(normalize_visits(main.withColumnRenamed("time_text", "time")), data.visits())

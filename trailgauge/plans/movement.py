@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailgauge.jobs import movement as jobs
 from trailgauge.jobs.stores import MovementModelStore
-from trailgauge.operators.movement import model, patterns, places, prediction
+from trailgauge.operators.movement import model, patterns, places, prediction, privacy
 from trailgauge.plans import defaults
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.lines import split_by_arrival
@@ -92,6 +92,11 @@ def predict_next_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.predict_next_location(_visits(spark, data_dir))
 
 
+def fill_missing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where subscribers probably were in the slots for which the feed has no visit."""
+    return prediction.fill_missing_visits(_visits(spark, data_dir))
+
+
 def next_location_backtest(spark: SparkSession, data_dir: str, split: str = defaults.HOLDOUT_START) -> DataFrame:
     """The daily hit rates of the model on moves that it has not seen."""
     return prediction.backtest(_moves(spark, data_dir), split)
@@ -130,3 +135,13 @@ def crowd_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def likeliest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most probable way from the busiest place to each other place."""
     return places.routes_from_busiest(transition_counts(spark, data_dir))
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers can be told from all others by their few most visited places."""
+    return privacy.reidentification_risk(_visits(spark, data_dir))
+
+
+def anonymous_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows between places, pooled by district where fewer than five subscribers make them."""
+    return privacy.anonymous_flows(_moves(spark, data_dir), DataFolder(spark, data_dir).cell_sites())

@@ -160,6 +160,12 @@ def cell_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.handover_counts(cells.handovers(_positions(DataFolder(spark, data_dir))))
 
 
+def cell_position_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each cell seems to stand, judged by its handovers, and how far that is from its registered position."""
+    data = DataFolder(spark, data_dir)
+    return cells.estimate_positions(cells.cell_links(cells.handovers(_positions(data))), data.cell_sites())
+
+
 def net_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used internet hosts per district and slot."""
     data = DataFolder(spark, data_dir)
@@ -198,6 +204,13 @@ def trajectory_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.stays_and_trips(trajectories.true_stays(_positions(data), data.cell_sites()))
 
 
+def denoised_dwell_time(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
+    """Minutes per subscriber, day, slot and place, without flicker and without places that were only passed."""
+    data = DataFolder(spark, data_dir)
+    stays = trajectories.true_stays(_positions(data), data.cell_sites())
+    return trajectories.place_dwell_time(stays, TimeSlots(timepoints))
+
+
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denoised trips between every two places, by hour of arrival."""
     return trajectories.trip_flows(trajectory_denoising(spark, data_dir))

@@ -1,13 +1,5 @@
--- uses: timed_requests
+-- uses: clicks
 SELECT path, next_path, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY path) AS probability
-FROM (
-    SELECT path, lead(path) OVER visitor AS next_path, lead(ts) OVER visitor - ts AS pause
-    FROM timed_requests
-    WHERE is_page_view AND NOT regexp_matches(
-        translate(path, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '\.(css|js|png|jpg|gif|ico)$'
-    )
-    WINDOW visitor AS (PARTITION BY ip, user_agent ORDER BY ts, path)
-)
-WHERE pause <= INTERVAL 1800 SECOND
+FROM clicks
 GROUP BY path, next_path
 QUALIFY row_number() OVER (PARTITION BY path ORDER BY count(*) DESC, next_path) <= 3

@@ -1,0 +1,11 @@
+-- uses: true_stays
+SELECT imsi, kind, start_ts, end_ts, loc, next_loc, date_diff('second', start_ts, end_ts) / 60 AS minutes,
+       signals, flickers
+FROM (
+    SELECT imsi, 'stay' AS kind, start_ts, end_ts, loc, NULL AS next_loc, signals, flickers FROM true_stays
+    UNION ALL
+    SELECT imsi, 'trip', end_ts, lead(start_ts) OVER history AS arrival, loc, lead(loc) OVER history AS next_loc, 0, 0
+    FROM true_stays
+    WINDOW history AS (PARTITION BY imsi ORDER BY start_ts)
+    QUALIFY next_loc <> loc AND arrival - end_ts <= INTERVAL 3 HOUR
+)

@@ -55,6 +55,11 @@ def stream_last_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.read_last_cells(spark, folder)
 
 
+def stream_cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's position updates and internet accesses per hour, of those that arrived on time."""
+    return network.read_cell_load(spark, _replayed(network.cell_load, DataFolder(spark, data_dir).signal_lines()))
+
+
 def stream_next_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest next places from each place, by the visits that arrived on time."""
     folder = _replayed(movement.movement_model, DataFolder(spark, data_dir).visit_lines())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailgauge.jobs import web as jobs
 from trailgauge.jobs.stores import WebFigureStore
@@ -52,6 +53,12 @@ def referrer_counts_legacy_trim(spark: SparkSession, data_dir: str) -> DataFrame
     return read_kpi(spark, report, "hits", key="referrer_host")
 
 
+def web_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all four headline reports, as written by the job that reads the log files only once."""
+    lines = spark.read.text(f"{_report_of(jobs.run_web_report, spark, data_dir)}/*")
+    return lines.select(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), "value").toDF("report", "line")
+
+
 def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per referring host, in order of host."""
     return kpis.referrer_report(kpis.referrer_counts(DataFolder(spark, data_dir).log(["request", "referrer"])))
@@ -127,6 +134,11 @@ def bytes_by_content(spark: SparkSession, data_dir: str, own_host: str = default
     return content.bytes_by_content(DataFolder(spark, data_dir).requests(), own_host)
 
 
+def bandwidth_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mean and peak bandwidth, and the 95th percentile that carriers bill for."""
+    return content.bandwidth_peaks(DataFolder(spark, data_dir).requests())
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths that have answered 404."""
     return content.broken_links(DataFolder(spark, data_dir).requests())
@@ -189,6 +201,11 @@ def top_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.top_next_pages(DataFolder(spark, data_dir).requests())
 
 
+def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long visitors stay on each page before they open another."""
+    return sessions.time_on_page(DataFolder(spark, data_dir).requests())
+
+
 def approx_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique addresses per day, per week and overall, answered from stored daily sketches."""
     data = DataFolder(spark, data_dir)

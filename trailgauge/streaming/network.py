@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trailgauge.functions.clock import MAX_DELAY_SECONDS, arrival_fault, epoch_seconds, is_future_dated
+from trailgauge.functions.clock import (
+    MAX_DELAY_SECONDS,
+    arrival_fault,
+    epoch_seconds,
+    from_epoch_seconds,
+    is_future_dated,
+)
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.jobs.stores import DwellStore
 from trailgauge.operators.network.dwell import in_minutes
@@ -30,6 +36,12 @@ def _check_arrivals(lines: DataFrame, slots: TimeSlots, max_delay: int) -> DataF
     return check_signals(lines, slots).withColumn("fault", F.coalesce("fault", arrival_fault(max_delay)))
 
 
+def _with_watermark(signals: DataFrame, max_delay: int) -> DataFrame:
+    """Add ``event_time`` to on-time signals, with a watermark that none is behind if they come in order of arrival."""
+    timed = signals.withColumn("event_time", F.timestamp_seconds(epoch_seconds("ts")))
+    return timed.withWatermark("event_time", f"{max_delay + 1} seconds")
+
+
 def load_signals(
     lines: DataFrame, folder: str, slots: TimeSlots = DEFAULT_SLOTS, max_delay: int = MAX_DELAY_SECONDS
 ) -> DataStreamWriter:
@@ -44,12 +56,10 @@ def load_signals(
         load_delivery(batch, f"{folder}/signals", batch_id)
 
     rows = with_outcome(_check_arrivals(lines, slots, max_delay), SIGNAL_SCHEMA)
-    # Within a stream the current time is that of the batch, and stays the same when the batch is run again.
-    times = {"event_time": F.timestamp_seconds(epoch_seconds("ts")), "batch_time": F.current_timestamp()}
     first_copies = (
-        rows.where(F.col("outcome") == LOADED)
-        .withColumns(times)
-        .withWatermark("event_time", f"{max_delay + 1} seconds")
+        _with_watermark(rows.where(F.col("outcome") == LOADED), max_delay)
+        # Within a stream the current time is that of the batch, and stays the same when the batch is run again.
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("event_time", *column_names(SIGNAL_SCHEMA), "outcome")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
@@ -108,3 +118,31 @@ def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
 
 def read_last_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _last_cell_table(spark, folder).read()
+
+
+def _cell_load_table(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = "cgi string, hour_start timestamp_ntz, updates bigint, accesses bigint, day date"
+    return VersionedTable(spark, f"{folder}/cell_load", schema)
+
+
+def cell_load(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS) -> DataStreamWriter:
+    """Keep the position ``updates`` and internet ``accesses`` per cell and hour current, from on-time signals.
+
+    Lines must come in order of arrival. An hour leaves the state once no signal for it can be on time any more, so
+    the state grows with the cells and not with the traffic.
+    """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        _cell_load_table(lines.sparkSession, folder).upsert(batch_id, changed, ["cgi", "hour_start"])
+
+    on_time = _with_watermark(parse_signals(lines).where(arrival_fault(max_delay).isNull()), max_delay)
+    hours = on_time.groupBy(F.window("event_time", "1 hour"), "cgi").agg(
+        F.count_if(F.col("feed") == "POS").alias("updates"), F.count_if(F.col("feed") == "NET").alias("accesses")
+    )
+    start = from_epoch_seconds(F.unix_seconds("window.start"))
+    load = hours.withColumns({"hour_start": start, "day": start.cast("date")}).drop("window")
+    return checkpointed(load, folder).outputMode("update").foreachBatch(upsert)
+
+
+def read_cell_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _cell_load_table(spark, folder).read().drop("day")
