@@ -40,3 +40,17 @@ def test_a_crowd_and_a_giant_cost_no_more_than_their_true_pairs(spark):
     sets = {owner: {-1, -2, owner // 2} for owner in range(20_000)}
     sets[20_000] = set(range(10_000))
     assert search(spark, sets, min_overlap=3).keys() == {(owner, owner + 1) for owner in range(0, 20_000, 2)}
+
+
+@pytest.mark.parametrize(("hubs", "sizes"), [(3, (5, 6)), (4, (7, 8))])
+def test_small_sets_that_share_only_hubs_are_not_paired_up(spark, hubs, sizes):
+    def items(owner):
+        return {*range(-hubs, 0), *range(10 * owner, 10 * owner + sizes[owner % 2] - hubs)}
+
+    sets = {owner: items(owner) for owner in range(600)} | {600: items(0)}
+    assert search(spark, sets, min_jaccard=0.5, min_size=5).keys() == {(0, 600)}
+
+
+def test_a_crowd_of_equal_sets_is_paired_across_its_blocks(spark):
+    sets = {owner: {1, 2, 3} for owner in range(40)}
+    assert search(spark, sets, min_jaccard=1.0, crowd=3).keys() == set(combinations(sets, 2))

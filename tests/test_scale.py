@@ -9,6 +9,7 @@ from trailgauge.operators.movement.model import find_moves, visit_pairs
 from trailgauge.operators.network.dwell import dedupe_signals, dwell_intervals
 from trailgauge.operators.network.subscribers import cell_stays
 from trailgauge.operators.relational import lookup
+from trailgauge.operators.sequences import with_following
 from trailgauge.plans import catalog
 from trailgauge.storage import scratch
 
@@ -77,6 +78,15 @@ def test_one_subscriber_with_all_rows_is_spread_over_the_tasks(spark, configure,
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_one_visitor_with_all_rows_in_one_second_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(100_000).selectExpr("'scanner' AS ip", "TIMESTAMP_NTZ '2024-01-01' AS ts", "string(id) AS path")
+    linked = with_following(rows, ["ip"], ["ts", "path"], ["path"], shard_rows=1000)
+    sizes = [size for _, size in linked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     stored = scratch.materialize(spark.range(3))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import DAY
 from trailgauge.operators.relational import lookup, top_k
 from trailgauge.operators.sequences import with_following
 
@@ -17,16 +16,14 @@ def count_copies(events: DataFrame, keys: Sequence[str], state: str) -> DataFram
     return events.groupBy(*keys, "ts", state).agg(F.count("*").alias("copies"))
 
 
-def weighted_pairs(
-    counted: DataFrame, keys: Sequence[str], state: str, *, reach: int | None = None, bucket_seconds: int = DAY
-) -> DataFrame:
+def weighted_pairs(counted: DataFrame, keys: Sequence[str], state: str, **bucketing: int) -> DataFrame:
     """Pair each event of :func:`count_copies` with its key's next one, in order of time and then state.
 
     The result has ``keys``, ``ts``, ``state``, ``next_ts``, ``next_<state>`` and ``weight``, the number of equal pairs
-    that the row stands for: n copies of an event pair with each other n - 1 times. Pairs more than ``reach`` seconds
-    apart may be missing.
+    that the row stands for: n copies of an event pair with each other n - 1 times. ``bucketing`` goes to
+    :func:`with_following`; if it names a ``reach``, pairs further apart than that may be missing.
     """
-    linked = with_following(counted, keys, ["ts", state], ["ts", state], reach=reach, bucket_seconds=bucket_seconds)
+    linked = with_following(counted, keys, ["ts", state], ["ts", state], **bucketing)
 
     def pair(next_ts: str, next_state: str, weight: Column) -> Column:
         successor = F.col(next_ts).alias("next_ts"), F.col(next_state).alias(f"next_{state}")

@@ -3,10 +3,12 @@
 Think of each set's items in order from rare to common.
 
 * Two sets that share n items share at least two before their last n - 2, so those last, most popular items never
-  propose a pair (prefix filtering: Chaudhuri, Ganti and Kaushik 2006; Wang, Li and Feng 2012).
+  propose a pair (prefix filtering: Chaudhuri, Ganti and Kaushik 2006; Wang, Li and Feng 2012). The smaller set of a
+  pair must share more of its items, so it proposes with fewer still (Xiao, Wang, Lin and Yu 2008).
 * An item that is still crowded does not propose pairs on its own, but only together with a second crowded item of the
   same set. A set too large for that, larger than the crowd, is compared with the crowd directly instead (size-aware
   joining: Deng, Tao and Li 2018).
+* The sets that meet even so are compared block by block, so that no single task gets all their pairs.
 
 Nothing is capped or sampled, so no qualifying pair is missed.
 """
@@ -39,7 +41,7 @@ def shared_items(
         raise ValueError("pairs must be required to share at least two items")
     rated = materialize(_rate(materialize(members.toDF("owner", "item")), min_overlap, min_jaccard, min_size, crowd))
     proposing = rated.where("proposes")
-    pairs = _by_one_item(proposing, min_jaccard).union(_by_two_items(proposing, min_jaccard)).distinct()
+    pairs = _by_one_item(proposing, min_jaccard).union(_by_two_items(proposing, min_jaccard, crowd)).distinct()
 
     # Only the smaller set of a pair is spelled out, so a huge set is never repeated for each of its partners.
     sized = pairs.select(
@@ -53,12 +55,18 @@ def shared_items(
     return shared.select(*ends, "both_sizes", "item")
 
 
+def _overlap_needed(size: Column, other_size: Column, min_jaccard: float) -> Column:
+    """The fewest items that sets of these sizes must share to reach ``min_jaccard``."""
+    return F.ceil(min_jaccard / (1 + min_jaccard) * (size + other_size) - SLACK)
+
+
 def _rate(members: DataFrame, min_overlap: int, min_jaccard: float, min_size: int, crowd: int) -> DataFrame:
     """The memberships that can be shared. ``remaining`` counts the owner's items that are at least as common."""
     counted = lookup(members, members.groupBy("item").agg(F.count("*").alias("holders")), ["item"])
     # The windows run over one row per degree of popularity, of which even a huge set has few.
     owner = Window.partitionBy("owner")
     is_shared = F.col("holders") > 1
+    smallest_partner = F.greatest(F.lit(min_size), min_jaccard * F.col("size"))
     levels = (
         counted.groupBy("owner", "holders")
         .agg(F.count("*").alias("items"))
@@ -71,7 +79,7 @@ def _rate(members: DataFrame, min_overlap: int, min_jaccard: float, min_size: in
         )
         .withColumns(
             {
-                "needed": F.greatest(F.lit(min_overlap), F.ceil(min_jaccard * F.col("size") - SLACK)),
+                "needed": F.greatest(F.lit(min_overlap), _overlap_needed(F.col("size"), smallest_partner, min_jaccard)),
                 "is_crowded": F.col("holders") > F.greatest(F.lit(crowd), "size"),
             }
         )
@@ -86,8 +94,8 @@ def _meet(left: DataFrame, right: DataFrame, keys: Sequence[str], once: Column,
     """Pairs of owners with equal ``keys`` that have enough items left to reach ``min_jaccard``."""
     side = F.struct(F.struct("size", "owner").alias("set"), "remaining", "is_crowded", "in_crowds")
     met = lookup(right.select(*keys, side.alias("right")), left.select(*keys, side.alias("left")), keys)
-    needed = min_jaccard / (1 + min_jaccard) * (F.col("left.set.size") + F.col("right.set.size")) - SLACK
-    at_most = F.least("left.set.size", "right.set.size", F.col("left.remaining") + 1, F.col("right.remaining") + 1)
+    needed = _overlap_needed(F.col("left.set.size"), F.col("right.set.size"), min_jaccard)
+    at_most = F.least("left.set.size", "right.set.size", "left.remaining", "right.remaining")
     return met.where(once & (at_most >= needed)).select(
         F.least("left.set", "right.set").alias("smaller"),
         F.greatest("left.set", "right.set").alias("larger"),
@@ -97,17 +105,26 @@ def _meet(left: DataFrame, right: DataFrame, keys: Sequence[str], once: Column,
 
 def _by_one_item(proposing: DataFrame, min_jaccard: float) -> DataFrame:
     """Pairs that meet at two uncrowded items, or at one while their second meeting may be hidden in a crowd."""
+    # At its second meeting, a pair has one shared item behind it.
+    members = proposing.withColumn("remaining", F.col("remaining") + 1)
     once = F.col("right.is_crowded") | (F.col("left.set.owner") < F.col("right.set.owner"))
-    meetings = _meet(proposing.where(~F.col("is_crowded")), proposing, ["item"], once, min_jaccard)
+    meetings = _meet(members.where(~F.col("is_crowded")), members, ["item"], once, min_jaccard)
     counted = meetings.groupBy("smaller", "larger", "both_in_crowds").agg(F.count("*").alias("meetings"))
     return counted.where("meetings > 1 OR both_in_crowds").select("smaller", "larger")
 
 
-def _by_two_items(proposing: DataFrame, min_jaccard: float) -> DataFrame:
+def _by_two_items(proposing: DataFrame, min_jaccard: float, block_size: int) -> DataFrame:
     """Pairs whose two rarest shared items are both crowded."""
     crowded = proposing.where("is_crowded").withColumn("place", F.struct("holders", "item"))
     firsts = crowded.where(F.col("remaining") >= F.col("needed"))
     seconds = crowded.select("owner", F.col("place").alias("later_place"))
     doubles = lookup(firsts, seconds, ["owner"]).where(F.col("place") < F.col("later_place"))
-    once = F.col("left.set.owner") < F.col("right.set.owner")
-    return _meet(doubles, doubles, ["place", "later_place"], once, min_jaccard).select("smaller", "larger")
+    as_smaller = doubles.where(F.col("remaining") >= _overlap_needed(F.col("size"), F.col("size"), min_jaccard))
+
+    keys = ["place", "later_place"]
+    blocks = materialize(as_smaller.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    left = lookup(as_smaller, blocks, keys).withColumn("block", F.pmod(F.xxhash64("owner"), "blocks") + 1)
+    right = lookup(doubles, blocks, keys).withColumn("block", F.explode(F.sequence(F.lit(1), "blocks")))
+    # Only a shuffle deals the blocks out to different tasks.
+    meetings = _meet(left.hint("merge"), right, [*keys, "block"], F.col("left.set") < F.col("right.set"), min_jaccard)
+    return meetings.select("smaller", "larger")

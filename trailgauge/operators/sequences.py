@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import DAY, epoch_seconds, seconds_between, time_bucket
+from trailgauge.operators.relational import lookup, top_k
+from trailgauge.storage.scratch import materialize
+
+# A crowded bucket is cut at this many rows at most. It changes the cost, never the result.
+MAX_CUTS = 512
 
 
 def overlapping_buckets(rows: DataFrame, bucket_seconds: int, *, before: int = 0, after: int = 0) -> DataFrame:
@@ -36,12 +41,16 @@ def with_following(
     *,
     reach: int | None = None,
     bucket_seconds: int = DAY,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Add one struct of ``columns`` per name in ``names``: the key's next row, the one after it, and so on, or null.
 
     ``order`` starts with ``ts`` and is unique within a key. If only rows up to ``reach`` seconds ahead matter, one
     shuffle does, and rows further ahead may show as null. Without ``reach``, the first and last rows of each bucket
     go through a second, much smaller window that joins the buckets up.
+
+    Where nothing bounds a key's rows in one second, pass ``shard_rows`` in place of ``reach``. At the price of a
+    scratch table, crowded buckets are then cut further, into shards of about that many rows.
     """
 
     def leads(*partition: str) -> dict[str, Column]:
@@ -52,14 +61,26 @@ def with_following(
         lent = overlapping_buckets(rows, bucket_seconds, after=reach)
         return lent.withColumns(leads("bucket", *keys)).where("is_own").drop("bucket", "is_own")
 
-    position = F.row_number().over(Window.partitionBy("_bucket", *keys).orderBy(*order))
-    within = (
-        rows.withColumn("_bucket", time_bucket("ts", bucket_seconds))
-        .withColumns({**leads("_bucket", *keys), "_is_head": position <= len(names)})
-        .withColumn("_is_tail", F.col(names[-1]).isNull())
-    )
+    bucketed, piece = rows.withColumn("_bucket", time_bucket("ts", bucket_seconds)), ["_bucket", *keys]
+    if shard_rows:
+        bucketed, piece = _with_shards(materialize(bucketed), piece, order, shard_rows), [*piece, "_shard"]
+    position = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    linked = bucketed.withColumns({**leads(*piece), "_is_head": position <= len(names)})
+    within = linked.withColumn("_is_tail", F.col(names[-1]).isNull()).drop("_bucket", "_shard")
     across = within.where("_is_head OR _is_tail").withColumns(leads(*keys)).where("_is_tail")
-    return within.where("NOT _is_tail").unionByName(across).drop("_bucket", "_is_head", "_is_tail")
+    return within.where("NOT _is_tail").unionByName(across).drop("_is_head", "_is_tail")
+
+
+def _with_shards(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shard_rows: int) -> DataFrame:
+    """Add ``_shard``, which rises along ``order`` in a key with many rows and is the same throughout any other.
+
+    The rows to cut at are picked by their hash, so a task that is run again cuts in the same places.
+    """
+    position, draw = F.struct(*order), F.xxhash64(*keys, *order)
+    picked = top_k(rows.where(F.pmod(draw, shard_rows) == 0), keys, [draw], MAX_CUTS, "_rank")
+    cuts = picked.groupBy(*keys).agg(F.collect_list(position).alias("_cuts")).where(F.size("_cuts") > 1)
+    shard = F.array_size(F.filter("_cuts", lambda cut: cut <= position))
+    return lookup(rows, materialize(cuts), keys, "left").withColumn("_shard", shard).drop("_cuts")
 
 
 def as_spans(rows: DataFrame) -> DataFrame:

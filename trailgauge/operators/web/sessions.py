@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import MINUTE, seconds_between, time_bucket
+from trailgauge.functions.clock import HOUR, MINUTE, seconds_between, time_bucket
 from trailgauge.functions.columns import sum_or_zero
 from trailgauge.operators import markov
 from trailgauge.operators.relational import lookup
@@ -16,8 +16,8 @@ VISITOR = ("ip", "user_agent")
 IDLE_SECONDS = 30 * MINUTE
 # Files that a page loads by itself, and that a visitor therefore does not go to.
 ASSET_PATTERN = r"(?i)\.(?:css|js|png|jpg|gif|ico)\z"
-# A busy proxy asks for many different pages each second, so its time line is cut finely.
-CLICK_BUCKET_SECONDS = 10 * MINUTE
+# A proxy or a scanner can ask for any number of different pages at once, so time lines are cut by size as well.
+CLICK_BUCKETING = {"bucket_seconds": HOUR, "shard_rows": 20_000}
 
 
 def _fragments(spans: DataFrame, idle_seconds: int, *keys: str, **aggregates: Column) -> DataFrame:
@@ -101,10 +101,10 @@ def landing_exit_pages(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) ->
 
 
 def _clicks(requests: DataFrame, idle_seconds: int) -> DataFrame:
-    """The steps within sessions from ``path`` to ``next_path``, each with its ``weight`` and the ``seconds`` it took."""
+    """The steps within sessions from ``path`` to ``next_path``, with their ``weight`` and length in ``seconds``."""
     pages = requests.where(F.col("is_page_view") & _is_page())
     counted = markov.count_copies(pages, VISITOR, "path")
-    pairs = markov.weighted_pairs(counted, VISITOR, "path", bucket_seconds=CLICK_BUCKET_SECONDS)
+    pairs = markov.weighted_pairs(counted, VISITOR, "path", **CLICK_BUCKETING)
     return pairs.withColumn("seconds", seconds_between("ts", "next_ts")).where(F.col("seconds") <= idle_seconds)
 
 
