@@ -29,7 +29,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[4]").appName("trailgauge tests").config(map=settings).getOrCreate()
+    # A task may fail once, as it may on a cluster.
+    session = SparkSession.builder.master("local[4,2]").appName("trailgauge tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -113,6 +113,18 @@ def test_queries_use_loaded_tables_where_there_are_no_lines(spark, tmp_path):
     assert_rows(catalog.queries()["home_work_cells"](spark, str(data)), [("1", "A", 30.0, "B", 15.0)])
 
 
+def test_trained_models_score_new_data(spark, tmp_path):
+    assert run("learn-next-location", text_folder(tmp_path / "old", {"v": VISITS}), tmp_path / "a", "2024-03-13") == 0
+    new = text_folder(tmp_path / "new", {"v": ["2|2024-04-01 00-09|A"]})
+    assert run("score-next-location", new, tmp_path / "a", tmp_path / "places") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "places")).drop("ts"), [("2", "A", "B")])
+
+    logs = text_folder(tmp_path / "logs", {"a.log": LOG * 3})
+    assert run("learn-robots", logs, tmp_path / "b", "2024-03-13") == 0
+    assert run("score-robots", logs, tmp_path / "b", tmp_path / "scores") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "scores")).drop("day"), [("192.0.2.1", 3, True, 0.5)])
+
+
 @pytest.mark.usefixtures("spark")
 def test_sketches_of_several_deliveries_combine(tmp_path, capsys):
     logs = text_folder(tmp_path / "logs", {"a.log": [LOG[0].replace("Robot", "Glide")]})

@@ -6,7 +6,7 @@ from statistics import fmean, median
 from tests.support import assert_rows, at, frame, rows_of, sql_rows
 from trailgauge.operators.movement.prediction import fill_missing_visits
 from trailgauge.operators.network.cells import estimate_positions
-from trailgauge.plans import network
+from trailgauge.plans.network import queries as network
 
 VISIT_SCHEMA = "imsi string, ts timestamp_ntz, loc string"
 

@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, rows_of, sql_rows
 from trailgauge.jobs.learning import learn_zones
 from trailgauge.operators.graph.components import connected_components
 from trailgauge.operators.movement import places
-from trailgauge.plans import movement
+from trailgauge.plans.movement import queries as movement
 from trailgauge.sources.datasets import DataFolder
 from trailgauge.storage.files import read_json
 

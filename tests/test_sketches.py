@@ -8,7 +8,8 @@ import pytest
 
 from tests.support import rows_of, sql_rows
 from trailgauge.operators.web import sketches
-from trailgauge.plans import network, web
+from trailgauge.plans.network import queries as network
+from trailgauge.plans.web import queries as web
 
 
 @pytest.fixture(scope="module")

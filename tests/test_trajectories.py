@@ -9,7 +9,7 @@ from statistics import fmean
 from tests.support import assert_rows, at, frame, rows_of, sql_rows
 from trailgauge.functions.slots import TimeSlots
 from trailgauge.operators.network import trajectories
-from trailgauge.plans import network
+from trailgauge.plans.network import queries as network
 
 SITES = [("h1", "Home"), ("h2", "Home"), ("n1", "Next door"), ("r1", "Road"), ("w1", "Work"), ("w2", None)]
 START = at("2024-03-09 23:00")

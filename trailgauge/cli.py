@@ -76,6 +76,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "archive": {"help": "line archive (Parquet)"},
     "data": {"help": "folder of line archives and lookup tables"},
     "table": {"help": "table within a job's store, such as STORE/dwell"},
+    "trained": {"help": "folder that the matching learn command has filled"},
     "output": {"help": "folder to create"},
     "store": {"help": "folder that this job keeps between runs"},
     "date": {"type": _checked(checked_date), "help": "yyyy-MM-dd"},
@@ -242,12 +243,24 @@ def learn_next_location(spark, args):
     learning.learn_next_location(read_visits(spark, args.visits), args.output, args.split)
 
 
+@command("visits", "trained", "output")
+def score_next_location(spark, args):
+    """Predict where each visit leads, with a predictor that was trained earlier."""
+    publish_table(learning.score_next_location(read_visits(spark, args.visits), args.trained), args.output)
+
+
 @command("logs", "output", "split")
 def learn_robots(spark, args):
     """Train the robot detector and score the later days."""
     learning.learn_robots(_requests(spark, args), args.output, args.split)
 
 
+@command("logs", "trained", "output")
+def score_robots(spark, args):
+    """Score the addresses in new logs, with a robot detector that was trained earlier."""
+    publish_table(learning.score_robots(_requests(spark, args), args.trained), args.output)
+
+
 @command("signals", "output")
 def learn_segments(spark, args):
     """Cluster the subscribers by their daily rhythm."""
@@ -328,6 +341,7 @@ def query(spark, args):
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trailgauge", description="Web-traffic and movement analytics on Spark.")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, arguments) in COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -346,7 +360,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailgauge").setLevel(logging.INFO)
     handler, _ = COMMANDS[args.command]
-    spark = get_session(f"trailgauge {args.command}")
+    spark = get_session(f"trailgauge {args.command}", {"spark.ui.enabled": str(args.ui).lower()})
     try:
         if getattr(args, "output", None):
             require_absent(spark, args.output)

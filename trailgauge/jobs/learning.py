@@ -1,7 +1,8 @@
 """Jobs that fit a model, store it, apply the stored copy and report how well it did.
 
-Each fills a new folder with ``result``, ``metrics.json`` and its model, and returns the stored result. Data before the
-date ``split`` trains; data from then on is only scored.
+Each ``learn_`` job fills a new folder with ``result``, ``metrics.json`` and its model, and returns the stored result.
+The folder appears only when all of it is there. Data before the date ``split`` trains; data from then on is only
+scored. The ``score_`` functions apply the model in such a folder to new data.
 """
 
 from __future__ import annotations
@@ -23,81 +24,107 @@ from trailgauge.storage.tables import publish_table
 logger = logging.getLogger(__name__)
 
 
-def _report(spark: SparkSession, output: str, metrics: Mapping[str, float | None]) -> None:
-    logger.info("metrics of %s: %s", output, metrics)
-    files.write_json(spark, f"{output}/metrics.json", metrics)
+def _report(spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
+    logger.info("metrics: %s", metrics)
+    files.write_json(spark, f"{folder}/metrics.json", metrics)
 
 
-def _stored(spark: SparkSession, path: str, parameters: dict | list) -> dict | list:
-    files.write_json(spark, path, parameters)
-    return files.read_json(spark, path)
+def _result(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/result")
 
 
 def learn_next_location(visits: DataFrame, output: str, split: str) -> DataFrame:
     """Predict the next place for each visit from ``split`` on that starts a move."""
     spark = visits.sparkSession
-    moves = materialize(find_moves(visits))
-    trained = next_location.train(moves, split)
-    stored = next_location.NextLocationModel(
-        publish_table(trained.shares, f"{output}/shares"), _stored(spark, f"{output}/weights.json", trained.weights)
-    )
-    result = publish_table(next_location.predict(stored, moves.where(is_tested(split))), f"{output}/result")
-    _report(spark, output, next_location.evaluate(result, moves, split))
-    return result
+    with files.publishing(spark, output) as draft:
+        moves = materialize(find_moves(visits))
+        trained = next_location.train(moves, split)
+        trained.shares.write.parquet(f"{draft}/shares")
+        files.write_json(spark, f"{draft}/weights.json", trained.weights)
+        result = publish_table(score_next_location(moves.where(is_tested(split)), draft), f"{draft}/result")
+        _report(spark, draft, next_location.evaluate(result, moves, split))
+    return _result(spark, output)
+
+
+def score_next_location(visits: DataFrame, model: str) -> DataFrame:
+    """Predict the next place for each distinct visit, with a folder that :func:`learn_next_location` has filled."""
+    spark = visits.sparkSession
+    shares, weights = spark.read.parquet(f"{model}/shares"), files.read_json(spark, f"{model}/weights.json")
+    return next_location.predict(next_location.NextLocationModel(shares, weights), visits)
 
 
 def learn_robots(requests: DataFrame, output: str, split: str) -> DataFrame:
     """Score how robot-like each address behaves on each day from ``split`` on."""
     spark = requests.sparkSession
-    cases = materialize(robots.behaviour(requests))
-    is_past = F.col("day") < F.lit(split).cast("date")
-    model = _stored(spark, f"{output}/weights.json", robots.train(cases.where(is_past)))
-    result = publish_table(robots.score(model, cases.where(~is_past)), f"{output}/result")
-    _report(spark, output, robots.evaluate(result))
-    return result
+    with files.publishing(spark, output) as draft:
+        cases = materialize(robots.behaviour(requests))
+        is_past = F.col("day") < F.lit(split).cast("date")
+        files.write_json(spark, f"{draft}/weights.json", robots.train(cases.where(is_past)))
+        result = publish_table(_score_cases(cases.where(~is_past), draft), f"{draft}/result")
+        _report(spark, draft, robots.evaluate(result))
+    return _result(spark, output)
+
+
+def score_robots(requests: DataFrame, model: str) -> DataFrame:
+    """Score each address on each day, with a folder that :func:`learn_robots` has filled."""
+    return _score_cases(robots.behaviour(requests), model)
+
+
+def _score_cases(cases: DataFrame, model: str) -> DataFrame:
+    return robots.score(files.read_json(cases.sparkSession, f"{model}/weights.json"), cases)
 
 
 def learn_segments(signals: DataFrame, output: str, count: int = 5) -> DataFrame:
     """Divide the subscribers into ``count`` segments by their daily rhythm."""
     spark = signals.sparkSession
-    profiles = materialize(segments.hourly_profiles(signals.select("imsi", "ts").distinct()))
-    fitted = segments.train(profiles, count)
-    assigned = segments.assign(profiles, fitted)
-    centres = _stored(spark, f"{output}/centres.json", segments.member_means(assigned, fitted))
-    result = publish_table(segments.with_distances(assigned, centres), f"{output}/result")
-    spread = F.count("*").alias("subscribers"), F.sum(F.pow("distance", 2)).alias("squared_distances")
-    _report(spark, output, result.agg(*spread).first().asDict())
-    return result
+    with files.publishing(spark, output) as draft:
+        profiles = materialize(segments.hourly_profiles(signals.select("imsi", "ts").distinct()))
+        fitted = segments.train(profiles, count)
+        assigned = segments.assign(profiles, fitted)
+        centres = segments.member_means(assigned, fitted)
+        files.write_json(spark, f"{draft}/centres.json", centres)
+        result = publish_table(segments.with_distances(assigned, centres), f"{draft}/result")
+        spread = F.count("*").alias("subscribers"), F.sum(F.pow("distance", 2)).alias("squared_distances")
+        _report(spark, draft, result.agg(*spread).first().asDict())
+    return _result(spark, output)
 
 
 def learn_visit_forecast(visits: DataFrame, output: str, split: str) -> DataFrame:
     """Forecast each place's daily visits for the week from ``split``."""
-    daily = materialize(forecast.daily_visits(visits))
-    result = publish_table(forecast.forecast_week(daily, split), f"{output}/result")
-    _report(visits.sparkSession, output, forecast.evaluate(result))
-    return result
+    spark = visits.sparkSession
+    with files.publishing(spark, output) as draft:
+        daily = materialize(forecast.daily_visits(visits))
+        result = publish_table(forecast.forecast_week(daily, split), f"{draft}/result")
+        _report(spark, draft, forecast.evaluate(result))
+    return _result(spark, output)
 
 
 def learn_recommendations(visits: DataFrame, output: str, split: str, k: int = 5) -> DataFrame:
     """Name ``k`` new places for each subscriber seen before ``split``."""
-    history = materialize(recommendations.visit_history(visits, split))
-    bases = materialize(recommendations.subscriber_bases(history))
-    model = publish_table(recommendations.train(history, bases), f"{output}/model")
-    result = publish_table(recommendations.recommend(model, history, bases, k), f"{output}/result")
-    compared = {"model_hits": result, "baseline_hits": recommendations.most_popular(model, history, bases, k)}
-    hits = {name: recommendations.count_hits(rows, history) for name, rows in compared.items()}
-    _report(visits.sparkSession, output, hits)
-    return result
+    spark = visits.sparkSession
+    with files.publishing(spark, output) as draft:
+        history = materialize(recommendations.visit_history(visits, split))
+        bases = materialize(recommendations.subscriber_bases(history))
+        model = publish_table(recommendations.train(history, bases), f"{draft}/model")
+        result = publish_table(recommendations.recommend(model, history, bases, k), f"{draft}/result")
+        compared = {"model_hits": result, "baseline_hits": recommendations.most_popular(model, history, bases, k)}
+        _report(spark, draft, {name: recommendations.count_hits(rows, history) for name, rows in compared.items()})
+    return _result(spark, output)
 
 
 def learn_embeddings(visits: DataFrame, output: str) -> DataFrame:
     """Learn a vector for each place. The result is the model, and there are no metrics."""
-    return publish_table(embeddings.embed_places(visits), f"{output}/result")
+    spark = visits.sparkSession
+    with files.publishing(spark, output) as draft:
+        embeddings.embed_places(visits).write.parquet(f"{draft}/result")
+    return _result(spark, output)
 
 
 def learn_zones(visits: DataFrame, sites: DataFrame, output: str) -> DataFrame:
     """Divide the places into zones by the moves between them, and compare the zones with the districts."""
-    graph = places.traffic_graph(transition_counts(find_moves(visits)))
-    result = publish_table(places.mobility_zones(graph), f"{output}/result")
-    _report(visits.sparkSession, output, places.zone_quality(graph, result, sites))
-    return result
+    spark = visits.sparkSession
+    with files.publishing(spark, output) as draft:
+        graph = places.traffic_graph(transition_counts(find_moves(visits)))
+        result = publish_table(places.mobility_zones(graph), f"{draft}/result")
+        _report(spark, draft, places.zone_quality(graph, result, sites))
+    return _result(spark, output)

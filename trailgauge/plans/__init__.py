@@ -2,5 +2,5 @@
 
 Each is a function of a session and the folder's path, with any parameters as keywords, and returns a DataFrame. A query
 that stands for a job runs the whole job in scratch space and returns what the job produced. Where SQL can say what a
-query returns, ``sql/<name>.sql`` does, and the tests hold the query to it.
+query returns, ``<name>.sql`` beside it does, and the tests hold the query to it.
 """

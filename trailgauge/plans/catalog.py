@@ -9,23 +9,35 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from trailgauge.plans import feeds, learning, movement, network, streams, web
+from trailgauge.plans import learning
+from trailgauge.plans.feeds import queries as feeds
+from trailgauge.plans.movement import queries as movement
+from trailgauge.plans.network import queries as network
+from trailgauge.plans.streams import queries as streams
+from trailgauge.plans.web import queries as web
 
-_SQL_FOLDER = resources.files("trailgauge.plans") / "sql"
+TOPICS = (web, network, movement, learning, streams, feeds)
+
+_SQL_FILES = {
+    file.name.removesuffix(".sql"): file
+    for module in TOPICS
+    for file in resources.files(module.__package__).iterdir()
+    if file.name.endswith(".sql")
+}
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query, by the name of its function."""
     return {
         name: function
-        for module in (web, network, movement, learning, streams, feeds)
+        for module in TOPICS
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def has_definition(name: str) -> bool:
-    return (_SQL_FOLDER / f"{name}.sql").is_file()
+    return name in _SQL_FILES
 
 
 def definition(name: str) -> str:
@@ -37,7 +49,7 @@ def definition(name: str) -> str:
     bodies: dict[str, str] = {}
 
     def include(current: str) -> None:
-        text = (_SQL_FOLDER / f"{current}.sql").read_text(encoding="utf-8")
+        text = _SQL_FILES[current].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for used in line.split(", "):
                 include(used)
