@@ -64,6 +64,13 @@ def test_web_reports_run_once_per_output(tmp_path, capsys, arguments, text):
     assert written_text(tmp_path / "out") == text
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_missing_input_is_refused(tmp_path, capsys):
+    assert run("web-report", tmp_path / "missing", tmp_path / "out") == 1
+    assert "does not exist" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_web_report_holds_all_four_reports(tmp_path):
     logs = text_folder(tmp_path / "in", {"a.log": LOG})

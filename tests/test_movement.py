@@ -87,6 +87,8 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, tmp_path, monkey
     result = movement.run_signals_to_next_locations(spark, str(tmp_path / "no longer needed"), sites, str(output))
     assert_rows(result, [("Home", "Mill", 1, 1.0), ("Mill", "Home", 1, 1.0)])
     assert sorted(stage.name for stage in output.iterdir()) == ["dwell", "model", "visits"]
+    with pytest.raises(ValueError, match="was built with"):
+        movement.run_signals_to_next_locations(spark, str(tmp_path / "in"), sites, str(output), k=1)
 
 
 def test_exported_visits_feed_the_next_location_job(spark, tmp_path):

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trailgauge.functions.clock import checked_date
@@ -365,7 +366,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         if getattr(args, "output", None):
             require_absent(spark, args.output)
         handler(spark, args)
-    except (FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"trailgauge {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

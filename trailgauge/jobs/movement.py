@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,6 @@ from trailgauge.operators.network.subscribers import main_places
 from trailgauge.sources.signals import parse_signals, read_signal_lines
 from trailgauge.sources.visits import normalize_visits, read_visits
 from trailgauge.storage import files
-from trailgauge.storage.tables import publish_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,23 +32,27 @@ def run_signals_to_next_locations(
 ) -> DataFrame:
     """From POS and NET files to ``dwell``, ``visits`` and ``model`` under ``output``; returns the stored model.
 
-    A stage's folder appears only when the stage has finished, so a restart skips the stages whose folders exist.
+    A stage's folder appears only when the stage has finished, so a restart skips the stages whose folders exist. A
+    restart with other parameters than theirs is a ``ValueError``.
     """
 
-    def is_pending(stage: str) -> bool:
-        done = files.exists(spark, f"{output}/{stage}")
-        logger.info("stage %s: %s", stage, "already finished" if done else "running")
-        return not done
-
-    def stored(stage: str) -> DataFrame:
-        return spark.read.parquet(f"{output}/{stage}")
-
-    if is_pending("dwell"):
-        positions = dedupe_signals(parse_signals(read_signal_lines(spark, folder), slots))
-        publish_table(dwell_seconds(positions, slots), f"{output}/dwell")
-    if is_pending("visits"):
-        publish_table(main_places(stored("dwell"), sites), f"{output}/visits")
-    if is_pending("model"):
-        visits = normalize_visits(stored("visits").withColumnRenamed("time_text", "time"))
-        publish_table(_next_locations(visits, k), f"{output}/model")
-    return stored("model")
+    def stage(name: str, compute: Callable[[], DataFrame], **settings: str | int) -> DataFrame:
+        path = f"{output}/{name}"
+        if files.exists(spark, path):
+            built_with = files.read_json(spark, f"{path}/_settings.json")
+            if built_with != settings:
+                raise ValueError(f"{path} was built with {built_with}, not with {settings}")
+            logger.info("stage %s: already finished", name)
+        else:
+            logger.info("stage %s: running", name)
+            with files.publishing(spark, path) as draft:
+                compute().write.parquet(draft)
+                files.write_json(spark, f"{draft}/_settings.json", settings)
+        return spark.read.parquet(path)
+
+    def dwell_of_files() -> DataFrame:
+        return dwell_seconds(dedupe_signals(parse_signals(read_signal_lines(spark, folder), slots)), slots)
+
+    dwell = stage("dwell", dwell_of_files, timepoints=slots.timepoints)
+    visits = stage("visits", lambda: main_places(dwell, sites)).withColumnRenamed("time_text", "time")
+    return stage("model", lambda: _next_locations(normalize_visits(visits), k), top=k)

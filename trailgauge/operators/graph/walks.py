@@ -32,6 +32,15 @@ def _carried(name: str) -> Column:
     return F.max(F.when(F.col("carrier"), F.col(name)))
 
 
+def _depart(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Begin a step: give each link the values of the place that it leaves.
+
+    The state has one row per place, so its partitions are even and can be hashed. A merge join would sort all links
+    again in every step.
+    """
+    return lookup(links, state.hint("shuffle_hash"), ["loc"])
+
+
 def _arrive(travelling: DataFrame, *aggregates: Column) -> DataFrame:
     """End a step: combine what the links bring to each place."""
     return travelling.groupBy(F.col("next_loc").alias("loc")).agg(*aggregates)
@@ -42,7 +51,7 @@ def _spread(state: DataFrame, links: DataFrame, amounts: list[str], keep: float
     carried = [_carried(name).alias(name) for name in state.columns if name != "loc"]
     for before, after in pairwise(amounts):
         moved = keep * F.sum(F.col(before) * F.col("probability"))
-        state = _arrive(lookup(links, state, ["loc"]), *carried, moved.alias(after))
+        state = _arrive(_depart(state, links), *carried, moved.alias(after))
         carried.append(_carried(after).alias(after))
     return state
 
@@ -134,7 +143,7 @@ def likeliest_routes(model: DataFrame, sources: DataFrame) -> DataFrame:
     from_all = F.when(~carrier, extended).when(best["hops"] == 0, best)
 
     def relax(state: DataFrame, offer: Column) -> DataFrame:
-        offers = lookup(links, state, ["loc"]).withColumn("offer", offer).where("carrier OR offer IS NOT NULL")
+        offers = _depart(state, links).withColumn("offer", offer).where("carrier OR offer IS NOT NULL")
         chosen = F.min("offer")
         return _arrive(offers, chosen.alias("best"), (~chosen.eqNullSafe(_carried("best"))).alias("changed"))
 

@@ -109,13 +109,13 @@ def net_last_position(signals: DataFrame, max_age: int = MAX_SILENCE_SECONDS) ->
     seconds = reports.groupBy("ts", "imsi").agg(
         F.max(F.when(is_update, F.col("cgi"))).alias("pos_cgi"), F.bool_or(is_access).alias("has_access")
     )
-    update = F.when(F.col("pos_cgi").isNotNull(), F.struct(F.col("ts").alias("pos_ts"), "pos_cgi"))
+    update = {"pos_ts": F.when(F.col("pos_cgi").isNotNull(), F.col("ts")), "pos_cgi": F.col("pos_cgi")}
     so_far = Window.partitionBy("bucket", "imsi").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     matches = (
         overlapping_buckets(seconds, DAY, before=max_age)
-        .withColumn("update", F.last(update, ignorenulls=True).over(so_far))
-        .where(F.col("is_own") & F.col("has_access") & (seconds_between("update.pos_ts", "ts") <= max_age))
-        .select("imsi", "ts", "update.*")
+        .withColumns({name: F.last(value, ignorenulls=True).over(so_far) for name, value in update.items()})
+        .where(F.col("is_own") & F.col("has_access") & (seconds_between("pos_ts", "ts") <= max_age))
+        .select("imsi", "ts", *update)
     )
     accesses = reports.where(is_access).drop("feeds")
     return lookup(accesses, matches, ["ts", "imsi"], "left").withColumn("same_cell", F.col("pos_cgi") == F.col("cgi"))

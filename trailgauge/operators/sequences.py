@@ -53,22 +53,27 @@ def with_following(
     scratch table, crowded buckets are then cut further, into shards of about that many rows.
     """
 
-    def leads(*partition: str) -> dict[str, Column]:
+    def link(part: DataFrame, *partition: str) -> DataFrame:
+        # The lead of a struct would be built before the shuffle, and send each row through it twice.
         window = Window.partitionBy(*partition).orderBy(*order)
-        return {name: F.lead(F.struct(*columns), step).over(window) for step, name in enumerate(names, start=1)}
+        leads, structs = {}, {}
+        for step, name in enumerate(names, start=1):
+            leads |= {f"_{name}_{field}": F.lead(field, step).over(window) for field in ("ts", *columns)}
+            fields = [F.col(f"_{name}_{field}").alias(field) for field in columns]
+            structs[name] = F.when(F.col(f"_{name}_ts").isNotNull(), F.struct(*fields))
+        return part.withColumns(leads).withColumns(structs).drop(*leads)
 
     if reach is not None:
         lent = overlapping_buckets(rows, bucket_seconds, after=reach)
-        return lent.withColumns(leads("bucket", *keys)).where("is_own").drop("bucket", "is_own")
+        return link(lent, "bucket", *keys).where("is_own").drop("bucket", "is_own")
 
     bucketed, piece = rows.withColumn("_bucket", time_bucket("ts", bucket_seconds)), ["_bucket", *keys]
     if shard_rows:
         bucketed, piece = _with_shards(materialize(bucketed), piece, order, shard_rows), [*piece, "_shard"]
-    position = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    linked = bucketed.withColumns({**leads(*piece), "_is_head": position <= len(names)})
-    within = linked.withColumn("_is_tail", F.col(names[-1]).isNull()).drop("_bucket", "_shard")
-    across = within.where("_is_head OR _is_tail").withColumns(leads(*keys)).where("_is_tail")
-    return within.where("NOT _is_tail").unionByName(across).drop("_is_head", "_is_tail")
+    numbered = bucketed.withColumn("_number", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+    within = link(numbered, *piece).withColumn("_is_tail", F.col(names[-1]).isNull()).drop("_bucket", "_shard")
+    across = link(within.where(f"_number <= {len(names)} OR _is_tail"), *keys).where("_is_tail")
+    return within.where("NOT _is_tail").unionByName(across).drop("_number", "_is_tail")
 
 
 def _with_shards(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shard_rows: int) -> DataFrame:

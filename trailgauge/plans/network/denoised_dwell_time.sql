@@ -1,6 +1,7 @@
 -- uses: true_stays
 SELECT imsi, hour_start::DATE AS day,
-       CASE WHEN hour(hour_start) < 9 THEN '00-09' WHEN hour(hour_start) < 17 THEN '09-17' ELSE '17-24' END AS slot, loc,
+       CASE WHEN hour(hour_start) < 9 THEN '00-09' WHEN hour(hour_start) < 17 THEN '09-17' ELSE '17-24' END AS slot,
+       loc,
        sum(date_diff('second', greatest(start_ts, hour_start), least(end_ts, hour_start + INTERVAL 1 HOUR))) / 60
            AS stay_minutes
 FROM (

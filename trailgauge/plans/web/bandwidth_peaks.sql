@@ -1,6 +1,6 @@
 -- uses: timed_requests
 WITH calendar AS (
-    SELECT DISTINCT day, day + to_minutes(5 * unnest(range(288))) AS start FROM (SELECT DISTINCT day FROM timed_requests)
+    SELECT day, day + to_minutes(5 * unnest(range(288))) AS start FROM (SELECT DISTINCT day FROM timed_requests)
 ), metered AS (
     SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS start, sum(bytes) * 8 / 300 AS bps FROM timed_requests GROUP BY 1
 )

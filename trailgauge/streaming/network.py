@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,19 +15,11 @@ from trailgauge.functions.clock import (
 )
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.jobs.stores import DwellStore
-from trailgauge.operators.network.dwell import in_minutes
+from trailgauge.operators.network.dwell import in_minutes, with_day_and_slot
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
 from trailgauge.storage import files
 from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import (
-    LOADED,
-    column_names,
-    empty_table,
-    load_delivery,
-    read_loaded,
-    replace_partitions,
-    with_outcome,
-)
+from trailgauge.storage.tables import empty_table, load_delivery, read_loaded, replace_partitions, with_outcome
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
@@ -42,6 +34,10 @@ def _with_watermark(signals: DataFrame, max_delay: int) -> DataFrame:
     return timed.withWatermark("event_time", f"{max_delay + 1} seconds")
 
 
+def _network_time(event_time: str) -> Column:
+    return from_epoch_seconds(F.unix_seconds(event_time))
+
+
 def load_signals(
     lines: DataFrame, folder: str, slots: TimeSlots = DEFAULT_SLOTS, max_delay: int = MAX_DELAY_SECONDS
 ) -> DataStreamWriter:
@@ -55,18 +51,19 @@ def load_signals(
     def append(batch: DataFrame, batch_id: int) -> None:
         load_delivery(batch, f"{folder}/signals", batch_id)
 
-    rows = with_outcome(_check_arrivals(lines, slots, max_delay), SIGNAL_SCHEMA)
+    checked = _check_arrivals(lines, slots, max_delay)
     first_copies = (
-        _with_watermark(rows.where(F.col("outcome") == LOADED), max_delay)
+        _with_watermark(checked.where("fault IS NULL"), max_delay)
         # Within a stream the current time is that of the batch, and stays the same when the batch is run again.
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_time", *column_names(SIGNAL_SCHEMA), "outcome")
+        .groupBy("event_time", "feed", "imsi", "imei", "cgi", "url")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("event_time", "is_new")
+        .withColumn("ts", _network_time("event_time"))
     )
-    both = first_copies.unionByName(rows.where(F.col("outcome") != LOADED), allowMissingColumns=True)
-    return checkpointed(both, folder).outputMode("update").foreachBatch(append)
+    rejected = checked.where("fault IS NOT NULL")
+    both = with_day_and_slot(first_copies, slots).unionByName(rejected, allowMissingColumns=True)
+    return checkpointed(with_outcome(both, SIGNAL_SCHEMA), folder).outputMode("update").foreachBatch(append)
 
 
 def read_loaded_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +136,7 @@ def cell_load(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS)
     hours = on_time.groupBy(F.window("event_time", "1 hour"), "cgi").agg(
         F.count_if(F.col("feed") == "POS").alias("updates"), F.count_if(F.col("feed") == "NET").alias("accesses")
     )
-    start = from_epoch_seconds(F.unix_seconds("window.start"))
+    start = _network_time("window.start")
     load = hours.withColumns({"hour_start": start, "day": start.cast("date")}).drop("window")
     return checkpointed(load, folder).outputMode("update").foreachBatch(upsert)
 
