@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgauge.operators.relational import lookup
-from trailgauge.storage.scratch import materialize
+from trailgauge.storage.scratch import Passes
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def find_communities(graph: DataFrame, min_gain: float = 0.005) -> DataFrame:
     # Each node rides along as a weightless loop, so contracting the graph also tracks who belongs where.
     riders = graph.select("a", F.col("a").alias("b"), F.lit(0).alias("weight"), F.col("a").alias("node")).distinct()
     best = graph.unionByName(riders, allowMissingColumns=True)
-    quality, gain = modularity(graph), min_gain
+    quality, gain, passes = modularity(graph), min_gain, Passes(keep=2)
     while total and gain >= min_gain:
         merged = relabel(best, _choose_merges(best.where(F.col("weight") > 0), total))
-        contracted = materialize(merged.groupBy("a", "b", "node").agg(F.sum("weight").alias("weight")))
+        contracted = passes.materialize(merged.groupBy("a", "b", "node").agg(F.sum("weight").alias("weight")))
         gain = modularity(contracted) - quality
         if gain > 0:
             best, quality = contracted, quality + gain

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailgauge.operators.relational import lookup
-from trailgauge.storage.scratch import materialize
+from trailgauge.storage.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, from two columns of edges. Roots have no row."""
     a, b = (F.col(name) for name in edges.columns)
     oriented = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = materialize(oriented.distinct())
+    passes = Passes()
+    links = passes.materialize(oriented.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = passes.materialize(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgauge.operators.relational import lookup
-from trailgauge.storage.scratch import materialize
+from trailgauge.storage.scratch import Passes, materialize
 
 # How many steps share one job and one scratch table.
 RANK_STEPS_PER_PASS = 8
@@ -84,7 +84,7 @@ def stationary_shares(model: DataFrame, damping: float = 0.85, tolerance: float
     links = _links(model)
     state = links.where("carrier").select("loc", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
     residuals = ["residual", *[f"moved_{step + 1}" for step in range(RANK_STEPS_PER_PASS)]]
-    extrapolate, guaranteed = True, math.inf
+    extrapolate, guaranteed, passes = True, math.inf, Passes()
     while True:
         error = F.abs("residual")
         largest, total, all_visits = state.agg(F.max(error), F.sum(error), F.sum("visits")).first()
@@ -92,7 +92,7 @@ def stationary_shares(model: DataFrame, damping: float = 0.85, tolerance: float
             return state.select("loc", (F.col("visits") / F.lit(all_visits)).alias("score"))
         extrapolate = extrapolate and total <= guaranteed
         guaranteed = total * damping**RANK_STEPS_PER_PASS
-        spread = materialize(_spread(state, links, residuals, damping))
+        spread = passes.materialize(_spread(state, links, residuals, damping))
         mix = _best_mix(spread, residuals) if extrapolate else [1.0] * RANK_STEPS_PER_PASS
         state = _absorb(spread, residuals, mix)
 
@@ -149,9 +149,10 @@ def likeliest_routes(model: DataFrame, sources: DataFrame) -> DataFrame:
 
     start = route(F.lit(-1.0), F.lit(0), F.lit(None).cast("string"))
     state = sources.select("loc", start.alias("best"), F.lit(True).alias("changed"))
+    passes = Passes()
     while True:
         for _ in range(ROUTE_STEPS_PER_PASS - 1):
             state = relax(state, from_changed)
-        state = materialize(relax(state, from_all))
+        state = passes.materialize(relax(state, from_all))
         if state.where("changed").isEmpty():
             return state.select("loc", (-best["cost"]).alias("probability"), "best.previous_loc", "best.hops")

@@ -40,6 +40,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob, in order."""
+    fs, target = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(target) or []]
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the entries that match a glob."""
     fs, target = _resolve(spark, pattern)
@@ -49,8 +55,7 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
 
 def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
     """The names of the visible subfolders of ``parent`` that have an entry called ``name``."""
-    fs, pattern = _resolve(spark, f"{parent}/[^._]*/{name}")
-    return [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
+    return [path.split("/")[-2] for path in matching(spark, f"{parent}/[^._]*/{name}")]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -58,25 +63,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     fs.mkdirs(target)
 
 
-def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name under ``parent``. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    fs, created = _resolve(spark, folder)
-    fs.mkdirs(created)
-    fs.deleteOnExit(created)
-    return folder
+class OwnFolder:
+    """A new folder under ``parent`` that this run has made and may remove. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._fs, self._created = _resolve(spark, self.path)
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Like :func:`make_session_folder`, but the folder is removed as soon as the block ends."""
-    folder = make_session_folder(spark, parent, prefix)
-    fs, created = _resolve(spark, folder)
+    """The path of an :class:`OwnFolder` that is removed as soon as the block ends."""
+    folder = OwnFolder(spark, parent, prefix)
     try:
-        yield folder
+        yield folder.path
     finally:
-        fs.delete(created, True)
-        fs.cancelDeleteOnExit(created)
+        folder.remove()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -5,26 +5,29 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailgauge.storage import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = _scope.get() or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trailgauge-"))
+    context.setCheckpointDir(files.OwnFolder(spark, f"file:{tempfile.gettempdir()}", "trailgauge").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return files.make_session_folder(spark, _shared_root(spark), purpose)
+    """A new, empty shared folder that lasts until the application ends, or the enclosing :func:`scratch_scope`."""
+    return files.OwnFolder(spark, _shared_root(spark), purpose).path
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
@@ -32,16 +35,44 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
     return files.temporary_folder(spark, _shared_root(spark), purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables that are made within the block when it ends. A stream needs one for each batch."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read on from there.
 
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()``, a written table also gives the
     optimizer a measured size to choose joins by, and lets later steps read single columns.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Passes:
+    """The scratch tables of an iteration, of which only the latest ``keep`` remain."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[files.OwnFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(files.OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), "pass"))
+        stored = _store(rows, self._folders[-1].path)
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
