@@ -1,6 +1,7 @@
 """A data folder: the three line archives and the lookup tables, each stored as ``<name>.parquet``.
 
-If the load jobs have put a table ``requests`` or ``signals`` into the folder, it is read in place of parsing the lines.
+The load jobs may have put the tables ``requests`` and ``signals`` into the folder. They are read in place of the
+archives only if the session asks for it through ``SOURCE_SETTING``, because they may hold other deliveries.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from trailgauge.sources.access_log import LOG_COLUMNS, REQUEST_SCHEMA, parse_log
 from trailgauge.sources.lines import read_archive, restore_text_files
 from trailgauge.sources.signals import FEEDS, SIGNAL_SCHEMA, parse_signals
 from trailgauge.sources.visits import parse_visits
-from trailgauge.storage import files
 from trailgauge.storage.scratch import scratch_folder, temporary_folder
 from trailgauge.storage.tables import read_loaded
 
+# Either "lines", the default, or "loaded".
+SOURCE_SETTING = "spark.trailgauge.source"
+
 CELL_SITE_SCHEMA = "cgi string, loc string, district string, latitude double, longitude double"
 AGENT_RULE_SCHEMA = "rule_id bigint, precedence int, needle string, agent_type string, agent_family string"
 IP_BLOCK_SCHEMA = "block_id bigint, first_ip bigint, last_ip bigint, area string"
@@ -31,6 +34,11 @@ def read_cell_sites(spark: SparkSession, path: str) -> DataFrame:
     return sites.withColumns({axis: F.nanvl(axis, F.lit(None)) for axis in ("latitude", "longitude")})
 
 
+def read_agent_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The signature list that classifies user agents."""
+    return spark.read.schema(AGENT_RULE_SCHEMA).parquet(path)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The tables of one data folder, raw and parsed."""
@@ -51,7 +59,7 @@ class DataFolder:
         return read_cell_sites(self.spark, self._table("cell_sites"))
 
     def agent_rules(self) -> DataFrame:
-        return self.spark.read.schema(AGENT_RULE_SCHEMA).parquet(self._table("agent_rules"))
+        return read_agent_rules(self.spark, self._table("agent_rules"))
 
     def ip_blocks(self) -> DataFrame:
         return self.spark.read.schema(IP_BLOCK_SCHEMA).parquet(self._table("ip_blocks"))
@@ -60,12 +68,12 @@ class DataFolder:
         return parse_log(self.access_lines(), columns).select(*columns)
 
     def requests(self) -> DataFrame:
-        if files.exists(self.spark, f"{self.path}/requests"):
+        if self._reads_loaded_tables():
             return read_loaded(self.spark, f"{self.path}/requests", REQUEST_SCHEMA)
         return parse_requests(self.access_lines())
 
     def signals(self) -> DataFrame:
-        if files.exists(self.spark, f"{self.path}/signals"):
+        if self._reads_loaded_tables():
             return read_loaded(self.spark, f"{self.path}/signals", SIGNAL_SCHEMA)
         return parse_signals(self.signal_lines())
 
@@ -74,7 +82,7 @@ class DataFolder:
 
     def text_files(self, archive: str, folder: str | None = None) -> str:
         """Unpack an archive for the jobs that read text files, by default into scratch space, and return the folder."""
-        lines = read_archive(self.spark, self._table(archive), spread=False)
+        lines = read_archive(self.spark, self._table(archive))
         prefixes = FEEDS if archive == "signal_lines" else ("",)
         return restore_text_files(lines, folder or self.new_output(archive), prefixes)
 
@@ -88,5 +96,13 @@ class DataFolder:
         """A path in scratch space that does not exist yet."""
         return f"{scratch_folder(self.spark, 'output')}/{name}"
 
+    def _reads_loaded_tables(self) -> bool:
+        source = self.spark.conf.get(SOURCE_SETTING, "lines")
+        if source not in ("lines", "loaded"):
+            raise ValueError(f"{SOURCE_SETTING} must be lines or loaded, not {source!r}")
+        return source == "loaded"
+
     def _table(self, name: str) -> str:
+        if name in ("access_lines", "signal_lines") and self._reads_loaded_tables():
+            raise ValueError(f"this query needs the raw {name} and cannot run on loaded tables")
         return f"{self.path}/{name}.parquet"

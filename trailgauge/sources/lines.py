@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import wall_clock
+from trailgauge.session import setting
 from trailgauge.storage import files
 
 LINE_SCHEMA = "file_name string, arrived_at timestamp_ntz, line string"
-_UNSPLIT_FILE_SIZES = range(2 * 2**20, 8 * 2**20)
+# By default Spark's file source ignores a file that is a week older than the newest one that it has seen.
+_ANY_AGE = "100000d"
 
 
 def _as_lines(text: DataFrame, zone: str) -> DataFrame:
@@ -29,29 +31,25 @@ def _as_lines(text: DataFrame, zone: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    """The lines of UTF-8 text files. A file arrived when it was last modified, on the clock of ``zone``."""
-    return _as_lines(spark.read.text(folder), zone)
+    """The lines of the UTF-8 text files in and below ``folder``.
 
+    A file arrived when it was last modified, on the clock of ``zone``. Names that start with ``_`` or ``.`` are hidden.
+    """
+    return _as_lines(spark.read.text(folder, recursiveFileLookup=True), zone)
 
-def stream_text_lines(spark: SparkSession, folder: str, zone: str = "UTC", **options: str) -> DataFrame:
-    """Like :func:`read_text_lines`, for files as they land. ``options`` go to Spark's file source."""
-    return _as_lines(spark.readStream.options(**options).text(folder), zone)
 
+def stream_text_lines(spark: SparkSession, folder: str, zone: str = "UTC", **options: str) -> DataFrame:
+    """Like :func:`read_text_lines`, for files of any age as they land. ``options`` go to Spark's file source."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE).options(**options)
+    return _as_lines(reader.text(folder, recursiveFileLookup=True), zone)
 
-def read_archive(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """The lines of an archive.
 
-    Lines compress tenfold and are costly to parse, so a lone file too small for Spark to split can still be seconds
-    of work. With ``spread``, such a file is dealt out to all cores. A larger archive is never shuffled.
-    """
-    lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-    if spread and files.file_size(spark, path) in _UNSPLIT_FILE_SIZES:
-        return lines.repartition(spark.sparkContext.defaultParallelism, F.expr("_metadata.row_index div 256"))
-    return lines
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(LINE_SCHEMA).parquet(path)
+    return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", _ANY_AGE).parquet(path)
 
 
 def split_by_arrival(lines: DataFrame, cuts: Sequence[str]) -> list[DataFrame]:
@@ -76,8 +74,18 @@ def restore_text_files(lines: DataFrame, folder: str, prefixes: Sequence[str] =
     Only files whose names start with one of ``prefixes`` are restored, and the new names start the same way. The
     files are cut by size rather than as they arrived, so one huge file does not become one task.
     """
-    with files.publishing(lines.sparkSession, folder) as draft:
-        for prefix in prefixes:
-            text = lines.where(F.col("file_name").startswith(prefix)).select(F.coalesce("line", F.lit("")))
-            text.write.option("mapreduce.output.basename", prefix or "part").mode("append").text(draft)
+    spark = lines.sparkSession
+    kind = F.coalesce(*[F.when(F.col("file_name").startswith(prefix), kind) for kind, prefix in enumerate(prefixes)])
+    text = lines.select(F.coalesce("line", F.lit("")), kind.alias("kind")).where("kind IS NOT NULL")
+    with files.publishing(spark, folder) as draft:
+        if len(prefixes) == 1:
+            text.drop("kind").write.option("mapreduce.output.basename", prefixes[0] or "part").text(draft)
+            return folder
+        # With a writer for each kind open at once, one pass needs no sort.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(prefixes) + 1)):
+            text.write.partitionBy("kind").text(f"{draft}-by-kind")
+        files.make_folder(spark, draft)
+        for number, prefix in enumerate(prefixes):
+            for path in files.matching(spark, f"{draft}-by-kind/kind={number}/part-*"):
+                files.move(spark, path, f"{draft}/{prefix}-{path.rpartition('/')[2]}")
     return folder

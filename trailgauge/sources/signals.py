@@ -7,6 +7,7 @@ a file's name tells its layout.
 from __future__ import annotations
 
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from trailgauge.functions.clock import DATE_PATTERN
 from trailgauge.functions.columns import compute_once
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.sources.lines import read_text_lines
+from trailgauge.storage import files
 
 # The fields of position updates (POS) and of internet accesses (NET).
 LAYOUTS = {
@@ -31,19 +33,19 @@ SIGNAL_SCHEMA = "feed string, imsi string, imei string, cgi string, url string,
 
 
 def read_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of POS and NET files. A non-empty file of any other name is a ``ValueError``."""
-    listing = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
-    stray = listing.where(~_feed(F.substring_index("path", "/", -1)).isin(*FEEDS)).select("path").first()
-    if stray:
-        raise ValueError(f"{stray.path} has no known layout: file names must start with {' or '.join(FEEDS)}")
-    return read_text_lines(spark, folder)
+    """The lines of the POS and NET files in and below ``folder``. Any other file with content is a ``ValueError``."""
+    lines = read_text_lines(spark, folder)
+    for path in map(unquote, lines.inputFiles()):
+        if not path.rpartition("/")[2].startswith(FEEDS) and files.file_size(spark, path):
+            raise ValueError(f"{path} has no known layout: file names must start with {' or '.join(FEEDS)}")
+    return lines
 
 
 def split_signal_lines(lines: DataFrame) -> DataFrame:
     """Add ``RECORD_COLUMNS`` to every line of a POS or NET file. A line that is too short has a null ``time_text``."""
     line = F.col("line")
     trimmed = F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
-    known = lines.withColumn("feed", _feed(F.col("file_name"))).where(F.col("feed").isin(*FEEDS))
+    known = lines.withColumn("feed", F.substring("file_name", 1, 3)).where(F.col("feed").isin(*FEEDS))
     split = compute_once(known, fields=F.split(trimmed, "\t"))
     return split.withColumns({name: _field(name) for name in RECORD_COLUMNS[1:]}).drop("fields")
 
@@ -90,10 +92,6 @@ def check_signals(lines: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFra
     return with_signal_time(split_signal_lines(lines)).withColumn("slot", slots.label("ts")).withColumn("fault", fault)
 
 
-def _feed(file_name: Column) -> Column:
-    return file_name.substr(1, 3)
-
-
 @cache
 def _field(name: str) -> Column:
     in_pos, in_net = (LAYOUTS[feed].index(name) if name in LAYOUTS[feed] else None for feed in ("POS", "NET"))

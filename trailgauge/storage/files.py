@@ -30,9 +30,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes; 0 for a folder or a pattern."""
     fs, target = _resolve(spark, path)
-    return fs.getFileStatus(target).getLen() if fs.isFile(target) else 0
+    return fs.getFileStatus(target).getLen()
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
