@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import frame, rows_of
+from trailgauge.operators.movement.patterns import similar_subscribers
 from trailgauge.operators.overlap import shared_items
 
 
@@ -54,3 +55,8 @@ def test_small_sets_that_share_only_hubs_are_not_paired_up(spark, hubs, sizes):
 def test_a_crowd_of_equal_sets_is_paired_across_its_blocks(spark):
     sets = {owner: {1, 2, 3} for owner in range(40)}
     assert search(spark, sets, min_jaccard=1.0, crowd=3).keys() == set(combinations(sets, 2))
+
+
+def test_thresholds_that_one_shared_place_can_meet_are_refused(spark):
+    with pytest.raises(ValueError, match="one shared place"):
+        similar_subscribers(frame(spark, [], "imsi string, loc string"), min_similarity=1 / 9, min_places=5)

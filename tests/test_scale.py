@@ -3,15 +3,29 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
+from trailgauge.operators import markov
+from trailgauge.operators.graph.components import connected_components
+from trailgauge.operators.movement import model, patterns
 from trailgauge.operators.movement.model import find_moves, visit_pairs
 from trailgauge.operators.network.dwell import dedupe_signals, dwell_intervals
 from trailgauge.operators.network.subscribers import cell_stays
 from trailgauge.operators.relational import lookup
 from trailgauge.operators.sequences import with_following
 from trailgauge.plans import catalog
+from trailgauge.sources.lines import stream_text_lines
 from trailgauge.storage import scratch
+from trailgauge.streaming.movement import score_visits
+
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
 
 
 def final_plan(result):
@@ -34,8 +48,11 @@ def final_plan(result):
         ("web_kpi_rollup", 3),
     ],
 )
-def test_lines_are_read_and_split_once_and_shuffled_little(spark, sample_dir, name, shuffles):
-    plan = final_plan(catalog.queries()[name](spark, sample_dir))
+def test_lines_are_read_and_split_once_and_shuffled_little(spark, sample_dir, monkeypatch, name, shuffles):
+    written, open_writer = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: written.append(rows) or open_writer(self, rows))
+    result = catalog.queries()[name](spark, sample_dir)
+    plan = "".join(map(final_plan, [*written, result]))
     assert len(re.findall(r"FileScan parquet \[[^]]*line#", plan)) == 1
     assert plan.count(" split(") == 1
     assert len(re.findall(r"- Exchange ", plan)) <= shuffles
@@ -43,14 +60,7 @@ def test_lines_are_read_and_split_once_and_shuffled_little(spark, sample_dir, na
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, configure, how):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        }
-    )
+    configure(NO_BROADCASTS)
     rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     totals = rows.groupBy("key").count()
     result = lookup(rows, totals, ["key"], how).groupBy("key").agg(F.max(F.col("payload") / F.col("count")))
@@ -81,12 +91,55 @@ def test_one_subscriber_with_all_rows_is_spread_over_the_tasks(spark, configure,
 def test_one_visitor_with_all_rows_in_one_second_is_spread_over_the_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(100_000).selectExpr("'scanner' AS ip", "TIMESTAMP_NTZ '2024-01-01' AS ts", "string(id) AS path")
-    linked = with_following(rows, ["ip"], ["ts", "path"], ["path"], shard_rows=1000)
+    linked = with_following(rows, ["ip"], ["ts", "path"], ["path"], crowd_rows=1000)
     sizes = [size for _, size in linked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100_000
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+@pytest.mark.parametrize(
+    "operator", [visit_pairs, find_moves, model.second_order_next_locations, patterns.frequent_routes]
+)
+def test_one_subscriber_at_all_places_in_one_bucket_is_paired_by_many_tasks(spark, configure, monkeypatch, operator):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    largest_shares = []
+
+    def measured(*arguments, **options):
+        linked = with_following(*arguments, **options)
+        per_task = linked.groupBy(F.spark_partition_id()).agg(F.count(linked.columns[-1])).collect()
+        largest_shares.append(max(size for _, size in per_task) / 200_000)
+        return linked
+
+    for module in (markov, model, patterns):
+        monkeypatch.setattr(module, "with_following", measured)
+    time = "TIMESTAMP_NTZ '1970-01-01' + id div 5000 * INTERVAL 1 HOUR AS ts"
+    result = operator(spark.range(200_000).selectExpr("'all' AS imsi", time, "lpad(id % 5000, 4, '0') AS loc"))
+    assert 0 < max(largest_shares) < 0.25
+    if operator is find_moves:
+        expected = [(f"{place:04}", f"{place + 1:04}", 40) for place in range(4999)]
+        assert_rows(model.transition_counts(result), [*expected, ("4999", "0000", 39)])
+
+
+def test_a_hot_place_is_split_within_a_stream(spark, configure, tmp_path):
+    configure(NO_BROADCASTS)
+    places = spark.range(90_000, numPartitions=8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS loc", "xxhash64(id) imsi")
+    places.selectExpr("loc", "loc AS next_loc", "1 AS cnt").distinct().write.parquet(str(tmp_path / "model"))
+    places.selectExpr("concat_ws('|', imsi, '2024-03-11 09-17', loc)").write.text(str(tmp_path / "in"))
+    writer = score_visits(stream_text_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "model"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "SortMergeJoin(skew=true)" in query._jsq.explainInternal(False)
+
+
+def test_an_iteration_keeps_only_its_last_pass_and_a_scope_nothing(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    with scratch.scratch_scope(spark):
+        roots = connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"))
+        assert_rows(roots, [(node, 0) for node in range(1, 9)])
+        assert len(list(tmp_path.glob("*/*"))) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     stored = scratch.materialize(spark.range(3))

@@ -45,17 +45,16 @@ def test_following_rows_are_found_across_buckets(spark, reach, rows, bucket_hour
     assert_rows(actual, expected)
 
 
-@pytest.mark.parametrize("shard_rows", [1, 2, 40])
-def test_following_rows_are_found_across_the_shards_of_a_crowded_second(spark, shard_rows):
+@pytest.mark.parametrize(("crowd_rows", "reach"), [(1, None), (2, None), (40, None), (40, 72 * HOUR)])
+def test_following_rows_are_found_across_the_shards_of_a_crowded_second(spark, crowd_rows, reach):
     crowd = [("k", at("2024-03-09 12:00"), f"{mark}{number}") for mark in ("", "ｚ", "𠀋") for number in range(300)]
     rows = sorted([*crowd, ("k", at("2024-03-09 13:00"), ""), ("k", at("2024-03-11"), ""), ("l", at("2024-03-09"), "")])
     expected = []
     for line in by_key(rows):
         values = [value for *_, value in line] + [None, None]
         expected += [(*row, values[index + 1], values[index + 2]) for index, row in enumerate(line)]
-    linked = with_following(
-        frame(spark, rows, SCHEMA), ["key"], ["ts", "value"], ["value"], ["next", "then"], shard_rows=shard_rows
-    )
+    options = {"crowd_rows": crowd_rows, "reach": reach}
+    linked = with_following(frame(spark, rows, SCHEMA), ["key"], ["ts", "value"], ["value"], ["next", "then"], **options)
     assert_rows(linked.selectExpr("key", "ts", "value", "next.value AS next", "then.value AS then"), expected)
 
 

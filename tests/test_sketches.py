@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import rows_of, sql_rows
+from tests.support import assert_rows, rows_of, sql_rows
 from trailgauge.operators.web import sketches
 from trailgauge.plans.network import queries as network
 from trailgauge.plans.web import queries as web
@@ -97,3 +97,10 @@ def test_dwell_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, au
             assert value in stays
             assert sum(stay < value for stay in stays) <= (share + 0.005) * n
             assert sum(stay <= value for stay in stays) >= (share - 0.005) * n
+
+
+def test_a_small_share_gets_a_summary_that_is_large_enough(spark):
+    requests = spark.range(300_000).selectExpr("string(IF(id < 160000, id % 8000, id)) AS ip")
+    assert_rows(sketches.heavy_hitters(requests, ["ip"], 6e-5), [("ip", str(n), 20) for n in range(8000)])
+    with pytest.raises(ValueError, match="min_share"):
+        sketches.heavy_hitters(requests, ["ip"], 1e-6)

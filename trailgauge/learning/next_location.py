@@ -1,14 +1,17 @@
 """A next-place predictor that blends a subscriber's habits with everyone's.
 
 For each of several contexts, from "this subscriber, here, at this hour" down to "anyone, anywhere", the model holds
-the shares of the most frequent next places. A place's score is a weighted sum of its shares. The weights are fitted
-by regression on the last week of the training moves, with shares taken from the weeks before it.
+the shares of all next places. A place's score is a weighted sum of its shares. The weights are fitted by regression on
+the last week of the training moves, with shares taken from the weeks before it.
+
+The best place is found exactly, without scoring every place, by the threshold algorithm (Fagin, Lotem and Naor 2003):
+score the leaders of each context, and look deeper only where a place further down could still win.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +24,7 @@ from trailgauge.learning import DIGITS
 from trailgauge.operators import markov
 from trailgauge.operators.movement.model import transition_counts
 from trailgauge.operators.movement.prediction import best_guesses, is_tested, is_training
-from trailgauge.operators.relational import lookup
+from trailgauge.operators.relational import lookup, top_k
 from trailgauge.storage.scratch import materialize
 
 CONTEXTS = {
@@ -34,7 +37,11 @@ CONTEXTS = {
     "anyone": (),
 }
 CASE = ("imsi", "ts", "loc")
-PLACES_PER_CONTEXT = 3
+# How many places of each context are scored at first, and by what factor the search widens. Neither changes a result.
+FIRST_DEPTH = 3
+DEPTH_FACTOR = 8
+# The regression sees this many leading places of each context for every validation move.
+EXAMPLES_PER_CONTEXT = 3
 VALIDATION_DAYS = 7
 
 
@@ -54,17 +61,24 @@ def _situations() -> Column:
 
 def _shares(moves: DataFrame) -> DataFrame:
     counts = markov.count_transitions(moves.select(_situations(), "next_loc", "weight"), ["situation"], "next_loc")
-    likeliest = markov.likeliest(counts, ["situation"], "next_loc", PLACES_PER_CONTEXT)
-    # This is cnt / (total + 1): a situation seen only once or twice is trusted less.
-    share = 1 / (1 / F.col("probability") + 1 / F.col("cnt"))
-    return likeliest.select("situation", F.col("next_loc").alias("candidate"), share.alias("share"))
-
-
-def _candidates(cases: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each case's candidate places, with one share column per context."""
+    # A situation seen only once or twice is trusted less.
+    share = (F.col("cnt") / (F.col("total") + 1)).alias("share")
+    totalled = markov.with_probabilities(counts, ["situation"])
+    return totalled.select("situation", F.col("next_loc").alias("candidate"), share)
+
+
+def _candidates(cases: DataFrame, shares: DataFrame, depth: int) -> DataFrame:
+    """For each case, the places among the first ``depth`` of any context, with their true share in every context.
+
+    A null ``candidate`` stands for all other places, and has the greatest shares that any of them could have.
+    """
+    ranked = top_k(shares, ["situation"], [F.desc("share"), "candidate"], depth + 1)
+    leaders = lookup(cases.select("*", _situations()), ranked, ["situation"])
+    proposed = leaders.where(F.col("rank") <= depth).select(*cases.columns, "candidate").distinct()
+    known = lookup(proposed.select("*", _situations()), shares, ["situation", "candidate"])
+    others = leaders.where(F.col("rank") > depth).drop("rank", "candidate")
     features = [F.expr(f"max(IF(context = {number}, share, 0))").alias(name) for number, name in enumerate(CONTEXTS)]
-    proposals = lookup(cases.select("*", _situations()), shares, ["situation"])
-    return proposals.groupBy(*cases.columns, "candidate").agg(*features)
+    return known.unionByName(others, allowMissingColumns=True).groupBy(*cases.columns, "candidate").agg(*features)
 
 
 def train(moves: DataFrame, split: str) -> NextLocationModel:
@@ -72,7 +86,8 @@ def train(moves: DataFrame, split: str) -> NextLocationModel:
     training = moves.where(is_training(split))
     validation_start = shift_date(split, -VALIDATION_DAYS)
     cases = markov.count_transitions(training.where(is_tested(validation_start)), CASE, "next_loc")
-    candidates = _candidates(cases, _shares(training.where(is_training(validation_start))))
+    earlier_shares = materialize(_shares(training.where(is_training(validation_start))))
+    candidates = _candidates(cases, earlier_shares, EXAMPLES_PER_CONTEXT).where("candidate IS NOT NULL")
     label = (F.col("candidate") == F.col("next_loc")).cast("double").alias("label")
     examples = materialize(candidates.select(*CONTEXTS, "cnt", label))
 
@@ -80,7 +95,9 @@ def train(moves: DataFrame, split: str) -> NextLocationModel:
     if examples.select("label").distinct().count() == 2:
         regression = LinearRegression(solver="normal", fitIntercept=False, regParam=0.001, weightCol="cnt")
         fitted = regression.fit(VectorAssembler(inputCols=list(CONTEXTS), outputCol="features").transform(examples))
-        weights = {name: round(float(weight), DIGITS) for name, weight in zip(CONTEXTS, fitted.coefficients)}
+        # The search relies on a greater share never lowering a score.
+        positive = [round(max(float(weight), 10**-DIGITS), DIGITS) for weight in fitted.coefficients]
+        weights = dict(zip(CONTEXTS, positive))
     return NextLocationModel(_shares(training), weights)
 
 
@@ -89,7 +106,12 @@ def predict(model: NextLocationModel, visits: DataFrame) -> DataFrame:
     cases = visits.select(*CASE).distinct()
     score = sum(weight * F.col(name) for name, weight in model.weights.items())
     best = F.min(F.struct(-score, "candidate"))["candidate"].alias("predicted_loc")
-    return cases.join(_candidates(cases, model.shares).groupBy(*CASE).agg(best), list(CASE), "left")
+    undecided, depth, decided = cases, FIRST_DEPTH, []
+    while not (decided and undecided.isEmpty()):
+        winners = materialize(_candidates(undecided, model.shares, depth).groupBy(*CASE).agg(best))
+        decided.append(winners.where("predicted_loc IS NOT NULL"))
+        undecided, depth = winners.where("predicted_loc IS NULL").select(*CASE), depth * DEPTH_FACTOR
+    return cases.join(reduce(DataFrame.union, decided), list(CASE), "left")
 
 
 def evaluate(predictions: DataFrame, moves: DataFrame, split: str) -> dict[str, float | None]:

@@ -12,8 +12,8 @@ from trailgauge.operators.sequences import with_following
 
 # Visits this far apart, or further, say nothing about a move from one to the other.
 BREAK_SECONDS = 12 * HOUR
-# Visits are on the hour, so a subscriber's bucket holds at most 48 rows per place, however many lines repeat them.
-BUCKET_SECONDS = 2 * DAY
+# A placeholder identity is at every place at once, so time lines are cut by size as well as by time.
+VISIT_BUCKETING = {"bucket_seconds": 2 * DAY, "crowd_rows": 20_000}
 
 
 def count_visits(visits: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def is_continuous(ts: str = "ts", next_ts: str = "next_ts", break_seconds: int =
 
 def visit_pairs(visits: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFrame:
     """One row per visit that has a successor, however much later, marked ``continuous`` if the two make a move."""
-    weighted = markov.weighted_pairs(count_visits(visits), ["imsi"], "loc", bucket_seconds=BUCKET_SECONDS)
+    weighted = markov.weighted_pairs(count_visits(visits), ["imsi"], "loc", **VISIT_BUCKETING)
     continuous = is_continuous(break_seconds=break_seconds).alias("continuous")
     return repeat_rows(weighted, "weight").select("imsi", "ts", "next_ts", "loc", "next_loc", continuous)
 
@@ -41,7 +41,7 @@ def moves_of_counted(
     counted: DataFrame, break_seconds: int = BREAK_SECONDS, keys: tuple[str, ...] = ("imsi",)
 ) -> DataFrame:
     """The moves among visits that :func:`count_visits` has already counted."""
-    pairs = markov.weighted_pairs(counted, keys, "loc", reach=break_seconds, bucket_seconds=BUCKET_SECONDS)
+    pairs = markov.weighted_pairs(counted, keys, "loc", reach=break_seconds, **VISIT_BUCKETING)
     return continuous_pairs(pairs, break_seconds)
 
 
@@ -92,7 +92,7 @@ def second_order_next_locations(visits: DataFrame, k: int = 3, break_seconds: in
         ["ts", "loc", "copies"],
         ["next", "then"],
         reach=2 * break_seconds,
-        bucket_seconds=BUCKET_SECONDS,
+        **VISIT_BUCKETING,
     )
     moves_once = is_continuous("ts", "next.ts", break_seconds)
     moves_twice = moves_once & is_continuous("next.ts", "then.ts", break_seconds)

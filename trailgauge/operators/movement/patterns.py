@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.operators.movement.model import BREAK_SECONDS, BUCKET_SECONDS, is_continuous
+from trailgauge.operators.movement.model import BREAK_SECONDS, VISIT_BUCKETING, is_continuous
 from trailgauge.operators.overlap import shared_items
 from trailgauge.operators.sequences import with_following
 
@@ -23,7 +23,7 @@ def frequent_routes(
     """
     order = ["ts", "loc"]
     distinct = visits.select("imsi", *order).distinct()
-    linked = with_following(distinct, ["imsi"], order, order, reach=break_seconds, bucket_seconds=BUCKET_SECONDS)
+    linked = with_following(distinct, ["imsi"], order, order, reach=break_seconds, **VISIT_BUCKETING)
     # The last visit of each stay remains, with the place it leads to: null where the history breaks off.
     destination = F.when(is_continuous("ts", "next.ts", break_seconds), F.col("next.loc"))
     onward = linked.select("imsi", *order, destination.alias("to"))
@@ -33,7 +33,7 @@ def frequent_routes(
     places = ["loc", "to", *[f"{name}.to" for name in later]]
     routes = F.array(*[F.array(*places[:length]) for length in range(min_places, max_places + 1)])
     return (
-        with_following(departures, ["imsi"], order, ["to"], later, bucket_seconds=BUCKET_SECONDS)
+        with_following(departures, ["imsi"], order, ["to"], later, **VISIT_BUCKETING)
         .select("imsi", F.explode(routes).alias("stops"))
         .where(F.forall("stops", lambda place: place.isNotNull()))
         .groupBy(F.array_join("stops", "|").alias("route"), F.size("stops").alias("places"))
@@ -43,7 +43,12 @@ def frequent_routes(
 
 
 def similar_subscribers(visits: DataFrame, min_similarity: float = 0.5, min_places: int = 5) -> DataFrame:
-    """All pairs of subscribers with ``min_places`` or more whose sets of places have that Jaccard similarity."""
+    """All pairs of subscribers with ``min_places`` or more whose sets of places have that Jaccard similarity.
+
+    Thresholds that a single shared place can meet are a ``ValueError``, because they pair up everyone at a station.
+    """
+    if min_similarity * (2 * min_places - 1) <= 1:
+        raise ValueError("one shared place would be enough: raise min_similarity or min_places")
     shared = shared_items(visits.select("imsi", "loc").distinct(), min_size=min_places, min_jaccard=min_similarity)
     similarity = F.count("*") / (F.col("both_sizes") - F.count("*"))
     return (

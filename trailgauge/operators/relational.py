@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.columns import ColumnOrName, sum_or_zero
+from trailgauge.session import shuffle_partitions
+from trailgauge.storage.scratch import materialize
 
 COPIES_PER_CHUNK = 10_000
+# Shards are hashed to tasks later on, which comes out more even if there are several for each.
+SHARDS_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,16 +61,24 @@ def totals_for_labels(rows: DataFrame, label: str, labels: Sequence[str], measur
     return complete.groupBy(label).agg(*[sum_or_zero(measure).alias(measure) for measure in measures])
 
 
+def with_range_shards(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_shard``, which never falls along ``order`` and cuts the rows into equal parts, however skewed they are.
+
+    The cuts come from a sample, so the result is stored to give every later step the same ones.
+    """
+    ranged = rows.repartitionByRange(SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranged.withColumn("_shard", F.spark_partition_id()))
+
+
 def rank_all(rows: DataFrame, keys: Sequence[str], count: str, name: str, rank: str = "rank") -> DataFrame:
     """Number all rows of each key from 1, by falling ``count`` and then ``name``, without sorting a key in one task.
 
-    Rows are split into shards by their count and the start of their name. Each shard is numbered on its own and
-    shifted by the sizes of the shards before it.
+    Each shard of that order is numbered on its own and shifted by the sizes of the shards before it.
     """
-    shard = [*keys, count, "_shard"]
-    sharded = rows.withColumn("_shard", F.substring(name, 1, 1))
-    earlier = Window.partitionBy(*keys).orderBy(F.desc(count), "_shard").rowsBetween(Window.unboundedPreceding, -1)
+    shard, order = [*keys, "_shard"], [F.desc(count), name]
+    sharded = with_range_shards(rows, [*keys, *order])
+    earlier = Window.partitionBy(*keys).orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sharded.groupBy(*shard).agg(F.count("*").alias("_size"))
     offsets = sizes.select(*shard, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = sharded.withColumn(rank, F.row_number().over(Window.partitionBy(*shard).orderBy(name)))
+    numbered = sharded.withColumn(rank, F.row_number().over(Window.partitionBy(*shard).orderBy(*order)))
     return lookup(numbered, offsets, shard).withColumn(rank, F.col("_offset") + F.col(rank)).drop("_shard", "_offset")

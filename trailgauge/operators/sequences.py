@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import DAY, epoch_seconds, seconds_between, time_bucket
-from trailgauge.operators.relational import lookup, top_k
+from trailgauge.operators.relational import lookup, with_range_shards
 from trailgauge.storage.scratch import materialize
 
-# A crowded bucket is cut at this many rows at most. It changes the cost, never the result.
-MAX_CUTS = 512
+# Crowds are spotted in a sample that holds about this many rows of the smallest one.
+SAMPLED_PER_CROWD = 32
 
 
 def overlapping_buckets(rows: DataFrame, bucket_seconds: int, *, before: int = 0, after: int = 0) -> DataFrame:
@@ -41,7 +41,7 @@ def with_following(
     *,
     reach: int | None = None,
     bucket_seconds: int = DAY,
-    shard_rows: int | None = None,
+    crowd_rows: int | None = None,
 ) -> DataFrame:
     """Add one struct of ``columns`` per name in ``names``: the key's next row, the one after it, and so on, or null.
 
@@ -49,8 +49,8 @@ def with_following(
     shuffle does, and rows further ahead may show as null. Without ``reach``, the first and last rows of each bucket
     go through a second, much smaller window that joins the buckets up.
 
-    Where nothing bounds a key's rows in one second, pass ``shard_rows`` in place of ``reach``. At the price of a
-    scratch table, crowded buckets are then cut further, into shards of about that many rows.
+    Where nothing bounds a key's rows at one time, pass ``crowd_rows``. At the price of a scratch table, buckets with
+    about that many rows or more are then cut along ``order`` and spread over all tasks. No result depends on it.
     """
 
     def link(part: DataFrame, *partition: str) -> DataFrame:
@@ -63,29 +63,31 @@ def with_following(
             structs[name] = F.when(F.col(f"_{name}_ts").isNotNull(), F.struct(*fields))
         return part.withColumns(leads).withColumns(structs).drop(*leads)
 
-    if reach is not None:
+    bucket, piece, crowds = time_bucket("ts", bucket_seconds), ["_bucket", *keys], None
+    if crowd_rows:
+        rows = materialize(rows)
+        crowds = _crowds(rows.withColumn("_bucket", bucket), piece, order, crowd_rows)
+    if reach is not None and crowds is None:
         lent = overlapping_buckets(rows, bucket_seconds, after=reach)
         return link(lent, "bucket", *keys).where("is_own").drop("bucket", "is_own")
 
-    bucketed, piece = rows.withColumn("_bucket", time_bucket("ts", bucket_seconds)), ["_bucket", *keys]
-    if shard_rows:
-        bucketed, piece = _with_shards(materialize(bucketed), piece, order, shard_rows), [*piece, "_shard"]
+    bucketed = rows.withColumn("_bucket", bucket)
+    if crowds is not None:
+        marked = lookup(bucketed, crowds.withColumn("_shard", F.lit(0)), piece, "left")
+        sharded = with_range_shards(marked.where("_shard IS NOT NULL"), [*keys, *order])
+        bucketed, piece = marked.where("_shard IS NULL").unionByName(sharded), [*piece, "_shard"]
     numbered = bucketed.withColumn("_number", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
     within = link(numbered, *piece).withColumn("_is_tail", F.col(names[-1]).isNull()).drop("_bucket", "_shard")
     across = link(within.where(f"_number <= {len(names)} OR _is_tail"), *keys).where("_is_tail")
     return within.where("NOT _is_tail").unionByName(across).drop("_number", "_is_tail")
 
 
-def _with_shards(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shard_rows: int) -> DataFrame:
-    """Add ``_shard``, which rises along ``order`` in a key with many rows and is the same throughout any other.
-
-    The rows to cut at are picked by their hash, so a task that is run again cuts in the same places.
-    """
-    position, draw = F.struct(*order), F.xxhash64(*keys, *order)
-    picked = top_k(rows.where(F.pmod(draw, shard_rows) == 0), keys, [draw], MAX_CUTS, "_rank")
-    cuts = picked.groupBy(*keys).agg(F.collect_list(position).alias("_cuts")).where(F.size("_cuts") > 1)
-    shard = F.array_size(F.filter("_cuts", lambda cut: cut <= position))
-    return lookup(rows, materialize(cuts), keys, "left").withColumn("_shard", shard).drop("_cuts")
+def _crowds(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowd_rows: int) -> DataFrame | None:
+    """The ``keys`` that seem to have ``crowd_rows`` or more, or ``None`` if there are none."""
+    step = max(crowd_rows // SAMPLED_PER_CROWD, 1)
+    sampled = rows.where(F.pmod(F.xxhash64(*keys, *order), step) == 0).groupBy(*keys).count()
+    crowds = sampled.where(F.col("count") * step >= crowd_rows).drop("count")
+    return None if crowds.isEmpty() else materialize(crowds)
 
 
 def as_spans(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import HOUR, MINUTE, seconds_between, time_bucket
+from trailgauge.functions.clock import DAY, HOUR, MINUTE, seconds_between, time_bucket
 from trailgauge.functions.columns import sum_or_zero
 from trailgauge.operators import markov
 from trailgauge.operators.relational import lookup
-from trailgauge.operators.sequences import as_spans, merge_spans
+from trailgauge.operators.sequences import as_spans, merge_spans, overlapping_buckets
 from trailgauge.storage.scratch import materialize
 
 VISITOR = ("ip", "user_agent")
@@ -17,7 +19,7 @@ IDLE_SECONDS = 30 * MINUTE
 # Files that a page loads by itself, and that a visitor therefore does not go to.
 ASSET_PATTERN = r"(?i)\.(?:css|js|png|jpg|gif|ico)\z"
 # A proxy or a scanner can ask for any number of different pages at once, so time lines are cut by size as well.
-CLICK_BUCKETING = {"bucket_seconds": HOUR, "shard_rows": 20_000}
+CLICK_BUCKETING = {"bucket_seconds": HOUR, "crowd_rows": 20_000}
 
 
 def _fragments(spans: DataFrame, idle_seconds: int, *keys: str, **aggregates: Column) -> DataFrame:
@@ -126,3 +128,31 @@ def time_on_page(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
         F.sum(F.col("seconds") * F.col("cnt")).alias("total_seconds"),
         F.percentile("seconds", 0.5, F.col("cnt")).alias("median_seconds"),
     )
+
+
+def conversion_funnel(requests: DataFrame, steps: Sequence[str], max_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """For each ``day`` and ``step``: the ``visitors`` who got that far, and their ``share`` of those who began.
+
+    A step is a successful request by a person for a path that starts with its entry in ``steps``. Every first step
+    begins an attempt, which belongs to its day. Each further step must come strictly later than the one before, and
+    within ``max_seconds`` of the beginning. The latest beginning always leaves the most time, so one running maximum
+    per step follows all of a visitor's attempts at once, over at most one row per step and second of a day.
+    """
+    numbers = range(1, len(steps) + 1)
+    matches = F.array(*[F.when(F.col("path").startswith(prefix), step) for step, prefix in zip(numbers, steps)])
+    usable = requests.where(~F.col("is_robot") & (F.coalesce("status", F.lit(200)) < 400))
+    events = usable.select(*VISITOR, "ts", F.explode(F.array_compact(matches)).alias("step")).distinct()
+
+    so_far = Window.partitionBy("bucket", *VISITOR).orderBy("ts", F.desc("step"))
+    began = F.when(F.col("is_own") & (F.col("step") == 1), F.col("ts"))
+    attempts = overlapping_buckets(events, DAY, after=max_seconds).withColumn("began", began)
+    for step in numbers[1:]:
+        inherited = F.max(F.when(F.col("step") == step - 1, F.col("began"))).over(so_far)
+        attempts = attempts.withColumn("began", F.when(F.col("step") == step, inherited).otherwise(F.col("began")))
+
+    in_time = attempts.where(seconds_between("began", "ts") <= max_seconds)
+    furthest = in_time.groupBy("bucket", *VISITOR).agg(F.max("step").alias("step"))
+    counts = F.array(*[F.count_if(F.col("step") >= step) for step in numbers]).alias("counts")
+    daily = furthest.groupBy(F.date_from_unix_date(F.col("bucket").cast("int")).alias("day")).agg(counts)
+    listed = daily.select("*", F.posexplode("counts").alias("position", "visitors"))
+    return listed.selectExpr("day", "position + 1 AS step", "visitors", "visitors / counts[0] AS share")

@@ -14,8 +14,10 @@ from trailgauge.storage.scratch import materialize
 
 # 2^15 registers or samples per sketch: a standard error of about 0.6%.
 SKETCH_BITS = 15
-# A frequent-items summary with this many counters is off by less than 0.05% of the rows it has seen.
-TRACKED_ITEMS = 6000
+# With this many counters for each item that can qualify, a frequent-items summary is off by a tenth of the threshold.
+COUNTERS_PER_ITEM = 30
+# The largest summary that Spark offers.
+MAX_COUNTERS = 1_000_000
 # How many tasks' frequent-items summaries are merged in one place before the final merge.
 MERGE_FAN_IN = 512
 
@@ -65,18 +67,22 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values of each dimension that make up at least ``min_share`` of the requests, with estimated ``hits``.
 
-    Estimates are never too low, so no such value is missed; one that falls just short may be listed too.
+    Estimates are never too low, so no such value is missed; one that falls just short may be listed too. The
+    summaries grow as ``min_share`` shrinks, and a share too small for them is a ``ValueError``.
     """
+    if not COUNTERS_PER_ITEM / MAX_COUNTERS <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {COUNTERS_PER_ITEM / MAX_COUNTERS} and 1")
+    counters = round(COUNTERS_PER_ITEM / min_share)
     values = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("item")) for name in dimensions])
     partial = (
         requests.select(F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("merge_group"), F.inline(values))
         .groupBy("dimension", "merge_group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})").alias("summary"))
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary"))
     )
     merged = partial.groupBy("dimension").agg(
-        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(summary, {TRACKED_ITEMS})").alias("summary")
+        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary")
     )
-    most_that_qualify = min(2 * math.ceil(1 / min_share), TRACKED_ITEMS)
+    most_that_qualify = 2 * math.ceil(1 / min_share)
     return (
         merged.select("dimension", "n", F.inline(F.expr(f"approx_top_k_estimate(summary, {most_that_qualify})")))
         .where(F.col("item").isNotNull() & (F.col("count") / F.col("n") >= min_share))
