@@ -4,9 +4,10 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, text_folder, written_text
+from tests.support import assert_rows, frame, text_folder, written_text
 from trailgauge import cli
 from trailgauge.plans import catalog
+from trailgauge.sources.datasets import AGENT_RULE_SCHEMA
 from trailgauge.storage.versioned import VersionedTable
 
 # Made up for the test.
@@ -112,12 +113,53 @@ def test_archived_lines_can_be_queried_restored_and_replayed(spark, tmp_path, ca
     assert_rows(spark.read.parquet(str(tmp_path / "current")).select("imsi", "cgi"), [("1", "B")])
 
 
-def test_queries_use_loaded_tables_where_there_are_no_lines(spark, tmp_path):
+def test_queries_use_loaded_tables_only_when_told_to(spark, tmp_path, capsys):
     data = tmp_path / "data"
+    assert run("archive", text_folder(tmp_path / "all", {"a.log": LOG * 3}), data / "access_lines.parquet") == 0
     assert run("load-requests", text_folder(tmp_path / "logs", {"a.log": LOG}), data / "requests", 20240312100000) == 0
     assert run("load-signals", text_folder(tmp_path / "signals", SIGNALS), data / "signals", 1) == 0
-    assert_rows(catalog.queries()["bytes_by_content"](spark, str(data)), [("", "foreign", 1, 5, 1.0)])
-    assert_rows(catalog.queries()["home_work_cells"](spark, str(data)), [("1", "A", 30.0, "B", 15.0)])
+    for name, source, row in [
+        ("bytes_by_content", "loaded", ("", "foreign", 1, 5, 1.0)),
+        ("bytes_by_content", "lines", ("", "foreign", 3, 15, 1.0)),
+        ("home_work_cells", "loaded", ("1", "A", 30.0, "B", 15.0)),
+    ]:
+        assert run("query", name, data, tmp_path / source / name, "--source", source) == 0
+        assert_rows(spark.read.parquet(str(tmp_path / source / name)), [row])
+    assert_rows(catalog.queries()["bytes_by_content"](spark, str(data)), [("", "foreign", 3, 15, 1.0)])
+    assert run("query", "page_views", data, tmp_path / "mixed", "--source", "loaded") == 1
+    assert "needs the raw access_lines" in capsys.readouterr().err
+
+
+def test_settings_reach_the_session(spark, tmp_path):
+    with mock.patch.object(cli, "get_session", return_value=spark) as start:
+        run("bytes-served", tmp_path / "in", tmp_path / "out", "--conf", "a.b=c=d", "--conf", "e=")
+    assert start.call_args.args[1] == {"spark.ui.enabled": "false", "a.b": "c=d", "e": ""}
+
+
+def test_the_help_explains_the_counters(capsys):
+    with pytest.raises(SystemExit):
+        run("dwell-time", "--help")
+    assert {"LINESKIP", "OUTOFTIMESKIP", "TIMESKIP", "USERSKIP"} <= set(capsys.readouterr().out.split())
+
+
+def test_reports_loads_merges_and_streams_share_one_robot_rule(spark, tmp_path, capsys):
+    signatures = tmp_path / "signatures"
+    frame(spark, [(1, 1, "FETCH", "robot", None)], AGENT_RULE_SCHEMA).write.parquet(str(signatures))
+    logs = text_folder(tmp_path / "logs", {"a.log": [*LOG * 2, LOG[0].replace("Robot", "Fetcher")]})
+    rule = ["--signatures", signatures]
+
+    assert run("signature-figures", logs, tmp_path / "report", signatures) == 0
+    written = {report.name: written_text(report) for report in (tmp_path / "report").iterdir()}
+    assert written == {"page_views": "\t2\n", "unique_ips": "\t1\n", "robot_requests": "\t1\n"}
+    assert run("load-requests", logs, tmp_path / "loaded", 1, *rule) == 0
+    assert spark.read.parquet(str(tmp_path / "loaded")).where("is_page_view").count() == 2
+    assert run("merge-web-figures", logs, tmp_path / "daily", 1, *rule) == 0
+    assert run("stream", "web-figures", logs, tmp_path / "hourly", "--once", *rule) == 0
+    assert run("stream", "web-sessions", logs, tmp_path / "visits", "--once", "--robots", "Fetch") == 0
+    for table in ("daily/figures", "hourly/figures", "visits/sessions"):
+        assert_rows(VersionedTable.open(spark, str(tmp_path / table)).read().select("page_views"), [(2,)])
+    assert run("merge-web-figures", logs, tmp_path / "daily", 2) == 1
+    assert "was built with" in capsys.readouterr().err
 
 
 def test_trained_models_score_new_data(spark, tmp_path):
@@ -151,6 +193,7 @@ def test_sketches_of_several_deliveries_combine(tmp_path, capsys):
         ("merge-web-figures IN OUT 1", "jobs.stores.WebFigureStore"),
         ("merge-dwell IN OUT 1", "jobs.stores.DwellStore"),
         ("merge-model IN OUT 1", "jobs.stores.MovementModelStore"),
+        ("erase IN IN IN OUT 001 002", "jobs.erasure.erase_subscribers"),
         ("learn-next-location IN OUT 2024-03-11", "jobs.learning.learn_next_location"),
         ("learn-robots IN OUT 2024-03-11", "jobs.learning.learn_robots"),
         ("learn-segments IN OUT", "jobs.learning.learn_segments"),

@@ -12,6 +12,7 @@ SENSITIVE_TO_EMPTINESS = [
     *["page_views", "unique_ips", "bytes_served", "page_view_funnel", "web_kpi_rollup", "signal_reject_counts"],
     *["access_log_load", "dwell_time", "signals_to_next_locations", "transition_model_upsert", "stream_signal_load"],
     *["device_groups", "place_rank", "trajectory_denoising", "trip_flows", "web_report", "anonymous_flows"],
+    *["signature_web_kpis", "subscriber_erasure"],
 ]
 
 

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from tests.support import assert_rows, at, frame, lines_frame, text_folder, written_text
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
-from trailgauge.jobs import network
+from trailgauge.jobs import movement, network
 from trailgauge.operators.network.dwell import dwell_time
 from trailgauge.sources.signals import SIGNAL_SCHEMA, read_records
+from trailgauge.sources.visits import read_visits
+from trailgauge.storage.reports import VISIT_QUARANTINE
 from trailgauge.storage.tables import read_loaded, read_quarantine
 
 # Made up for the test; the last lines of each file are corrupted on purpose.
@@ -85,6 +87,48 @@ def test_backfill_replaces_its_own_days_only(spark, tmp_path):
     assert written_lines(tmp_path / "day=2013-09-12") == [*MORNING, "002|B|17-24|30.0"]
 
 
+def test_backfill_empties_a_day_that_no_longer_earns_time(spark, tmp_path):
+    network.backfill_dwell_time(lines_frame(spark, FILES), str(tmp_path))
+    network.backfill_dwell_time(lines_frame(spark, {"POS_2": ["003\te\t0\tZ\t2013-09-12 10:00:00"]}), str(tmp_path))
+    assert written_text(tmp_path / "day=2013-09-12") == ""
+    assert written_lines(tmp_path / "day=2013-09-13") == ["002|A|00-09|1.0"]
+
+
+def test_subfolders_are_read_and_checked_too(spark, tmp_path):
+    folder = text_folder(tmp_path / "in", {"POS_1": FILES["POS_1.txt"][:1]})
+    text_folder(tmp_path / "in" / "collector 2", {"POS_9": ["009\te\t0\tZ\t2013-09-12 08:00:00"]})
+    assert_rows(read_records(spark, folder).select("imsi"), [("001",), ("009",)])
+    text_folder(tmp_path / "in" / "collector 2", {"junk": ["anything"]})
+    with pytest.raises(ValueError, match="collector 2/junk"):
+        read_records(spark, folder)
+
+
+def test_a_corrected_delivery_leaves_none_of_its_old_rows(spark, tmp_path):
+    for delivery in (1, 11):
+        network.load_signals(lines_frame(spark, FILES), str(tmp_path), delivery)
+    network.load_signals(lines_frame(spark, {"POS_2": ["003\te\t0\tZ\t2013-09-14 10:00:00"]}), str(tmp_path), 1)
+    loaded = read_loaded(spark, str(tmp_path), SIGNAL_SCHEMA).groupBy("imsi").count()
+    assert_rows(loaded, [("001", 6), ("002", 3), ("003", 1)])
+    assert read_quarantine(spark, str(tmp_path)).count() == 5
+
+
+@pytest.mark.parametrize("timepoints", ["9-17-24", "09-17-24"])
+def test_every_exported_visit_is_read_back_or_quarantined(spark, tmp_path, timepoints):
+    stops = [("1", "A", "08"), ("1", "B", "16"), ("2|3", "A", "08")]
+    files = {"POS_1": [f"{imsi}\te\t0\t{cgi}\t2024-03-12 {hour}:30:00" for imsi, cgi, hour in stops]}
+    sites, slots = frame(spark, [("A", "Park"), ("B", "Mill")], "cgi string, loc string"), TimeSlots(timepoints)
+    run = network.export_visits(lines_frame(spark, files), sites, str(tmp_path / "out"), slots)
+    assert (run.rows.count(), run.quarantined) == (3, 1)
+    read_back = [("1", at("2024-03-12 00:00"), "Park"), ("1", at("2024-03-12 09:00"), "Mill")]
+    assert_rows(read_visits(spark, str(tmp_path / "out")), read_back)
+    quarantine = spark.read.parquet(str(tmp_path / "out" / VISIT_QUARANTINE))
+    assert_rows(quarantine, [("2|3", "2024-03-12 00-09", "Park", 30.0, "pipe_in_imsi")])
+
+    folder = text_folder(tmp_path / "in", files)
+    chained = movement.run_signals_to_next_locations(spark, folder, sites, str(tmp_path / "chain"), slots)
+    assert_rows(chained, [("Park", "Mill", 1, 1.0)])
+
+
 def test_load_accounts_for_every_line(spark, tmp_path):
     network.load_signals(lines_frame(spark, FILES), str(tmp_path), slots=TimeSlots("09-17"))
     assert read_loaded(spark, str(tmp_path), SIGNAL_SCHEMA).count() == 7

@@ -129,6 +129,25 @@ def test_visit_forecast(spark, data, output, has_patterns):
     assert rows_of(blind.drop("actual")) == rows_of(result.drop("actual"))
 
 
+def test_a_place_that_leads_in_no_context_can_still_be_the_best(spark):
+    # Made up for the test: the subscriber and everyone else each prefer three other places, but all like the fourth.
+    own = [("1", "Home", place, 5) for place in "ABC"] + [("1", "Home", "Shared", 4)]
+    others = [("2", "Mill", place, 5) for place in "DEF"] + [("2", "Mill", "Shared", 4)]
+    moves = frame(spark, own + others, "imsi string, loc string, next_loc string, weight bigint")
+    timed = moves.selectExpr("*", "TIMESTAMP_NTZ '2024-03-01' AS ts", "ts AS next_ts")
+    weights = dict.fromkeys(next_location.CONTEXTS, 0.0) | {"own_places": 1.0, "place": 1.0}
+    shares = next_location.train(timed, SPLIT).shares.where("share > 0.15 AND share != 8 / 39")
+    visit = frame(spark, [("1", at(SPLIT), "Mill")], "imsi string, ts timestamp_ntz, loc string")
+    predicted = next_location.predict(next_location.NextLocationModel(shares, weights), visit)
+    assert_rows(predicted.select("predicted_loc"), [("Shared",)])
+
+
+def test_similar_places_are_looked_up_in_stored_vectors(spark, tmp_path):
+    vectors = [("A", 9, [1.0, 0.0]), ("B", 1, [0.6, 0.8])]
+    frame(spark, vectors, embeddings.EMBEDDING_SCHEMA).write.parquet(str(tmp_path / "result"))
+    assert_rows(plans.similar_places(spark, "no data needed", trained=str(tmp_path)), [("A", "B", 0.6)])
+
+
 def test_recommendations(spark, data, output, has_patterns):
     known, later = defaultdict(set), defaultdict(set)
     for imsi, ts, loc in sql_rows(data.path, "FROM v", v="normalize_visits"):
@@ -145,7 +164,7 @@ def test_recommendations(spark, data, output, has_patterns):
     baseline_hits = sum(len(later[imsi].intersection(places)) for imsi, places in popular.items())
     assert read_json(spark, f"{output}/metrics.json") == {"model_hits": hits, "baseline_hits": baseline_hits}
     if has_patterns:
-        assert hits >= 1.5 * baseline_hits
+        assert hits >= 2 * baseline_hits
         blind = jobs.learn_recommendations(data.visits().where(BEFORE_SPLIT), f"{output}-blind", SPLIT)
         assert rows_of(blind) == result
 

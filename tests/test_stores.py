@@ -1,14 +1,17 @@
 """Merging deliveries into stored tables: late data, repeats and stops at the worst moment."""
 
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
 from trailgauge.functions.slots import TimeSlots
 from trailgauge.jobs.stores import DwellStore, MovementModelStore, WebFigureStore, WebSessionStore
-from trailgauge.storage.versioned import VersionedTable
+from trailgauge.storage import versioned
+from trailgauge.storage.versioned import VersionedTable, sums
 
 REQUESTS = "ip string, user_agent string, ts timestamp_ntz, day date, bytes int, is_robot boolean, is_page_view boolean"
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
@@ -63,27 +66,29 @@ def test_a_delivery_counts_once_however_often_it_is_stopped_or_repeated(spark, t
     build, first, second, expected = CASES[kind]
     store = kind(spark, str(tmp_path))
     store.apply(1, build(spark, *first))
-    before = rows_of(store.table.read())
+    before = rows_of(store.read())
 
     with stop_before_commit(), pytest.raises(InterruptedError):
         store.apply(2, build(spark, *second))
-    assert_rows(store.table.read(), before)
+    assert_rows(store.read(), before)
 
     for number, rows in ((2, second), (2, second), (1, first), (3, [])):
         kind(spark, str(tmp_path)).apply(number, build(spark, *rows))
-    assert_rows(store.table.read(), expected)
-    assert_rows(store.table.read(version=1), before)
+    assert_rows(store.read(), expected)
+    assert_rows(store.read(version=1), before)
 
 
 def test_untouched_days_stay_and_an_abandoned_delivery_leaves_no_trace(spark, tmp_path, stop_before_commit):
     store = WebFigureStore(spark, str(tmp_path))
     store.apply(1, requests(spark, ("a", "01 10:00"), ("a", "02 10:00")))
+    before = store.table.partitions()
     with stop_before_commit(), pytest.raises(InterruptedError):
         store.apply(2, requests(spark, ("lost", "01 10:00"), ("lost", "02 10:00")))
     store.apply(3, requests(spark, ("b", "02 10:00")))
 
-    assert store.table.partitions() == {"day=2024-03-01": 1, "day=2024-03-02": 3}
-    assert_rows(store.table.read().select("day", "unique_ips"), [(FIRST, 1), (SECOND, 2)])
+    unchanged = {day: segments == before[day] for day, segments in store.table.partitions().items()}
+    assert unchanged == {"day=2024-03-01": True, "day=2024-03-02": False}
+    assert_rows(store.read().select("day", "unique_ips"), [(FIRST, 1), (SECOND, 2)])
     with pytest.raises(ValueError, match="greater number"):
         store.apply(2, requests(spark))
 
@@ -98,14 +103,51 @@ def test_an_address_counts_from_the_first_delivery_in_which_it_is_no_robot(spark
     store = WebFigureStore(spark, str(tmp_path))
     for number, (is_robot, unique_ips) in enumerate([(True, 0), (False, 1), (False, 1), (True, 1), (False, 1)], 1):
         store.apply(number, requests(spark, ("a", "01 10:00")).withColumn("is_robot", F.lit(is_robot)))
-        assert_rows(store.table.read().select("requests", "unique_ips"), [(number, unique_ips)])
+        assert_rows(store.read().select("requests", "unique_ips"), [(number, unique_ips)])
 
 
 def test_consecutive_versions_are_noted_as_one_range(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "day date")
+    table = VersionedTable(spark, str(tmp_path), "day date, n bigint", sums("n"))
     for version in (0, 1, 2, 5, 6):
-        table.commit(version, table.read(), touched=[])
+        table.commit(version, table.read())
     assert table.versions() == [range(3), range(5, 7)]
     assert [table.is_applied(version) for version in (0, 2, 6, 7)] == [True, True, True, False]
     with pytest.raises(ValueError, match="greater number than 6"):
         table.is_applied(3)
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/segment=*/*.parquet"))
+
+
+def test_a_small_merge_into_a_large_table_writes_only_itself(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, n bigint", sums("n"), "n != 0")
+    table.commit(1, spark.range(1_000_000).withColumn("n", F.lit(1)))
+    table.commit(2, spark.range(100).selectExpr("id * 9973 AS id", "IF(id < 40, -1, 5) AS n"))
+    assert stored_rows(tmp_path) == 1_000_100
+    assert_rows(table.read().groupBy("n").count(), [(1, 999_900), (6, 60)])
+
+
+def test_only_the_sessions_and_dwell_rows_that_change_are_written(spark, tmp_path):
+    sessions = WebSessionStore(spark, str(tmp_path))
+    sessions.apply(1, requests(spark, ("a", "01 08:00"), *[(ip, "01 10:00") for ip in "abcdefghi"]))
+    sessions.apply(2, requests(spark, ("a", "01 10:10")))
+    assert stored_rows(tmp_path / "sessions") == 10 + 2
+
+    dwell = DwellStore(spark, str(tmp_path))
+    dwell.apply(1, signals(spark, *[(cgi, f"01 08:0{minute}") for minute, cgi in enumerate("ABCDEFGHIJ")]))
+    dwell.apply(2, signals(spark, ("Z", "01 08:30")))
+    assert stored_rows(tmp_path / "dwell") == 10 + 2
+
+
+def test_segments_are_compacted_and_the_superseded_ones_are_not_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_FAN_IN", 2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint, n bigint", sums("n"))
+    for version in range(1, 6):
+        table.commit(version, spark.range(version).withColumn("n", F.lit(1)))
+    assert [segment[0] for segment in table.partitions()["part=all"]] == ["2", "0"]
+    assert_rows(table.read(version=3), [(0, 3), (1, 2), (2, 1)])
+    for folder in table.superseded():
+        shutil.rmtree(tmp_path / folder)
+    assert stored_rows(tmp_path) == 4 + 5
+    assert_rows(table.read(), [(key, 5 - key) for key in range(5)])

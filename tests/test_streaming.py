@@ -105,3 +105,29 @@ def test_scoring_appends_each_visit_once(spark, tmp_path):
         forget_last_batch(tmp_path / "out")
     expected = [("1", at("2024-03-11 09:00"), "A", "B", 0.4)] * 2 + [("2", at("2020-01-01"), "Z", None, None)]
     assert_rows(movement.read_scored_visits(spark, str(tmp_path / "out")), expected)
+
+
+def test_a_file_of_any_age_and_in_any_subfolder_is_read(spark, tmp_path):
+    inbox = tmp_path / "in"
+    for folder, imsi, day in ((inbox, "1", "2024-03-12"), (inbox / "backlog", "2", "2024-02-11")):
+        land(folder, "POS_1", f"{day} 12:00", [f"{imsi}\te\t0\tA\t{day} 10:00:00"])
+        drain(network.last_cells(stream_text_lines(spark, str(inbox)), str(tmp_path / "out")))
+    assert_rows(network.read_last_cells(spark, str(tmp_path / "out")).select("imsi"), [("1",), ("2",)])
+
+
+def test_on_time_signals_in_a_file_that_is_seen_late_are_counted_or_quarantined(spark, tmp_path):
+    deliveries = [
+        ("12 18:00", {"A": "12 18"}),
+        ("12 18:00", {"B": "12 18"}),
+        ("12 12:00", {"C": "10 14", "D": "10 18"}),
+        ("12 12:00", {"E": "10 15"}),
+    ]
+    for number, (arrival, cells) in enumerate(deliveries):
+        lines = [f"1\te\t0\t{cgi}\t2024-03-{hour}:00:00" for cgi, hour in cells.items()]
+        land(tmp_path / "in", f"POS_{number}", f"2024-03-{arrival}", lines)
+        for job in (network.load_signals, network.cell_load):
+            drain(job(stream_text_lines(spark, str(tmp_path / "in")), str(tmp_path / job.__name__)))
+    assert_rows(network.read_cell_load(spark, str(tmp_path / "cell_load")).select("cgi"), zip("ABCDE"))
+    assert_rows(network.read_loaded_signals(spark, str(tmp_path / "load_signals")).select("cgi"), zip("ABD"))
+    quarantine = read_quarantine(spark, str(tmp_path / "load_signals" / "signals"))
+    assert_rows(quarantine.drop("line"), [("POS_2", "out_of_order"), ("POS_3", "out_of_order")])

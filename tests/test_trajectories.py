@@ -9,6 +9,7 @@ from statistics import fmean
 from tests.support import assert_rows, at, frame, rows_of, sql_rows
 from trailgauge.functions.slots import TimeSlots
 from trailgauge.operators.network import trajectories
+from trailgauge.operators.network.identities import impossible_jumps
 from trailgauge.plans.network import queries as network
 
 SITES = [("h1", "Home"), ("h2", "Home"), ("n1", "Next door"), ("r1", "Road"), ("w1", "Work"), ("w2", None)]
@@ -32,32 +33,48 @@ def test_an_itinerary_is_recovered(spark):
         frame(spark, SITES, "cgi string, loc string"),
     )
     assert_rows(
-        trajectories.stays_and_trips(stays).drop("imsi"),
+        trajectories.stays_and_trips(stays, frame(spark, [], "imsi string, ts timestamp_ntz")).drop("imsi"),
         [
-            ("stay", minute(0), minute(119), "Home", None, 119.0, 120, home.count("n1")),
-            ("trip", minute(119), minute(124), "Home", "Work", 5.0, 0, 0),
-            ("stay", minute(124), minute(183), "Work", None, 59.0, 60, 0),
-            ("stay", minute(900), minute(900), "Home", None, 0.0, 1, 0),
+            ("stay", minute(0), minute(120), "Home", None, 120.0, None, 120, home.count("n1")),
+            ("trip", minute(120), minute(124), "Home", "Work", 4.0, 5.0, 0, 0),
+            ("stay", minute(124), minute(183), "Work", None, 59.0, None, 60, 0),
         ],
     )
 
 
+def test_sparse_signals_are_credited_like_dwell_time_and_impossible_trips_are_set_apart(spark):
+    # Made up for the test: the second identity is seen a thousand kilometres away in the middle of its trip.
+    register = [("h", "Home", 0.0, 0.0), ("w", "Work", 0.0, 0.1), ("f", "Far", 0.0, 9.0)]
+    sites = frame(spark, register, "cgi string, loc string, latitude double, longitude double")
+    day = [(60, "h"), (110, "w"), (170, "w"), (231, "h")]
+    seen = [(imsi, minute(number), cgi) for imsi in "12" for number, cgi in day] + [("2", minute(105), "f")]
+    positions = frame(spark, seen, "imsi string, ts timestamp_ntz, cgi string")
+    stays = trajectories.true_stays(positions, sites)
+    minutes = trajectories.place_dwell_time(stays).select("imsi", "loc", "stay_minutes")
+    assert_rows(minutes, [("1", "Home", 50.0), ("1", "Work", 60.0), ("2", "Home", 45.0), ("2", "Work", 60.0)])
+
+    time_lines = trajectories.stays_and_trips(stays, impossible_jumps(positions, sites))
+    assert_rows(time_lines.where("kind != 'stay'").select("imsi", "kind"), [("1", "trip"), ("2", "impossible_trip")])
+    assert_rows(trajectories.trip_flows(time_lines), [("Home", "Work", 0, 1, 1, 50.0)])
+
+
 def test_time_lines_are_consistent_and_much_shorter_than_the_raw_ones(spark, data_dir, audited):
     segments = rows_of(audited(network.trajectory_denoising(spark, data_dir)))
     segments.sort(key=lambda row: (row[0], *row[2:4]))
     for _, line in groupby(segments, key=lambda row: row[0]):
         for (_, kind, _, end, loc, next_loc, *_), (_, later_kind, start, _, later_loc, *_) in pairwise(line):
-            if "trip" in (kind, later_kind):
-                assert kind != later_kind and end == start and (next_loc or loc) == later_loc
+            if (kind, later_kind) != ("stay", "stay"):
+                assert "stay" in (kind, later_kind) and end == start and (next_loc or loc) == later_loc
             else:
                 assert end < start
+    assert all(row[6] >= 10 for row in segments if row[1] == "stay")
     ((raw,),) = sql_rows(data_dir, "SELECT count(*) FROM stays", stays="cell_stays")
     assert 0 < sum(row[1] == "stay" for row in segments) < 0.6 * raw
 
 
 def test_trip_flows_add_up_the_trips(spark, awkward_dir, audited):
     flows = defaultdict(list)
-    for imsi, kind, _, end, loc, next_loc, minutes, *_ in rows_of(network.trajectory_denoising(spark, awkward_dir)):
+    for imsi, kind, _, end, loc, next_loc, _, minutes, *_ in rows_of(network.trajectory_denoising(spark, awkward_dir)):
         if kind == "trip":
             flows[loc, next_loc, end.hour].append((imsi, minutes))
     expected = [(*key, len(trips), len(dict(trips)), fmean(m for _, m in trips)) for key, trips in flows.items()]

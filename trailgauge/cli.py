@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trailgauge.functions.clock import checked_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
-from trailgauge.jobs import learning, movement, network, stores, web
+from trailgauge.jobs import erasure, learning, movement, network, stores, web
+from trailgauge.operators.web.clients import signature_rules
 from trailgauge.plans import catalog
-from trailgauge.session import get_session
+from trailgauge.session import get_session, setting
 from trailgauge.sources import lines
 from trailgauge.sources.access_log import parse_requests
-from trailgauge.sources.datasets import read_cell_sites
+from trailgauge.sources.datasets import SOURCE_SETTING, read_agent_rules, read_cell_sites
 from trailgauge.sources.signals import parse_signals, read_signal_lines
 from trailgauge.sources.visits import read_visits
 from trailgauge.storage.files import require_absent
@@ -73,6 +74,11 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "signals": {"help": "folder of POS and NET files"},
     "visits": {"help": "visit file, or a folder of them"},
     "sites": {"help": "register of cells (Parquet)"},
+    "signatures": {"help": "signature list that classifies user agents (Parquet)"},
+    "signal_table": {"help": "table that load-signals has filled"},
+    "dwell_store": {"help": "store that merge-dwell keeps"},
+    "model_store": {"help": "store that merge-model keeps"},
+    "imsi": {"nargs": "+", "help": "the subscribers to erase"},
     "input": {"help": "folder of text files"},
     "archive": {"help": "line archive (Parquet)"},
     "data": {"help": "folder of line archives and lookup tables"},
@@ -92,6 +98,15 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
         "default": DEFAULT_RULES,
         "help": "regular expression for robots' user agents; empty to count robots too",
     },
+    "--signatures": {"help": "signature list (Parquet) that decides who is a robot, in place of --robots"},
+    "--source": {"choices": ["lines", "loaded"], "default": "lines", "help": "read the archives or the loaded tables"},
+    "--conf": {
+        "type": _checked(_setting),
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a Spark setting, such as spark.checkpoint.dir; may be repeated",
+    },
     "--legacy-trim": {"action": "store_true", "help": "cut each referrer's last character, as older reports did"},
     "--top": {"type": int, "default": 3, "help": "next places to keep per place"},
     "--output": {"help": "write Parquet here instead of printing"},
@@ -120,20 +135,28 @@ def command(*arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
+ROBOT_OPTIONS = ("--robots", "--signatures")
+STREAM_OPTIONS = ("--timepoints", "--model", *ROBOT_OPTIONS)
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> TrafficRules:
+    return signature_rules(read_agent_rules(spark, args.signatures)) if args.signatures else args.robots
+
+
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return parse_requests(lines.read_text_lines(spark, args.logs))
+    return parse_requests(lines.read_text_lines(spark, args.logs), args.rules)
 
 
-@command("logs", "output", "--robots")
+@command("logs", "output", *ROBOT_OPTIONS)
 def page_views(spark, args):
     """Count the page views."""
-    web.run_page_views(spark, args.logs, args.output, args.robots)
+    web.run_page_views(spark, args.logs, args.output, args.rules)
 
 
-@command("logs", "output", "--robots")
+@command("logs", "output", *ROBOT_OPTIONS)
 def unique_ips(spark, args):
     """Count the distinct client addresses."""
-    web.run_unique_ips(spark, args.logs, args.output, args.robots)
+    web.run_unique_ips(spark, args.logs, args.output, args.rules)
 
 
 @command("logs", "output")
@@ -148,15 +171,27 @@ def referrers(spark, args):
     web.run_referrers(spark, args.logs, args.output, legacy_trim=args.legacy_trim)
 
 
-@command("logs", "output", "--robots", "--legacy-trim")
+@command("logs", "output", *ROBOT_OPTIONS, "--legacy-trim")
 def web_report(spark, args):
     """Write all four web reports from one pass over the logs."""
-    web.run_web_report(spark, args.logs, args.output, args.robots, args.legacy_trim)
+    web.run_web_report(spark, args.logs, args.output, args.rules, args.legacy_trim)
+
+
+@command("logs", "output", "signatures")
+def signature_figures(spark, args):
+    """Count the page views, unique addresses and robot requests, with robots decided by a signature list."""
+    web.run_audience_figures(spark, args.logs, args.output, args.rules)
 
 
 @command("signals", "output", "date", "timepoints")
 def dwell_time(spark, args):
-    """Compute one date's minutes per subscriber, cell and slot, and print the counts of skipped lines."""
+    """Compute one date's minutes per subscriber, cell and slot, and print the counts of skipped lines.
+
+    LINESKIP       lines with too few fields
+    OUTOFTIMESKIP  lines of another date, or from after the last timepoint
+    TIMESKIP       lines of that date whose time cannot be read
+    USERSKIP       subscribers skipped as a whole; always 0
+    """
     run = network.run_dwell_time(spark, args.signals, args.output, args.date, args.timepoints)
     for reason, count in run.rejected.items():
         print(f"{reason}={count}")
@@ -181,9 +216,10 @@ def dwell_backfill(spark, args):
 
 @command("signals", "sites", "output", "--timepoints")
 def export_visits(spark, args):
-    """Turn signalling records into visit files."""
+    """Turn signalling records into visit files, and print the number of visits that no line can hold."""
     sites = read_cell_sites(spark, args.sites)
-    network.export_visits(read_signal_lines(spark, args.signals), sites, args.output, args.timepoints)
+    run = network.export_visits(read_signal_lines(spark, args.signals), sites, args.output, args.timepoints)
+    print(f"QUARANTINED={run.quarantined}")
 
 
 @command("signals", "sites", "store", "--timepoints", "--top")
@@ -193,10 +229,10 @@ def signals_to_next_locations(spark, args):
     movement.run_signals_to_next_locations(spark, args.signals, sites, args.store, args.timepoints, args.top)
 
 
-@command("logs", "store", "delivery")
+@command("logs", "store", "delivery", *ROBOT_OPTIONS)
 def load_requests(spark, args):
     """Load access logs into a table by day, with a quarantine."""
-    web.load_requests(lines.read_text_lines(spark, args.logs), args.store, args.delivery)
+    web.load_requests(lines.read_text_lines(spark, args.logs), args.store, args.delivery, args.rules)
 
 
 @command("signals", "store", "delivery", "--timepoints")
@@ -205,7 +241,7 @@ def load_signals(spark, args):
     network.load_signals(read_signal_lines(spark, args.signals), args.store, args.delivery, args.timepoints)
 
 
-@command("logs", "store", "delivery")
+@command("logs", "store", "delivery", *ROBOT_OPTIONS)
 def estimate_unique_ips(spark, args):
     """Add a delivery of logs to the stored address sketches and print the estimates per day, week and overall."""
     estimates = web.estimate_unique_ips(_requests(spark, args), args.store, args.delivery)
@@ -213,10 +249,10 @@ def estimate_unique_ips(spark, args):
         print(*row, sep="\t")
 
 
-@command("logs", "store", "delivery")
+@command("logs", "store", "delivery", *ROBOT_OPTIONS)
 def merge_web_figures(spark, args):
     """Merge a delivery of logs into the stored daily figures."""
-    stores.WebFigureStore(spark, args.store).apply(args.delivery, _requests(spark, args))
+    stores.WebFigureStore(spark, args.store, rules=args.rules).apply(args.delivery, _requests(spark, args))
 
 
 @command("signals", "store", "delivery", "--timepoints")
@@ -238,6 +274,20 @@ def export(spark, args):
     publish_table(VersionedTable.open(spark, args.table).read(args.version), args.output)
 
 
+@command("table")
+def superseded(spark, args):
+    """List the folders of a merged or streamed table that only earlier versions need, for a retention job to remove."""
+    for folder in VersionedTable.open(spark, args.table).superseded():
+        print(f"{args.table}/{folder}")
+
+
+@command("signal_table", "dwell_store", "model_store", "output", "imsi")
+def erase(spark, args):
+    """Erase subscribers from the stored signals, dwell times, visits and movement model, and report what changed."""
+    dwell, model = stores.DwellStore(spark, args.dwell_store), stores.MovementModelStore(spark, args.model_store)
+    erasure.erase_subscribers(args.imsi, args.signal_table, dwell, model, args.output)
+
+
 @command("visits", "output", "split")
 def learn_next_location(spark, args):
     """Train and test the personal next-place predictor."""
@@ -250,13 +300,13 @@ def score_next_location(spark, args):
     publish_table(learning.score_next_location(read_visits(spark, args.visits), args.trained), args.output)
 
 
-@command("logs", "output", "split")
+@command("logs", "output", "split", *ROBOT_OPTIONS)
 def learn_robots(spark, args):
     """Train the robot detector and score the later days."""
     learning.learn_robots(_requests(spark, args), args.output, args.split)
 
 
-@command("logs", "trained", "output")
+@command("logs", "trained", "output", *ROBOT_OPTIONS)
 def score_robots(spark, args):
     """Score the addresses in new logs, with a robot detector that was trained earlier."""
     publish_table(learning.score_robots(_requests(spark, args), args.trained), args.output)
@@ -294,14 +344,14 @@ def learn_zones(spark, args):
 
 def _stream_job(args: argparse.Namespace) -> runner.StreamJob:
     job = STREAM_JOBS[args.job]
-    options = {"slots": args.timepoints, "model_path": args.model}
+    options = {"slots": args.timepoints, "model_path": args.model, "rules": args.rules}
     wanted = {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
     if None in wanted.values():
         raise ValueError(f"{args.job} needs --model")
     return partial(job, **wanted)
 
 
-@command("job", "input", "store", "--once", "--every", "--batch-bytes", "--zone", "--timepoints", "--model")
+@command("job", "input", "store", "--once", "--every", "--batch-bytes", "--zone", *STREAM_OPTIONS)
 def stream(spark, args):
     """Run a streaming job on the files that land in a folder, oldest first."""
     arriving = lines.stream_text_lines(spark, args.input, args.zone, maxBytesPerTrigger=str(args.batch_bytes))
@@ -312,7 +362,7 @@ def stream(spark, args):
         writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
 
 
-@command("job", "archive", "output", "--batches", "--timepoints", "--model")
+@command("job", "archive", "output", "--batches", *STREAM_OPTIONS)
 def replay(spark, args):
     """Rebuild a streaming job's tables from an archive."""
     runner.replay(_stream_job(args), lines.read_archive(spark, args.archive), args.output, args.batches)
@@ -330,14 +380,15 @@ def restore(spark, args):
     lines.restore_text_files(lines.read_archive(spark, args.archive), args.output, args.prefix)
 
 
-@command("name", "data", "output", "--set")
+@command("name", "data", "output", "--set", "--source")
 def query(spark, args):
     """Run a ready-made query on a data folder and store its result as Parquet."""
     run, settings = catalog.queries()[args.name], dict(args.set)
     known = [name for name, spec in inspect.signature(run).parameters.items() if isinstance(spec.default, str)]
     if not settings.keys() <= set(known):
         raise ValueError(f"the parameters of {args.name} are: {', '.join(known) or 'none'}")
-    publish_table(run(spark, args.data, **settings), args.output)
+    with setting(spark, SOURCE_SETTING, args.source):
+        publish_table(run(spark, args.data, **settings), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -345,8 +396,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (handler, arguments) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        for argument in arguments:
+        text, layout = inspect.getdoc(handler), argparse.RawDescriptionHelpFormatter
+        subparser = commands.add_parser(name, help=text.partition("\n")[0], description=text, formatter_class=layout)
+        for argument in (*arguments, "--conf"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
     commands.add_parser("list", help="Show the ready-made queries.")
     return parser
@@ -361,10 +413,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailgauge").setLevel(logging.INFO)
     handler, _ = COMMANDS[args.command]
-    spark = get_session(f"trailgauge {args.command}", {"spark.ui.enabled": str(args.ui).lower()})
+    spark = get_session(f"trailgauge {args.command}", {"spark.ui.enabled": str(args.ui).lower(), **dict(args.conf)})
     try:
         if getattr(args, "output", None):
             require_absent(spark, args.output)
+        if "signatures" in args:
+            args.rules = _rules(spark, args)
         handler(spark, args)
     except (AnalysisException, FileExistsError, ValueError) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":

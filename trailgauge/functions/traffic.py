@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trailgauge.functions.text import ascii_lower
+
 
 @dataclass(frozen=True)
 class TrafficRules:
@@ -19,6 +27,14 @@ class TrafficRules:
     # Words by which robots declare themselves; None takes every client for a person. Looking ahead for their first
     # letters halves the cost of the search.
     robot_pattern: str | None = "(?i)(?=[bcs])(?:bot|spider|crawl|slurp)"
+    # If given, these decide in place of the pattern: distinct needles in ASCII lower case, each with whether it marks a
+    # robot. The first one that a user agent contains wins.
+    signatures: tuple[tuple[str, bool], ...] | None = None
+
+    @property
+    def digest(self) -> str:
+        """A short name that tells these rules from others."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:12]
 
     def is_excluded(self) -> Column:
         return reduce(or_, [F.col("request").contains(text) for text in self.excluded_requests], F.lit(False))
@@ -28,6 +44,8 @@ class TrafficRules:
         return F.coalesce("status", F.lit(200)) == 200
 
     def is_robot(self) -> Column:
+        if self.signatures is not None:
+            return _first_signature_is_robot(self.signatures)
         return F.lit(False) if self.robot_pattern is None else F.col("user_agent").rlike(self.robot_pattern)
 
     def is_page_view(self) -> Column:
@@ -35,3 +53,24 @@ class TrafficRules:
 
 
 DEFAULT_RULES = TrafficRules()
+
+
+def _first_signature_is_robot(signatures: Sequence[tuple[str, bool]]) -> Column:
+    """One search for all needles, which needs no join and so works row by row in loads and streams."""
+    if not signatures:
+        return F.lit(False)
+    # Lower ranks go first, and those of robots are odd.
+    ranks = {needle: 2 * position + is_robot for position, (needle, is_robot) in enumerate(signatures)}
+    # The search finds only the longest needle at each position, which therefore also stands for its prefixes.
+    best = [min(ranks.get(needle[:end], rank) for end in range(1, len(needle) + 1)) for needle, rank in ranks.items()]
+    table = F.from_json(F.lit(json.dumps(dict(zip(ranks, best)))), "map<string, int>")
+    found = F.regexp_extract_all(ascii_lower("user_agent"), F.lit(f"(?=({_longest_of(sorted(ranks))}))"))
+    return F.coalesce(F.array_min(F.transform(found, lambda needle: table[needle])) % 2 == 1, F.lit(False))
+
+
+def _longest_of(texts: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted texts, in which each shared prefix is tested once."""
+    shared = commonprefix(texts)
+    rests = [text[len(shared) :] for text in texts]
+    branches = [_longest_of(list(group)) for _, group in groupby(filter(None, rests), key=lambda rest: rest[0])]
+    return re.escape(shared) + (f"(?:{'|'.join(branches)}){'?' * ('' in rests)}" if branches else "")

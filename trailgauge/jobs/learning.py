@@ -29,7 +29,8 @@ def _report(spark: SparkSession, folder: str, metrics: Mapping[str, float | None
     files.write_json(spark, f"{folder}/metrics.json", metrics)
 
 
-def _result(spark: SparkSession, folder: str) -> DataFrame:
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The result that a job has stored in ``folder``."""
     return spark.read.parquet(f"{folder}/result")
 
 
@@ -43,7 +44,7 @@ def learn_next_location(visits: DataFrame, output: str, split: str) -> DataFrame
         files.write_json(spark, f"{draft}/weights.json", trained.weights)
         result = publish_table(score_next_location(moves.where(is_tested(split)), draft), f"{draft}/result")
         _report(spark, draft, next_location.evaluate(result, moves, split))
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def score_next_location(visits: DataFrame, model: str) -> DataFrame:
@@ -62,7 +63,7 @@ def learn_robots(requests: DataFrame, output: str, split: str) -> DataFrame:
         files.write_json(spark, f"{draft}/weights.json", robots.train(cases.where(is_past)))
         result = publish_table(_score_cases(cases.where(~is_past), draft), f"{draft}/result")
         _report(spark, draft, robots.evaluate(result))
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def score_robots(requests: DataFrame, model: str) -> DataFrame:
@@ -86,7 +87,7 @@ def learn_segments(signals: DataFrame, output: str, count: int = 5) -> DataFrame
         result = publish_table(segments.with_distances(assigned, centres), f"{draft}/result")
         spread = F.count("*").alias("subscribers"), F.sum(F.pow("distance", 2)).alias("squared_distances")
         _report(spark, draft, result.agg(*spread).first().asDict())
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def learn_visit_forecast(visits: DataFrame, output: str, split: str) -> DataFrame:
@@ -96,7 +97,7 @@ def learn_visit_forecast(visits: DataFrame, output: str, split: str) -> DataFram
         daily = materialize(forecast.daily_visits(visits))
         result = publish_table(forecast.forecast_week(daily, split), f"{draft}/result")
         _report(spark, draft, forecast.evaluate(result))
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def learn_recommendations(visits: DataFrame, output: str, split: str, k: int = 5) -> DataFrame:
@@ -109,7 +110,7 @@ def learn_recommendations(visits: DataFrame, output: str, split: str, k: int = 5
         result = publish_table(recommendations.recommend(model, history, bases, k), f"{draft}/result")
         compared = {"model_hits": result, "baseline_hits": recommendations.most_popular(model, history, bases, k)}
         _report(spark, draft, {name: recommendations.count_hits(rows, history) for name, rows in compared.items()})
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def learn_embeddings(visits: DataFrame, output: str) -> DataFrame:
@@ -117,7 +118,7 @@ def learn_embeddings(visits: DataFrame, output: str) -> DataFrame:
     spark = visits.sparkSession
     with files.publishing(spark, output) as draft:
         embeddings.embed_places(visits).write.parquet(f"{draft}/result")
-    return _result(spark, output)
+    return read_result(spark, output)
 
 
 def learn_zones(visits: DataFrame, sites: DataFrame, output: str) -> DataFrame:
@@ -127,4 +128,4 @@ def learn_zones(visits: DataFrame, sites: DataFrame, output: str) -> DataFrame:
         graph = places.traffic_graph(transition_counts(find_moves(visits)))
         result = publish_table(places.mobility_zones(graph), f"{draft}/result")
         _report(spark, draft, places.zone_quality(graph, result, sites))
-    return _result(spark, output)
+    return read_result(spark, output)

@@ -12,10 +12,17 @@ from trailgauge.functions.clock import checked_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.operators.network import dwell, quality
 from trailgauge.operators.network.subscribers import main_places
-from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals, read_signal_lines
+from trailgauge.sources.signals import (
+    SIGNAL_SCHEMA,
+    check_signals,
+    parse_signals,
+    read_signal_lines,
+    split_signal_lines,
+    valid_signals,
+)
 from trailgauge.storage import files, reports
 from trailgauge.storage.scratch import materialize
-from trailgauge.storage.tables import load_delivery, with_outcome
+from trailgauge.storage.tables import load_delivery, partition_names, with_outcome
 
 logger = logging.getLogger(__name__)
 
@@ -25,44 +32,51 @@ class DwellRun(NamedTuple):
     rejected: dict[str, int]
 
 
+class VisitExport(NamedTuple):
+    rows: DataFrame
+    quarantined: int
+
+
+def _dwell_rows(tallies: DataFrame) -> DataFrame:
+    return dwell.in_minutes(tallies.where("seconds > 0").select(*dwell.DWELL_KEY, "seconds"))
+
+
 def run_dwell_time(spark: SparkSession, folder: str, output: str, date: str, slots: TimeSlots) -> DwellRun:
     """Write one date's dwell time from a folder of POS and NET files to a new folder, and count the skipped lines."""
     checked_date(date)
     files.require_absent(spark, output)
     lines = read_signal_lines(spark, folder)
-    screened = materialize(quality.positions_and_rejects(quality.screen_lines(lines, date, slots)))
-    rows = dwell.in_minutes(dwell.dwell_seconds(screened.where(F.col("reason").isNull()), slots))
+    tallies = materialize(quality.dwell_and_rejects(quality.screen_lines(lines, date, slots), slots))
+    rows = _dwell_rows(tallies)
     reports.write_dwell(rows, output)
-    rejected = dict(sorted(quality.reject_counts(screened, weight="n").collect()))
+    counted = tallies.select("reason", "n").dropna().collect()
+    rejected = dict.fromkeys(quality.REJECT_REASONS, 0) | dict(counted)
     logger.info("lines skipped for %s: %s", date, rejected)
     return DwellRun(rows, rejected)
 
 
-def backfill_dwell_time(
-    lines: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS, keep_rows: bool = False
-) -> DataFrame:
-    """Write the dwell time of every date in ``lines`` to one folder per day, and return it. Other days are kept.
+def backfill_dwell_time(lines: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
+    """Write the dwell time of every date in ``lines`` to one folder per day, and return it.
 
-    With ``keep_rows`` the rows go through a scratch table, so that using the result does not compute them again.
+    Every day with a validly timed signal is replaced, even if it earns no time. Other days are kept.
     """
-    rows = dwell.dwell_time(parse_signals(lines, slots), slots)
-    rows = materialize(rows) if keep_rows else rows
-    reports.write_dwell_by_day(rows, output)
+    signals = valid_signals(split_signal_lines(lines)).withColumn("reason", F.lit(None).cast("string"))
+    tallies = materialize(quality.dwell_and_rejects(signals, slots))
+    rows = _dwell_rows(tallies)
+    reports.write_dwell_by_day(rows, output, partition_names(tallies, "day"))
     return rows
 
 
-def export_visits(
-    lines: DataFrame, sites: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS, keep_rows: bool = False
-) -> DataFrame:
-    """Write each subscriber's main place per slot to a new folder of visit files, and return the rows.
+def export_visits(lines: DataFrame, sites: DataFrame, output: str, slots: TimeSlots = DEFAULT_SLOTS) -> VisitExport:
+    """Write each subscriber's main place per slot to a new folder of visit files.
 
-    ``keep_rows`` is as in :func:`backfill_dwell_time`.
+    Returns all rows, and how many of them were quarantined because a visit line cannot hold them.
     """
     positions = dwell.dedupe_signals(parse_signals(lines, slots))
-    rows = main_places(dwell.dwell_seconds(positions, slots), sites)
-    rows = materialize(rows) if keep_rows else rows
-    reports.write_visits(rows, output)
-    return rows
+    rows = materialize(main_places(dwell.dwell_seconds(positions, slots), sites))
+    quarantined = reports.write_visits(rows, output)
+    logger.info("visits quarantined: %s", quarantined)
+    return VisitExport(rows, quarantined)
 
 
 def load_signals(lines: DataFrame, table: str, delivery: int = 1, slots: TimeSlots = DEFAULT_SLOTS) -> None:

@@ -1,27 +1,30 @@
 """Stored results that are kept current delivery by delivery, be it from a scheduled job or a stream's micro-batches.
 
 All stores work the same way. A delivery has a number, greater than those before it. Whatever later corrections will
-need of it is filed by day; then only the results that it touches are computed again and committed as that version of a
+need of it is filed by day; then only its changes to the results are computed and committed as that version of a
 :class:`VersionedTable`. The commit comes last and is atomic, so a stopped delivery is simply applied again, with
 the same lines and number, and applying a finished one again does nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import add_seconds, hour_start, shift_date
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
+from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.operators.movement import model
 from trailgauge.operators.network import dwell
 from trailgauge.operators.web import kpis, sessions
 from trailgauge.storage import files
-from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import partition_names, read_partitions, replace_partitions
-from trailgauge.storage.versioned import VersionedTable
+from trailgauge.storage.scratch import materialize, scratch_scope
+from trailgauge.storage.tables import erase_rows, partition_names, read_partitions, replace_partitions
+from trailgauge.storage.versioned import VersionedTable, sums
 
 
 class _History:
@@ -47,71 +50,97 @@ class _History:
         ranges = [F.col("delivery").between(versions[0], versions[-1]) for versions in finished]
         return self._read(present).where(F.array_contains(F.array(*ranges), True))
 
+    def read(self) -> DataFrame:
+        """All that the finished deliveries have filed."""
+        return self.committed(path.rpartition("/")[2] for path in files.matching(self.table.spark, f"{self.path}/day=*"))
+
+    def erase(self, is_erased: Column) -> None:
+        erase_rows(self.table.spark, self.path, ["day", "delivery"], is_erased)
+
     def _read(self, partitions: Iterable[str]) -> DataFrame:
-        return read_partitions(self.table.spark, self.path, self.schema, partitions)
+        rows = read_partitions(self.table.spark, self.path, self.schema, partitions)
+        return rows.dropna(subset=rows.columns[0])
+
+
+class _Store(ABC):
+    table: VersionedTable
+
+    def apply(self, delivery: int, rows: DataFrame) -> None:
+        """Merge a delivery into the store, unless that has been done before."""
+        if not self.table.is_applied(delivery):
+            with scratch_scope(self.table.spark):
+                self.table.commit(delivery, self._changes(delivery, rows))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The results as of a delivery, by default the latest."""
+        return self.table.read(version)
 
+    @abstractmethod
+    def _changes(self, delivery: int, rows: DataFrame) -> DataFrame:
+        """File the delivery, and return what must be merged into the table for it."""
 
-class WebFigureStore:
+
+class WebFigureStore(_Store):
     """The headline web figures per UTC day, or per hour, with the last delivery that had a request of that period.
 
     A delivery's figures are added to the stored ones, less the addresses that an earlier delivery has already counted
-    for that period. So the stored addresses are only searched, and never counted again.
+    for that period. So the stored addresses are only searched, and never counted again. All deliveries must have been
+    parsed with the same ``rules``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, hourly: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, hourly: bool = False, rules: TrafficRules = DEFAULT_RULES):
         hour = "hour_start timestamp_ntz, " if hourly else ""
-        sums = "requests bigint, page_views bigint, bytes_served bigint"
-        schema = f"day date, {hour}{sums}, unique_ips bigint, last_delivery bigint"
+        counts = "requests bigint, page_views bigint, bytes_served bigint"
+        schema = f"day date, {hour}{counts}, unique_ips bigint, last_delivery bigint"
+        merge = sums(*kpis.FIGURES) | {"last_delivery": "max(last_delivery)"}
         self.keys = ["day", "hour_start"] if hourly else ["day"]
-        self.table = VersionedTable(spark, f"{folder}/figures", schema)
-        self.history = _History(self.table, f"{folder}/addresses", f"{hour}ip string, {sums}, is_person boolean")
+        self.table = VersionedTable(spark, f"{folder}/figures", schema, merge, settings=f"rules {rules.digest}")
+        self.history = _History(self.table, f"{folder}/addresses", f"{hour}ip string, {counts}, is_person boolean")
 
-    def apply(self, delivery: int, requests: DataFrame) -> None:
-        if self.table.is_applied(delivery):
-            return
+    def _changes(self, delivery: int, requests: DataFrame) -> DataFrame:
         timed = requests.withColumn("hour_start", hour_start("ts"))
         new, days = self.history.file(delivery, kpis.address_figures(timed, self.keys))
         added = kpis.total_figures(new, self.keys, F.max("delivery").alias("last_delivery"))
-        parts = self.table.read(only=days).unionByName(added)
-        figures = (
-            parts.unionByName(self._counted_twice(new, days), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*[F.sum(name).alias(name) for name in kpis.FIGURES], F.max("last_delivery").alias("last_delivery"))
-        )
-        self.table.commit(delivery, figures, days)
-
-    def _counted_twice(self, new: DataFrame, days: list[str]) -> DataFrame:
-        """The correction to ``unique_ips`` per period."""
         earlier = self.history.committed(days).where("is_person")
         returning = earlier.join(new.where("is_person"), [*self.keys, "ip"], "left_semi")
-        return returning.groupBy(*self.keys).agg((-F.count_distinct("ip")).alias("unique_ips"))
+        counted_twice = returning.groupBy(*self.keys).agg((-F.count_distinct("ip")).alias("unique_ips"))
+        return added.unionByName(counted_twice, allowMissingColumns=True)
 
 
-class WebSessionStore:
-    """Visitor sessions, by the day on which they end. A late page view may extend a session or join two."""
+class WebSessionStore(_Store):
+    """Visitor sessions, by the day on which they end. A late page view may extend a session or join two.
+
+    Only the visitors in a delivery are looked at again, and only those of their sessions that change are written.
+    """
 
     SCHEMA = "ip string, user_agent string, start_ts timestamp_ntz, end_ts timestamp_ntz, page_views bigint, day date"
 
-    def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = sessions.IDLE_SECONDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        idle_seconds: int = sessions.IDLE_SECONDS,
+        rules: TrafficRules = DEFAULT_RULES,
+    ):
         self.idle_seconds = idle_seconds
-        self.table = VersionedTable(spark, f"{folder}/sessions", self.SCHEMA, settings=f"idle {idle_seconds} seconds")
-
-    def apply(self, delivery: int, requests: DataFrame) -> None:
-        if self.table.is_applied(delivery):
-            return
-        with cached(self._sessionize(sessions.page_view_spans(requests))) as new:
-            # A session that ended more than the idle time before the delivery's first page view is out of its reach.
-            reach = F.array(add_seconds("start_ts", -self.idle_seconds).cast("date"), "day")
-            days = partition_names(new.select(F.explode(reach).alias("day")), "day")
-            days += [day for day in self.table.partitions() if days and day > days[0] and day not in days]
-            self.table.commit(delivery, self._sessionize(self.table.read(only=days).unionByName(new)), days)
+        path, settings = f"{folder}/sessions", f"idle {idle_seconds} seconds, rules {rules.digest}"
+        self.table = VersionedTable(spark, path, self.SCHEMA, sums("page_views"), "page_views != 0", settings)
+
+    def _changes(self, delivery: int, requests: DataFrame) -> DataFrame:
+        new = materialize(self._sessionize(sessions.page_view_spans(requests)))
+        # A session that ended more than the idle time before the delivery's first page view is out of its reach.
+        reach = new.select(add_seconds("start_ts", -self.idle_seconds).cast("date").alias("day"))
+        reached = partition_names(reach, "day")
+        days = [day for day in self.table.partitions() if reached and day >= reached[0]]
+        old = self.table.read(only=days, matching=new.select(*sessions.VISITOR))
+        return self._sessionize(old.unionByName(new)).unionByName(_negated(old, "page_views"))
 
     def _sessionize(self, spans: DataFrame) -> DataFrame:
         merged = sessions.sessionize(spans, self.idle_seconds, page_views=F.sum("page_views"))
         return merged.withColumn("day", F.col("end_ts").cast("date"))
 
 
-class DwellStore:
+class DwellStore(_Store):
     """Dwell ``seconds`` by day. A signal affects only its own subscriber's slot, so only those slots are redone."""
 
     SCHEMA = "imsi string, day date, cgi string, slot string, seconds bigint"
@@ -119,44 +148,62 @@ class DwellStore:
 
     def __init__(self, spark: SparkSession, folder: str, slots: TimeSlots = DEFAULT_SLOTS):
         self.slots = slots
-        self.table = VersionedTable(spark, f"{folder}/dwell", self.SCHEMA, settings=f"timepoints {slots.timepoints}")
+        settings = f"timepoints {slots.timepoints}"
+        self.table = VersionedTable(spark, f"{folder}/dwell", self.SCHEMA, sums("seconds"), "seconds != 0", settings)
         self.history = _History(self.table, f"{folder}/positions", self.POSITION_SCHEMA)
 
-    def apply(self, delivery: int, signals: DataFrame) -> None:
-        if self.table.is_applied(delivery):
-            return
-        group = ["day", "slot", "imsi"]
+    def erase(self, subscribers: Sequence[str]) -> None:
+        """Take the subscribers out of all versions."""
+        self.table.erase(F.col("imsi").isin(*subscribers))
+        self.history.erase(F.col("imsi").isin(*subscribers))
+
+    def _changes(self, delivery: int, signals: DataFrame) -> DataFrame:
         new, days = self.history.file(delivery, dwell.with_day_and_slot(dwell.dedupe_signals(signals), self.slots))
-        touched = new.select(group).distinct()
-        earlier = self.history.committed(days).join(touched, group, "left_semi")
+        touched = new.select("day", "slot", "imsi").distinct()
+        earlier = self.history.committed(days).join(touched, touched.columns, "left_semi")
         redone = dwell.dwell_seconds(earlier.unionByName(new), self.slots)
-        kept = self.table.read(only=days).join(touched, group, "left_anti")
-        self.table.commit(delivery, kept.unionByName(redone), days)
+        return redone.unionByName(_negated(self.table.read(only=days, matching=touched), "seconds"))
 
 
-class MovementModelStore:
-    """The movement model, with counts, totals and probabilities.
+class MovementModelStore(_Store):
+    """The movement model. Only its counts are stored, because one move changes all probabilities of its place.
 
     A new visit can only make or split moves within twelve hours of it. So the counts change by the moves among the
     new visits and the stored ones near them, less the moves among those stored ones alone.
     """
 
-    SCHEMA = "loc string, next_loc string, cnt bigint, total bigint, probability double"
+    SCHEMA = "loc string, next_loc string, cnt bigint"
     VISIT_SCHEMA = "imsi string, ts timestamp_ntz, loc string, copies bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/model", self.SCHEMA, bucket_by="loc")
+        self.table = VersionedTable(spark, f"{folder}/model", self.SCHEMA, sums("cnt"), "cnt != 0")
         self.history = _History(self.table, f"{folder}/visits", self.VISIT_SCHEMA)
 
-    def apply(self, delivery: int, visits: DataFrame) -> None:
-        if self.table.is_applied(delivery):
+    def read(self, version: int | None = None) -> DataFrame:
+        """The model with its totals and probabilities, as of a delivery or by default the latest."""
+        return model.transition_probabilities(self.table.read(version))
+
+    def erase(self, subscribers: Sequence[str]) -> None:
+        """Take the subscribers' moves out of the model and then their visits out of the store.
+
+        Earlier versions of the model would give the moves away, so they are given up.
+        """
+        is_listed = F.col("imsi").isin(*subscribers)
+        visits = self.history.read().where(is_listed)
+        if not self.table.is_waiting() and visits.isEmpty():
+            self.history.erase(is_listed)
             return
+        task = f"erasure {hashlib.sha256(repr(sorted(set(subscribers))).encode()).hexdigest()[:6]}"
+        with scratch_scope(self.table.spark):
+            self.table.restate(self._count_moves(visits.withColumn("sign", F.lit(-1))), task)
+        self.history.erase(is_listed)
+        self.table.finish()
+
+    def _changes(self, delivery: int, visits: DataFrame) -> DataFrame:
         new, days = self.history.file(delivery, model.count_visits(visits).withColumn("day", F.col("ts").cast("date")))
-        with cached(self._count_changes(new, self._stored_near(new, days))) as changes:
-            buckets = self.table.touched_by(changes)
-            entries = self.table.read(only=buckets).select(changes.columns).union(changes)
-            counts = entries.groupBy("loc", "next_loc").agg(F.sum("cnt").alias("cnt")).where("cnt > 0")
-            self.table.commit(delivery, model.transition_probabilities(counts), buckets)
+        # Both time lines are paired in one pass: sign 1 is the one with the new visits, -1 the one without.
+        stored = self._stored_near(new, days).withColumn("sign", F.explode(F.lit([1, -1])))
+        return self._count_moves(stored.unionByName(new.withColumn("sign", F.lit(1))))
 
     def _stored_near(self, new: DataFrame, days: list[str]) -> DataFrame:
         around = [f"day={shift_date(day.removeprefix('day='), step)}" for day in days for step in (-1, 0, 1)]
@@ -165,9 +212,11 @@ class MovementModelStore:
         return self.history.committed(around).join(near, ["imsi", "day"], "left_semi")
 
     @staticmethod
-    def _count_changes(new: DataFrame, stored: DataFrame) -> DataFrame:
-        # Both time lines are paired in one pass: sign 1 is the one with the new visits, -1 the one without.
-        both = stored.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(new.withColumn("sign", F.lit(1)))
-        counted = both.groupBy("imsi", "sign", "ts", "loc").agg(F.sum("copies").alias("copies"))
+    def _count_moves(signed: DataFrame) -> DataFrame:
+        counted = signed.groupBy("imsi", "sign", "ts", "loc").agg(F.sum("copies").alias("copies"))
         moves = model.moves_of_counted(counted, keys=("imsi", "sign"))
-        return model.transition_counts(moves.withColumn("weight", F.col("weight") * F.col("sign"))).where("cnt != 0")
+        return model.transition_counts(moves.withColumn("weight", F.col("weight") * F.col("sign")))
+
+
+def _negated(rows: DataFrame, measure: str) -> DataFrame:
+    return rows.withColumn(measure, -F.col(measure))

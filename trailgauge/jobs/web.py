@@ -48,6 +48,16 @@ def run_web_report(
             write_kpi(report, f"{draft}/{name}")
 
 
+def run_audience_figures(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
+    """Write the page views, the unique addresses and the robots' requests, each to a subfolder, and return them."""
+    with files.publishing(spark, output) as draft:
+        log = read_log(spark, logs, ["ip", "request", "status", "user_agent"])
+        figures = materialize(kpis.audience_figures(log, rules))
+        for name in figures.columns:
+            write_kpi(figures.select(name), f"{draft}/{name}")
+    return figures
+
+
 def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: TrafficRules = DEFAULT_RULES) -> None:
     """Load log lines into a request table by UTC day, quarantining those that cannot be parsed or timed.
 

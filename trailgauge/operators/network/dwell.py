@@ -39,7 +39,11 @@ def dwell_intervals(positions: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> D
 
     Should several deliveries each hold a position for one second, all but the greatest cell get a gap of 0.
     """
-    slotted = with_day_and_slot(positions, slots)
+    return with_gaps(with_day_and_slot(positions, slots), slots)
+
+
+def with_gaps(slotted: DataFrame, slots: TimeSlots) -> DataFrame:
+    """Add the ``gap_seconds`` of :func:`dwell_intervals` to rows that have a ``day`` and a ``slot``."""
     next_ts = F.lead("ts").over(Window.partitionBy("day", "slot", "imsi").orderBy("ts", "cgi"))
     return slotted.withColumn("gap_seconds", seconds_between("ts", F.coalesce(next_ts, slots.end("ts"))))
 

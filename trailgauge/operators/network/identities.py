@@ -52,8 +52,8 @@ def device_groups(signals: DataFrame) -> DataFrame:
     return lookup(members.drop("owned"), sizes, ["group_imsi"])
 
 
-def impossible_travel(positions: DataFrame, sites: DataFrame, min_km: float = 10, max_kmh: float = 300) -> DataFrame:
-    """Subscribers whose consecutive known positions are over ``min_km`` apart and would need more than ``max_kmh``."""
+def impossible_jumps(positions: DataFrame, sites: DataFrame, min_km: float = 10, max_kmh: float = 300) -> DataFrame:
+    """The known positions that are over ``min_km`` from the one before, and would need more than ``max_kmh``."""
     placed = with_coordinates(positions.where(F.col("imsi") != ""), sites)
     km = distance_km("latitude", "longitude", "next.latitude", "next.longitude")
     return (
@@ -61,11 +61,15 @@ def impossible_travel(positions: DataFrame, sites: DataFrame, min_km: float = 10
         .select("imsi", "next.ts", km.alias("km"), (seconds_between("ts", "next.ts") / HOUR).alias("hours"))
         .withColumn("kmh", F.col("km") / F.col("hours"))
         .where((F.col("km") > min_km) & (F.col("kmh") > max_kmh))
-        .groupBy("imsi")
-        .agg(F.count("*").alias("jumps"), F.max("kmh").alias("max_kmh"), F.min("ts").alias("first_jump_ts"))
     )
 
 
+def impossible_travel(positions: DataFrame, sites: DataFrame, **limits: float) -> DataFrame:
+    """The subscribers with :func:`impossible_jumps`, a sign of a cloned card or a shared identity."""
+    jumps = impossible_jumps(positions, sites, **limits).groupBy("imsi")
+    return jumps.agg(F.count("*").alias("jumps"), F.max("kmh").alias("max_kmh"), F.min("ts").alias("first_jump_ts"))
+
+
 def travel_companions(handovers: DataFrame, min_passages: int = 3, period_seconds: int = 5 * MINUTE) -> DataFrame:
     """Pairs of subscribers who make the same handover in the same period at least ``min_passages`` times."""
     passage = F.struct(time_bucket("ts", period_seconds).alias("period"), "cgi", "next_cgi")

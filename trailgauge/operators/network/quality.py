@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import DAY, checked_date, is_late, seconds_between
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
-from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS
+from trailgauge.operators.network.dwell import DWELL_KEY, MAX_SILENCE_SECONDS, mark_active, with_gaps
 from trailgauge.operators.relational import lookup, totals_for_labels
 from trailgauge.operators.sequences import overlapping_buckets
 from trailgauge.sources.signals import check_signals, split_signal_lines, with_signal_time
@@ -33,20 +33,23 @@ def screen_lines(lines: DataFrame, date: str, slots: TimeSlots = DEFAULT_SLOTS)
     return with_signal_time(split).withColumn("reason", F.coalesce("reason", timing))
 
 
-def positions_and_rejects(screened: DataFrame) -> DataFrame:
-    """The accepted positions and the rejected lines in one small table, each row standing for ``n`` lines.
+def dwell_and_rejects(screened: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
+    """All that a dwell run reports, from one scan and two shuffles: rows of ``DWELL_KEY``, and one per ``reason``.
 
-    A dwell run gets its counters from here without a second scan. Accumulators would save the rows, but count twice
-    when a lost executor's work is redone.
+    Each row stands for ``n`` lines, and its ``seconds`` are null if they earn no time. Accumulators would save the rows
+    for the rejected lines, but count twice when a lost executor's work is redone.
     """
     accepted = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in ("ts", "imsi", "cgi")}
     grouped = screened.withColumns(accepted).groupBy("ts", "imsi", "reason")
-    return grouped.agg(F.max("cgi").alias("cgi"), F.count("*").alias("n"))
+    positions = grouped.agg(F.max("cgi").alias("cgi"), F.count("*").alias("n"))
+    slotted = positions.withColumns({"day": F.col("ts").cast("date"), "slot": slots.label("ts")})
+    seconds = F.sum(F.when(F.col("active"), F.col("gap_seconds"))).alias("seconds")
+    return mark_active(with_gaps(slotted, slots)).groupBy(*DWELL_KEY, "reason").agg(seconds, F.sum("n").alias("n"))
 
 
-def reject_counts(screened: DataFrame, weight: str | None = None) -> DataFrame:
-    """``n`` lines for each of ``REJECT_REASONS``; a row stands for ``weight`` lines if that column is named."""
-    rejected = screened.where(F.col("reason").isNotNull()).withColumn("n", F.col(weight) if weight else F.lit(1))
+def reject_counts(screened: DataFrame) -> DataFrame:
+    """``n`` lines for each of ``REJECT_REASONS``."""
+    rejected = screened.where(F.col("reason").isNotNull()).withColumn("n", F.lit(1))
     return totals_for_labels(rejected, "reason", REJECT_REASONS, ["n"])
 
 

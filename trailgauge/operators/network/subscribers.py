@@ -12,6 +12,7 @@ from trailgauge.operators.network.cells import with_coordinates
 from trailgauge.operators.network.dwell import MAX_SILENCE_SECONDS, in_minutes
 from trailgauge.operators.relational import lookup
 from trailgauge.operators.sequences import as_spans, collapse_runs
+from trailgauge.storage.scratch import materialize
 
 
 def cell_stays(positions: DataFrame, max_silence: int = MAX_SILENCE_SECONDS) -> DataFrame:
@@ -48,13 +49,15 @@ def phone_off_periods(signals: DataFrame, max_silence: int = MAX_SILENCE_SECONDS
 def main_places(dwell: DataFrame, sites: DataFrame) -> DataFrame:
     """The place where each subscriber spent most of each slot, as the fields of a visit line plus ``stay_minutes``."""
     writable = sites.where(F.col("loc").rlike(r"\A[^|\r\n]+\z")).select("cgi", "loc")
+    # Slot labels repeat the timepoints as written, but visit lines need two digits for an hour.
+    hours = F.regexp_replace("slot", r"\b\d\b", "0$0")
     return in_minutes(
         lookup(dwell.where(F.col("imsi") != ""), writable, ["cgi"])
         .groupBy("day", "slot", "imsi", "loc")
         .agg(F.sum("seconds").alias("seconds"))
         .groupBy("day", "slot", "imsi")
         .agg(most_by("loc", "seconds").alias("loc"), F.max("seconds").alias("seconds"))
-        .select("imsi", F.concat_ws(" ", "day", "slot").alias("time_text"), "loc", "seconds")
+        .select("imsi", F.concat_ws(" ", "day", hours).alias("time_text"), "loc", "seconds")
     )
 
 
@@ -88,6 +91,29 @@ def commute_flows(anchors: DataFrame, sites: DataFrame) -> DataFrame:
     return flows.select("home_district", "work_district", "subscribers", share.alias("share"), "mean_km")
 
 
+def place_catchment(dwell: DataFrame, sites: DataFrame) -> DataFrame:
+    """Who spends time at each registered place: residents, workers and visitors, by the district of their home cell.
+
+    ``share`` is a row's part of all the minutes at its place. An unknown home district is the empty string.
+    """
+    dwell = materialize(dwell.where(F.col("imsi") != ""))
+    homes = sites.select("cgi", "loc", "district").toDF("home_cgi", "home_loc", "home_district")
+    anchors = lookup(home_work_cells(dwell), homes, ["home_cgi"], "left")
+    anchors = lookup(anchors, sites.select("cgi", "loc").toDF("work_cgi", "work_loc"), ["work_cgi"], "left")
+    placed = lookup(dwell, sites.select("cgi", "loc").dropna(), ["cgi"])
+    presence = placed.groupBy("imsi", "loc").agg(F.sum("seconds").alias("seconds"))
+    loc = F.col("loc")
+    role = F.when(loc == F.col("home_loc"), "resident").when(loc == F.col("work_loc"), "worker").otherwise("visitor")
+    groups = (
+        lookup(presence, anchors, ["imsi"], "left")
+        .groupBy("loc", role.alias("role"), F.coalesce("home_district", F.lit("")).alias("home_district"))
+        .agg(F.count("*").alias("subscribers"), F.sum("seconds").alias("seconds"))
+    )
+    # A place has at most three rows for each district.
+    share = F.col("seconds") / F.sum("seconds").over(Window.partitionBy("loc"))
+    return groups.withColumns({"stay_minutes": F.col("seconds") / MINUTE, "share": share}).drop("seconds")
+
+
 def mobility_radius(dwell: DataFrame, sites: DataFrame) -> DataFrame:
     """Each subscriber's centre of activity and radius of gyration, both weighted by dwell time."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import HOUR, MINUTE, seconds_between
+from trailgauge.functions.clock import HOUR, MINUTE, seconds_between, time_bucket
 from trailgauge.functions.columns import most_by
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.operators.network.cells import cell_links, handovers
@@ -60,10 +60,10 @@ def true_stays(
     max_flicker: int = 5 * MINUTE,
     max_silence: int = MAX_SILENCE_SECONDS,
 ) -> DataFrame:
-    """Each subscriber's stays at a ``loc``, from the first signal there to the last.
+    """Each subscriber's stays at a ``loc``, from ``start_ts`` to ``end_ts``, with the last signal there at ``last_ts``.
 
-    A place that is left for another within ``min_stay`` seconds was only passed through. A silence of more than
-    ``max_silence`` seconds ends a stay. A cell that belongs to no place is a place of its own.
+    As in dwell time, a place is credited until the next signal, unless the phone is silent for over ``max_silence``
+    seconds. Less than ``min_stay`` seconds in a row are no stay. A cell that belongs to no place is a place of its own.
     """
     positions = materialize(positions.where((F.col("imsi") != "") & (F.col("cgi") != "")))
     placed = lookup(positions, materialize(cell_places(positions, sites)), ["cgi"], "left")
@@ -73,8 +73,11 @@ def true_stays(
     def merged(pieces: DataFrame) -> DataFrame:
         return materialize(collapse_runs(pieces, ["imsi"], "loc", max_gap=max_silence, sums=["signals", "flickers"]))
 
-    is_passing = F.coalesce(seconds_between("start_ts", "next_start_ts") < min_stay, F.lit(False))
-    return merged(merged(fold_flickers(runs, max_flicker)).where(~is_passing))
+    is_heard_again = seconds_between("end_ts", "next_start_ts") <= max_silence
+    until = F.when(is_heard_again, F.col("next_start_ts")).otherwise(F.col("end_ts"))
+    lasting = merged(fold_flickers(runs, max_flicker)).where(seconds_between("start_ts", until) >= min_stay)
+    ends = lasting.select("imsi", F.col("end_ts").alias("last_ts"), until.alias("end_ts"))
+    return merged(lasting).withColumnRenamed("end_ts", "last_ts").join(ends, ["imsi", "last_ts"])
 
 
 def place_dwell_time(stays: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
@@ -91,32 +94,48 @@ def place_dwell_time(stays: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> Data
     )
 
 
-def stays_and_trips(stays: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
+def stays_and_trips(stays: DataFrame, jumps: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
     """A time line of :func:`true_stays` and of the trips between them, told apart by ``kind``.
 
-    A trip leads from ``loc`` to a different ``next_loc`` within ``max_trip`` seconds. It is timed from the last signal
-    at the one to the first at the other, so its ``minutes`` are an upper bound, and those of a stay a lower bound.
+    A ``trip`` leads from ``loc`` to a different ``next_loc``. Its ``minutes`` are those in which the phone was seen on
+    the way, and its ``max_minutes``, which are ``max_trip`` seconds at most, run from the last signal at ``loc``. If
+    one of the ``jumps`` (``imsi`` and ``ts``) that nobody could make falls into that time, it is an ``impossible_trip``.
     """
     arrivals = stays.select("imsi", F.col("start_ts").alias("next_start_ts"), F.col("loc").alias("next_loc"))
-    trips = (
-        stays.join(arrivals, ["imsi", "next_start_ts"])
-        .select("imsi", F.col("end_ts").alias("start_ts"), F.col("next_start_ts").alias("end_ts"), "loc", "next_loc")
-        .where((F.col("loc") != F.col("next_loc")) & (seconds_between("start_ts", "end_ts") <= max_trip))
+    longest = seconds_between("last_ts", "next_start_ts")
+    changes = stays.join(arrivals, ["imsi", "next_start_ts"]).where("loc != next_loc").where(longest <= max_trip)
+    changes = materialize(changes)
+
+    hours = F.explode(F.sequence(time_bucket("last_ts", HOUR), time_bucket("next_start_ts", HOUR)))
+    met = changes.withColumn("hour", hours).join(jumps.withColumn("hour", time_bucket("ts", HOUR)), ["imsi", "hour"])
+    broken = met.where("ts > last_ts AND ts <= next_start_ts").select("imsi", "last_ts").distinct()
+    trips = changes.join(broken.withColumn("kind", F.lit("impossible_trip")), ["imsi", "last_ts"], "left").select(
+        "imsi",
+        F.coalesce("kind", F.lit("trip")).alias("kind"),
+        F.col("end_ts").alias("start_ts"),
+        F.col("next_start_ts").alias("end_ts"),
+        "loc",
+        "next_loc",
+        (longest / MINUTE).alias("max_minutes"),
     )
-    kind = F.when(F.col("next_loc").isNull(), "stay").otherwise("trip").alias("kind")
+    both = stays.withColumn("kind", F.lit("stay")).unionByName(trips, allowMissingColumns=True)
     minutes = (seconds_between("start_ts", "end_ts") / MINUTE).alias("minutes")
-    both = stays.unionByName(trips, allowMissingColumns=True).fillna(0, ["signals", "flickers"])
-    return both.select("imsi", kind, "start_ts", "end_ts", "loc", "next_loc", minutes, "signals", "flickers")
+    return both.fillna(0, ["signals", "flickers"]).select(
+        "imsi", "kind", "start_ts", "end_ts", "loc", "next_loc", minutes, "max_minutes", "signals", "flickers"
+    )
 
 
 def trip_flows(time_lines: DataFrame) -> DataFrame:
-    """From :func:`stays_and_trips`: the trips, their travellers and mean minutes per origin, destination and hour."""
+    """From :func:`stays_and_trips`: the possible trips and their travellers per origin, destination and hour.
+
+    ``mean_minutes`` is timed from the last signal at the origin.
+    """
     return (
         time_lines.where(F.col("kind") == "trip")
         .groupBy("loc", "next_loc", F.hour("end_ts").alias("arrival_hour"))
         .agg(
             F.count("*").alias("trips"),
             F.count_distinct("imsi").alias("subscribers"),
-            F.avg("minutes").alias("mean_minutes"),
+            F.avg("max_minutes").alias("mean_minutes"),
         )
     )

@@ -23,6 +23,8 @@ TILE_BITS = range(4, 32, 4)
 TILES_PER_BLOCK = 16
 # A needle is looked up by this many leading characters, or by one if it is shorter.
 NEEDLE_KEY_LENGTH = 4
+# The longest signature list that is made into an expression.
+MAX_SIGNATURES = 20_000
 
 
 def with_area(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -56,6 +58,25 @@ def traffic_by_area(log: DataFrame, blocks: DataFrame, rules: TrafficRules = DEF
     return total_figures(with_area(address_figures(flagged, []), blocks), ["area"])
 
 
+def _needles(agent_rules: DataFrame) -> DataFrame:
+    """Each usable ``needle`` in lower case, with its ``rule`` as a struct that sorts by precedence."""
+    is_last = F.col("precedence").isNull().alias("is_last")
+    rule = F.struct(is_last, "precedence", "rule_id", "agent_type", "agent_family")
+    return agent_rules.where(F.col("needle") != "").select(ascii_lower("needle").alias("needle"), rule.alias("rule"))
+
+
+def signature_rules(agent_rules: DataFrame) -> TrafficRules:
+    """Rules under which an agent is a robot if :func:`classify_agents` gives it that type. Keywords play no part.
+
+    Every report, load, merge and stream can take them. A list of more than ``MAX_SIGNATURES`` is a ``ValueError``.
+    """
+    winners = _needles(agent_rules).groupBy("needle").agg(F.min("rule").alias("rule"))
+    ranked = winners.orderBy("rule").limit(MAX_SIGNATURES + 1).collect()
+    if len(ranked) > MAX_SIGNATURES:
+        raise ValueError(f"a signature list may have at most {MAX_SIGNATURES} needles")
+    return TrafficRules(signatures=tuple((needle, rule.agent_type == "robot") for needle, rule in ranked))
+
+
 def classify_agents(agents: DataFrame, agent_rules: DataFrame) -> DataFrame:
     """``agent_type`` and ``agent_family`` of the first rule, by precedence, whose needle a ``user_agent`` contains.
 
@@ -63,13 +84,7 @@ def classify_agents(agents: DataFrame, agent_rules: DataFrame) -> DataFrame:
     """
     needle = F.col("needle")
     key_length = F.when(F.length(needle) < NEEDLE_KEY_LENGTH, 1).otherwise(NEEDLE_KEY_LENGTH)
-    is_last = F.col("precedence").isNull().alias("is_last")
-    rule = F.struct(is_last, "precedence", "rule_id", "agent_type", "agent_family")
-    needles = (
-        agent_rules.where(needle != "")
-        .select(ascii_lower(needle).alias("needle"), rule.alias("rule"))
-        .withColumn("piece", needle.substr(F.lit(1), key_length))
-    )
+    needles = _needles(agent_rules).withColumn("piece", needle.substr(F.lit(1), key_length))
     pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))")) for length in (1, NEEDLE_KEY_LENGTH)]
     probes = compute_once(agents, text=ascii_lower("user_agent")).withColumn("piece", F.explode(F.array_union(*pieces)))
     return (

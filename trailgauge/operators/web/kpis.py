@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import hour_start
-from trailgauge.functions.columns import sum_or_zero
+from trailgauge.functions.columns import compute_once, sum_or_zero
 from trailgauge.functions.text import referrer_host
 from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.operators.relational import totals_for_labels
@@ -94,6 +94,21 @@ def headline_reports(tallies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def audience_figures(log: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
+    """One row: ``page_views``, ``unique_ips`` and the ``robot_requests`` that both leave out.
+
+    Each client is judged once rather than at every request, which pays when the rule for robots is a long list.
+    """
+    would_count = F.count_if(~rules.is_excluded() & rules.is_successful())
+    clients = log.groupBy("ip", "user_agent").agg(F.count("*").alias("requests"), would_count.alias("views"))
+    is_robot = F.col("is_robot")
+    return compute_once(clients, is_robot=rules.is_robot()).agg(
+        sum_or_zero(F.when(~is_robot, F.col("views"))).alias("page_views"),
+        F.count_distinct(F.when(~is_robot, F.col("ip"))).alias("unique_ips"),
+        sum_or_zero(F.when(is_robot, F.col("requests"))).alias("robot_requests"),
+    )
+
+
 def referrer_breakdown(log: DataFrame) -> DataFrame:
     """Every raw referrer with its host and number of requests."""
     counted = log.groupBy("referrer").agg(F.count("*").alias("requests"))

@@ -1,6 +1,9 @@
 """The site and the reporting period that the ready-made queries assume unless told otherwise."""
 
 OWN_HOST = "www.velmuboard.example"
+# How the paths start that lead from browsing to posting.
+FUNNEL_STEPS = ("/board-", "/thread-", "/post.php")
+ERASED_SUBSCRIBERS = "001010000000000,001010000007919"
 
 DWELL_DATE = "2024-03-12"
 TIMEPOINTS = "09-17-24"

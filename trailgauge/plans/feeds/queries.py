@@ -7,12 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailgauge.jobs.erasure import erase_subscribers
+from trailgauge.jobs.network import load_signals
+from trailgauge.jobs.stores import DwellStore, MovementModelStore
 from trailgauge.operators import timeliness
 from trailgauge.operators.network import dwell, quality, subscribers
+from trailgauge.plans import defaults
 from trailgauge.sources.access_log import parse_requests
 from trailgauge.sources.datasets import DataFolder
-from trailgauge.sources.signals import parse_signals
+from trailgauge.sources.signals import SIGNAL_SCHEMA, parse_signals
 from trailgauge.sources.visits import normalize_visits
+from trailgauge.storage.tables import read_loaded
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +37,15 @@ def visit_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     main = subscribers.main_places(dwell.dwell_seconds(dwell.dedupe_signals(data.signals())), data.cell_sites())
     return quality.visit_agreement(normalize_visits(main.withColumnRenamed("time_text", "time")), data.visits())
+
+
+def subscriber_erasure(spark: SparkSession, data_dir: str, imsi: str = defaults.ERASED_SUBSCRIBERS) -> DataFrame:
+    """What erasing the subscribers in ``imsi`` (joined by commas) does to the four stores built from all lines."""
+    data = DataFolder(spark, data_dir)
+    signal_table = data.new_output("signals")
+    dwell_store = DwellStore(spark, data.new_output("dwell"))
+    model_store = MovementModelStore(spark, data.new_output("model"))
+    load_signals(data.signal_lines(), signal_table)
+    dwell_store.apply(1, read_loaded(spark, signal_table, SIGNAL_SCHEMA))
+    model_store.apply(1, data.visits())
+    return erase_subscribers(imsi.split(","), signal_table, dwell_store, model_store, data.new_output("report"))

@@ -46,9 +46,10 @@ def place_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.learn_embeddings(data.visits(), data.new_output("embeddings"))
 
 
-def similar_places(spark: SparkSession, data_dir: str, loc: str = "") -> DataFrame:
-    """The ten places whose vectors are closest to that of ``loc``, by default the busiest place."""
-    return embeddings.similar_places(place_embeddings(spark, data_dir), loc)
+def similar_places(spark: SparkSession, data_dir: str, loc: str = "", trained: str = "") -> DataFrame:
+    """The ten places closest to ``loc`` (default: the busiest), by the vectors stored in ``trained`` or new ones."""
+    vectors = jobs.read_result(spark, trained) if trained else place_embeddings(spark, data_dir)
+    return embeddings.similar_places(vectors, loc)
 
 
 def mobility_zones(spark: SparkSession, data_dir: str) -> DataFrame:

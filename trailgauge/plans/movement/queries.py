@@ -74,7 +74,7 @@ def transition_model_upsert(spark: SparkSession, data_dir: str, cut: str = defau
     store = MovementModelStore(spark, data.new_output("model"))
     for number, lines in enumerate(split_by_arrival(data.visit_lines(), [cut]), start=1):
         store.apply(number, parse_visits(lines))
-    return model.model_changes(store.table.read(version=1), store.table.read(version=2))
+    return model.model_changes(store.table.read(version=1), store.read(version=2))
 
 
 def next_locations_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from trailgauge.sources.datasets import DataFolder
 from trailgauge.sources.lines import split_by_arrival
 from trailgauge.sources.signals import RECORD_COLUMNS, SIGNAL_SCHEMA, parse_records, parse_signals, read_records
 from trailgauge.storage.reports import write_dwell
+from trailgauge.storage.scratch import materialize
 from trailgauge.storage.tables import read_loaded
 
 _INTERVAL_COLUMNS = ("imsi", "ts", "day", "slot", "cgi", "gap_seconds")
@@ -98,8 +99,7 @@ def active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_time_backfill(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
     """The rows that the backfill job writes for all dates."""
     data = DataFolder(spark, data_dir)
-    slots = TimeSlots(timepoints)
-    return jobs.backfill_dwell_time(data.signal_lines(), data.new_output("dwell"), slots, keep_rows=True)
+    return jobs.backfill_dwell_time(data.signal_lines(), data.new_output("dwell"), TimeSlots(timepoints))
 
 
 def dwell_time_upsert(
@@ -113,13 +113,13 @@ def dwell_time_upsert(
     store = DwellStore(spark, data.new_output("dwell"), TimeSlots(timepoints))
     for number, lines in enumerate(split_by_arrival(data.signal_lines(), [cut]), start=1):
         store.apply(number, parse_signals(lines, store.slots))
-    return dwell.dwell_changes(store.table.read(version=1), store.table.read(version=2))
+    return dwell.dwell_changes(store.read(version=1), store.read(version=2))
 
 
 def dwell_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the visit files that are exported from dwell time."""
     data = DataFolder(spark, data_dir)
-    return jobs.export_visits(data.signal_lines(), data.cell_sites(), data.new_output("visits"), keep_rows=True)
+    return jobs.export_visits(data.signal_lines(), data.cell_sites(), data.new_output("visits")).rows
 
 
 def signal_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +192,12 @@ def commute_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.commute_flows(home_work_cells(spark, data_dir), DataFolder(spark, data_dir).cell_sites())
 
 
+def place_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents, workers and visitors who spend time at each place, by the district that they live in."""
+    data = DataFolder(spark, data_dir)
+    return subscribers.place_catchment(_dwell(data), data.cell_sites())
+
+
 def mobility_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's centre of activity and range."""
     data = DataFolder(spark, data_dir)
@@ -199,9 +205,11 @@ def mobility_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trajectory_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subscriber's stays and trips, with the flicker between cells removed."""
+    """Each subscriber's stays and trips, with the flicker between cells removed and impossible trips marked."""
     data = DataFolder(spark, data_dir)
-    return trajectories.stays_and_trips(trajectories.true_stays(_positions(data), data.cell_sites()))
+    positions, sites = materialize(_positions(data)), data.cell_sites()
+    stays = trajectories.true_stays(positions, sites)
+    return trajectories.stays_and_trips(stays, identities.impossible_jumps(positions, sites))
 
 
 def denoised_dwell_time(spark: SparkSession, data_dir: str, timepoints: str = defaults.TIMEPOINTS) -> DataFrame:
@@ -212,7 +220,7 @@ def denoised_dwell_time(spark: SparkSession, data_dir: str, timepoints: str = de
 
 
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denoised trips between every two places, by hour of arrival."""
+    """The denoised, physically possible trips between every two places, by hour of arrival."""
     return trajectories.trip_flows(trajectory_denoising(spark, data_dir))
 
 

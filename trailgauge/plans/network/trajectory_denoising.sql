@@ -1,11 +1,17 @@
--- uses: true_stays
-SELECT imsi, kind, start_ts, end_ts, loc, next_loc, date_diff('second', start_ts, end_ts) / 60 AS minutes,
-       signals, flickers
-FROM (
-    SELECT imsi, 'stay' AS kind, start_ts, end_ts, loc, NULL AS next_loc, signals, flickers FROM true_stays
-    UNION ALL
-    SELECT imsi, 'trip', end_ts, lead(start_ts) OVER history AS arrival, loc, lead(loc) OVER history AS next_loc, 0, 0
+-- uses: true_stays, impossible_jumps
+WITH trips AS (
+    SELECT *, lead(start_ts) OVER history AS arrival, lead(loc) OVER history AS next_loc
     FROM true_stays
     WINDOW history AS (PARTITION BY imsi ORDER BY start_ts)
-    QUALIFY next_loc <> loc AND arrival - end_ts <= INTERVAL 3 HOUR
+    QUALIFY next_loc <> loc AND arrival - last_ts <= INTERVAL 3 HOUR
 )
+SELECT imsi, 'stay' AS kind, start_ts, end_ts, loc, NULL AS next_loc,
+       date_diff('second', start_ts, end_ts) / 60 AS minutes, NULL AS max_minutes, signals, flickers
+FROM true_stays
+UNION ALL
+SELECT imsi,
+       if(EXISTS (FROM impossible_jumps j WHERE j.imsi = t.imsi AND ts > last_ts AND ts <= arrival),
+          'impossible_trip', 'trip'),
+       end_ts, arrival, loc, next_loc,
+       date_diff('second', end_ts, arrival) / 60, date_diff('second', last_ts, arrival) / 60, 0, 0
+FROM trips t

@@ -29,15 +29,20 @@ WITH registered AS (
     WINDOW history AS (PARTITION BY imsi ORDER BY ts)
 ), folded AS (
     SELECT *, max(ts) FILTER (continues IS NOT TRUE) OVER (PARTITION BY imsi ORDER BY ts) AS run FROM corrected
-), passed AS (
-    SELECT imsi, run FROM folded WHERE ts = run
-    QUALIFY lead(run) OVER (PARTITION BY imsi ORDER BY run) - run < INTERVAL 10 MINUTE
+), lasting AS (
+    SELECT imsi, run,
+           if(lead(run) OVER history - max(ts) <= INTERVAL 1 HOUR, lead(run) OVER history, max(ts)) AS credited_until
+    FROM folded
+    GROUP BY imsi, run
+    WINDOW history AS (PARTITION BY imsi ORDER BY run)
+    QUALIFY credited_until - run >= INTERVAL 10 MINUTE
 ), staying AS (
-    SELECT imsi, ts, loc, is_flicker,
+    SELECT imsi, ts, loc, is_flicker, credited_until,
            loc = lag(loc) OVER history AND ts - lag(ts) OVER history <= INTERVAL 1 HOUR AS continues
-    FROM folded ANTI JOIN passed USING (imsi, run)
+    FROM folded JOIN lasting USING (imsi, run)
     WINDOW history AS (PARTITION BY imsi ORDER BY ts)
 )
-SELECT imsi, run AS start_ts, max(ts) AS end_ts, loc, count(*) AS signals, count(*) FILTER (is_flicker) AS flickers
+SELECT imsi, run AS start_ts, max(ts) AS last_ts, max(credited_until) AS end_ts, loc, count(*) AS signals,
+       count(*) FILTER (is_flicker) AS flickers
 FROM (SELECT *, max(ts) FILTER (continues IS NOT TRUE) OVER (PARTITION BY imsi ORDER BY ts) AS run FROM staying)
 GROUP BY imsi, run, loc

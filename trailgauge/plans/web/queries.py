@@ -59,6 +59,14 @@ def web_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), "value").toDF("report", "line")
 
 
+def signature_web_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, unique addresses and robot requests in the log files, with robots decided by the signature list."""
+    data = DataFolder(spark, data_dir)
+    rules = clients.signature_rules(data.agent_rules())
+    with data.borrowed_text_files("access_lines") as logs:
+        return jobs.run_audience_figures(spark, logs, data.new_output("report"), rules)
+
+
 def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per referring host, in order of host."""
     return kpis.referrer_report(kpis.referrer_counts(DataFolder(spark, data_dir).log(["request", "referrer"])))
@@ -120,7 +128,7 @@ def web_kpis_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[str] = de
     store = WebFigureStore(spark, data.new_output("daily_figures"))
     for number, lines in enumerate(split_by_arrival(data.access_lines(), cuts), start=1):
         store.apply(number, parse_requests(lines))
-    daily = store.table.read()
+    daily = store.read()
     return daily.select("day", "page_views", "unique_ips", "bytes_served", daily.last_delivery.cast("int"))
 
 
@@ -206,6 +214,11 @@ def time_on_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.time_on_page(DataFolder(spark, data_dir).requests())
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = defaults.FUNNEL_STEPS) -> DataFrame:
+    """How many of each day's visitors go from a board to a thread and on to posting within half an hour."""
+    return sessions.conversion_funnel(DataFolder(spark, data_dir).requests(), steps)
+
+
 def approx_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique addresses per day, per week and overall, answered from stored daily sketches."""
     data = DataFolder(spark, data_dir)

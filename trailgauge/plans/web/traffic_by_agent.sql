@@ -1,18 +1,9 @@
--- uses: log_entries
-WITH classified AS (
-    SELECT user_agent, agent_type, agent_family
-    FROM (SELECT DISTINCT user_agent FROM log_entries)
-    JOIN agent_rules ON needle <> '' AND contains(
-        translate(user_agent, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        translate(needle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-    )
-    QUALIFY row_number() OVER (PARTITION BY user_agent ORDER BY precedence NULLS LAST, rule_id) = 1
-)
+-- uses: log_entries, classified_agents
 SELECT coalesce(agent_type, '') AS agent_type,
        coalesce(agent_family, '') AS agent_family,
        count(*) AS requests,
        count(DISTINCT ip) AS ips,
        coalesce(sum(bytes), 0)::BIGINT AS bytes_served,
        count(*) FILTER (is_robot) AS keyword_robots
-FROM log_entries LEFT JOIN classified USING (user_agent)
+FROM log_entries LEFT JOIN classified_agents USING (user_agent)
 GROUP BY 1, 2

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.storage import files
-from trailgauge.storage.tables import replace_partitions
+from trailgauge.storage.tables import blank_partitions, partition_names, replace_partitions
+
+# Hidden from the readers of the visit files around it.
+VISIT_QUARANTINE = "_quarantine/rows"
 
 
 def _publish_lines(rows: DataFrame, line: Column, folder: str) -> None:
@@ -38,11 +43,24 @@ def write_dwell(dwell: DataFrame, folder: str) -> None:
     _publish_lines(dwell, _dwell_line(), folder)
 
 
-def write_dwell_by_day(dwell: DataFrame, folder: str) -> None:
-    """Write ``imsi|cgi|slot|minutes`` lines to one subfolder per day, replacing only the days in ``dwell``."""
+def write_dwell_by_day(dwell: DataFrame, folder: str, days: Iterable[str]) -> None:
+    """Write stored rows as ``imsi|cgi|slot|minutes`` lines to one subfolder per day, and keep the other days.
+
+    Those of the covered ``days`` (``day=2024-03-12``) that have no rows are left without lines.
+    """
     replace_partitions(dwell.select(_dwell_line(), "day"), folder, "day", file_format="text")
+    blank_partitions(dwell.sparkSession, folder, sorted(set(days) - set(partition_names(dwell, "day"))), "text")
+
 
+def write_visits(visits: DataFrame, folder: str) -> int:
+    """Write stored rows as ``imsi|time|loc`` lines, the input of the next-location job, to a new folder.
 
-def write_visits(visits: DataFrame, folder: str) -> None:
-    """Write ``imsi|time|loc`` lines, the input of the next-location job, to a new folder."""
-    _publish_lines(visits, F.concat_ws("|", "imsi", "time_text", "loc"), folder)
+    A row whose ``imsi`` holds a pipe could not be read back. Such rows go to the Parquet table ``VISIT_QUARANTINE``
+    within the folder, and their number is returned.
+    """
+    has_pipe = F.col("imsi").contains("|")
+    with files.publishing(visits.sparkSession, folder) as draft:
+        visits.where(~has_pipe).select(F.concat_ws("|", "imsi", "time_text", "loc")).write.text(draft)
+        unwritable = visits.where(has_pipe).withColumn("reason", F.lit("pipe_in_imsi"))
+        unwritable.write.parquet(f"{draft}/{VISIT_QUARANTINE}")
+    return unwritable.count()

@@ -1,16 +1,22 @@
-"""Partitioned tables that can be written again without harm."""
+"""Partitioned tables that can be written again without harm.
+
+Stored rows only ever go when Spark's writer replaces the partition that holds them. It replaces none without new
+content, so a Parquet partition that loses all of its rows holds one *blank* row of nulls, which readers skip.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trailgauge.storage import files
 
 LOADED = "loaded"
+LOAD_PARTITIONS = ("outcome", "day", "delivery")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def column_names(schema: str) -> list[str]:
@@ -31,6 +37,53 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: s
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
+def blank_partitions(spark: SparkSession, path: str, partitions: Sequence[str], file_format: str = "parquet") -> None:
+    """Replace the named partitions (``day=2024-03-12``) of a Parquet table by blank rows, or of a text by no lines."""
+    if not partitions:
+        return
+    columns = [step.partition("=")[0] for step in partitions[0].split("/")]
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(partitions))).alias("name"))
+    values = names.select(*[F.str_to_map("name", F.lit("/"), F.lit("="))[column].alias(column) for column in columns])
+    if file_format == "text":
+        # Unlike the text writer, that for CSV writes no line for a lone null.
+        writer = values.withColumn("line", F.lit(None).cast("string")).write.partitionBy(*columns)
+        writer.options(partitionOverwriteMode="dynamic", extension="txt").mode("overwrite").csv(path)
+    else:
+        fields = spark.read.parquet(f"{path}/{partitions[0]}").schema
+        replace_partitions(values.withColumns({f.name: F.lit(None).cast(f.dataType) for f in fields}), path, *columns)
+
+
+def erase_rows(spark: SparkSession, path: str, columns: Sequence[str], is_erased: Column) -> None:
+    """Rewrite without them those partitions of a Parquet table, divided by ``columns``, that hold rows to be erased.
+
+    Replacing a partition is not atomic, so the rows that stay are put into a journal first. If a run is stopped, the
+    next one begins by completing it from there. Nothing else may write to the table in between.
+    """
+    journal, pending = f"{path}/_erasure", "state=pending"
+
+    def complete() -> None:
+        kept = spark.read.parquet(f"{journal}/{pending}").dropna("all")
+        if not kept.isEmpty():
+            replace_partitions(kept, path, *columns)
+            blank_partitions(spark, journal, [pending])
+
+    if files.exists(spark, f"{journal}/{pending}"):
+        complete()
+    if not files.last_name(spark, f"{path}/{columns[0]}=*"):
+        return
+    data_fields = [field for field in spark.read.parquet(path).schema if field.name not in columns]
+    schema = StructType([*data_fields, *[StructField(column, StringType()) for column in columns]]).toDDL()
+    steps = [F.concat(F.lit(f"{column}="), F.coalesce(column, F.lit(_NULL_PARTITION))) for column in columns]
+    hits = spark.read.schema(schema).parquet(path).where(is_erased).select(F.concat_ws("/", *steps)).distinct()
+    if touched := [name for (name,) in hits.collect()]:
+        rows = read_partitions(spark, path, schema, touched)
+        kept = rows.where(~F.coalesce(is_erased, F.lit(False)))
+        blanks = rows.select(*columns).distinct().subtract(kept.select(*columns).distinct())
+        entries = kept.unionByName(blanks, allowMissingColumns=True).withColumn("state", F.lit("pending"))
+        replace_partitions(entries, journal, "state")
+        complete()
+
+
 def read_partitions(spark: SparkSession, path: str, schema: str, partitions: Iterable[str]) -> DataFrame:
     """Read the named subfolders (``day=2024-03-12``) of a table without listing the rest of it."""
     folders = [f"{path}/{partition}" for partition in partitions]
@@ -61,20 +114,25 @@ def with_outcome(checked: DataFrame, schema: str) -> DataFrame:
 
 
 def load_delivery(rows: DataFrame, path: str, delivery: int) -> None:
-    """Store rows laid out by :func:`with_outcome`. Loading a delivery again replaces its own rows and no others."""
-    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), path, "outcome", "day", "delivery")
+    """Store rows laid out by :func:`with_outcome`. Loading a delivery again replaces all its rows and no others."""
+    spark, own_files = rows.sparkSession, f"{path}/outcome=*/day=*/delivery={delivery}/part-*"
+    before = set(files.matching(spark, own_files))
+    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), path, *LOAD_PARTITIONS)
+    outdated = before and before.intersection(files.matching(spark, own_files))
+    blank_partitions(spark, path, sorted({"/".join(file.split("/")[-4:-1]) for file in outdated}))
 
 
 def read_loaded(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The loaded records of a table laid out by :func:`with_outcome`."""
-    table = spark.read.schema(f"{schema}, outcome string").parquet(path)
+    table = spark.read.schema(f"{schema}, file_name string, outcome string").parquet(path).dropna(subset="file_name")
     return table.where(F.col("outcome") == LOADED).select(column_names(schema))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The rejected lines of a table laid out by :func:`with_outcome`: ``file_name``, ``line`` and ``reason``."""
     table = spark.read.schema("file_name string, line string, outcome string, day date").parquet(path)
-    return table.where(F.col("outcome") != LOADED).select("file_name", "line", F.col("outcome").alias("reason"))
+    rejected = table.where(F.col("outcome") != LOADED).dropna(subset="file_name")
+    return rejected.select("file_name", "line", F.col("outcome").alias("reason"))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,41 +1,50 @@
-"""A Parquet table that can be merged into safely."""
+"""A Parquet table that can be merged into safely, at a cost that follows the size of the change."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.storage import files
-from trailgauge.storage.scratch import cached
-from trailgauge.storage.tables import column_names, partition_names, read_partitions, replace_partitions
+from trailgauge.storage.tables import blank_partitions, column_names, erase_rows, read_partitions, replace_partitions
+
+# This many segments of one level are compacted into one of the next, so a row is rewritten only a few times.
+COMPACTION_FAN_IN = 8
+
+# For each partition, the names of its segments from old to new. A name starts with the segment's level.
+Segments = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Stands in for ``MERGE INTO`` on plain Parquet.
 
-    A merge writes new copies of the partitions it touches to ``<partition>/version=N`` and then one small note that
-    says which copy of each partition is current. Until the note exists readers see the table as it was, so a stopped
-    merge loses nothing, and a version that has its note is never applied twice. One writer at a time is assumed.
+    A merge writes only its changes, as new *segments*, and then one small note that lists the current segments. Until
+    the note exists readers see the table as it was, so a stopped merge loses nothing, and a version that has its note
+    is never applied twice. One writer at a time is assumed.
 
-    The table is partitioned by ``day``, or by a hash of ``bucket_by`` if that is given. ``settings`` describes the
-    parameters that its rows were computed with, so that a merge with other parameters can be refused.
+    ``merge`` gives a SQL aggregate, such as ``sum(hits)``, for each column that is not part of the key. Readers combine
+    the segments with them, and keep the rows that are ``present``; so adding a row's negative deletes it. A table with
+    a ``day`` is partitioned by it. ``settings`` describes the parameters that its rows were computed with, so that a
+    merge with other parameters can be refused.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    bucket_by: str | None = None
-    buckets: int = 8
+    merge: Mapping[str, str]
+    present: str = "true"
     settings: str = ""
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the layout that its latest note records."""
-        note = cls(spark, path, schema="")._note()
+        note = cls(spark, path, "", {})._note()
         if not note:
             raise ValueError(f"{path} is not a versioned table")
         return cls(spark, path, **note["layout"])
@@ -46,73 +55,126 @@ class VersionedTable:
 
     def is_applied(self, version: int) -> bool:
         """Whether ``version`` is already in the table. Raises ``ValueError`` if it is not and cannot be added."""
-        layout = self._note().get("layout", self._layout)
-        if layout != self._layout:
-            raise ValueError(f"{self.path} was built with {layout}, not with {self._layout}")
-        committed = self.versions()
-        if any(version in versions for versions in committed):
+        note = self._note()
+        if note.get("layout", self._layout) != self._layout:
+            raise ValueError(f"{self.path} was built with {note['layout']}, not with {self._layout}")
+        if any(first <= version <= last for first, last in note.get("versions", [])):
             return True
-        latest = committed[-1][-1] if committed else -1
+        if note.get("unfinished"):
+            raise ValueError(f"the {note['unfinished']} of {self.path} was stopped and must be run again first")
+        latest = note["versions"][-1][1] if note else -1
         if version <= latest:
             raise ValueError(f"a new delivery to {self.path} needs a greater number than {latest}")
         return False
 
-    def partitions(self, version: int | None = None) -> dict[str, int]:
-        """For each partition, the version that last wrote it, as of ``version`` (default: the latest).
-
-        Older copies of a partition serve only to read earlier versions. Nothing here removes them.
-        """
+    def partitions(self, version: int | None = None) -> Segments:
+        """The segments as of ``version`` (default: the latest)."""
+        if version is not None and version < self._note().get("restated", version):
+            raise ValueError(f"version {version} of {self.path} has been erased")
         return self._note(version).get("partitions", {})
 
-    def read(self, version: int | None = None, only: Sequence[str] | None = None) -> DataFrame:
-        """The rows as of ``version`` (default: the latest), from all partitions or ``only`` the named ones."""
-        current = self.partitions(version)
-        folders = [f"{name}/version={copy}" for name, copy in current.items() if only is None or name in only]
-        return read_partitions(self.spark, self.path, self.schema, folders).select(column_names(self.schema))
-
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` falls into."""
-        return partition_names(self._with_partition(rows), self._partition_column)
-
-    def commit(self, version: int, rows: DataFrame, touched: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of the ``touched`` partitions; one that gets no row disappears."""
-        before = self._note()
-        current = {name: copy for name, copy in before.get("partitions", {}).items() if name not in touched}
-        if touched:
-            stamped = self._with_partition(rows).withColumn("version", F.lit(version))
-            replace_partitions(stamped, self.path, self._partition_column, "version")
-            written = files.folders_holding(self.spark, self.path, f"version={version}")
-            current.update({name: version for name in written if name in touched})
-        ranges = before.get("versions", [])
+    def read(
+        self, version: int | None = None, only: Sequence[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows as of ``version`` (default: the latest).
+
+        ``only`` names the partitions to read, and ``matching`` holds the wanted values of some key columns.
+        """
+        segments = {name: held for name, held in self.partitions(version).items() if only is None or name in only}
+        rows = self._rows(segments)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return self._merged(rows) if any(len(held) > 1 for held in segments.values()) else rows
+
+    def commit(self, version: int, changes: DataFrame) -> None:
+        """Merge ``changes`` into the table as ``version``, unless that has been done before."""
+        if self.is_applied(version):
+            # A stream's state only advances if its batch is read.
+            changes.write.format("noop").mode("append").save()
+            return
+        note = self._note()
+        segments = self._append(note.get("partitions", {}), changes, level=0)
+        for level in count():
+            tiers = {name: [held for held in names if held.startswith(f"{level}-")] for name, names in segments.items()}
+            full = {name: tier for name, tier in tiers.items() if len(tier) >= COMPACTION_FAN_IN}
+            if not full:
+                break
+            rest = {name: [held for held in segments[name] if held not in tier] for name, tier in full.items()}
+            segments = self._append(segments | rest, self._rows(full), level + 1)
+        ranges = note.get("versions", [])
         first = ranges.pop()[0] if ranges and ranges[-1][1] == version - 1 else version
-        note = {"layout": self._layout, "versions": [*ranges, [first, version]], "partitions": current}
-        files.write_json(self.spark, self._note_path(version), note)
-
-    def upsert(self, version: int, changes: DataFrame, keys: list[str]) -> None:
-        """Insert ``changes`` in place of all stored rows with the same ``keys``."""
-        with cached(changes):
-            # Evaluated even for a known version, because a stream's state only advances if its batch is read.
-            touched = self.touched_by(changes)
-            if not self.is_applied(version):
-                kept = self.read(only=touched).join(changes, keys, "left_anti")
-                self.commit(version, kept.unionByName(changes), touched)
+        self._publish(note | {"layout": self._layout, "versions": [*ranges, [first, version]], "partitions": segments})
+
+    def superseded(self) -> list[str]:
+        """The subfolders that only serve to read earlier versions. Nothing here removes them, but anyone may."""
+        stored = {"/".join(path.split("/")[-2:]) for path in files.matching(self.spark, f"{self.path}/*/segment=*")}
+        return sorted(stored - set(_folders(self.partitions())))
+
+    def erase(self, is_erased: Column) -> None:
+        """Take the rows that meet a condition on their key out of all versions."""
+        erase_rows(self.spark, self.path, [self._partition_column, "segment"], is_erased)
+
+    def restate(self, changes: DataFrame, task: str) -> None:
+        """Rewrite the latest version with ``changes``, and give up the earlier ones.
+
+        The table then waits for ``task``: doing this again has no effect and merges are refused until :meth:`finish`.
+        """
+        note = self._note()
+        if note.get("unfinished") not in (None, task):
+            raise ValueError(f"the {note['unfinished']} of {self.path} was stopped and must be run again first")
+        if not note.get("unfinished"):
+            segments = self._append({}, self._rows(note["partitions"]).unionByName(changes), level=1)
+            self._publish(note | {"partitions": segments, "restated": note["versions"][-1][1], "unfinished": task})
+
+    def is_waiting(self) -> bool:
+        return bool(self._note().get("unfinished"))
+
+    def finish(self) -> None:
+        """End the task of :meth:`restate`, leaving no rows from before it."""
+        blank_partitions(self.spark, self.path, self.superseded())
+        self._publish(self._note() | {"unfinished": None})
+
+    def _rows(self, segments: Segments) -> DataFrame:
+        rows = read_partitions(self.spark, self.path, self.schema, _folders(segments))
+        return rows.select(column_names(self.schema)).dropna("all", subset=list(self.merge))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        columns = column_names(self.schema)
+        by_key = rows.groupBy(*[name for name in columns if name not in self.merge])
+        merged = by_key.agg(*[F.expr(aggregate).alias(name) for name, aggregate in self.merge.items()])
+        return merged.where(self.present).select(columns)
+
+    def _append(self, segments: Segments, rows: DataFrame, level: int) -> Segments:
+        segment = f"{level}-{uuid.uuid4().hex}"
+        place = {"segment": F.lit(segment)} | ({} if self._partition_column == "day" else {"part": F.lit("all")})
+        replace_partitions(self._merged(rows).withColumns(place), self.path, self._partition_column, "segment")
+        written = files.folders_holding(self.spark, self.path, f"segment={segment}")
+        return segments | {name: [*segments.get(name, []), segment] for name in written}
 
     def _note(self, version: int | None = None) -> dict:
-        if version is None:
-            latest = files.last_name(self.spark, f"{self.path}/_versions/[0-9]*")
-            return self._note(int(latest)) if latest else {}
-        return files.read_json(self.spark, self._note_path(version))
+        name = files.last_name(self.spark, f"{self.path}/_versions/{'[0-9]' if version is None else f'{version:019}'}*")
+        if not name and version is not None:
+            raise ValueError(f"{self.path} has no version {version}")
+        return files.read_json(self.spark, f"{self.path}/_versions/{name}") if name else {}
 
-    def _note_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:019}"
+    def _publish(self, note: dict) -> None:
+        number = note.get("number", 0) + 1
+        name = f"{note['versions'][-1][1]:019}-{number:012}"
+        files.write_json(self.spark, f"{self.path}/_versions/{name}", note | {"number": number})
 
     @property
     def _layout(self) -> dict:
-        return {"schema": self.schema, "bucket_by": self.bucket_by, "buckets": self.buckets, "settings": self.settings}
+        return {"schema": self.schema, "merge": dict(self.merge), "present": self.present, "settings": self.settings}
 
     @property
     def _partition_column(self) -> str:
-        return "bucket" if self.bucket_by else "day"
+        return "day" if "day" in column_names(self.schema) else "part"
+
+
+def sums(*columns: str) -> dict[str, str]:
+    """The ``merge`` of columns that add up."""
+    return {name: f"sum({name})" for name in columns}
+
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.bucket_by), self.buckets)) if self.bucket_by else rows
+def _folders(segments: Segments) -> list[str]:
+    return [f"{partition}/segment={segment}" for partition, held in segments.items() for segment in held]

@@ -4,5 +4,6 @@ A job takes a stream of lines and a folder for its tables and checkpoint, and re
 chooses the trigger and starts it; starting it again on the same folder resumes where it stopped.
 
 Whether a line is on time depends on its own ``arrived_at`` and never on a watermark, so results do not depend on where
-the batches are cut. Tables are current after every batch: nothing waits in state for a window to close.
+the batches are cut, and no line is dropped without a trace. Tables are current after every batch: nothing waits in
+state for a window to close.
 """

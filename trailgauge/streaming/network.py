@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,7 @@ from trailgauge.functions.clock import (
     arrival_fault,
     epoch_seconds,
     from_epoch_seconds,
+    hour_start,
     is_future_dated,
 )
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
@@ -20,7 +21,7 @@ from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signa
 from trailgauge.storage import files
 from trailgauge.storage.scratch import cached
 from trailgauge.storage.tables import empty_table, load_delivery, read_loaded, replace_partitions, with_outcome
-from trailgauge.storage.versioned import VersionedTable
+from trailgauge.storage.versioned import VersionedTable, sums
 from trailgauge.streaming.runner import checkpointed
 
 
@@ -28,42 +29,39 @@ def _check_arrivals(lines: DataFrame, slots: TimeSlots, max_delay: int) -> DataF
     return check_signals(lines, slots).withColumn("fault", F.coalesce("fault", arrival_fault(max_delay)))
 
 
-def _with_watermark(signals: DataFrame, max_delay: int) -> DataFrame:
-    """Add ``event_time`` to on-time signals, with a watermark that none is behind if they come in order of arrival."""
-    timed = signals.withColumn("event_time", F.timestamp_seconds(epoch_seconds("ts")))
-    return timed.withWatermark("event_time", f"{max_delay + 1} seconds")
-
-
-def _network_time(event_time: str) -> Column:
-    return from_epoch_seconds(F.unix_seconds(event_time))
-
-
 def load_signals(
     lines: DataFrame, folder: str, slots: TimeSlots = DEFAULT_SLOTS, max_delay: int = MAX_DELAY_SECONDS
 ) -> DataStreamWriter:
     """Append each on-time record once to the table ``signals``, by day, and every other line to its quarantine.
 
-    A record is remembered until no copy of it can be on time any more. Lines must come in order of arrival; then no
-    on-time record is ever behind the watermark. The state is an aggregation, because ``dropDuplicates`` on a stream
-    does not combine copies before its shuffle, and one record repeated without end would swamp a single task.
+    A record is remembered until no copy of it can be on time any more. If lines come in order of arrival, no on-time
+    record is ever behind that watermark. One that is, because its file was seen late, might be a copy and is
+    quarantined as ``out_of_order``. The state is an aggregation, because ``dropDuplicates`` on a stream does not
+    combine copies before its shuffle, and one record repeated without end would swamp a single task.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        load_delivery(batch, f"{folder}/signals", batch_id)
+        with cached(batch):
+            # The aggregation answers for every record that it accepts, so it has dropped all that are earlier.
+            (horizon,) = batch.where("is_new IS NOT NULL").agg(F.min(epoch_seconds("ts"))).first()
+            was_dropped = F.lit(True) if horizon is None else epoch_seconds("ts") < horizon
+            judged = batch.withColumn("fault", F.coalesce("fault", F.when(was_dropped, "out_of_order")))
+            stored = with_outcome(judged.where("is_new OR fault IS NOT NULL"), SIGNAL_SCHEMA)
+            load_delivery(stored, f"{folder}/signals", batch_id)
 
     checked = _check_arrivals(lines, slots, max_delay)
-    first_copies = (
-        _with_watermark(checked.where("fault IS NULL"), max_delay)
+    records = (
+        checked.where("fault IS NULL")
+        .withColumn("event_time", F.timestamp_seconds(epoch_seconds("ts")))
+        .withWatermark("event_time", f"{max_delay + 1} seconds")
         # Within a stream the current time is that of the batch, and stays the same when the batch is run again.
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("event_time", "feed", "imsi", "imei", "cgi", "url")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .withColumn("ts", _network_time("event_time"))
+        .withColumn("ts", from_epoch_seconds(F.unix_seconds("event_time")))
     )
-    rejected = checked.where("fault IS NOT NULL")
-    both = with_day_and_slot(first_copies, slots).unionByName(rejected, allowMissingColumns=True)
-    return checkpointed(with_outcome(both, SIGNAL_SCHEMA), folder).outputMode("update").foreachBatch(append)
+    both = with_day_and_slot(records, slots).unionByName(checked, allowMissingColumns=True)
+    return checkpointed(both, folder).outputMode("update").foreachBatch(append)
 
 
 def read_loaded_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +86,13 @@ def dwell_time(
 
 
 def read_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
-    return in_minutes(DwellStore(spark, folder).table.read())
+    return in_minutes(DwellStore(spark, folder).read())
 
 
 def _last_cell_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "imsi string, cgi string, first_ts timestamp_ntz, last_ts timestamp_ntz"
-    return VersionedTable(spark, f"{folder}/last_cells", schema, bucket_by="imsi")
+    merge = {"cgi": "max(struct(last_ts, cgi)).cgi", "first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
+    return VersionedTable(spark, f"{folder}/last_cells", schema, merge)
 
 
 def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
@@ -103,7 +102,7 @@ def last_cells(lines: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _last_cell_table(lines.sparkSession, folder).upsert(batch_id, changed, ["imsi"])
+        _last_cell_table(lines.sparkSession, folder).commit(batch_id, changed)
 
     usable = parse_signals(lines).where((F.col("imsi") != "") & (F.col("cgi") != "") & ~is_future_dated())
     latest = F.max(F.struct("ts", "cgi"))
@@ -119,26 +118,23 @@ def read_last_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cell_load_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "cgi string, hour_start timestamp_ntz, updates bigint, accesses bigint, day date"
-    return VersionedTable(spark, f"{folder}/cell_load", schema)
+    return VersionedTable(spark, f"{folder}/cell_load", schema, sums("updates", "accesses"))
 
 
 def cell_load(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS) -> DataStreamWriter:
     """Keep the position ``updates`` and internet ``accesses`` per cell and hour current, from on-time signals.
 
-    Lines must come in order of arrival. An hour leaves the state once no signal for it can be on time any more, so
-    the state grows with the cells and not with the traffic.
+    Each batch's counts are added to the table, so there is no state and files may be seen in any order.
     """
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        _cell_load_table(lines.sparkSession, folder).upsert(batch_id, changed, ["cgi", "hour_start"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        load = batch.groupBy("cgi", hour_start("ts").alias("hour_start"), "day").agg(
+            F.count_if(F.col("feed") == "POS").alias("updates"), F.count_if(F.col("feed") == "NET").alias("accesses")
+        )
+        _cell_load_table(batch.sparkSession, folder).commit(batch_id, load)
 
-    on_time = _with_watermark(parse_signals(lines).where(arrival_fault(max_delay).isNull()), max_delay)
-    hours = on_time.groupBy(F.window("event_time", "1 hour"), "cgi").agg(
-        F.count_if(F.col("feed") == "POS").alias("updates"), F.count_if(F.col("feed") == "NET").alias("accesses")
-    )
-    start = _network_time("window.start")
-    load = hours.withColumns({"hour_start": start, "day": start.cast("date")}).drop("window")
-    return checkpointed(load, folder).outputMode("update").foreachBatch(upsert)
+    on_time = parse_signals(lines).where(arrival_fault(max_delay).isNull())
+    return checkpointed(on_time.select("feed", "cgi", "ts", "day"), folder).foreachBatch(add)
 
 
 def read_cell_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailgauge.functions.clock import MAX_DELAY_SECONDS, arrival_fault
+from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.jobs.stores import WebFigureStore, WebSessionStore
 from trailgauge.operators.web import kpis
 from trailgauge.sources.access_log import check_requests, parse_log, parse_requests
@@ -16,7 +17,9 @@ from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
 
-def hourly_figures(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS) -> DataStreamWriter:
+def hourly_figures(
+    lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS, rules: TrafficRules = DEFAULT_RULES
+) -> DataStreamWriter:
     """Keep the hourly web figures current. Unusable lines and those not on time go to ``set_aside``, with a reason."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -24,28 +27,30 @@ def hourly_figures(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SEC
             unused = batch.where("reason IS NOT NULL")
             aside = unused.select("file_name", "line", "reason", F.lit(batch_id).alias("batch"))
             replace_partitions(aside, f"{folder}/set_aside", "batch")
-            WebFigureStore(batch.sparkSession, folder, hourly=True).apply(batch_id, batch.where("reason IS NULL"))
+            store = WebFigureStore(batch.sparkSession, folder, hourly=True, rules=rules)
+            store.apply(batch_id, batch.where("reason IS NULL"))
 
-    checked = check_requests(lines).withColumn("reason", F.coalesce("fault", arrival_fault(max_delay)))
+    checked = check_requests(lines, rules).withColumn("reason", F.coalesce("fault", arrival_fault(max_delay)))
     evidence = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_name", "line")]
     needed = checked.select("ip", "ts", "day", "bytes", "is_robot", "is_page_view", "reason", *evidence)
     return checkpointed(needed, folder).foreachBatch(merge)
 
 
 def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
-    return WebFigureStore(spark, folder, hourly=True).table.read().select("hour_start", *kpis.FIGURES)
+    return WebFigureStore(spark, folder, hourly=True).read().select("hour_start", *kpis.FIGURES)
 
 
 def _referrer_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "referrer_host string, hits bigint, first_arrived_at timestamp_ntz, last_arrived_at timestamp_ntz"
-    return VersionedTable(spark, f"{folder}/referrers", schema, bucket_by="referrer_host")
+    merge = {"hits": "max(hits)", "first_arrived_at": "min(first_arrived_at)", "last_arrived_at": "max(last_arrived_at)"}
+    return VersionedTable(spark, f"{folder}/referrers", schema, merge)
 
 
 def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep hits and first and last arrival per referring host current. The state is one row per host."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _referrer_table(lines.sparkSession, folder).upsert(batch_id, changed, ["referrer_host"])
+        _referrer_table(lines.sparkSession, folder).commit(batch_id, changed)
 
     attributed = kpis.with_referrer_host(kpis.exclude_requests(parse_log(lines, ["request", "referrer"])))
     hosts = attributed.groupBy("referrer_host").agg(
@@ -60,7 +65,9 @@ def read_referrer_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _referrer_table(spark, folder).read()
 
 
-def visitor_sessions(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS) -> DataStreamWriter:
+def visitor_sessions(
+    lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_SECONDS, rules: TrafficRules = DEFAULT_RULES
+) -> DataStreamWriter:
     """Keep the sessions of on-time page views current.
 
     ``session_window`` would hold each session back until the watermark had passed it, two days later, and would send
@@ -68,11 +75,11 @@ def visitor_sessions(lines: DataFrame, folder: str, max_delay: int = MAX_DELAY_S
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        WebSessionStore(batch.sparkSession, folder).apply(batch_id, batch)
+        WebSessionStore(batch.sparkSession, folder, rules=rules).apply(batch_id, batch)
 
-    on_time = parse_requests(lines).where(arrival_fault(max_delay).isNull())
+    on_time = parse_requests(lines, rules).where(arrival_fault(max_delay).isNull())
     return checkpointed(on_time.select("ip", "user_agent", "ts", "is_page_view"), folder).foreachBatch(merge)
 
 
 def read_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return WebSessionStore(spark, folder).table.read().drop("day")
+    return WebSessionStore(spark, folder).read().drop("day")
