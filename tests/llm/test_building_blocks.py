@@ -67,12 +67,15 @@ def test_a_crowded_bucket_is_cut_into_small_tiles_without_losing_a_pair(spark, t
 
     members = buckets.shared_buckets(spark.range(300), assign)
     assert sorted(node for _, node, _ in rows_of(members)) == list(range(120))
-    tiles = defaultdict(list)
-    for tile, node in rows_of(buckets.tiles(members, block_weight=10)):
+    tiles, roots = defaultdict(list), frame(spark, [(node, 30) for node in range(31, 100)], LINK_SCHEMA)
+    for tile, node in rows_of(buckets.crossing_tiles(members, roots, block_weight=10)):
         tiles[tile].append(node)
     assert max(map(len, tiles.values())) < 40
     met = {pair for nodes in tiles.values() for pair in combinations(sorted(nodes), 2)}
-    assert met == {*combinations(range(100), 2), *[(node, node + 1) for node in range(100, 120, 2)]}
+    assert met >= {(a, b) for a, b in combinations(range(100), 2) if a < 30} | {(n, n + 1) for n in range(100, 120, 2)}
+
+    united = frame(spark, [(node, 0) for node in range(1, 120)], LINK_SCHEMA)
+    assert_rows(buckets.crossing_tiles(members, united, block_weight=10), [])
 
 
 def test_one_group_with_all_rows_is_numbered_by_many_tasks(spark, configure):

@@ -25,7 +25,6 @@ from trailgauge.llm.support.documents import DOCUMENT_KEY, document_key, keyed
 from trailgauge.llm.support.steps import save_step, temporary_step
 from trailgauge.llm.support.tasks import slices
 from trailgauge.llm.support.text import character_shingles
-from trailgauge.llm.support.union_find import find_roots
 from trailgauge.operators.relational import lookup
 
 _WHITE_SPACE = " \t\r\v\f"
@@ -109,8 +108,8 @@ def repeated_lines(docs: DataFrame, matcher: LineMatcher = LineMatcher()) -> Dat
     distinct = occurrences.select("line").distinct()
     with temporary_step(distinct.select(F.monotonically_increasing_id().alias("node"), _digest(), "line")) as lines:
         texts = lines.select("node", "line")
-        tiles = buckets.tiles(buckets.shared_buckets(texts, matcher.assign), matcher.block_bytes)
-        roots = find_roots(buckets.link_tiles(tiles.join(texts, "node"), matcher.compare))
+        candidates = buckets.shared_buckets(texts, matcher.assign)
+        roots = buckets.link_buckets(candidates, matcher.compare, matcher.block_bytes, details=texts)
         components = lines.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
         places = occurrences.select(_digest(), F.struct(*DOCUMENT_KEY, "position").alias("place"))
         placed = save_step(lookup(places, components, ["digest"]).drop("digest"))

@@ -23,7 +23,6 @@ from trailgauge.llm.support.arrays import owners_of, positions_in, starts_of
 from trailgauge.llm.support.documents import DOCUMENT_KEY, doc_id, document_key, keyed, utf8_text
 from trailgauge.llm.support.steps import save_step
 from trailgauge.llm.support.tasks import Columns, map_slices
-from trailgauge.llm.support.union_find import find_roots
 from trailgauge.operators.relational import lookup
 
 HASH_SEED = 42
@@ -80,7 +79,7 @@ def group_fingerprints(
             gap += 1
 
     members = buckets.shared_buckets(save_step(fingerprints.select("fingerprint").distinct()), assign_anchors)
-    roots = find_roots(buckets.link_tiles(buckets.tiles(members, block_size), compare))
+    roots = buckets.link_buckets(members, compare, block_size)
     rooted = lookup(fingerprints, roots.toDF("fingerprint", "group"), ["fingerprint"], "left")
     return rooted.withColumn("group", F.coalesce("group", "fingerprint"))
 

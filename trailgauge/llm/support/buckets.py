@@ -10,13 +10,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgauge.llm.support.arrays import positions_in_runs, run_bounds
 from trailgauge.llm.support.steps import save_step
 from trailgauge.llm.support.tasks import Batches, Columns, map_tasks
-from trailgauge.llm.support.union_find import LINK_SCHEMA, spanning_links
+from trailgauge.llm.support.union_find import LINK_SCHEMA, find_roots, spanning_links
 from trailgauge.operators.relational import lookup
 
 # Given a batch of nodes: the bucket, the node and the weight of every membership.
@@ -55,27 +55,61 @@ def shared_buckets(nodes: DataFrame, assign: Assign) -> DataFrame:
     return save_step(map_tasks(routed.sortWithinPartitions("bucket"), drop_loners, schema))
 
 
-def tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """``tile`` and ``node``, such that any two nodes that share a bucket share a tile.
+def link_buckets(
+    members: DataFrame, compare: Compare, block_weight: int, details: DataFrame | None = None
+) -> DataFrame:
+    """The components, as ``LINK_SCHEMA``, of all the links that ``compare`` finds between nodes that share a bucket.
 
-    Of buckets with the same members only one is used. A bucket is hashed into blocks of about ``block_weight``, and
-    every two of its blocks form a tile, so a crowd is spread over tasks and none of its links is lost.
+    ``details`` has any further columns that ``compare`` needs of a ``node``. A crowded bucket is first hashed into
+    blocks of about ``block_weight`` that are compared on their own. That is linear work, and as every bucket deals its
+    blocks differently, it unites a crowd of near copies. Only the nodes left outside then meet all the other blocks.
     """
+
+    def links(tiles: DataFrame) -> DataFrame:
+        return _link_tiles(tiles if details is None else tiles.join(details.hint("merge"), "node"), compare)
+
+    sized = save_step(_distinct_buckets(members, block_weight))
+    roots = find_roots(links(sized.select(F.xxhash64("bucket", _block("blocks")).alias("tile"), "node")))
+    crowds = sized.where("blocks > 1")
+    return roots if crowds.isEmpty() else find_roots(roots.union(links(crossing_tiles(crowds, roots, block_weight))))
+
+
+def crossing_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
+    """``tile`` and ``node``, such that any two nodes of a bucket share a tile unless both are in its main component.
+
+    The main component and the loose nodes are each hashed into blocks. A tile is a loose block and any other block.
+    """
+    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    weights = labelled.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+    main = F.max(F.struct("weight", "root"))
+    shapes = weights.groupBy("bucket").agg(
+        main["root"].alias("main"),
+        F.ceil(main["weight"] / block_weight).alias("settled"),
+        F.ceil((F.sum("weight") - main["weight"]) / block_weight).alias("loose"),
+    )
+    is_loose, loose = F.col("root") != F.col("main"), F.col("loose")
+    own = F.when(is_loose, _block("loose")).otherwise(loose + _block("settled"))
+    partners = F.sequence(F.lit(0), F.when(is_loose, loose + F.col("settled")).otherwise(loose) - 1)
+    paired = lookup(labelled, shapes.where(loose > 0), ["bucket"]).withColumn("other", F.explode(partners))
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return paired.where(own != F.col("other")).select(tile.alias("tile"), "node")
+
+
+def _distinct_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """Keep one of all the buckets that have the same members, and add the number of its ``blocks``."""
     contents = members.groupBy("bucket").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
         *[F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members_{seed}") for seed in (0, 1)],
     )
     used = contents.groupBy("blocks", "members_0", "members_1").agg(F.min("bucket").alias("bucket"))
-    sized = lookup(members, used.select("bucket", F.greatest("blocks", F.lit(2)).alias("blocks")), ["bucket"])
-    own = F.pmod(F.xxhash64("bucket", "node"), "blocks")
-    paired = sized.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
-    other = (own + F.col("step")) % F.col("blocks")
-    return paired.select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"), "node")
+    return lookup(members, used.select("bucket", "blocks"), ["bucket"])
+
 
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
-def link_tiles(tiled: DataFrame, compare: Compare) -> DataFrame:
-    """Links of ``LINK_SCHEMA`` that connect all that ``compare`` links within the tiles of ``tiled``."""
 
+def _link_tiles(tiled: DataFrame, compare: Compare) -> DataFrame:
     def link(batches: Batches) -> Iterator[Columns]:
         for batch in _whole_tiles(batches):
             nodes, bounds = batch["node"].to_numpy(), run_bounds(batch["tile"].to_numpy())

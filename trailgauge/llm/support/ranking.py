@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailgauge.session import shuffle_partitions
+
 _RANGES_PER_PARTITION = 16
 
 
@@ -21,7 +23,7 @@ def with_position(rows: DataFrame, group: Sequence[str], fraction: str, ties: Se
     ``fraction`` must be spread evenly over [0, 1]. Then equal ranges of it hold equal shares of a group, so each range
     is numbered in its own task and shifted by the sizes of those before it.
     """
-    ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     part = [*group, "_range"]
     ranged = rows.withColumn("_range", F.floor(F.col(fraction) * ranges))
     in_order = Window.partitionBy(*group).orderBy("_range")
