@@ -26,7 +26,8 @@ def tokenizer():
 def expected_ids():
     entries = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], queries.RANK_FILE).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def digests(ids, text):
@@ -67,4 +68,5 @@ def test_odd_rows_are_encoded_whole(spark, rng, tokenizer, expected_ids):
 def test_the_query_digests_the_expected_ids(spark, sample_dir, expected_ids):
     texts = rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     plain = [(doc_id, expected_ids(text), text) for doc_id, text in texts]
-    assert_rows(queries.token_digests(spark, sample_dir), [(n, len(ids), *digests(ids, text)) for n, ids, text in plain])
+    expected = [(doc_id, len(ids), *digests(ids, text)) for doc_id, ids, text in plain]
+    assert_rows(queries.token_digests(spark, sample_dir), expected)

@@ -77,11 +77,13 @@ def test_copies_paraphrases_and_excerpts_are_found(spark, rng, block_chars):
 
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
     item, short = prose(rng, 20), "Which bird lays the largest egg?"
-    benchmark = frame(spark, [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, short)], BENCHMARK)
+    items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, short)]
+    benchmark = frame(spark, items, BENCHMARK)
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (11, "the same id as a leak")]
     leaking = [(10, f"{prose(rng, 200_000)} {item}"), (11, item), (11, item), (None, item)]
     docs = with_clashes(documents(spark, [*clean, *leaking, (12, f"{prose(rng, 50)} {short} {prose(rng, 50)}")]))
-    expected = [(doc_id, False, [], None) for doc_id, _ in clean] + [(doc_id, True, [1, 2], 1.0) for doc_id, _ in leaking]
+    expected = [(doc_id, False, [], None) for doc_id, _ in clean]
+    expected += [(doc_id, True, [1, 2], 1.0) for doc_id, _ in leaking]
     assert_rows(flag_contaminated(docs, benchmark).drop("reason"), [*expected, (12, True, [], 1.0)])
     assert_rows(drop_contaminated(docs, benchmark), [(*row, *CLASHING_COLUMNS) for row in clean])
 

@@ -38,7 +38,8 @@ def test_probes_come_in_order_of_estimated_success():
         return sum({-1: gap, 0: 0, 1: 1 - gap}[step] ** 2 for step, gap in zip(steps, below))
 
     likeliest = sorted(product((-1, 0, 1), repeat=5), key=cost)[:40]
-    assert table.probes(query, 40)[0].tolist() == ((np.floor(position).astype(int) + likeliest) @ table.multipliers).tolist()
+    expected = (np.floor(position).astype(int) + likeliest) @ table.multipliers
+    assert table.probes(query, 40)[0].tolist() == expected.tolist()
 
 
 def test_recall_with_unequal_lengths_a_crowd_of_copies_and_many_cells(spark):

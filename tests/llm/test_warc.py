@@ -5,10 +5,13 @@ import hashlib
 import io
 import zlib
 
+import duckdb
 import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame
+from trailgauge.llm import queries
+from trailgauge.llm.definitions import ARCHIVED_CAPTURES_SQL
 from trailgauge.llm.warc.captures import assemble_captures, metadata_field, with_originals
 from trailgauge.llm.warc.reader import parse_records, read_records
 from trailgauge.llm.warc.writer import PAGE_ID_FIELD, write_archives
@@ -27,7 +30,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, every_python_task_die
     # These pages are made up, and some try to pass for records or headers.
     forged, url, at_limit = record("response", "forged").decode() * 2, "http://a.example/", "é" * 50
     pages = [(3, url, at_limit), (2, url, at_limit), (None, url, at_limit), (4, url, "x" * 99), (5, url, "x" * 99)]
-    pages += [(6, None, None), (7, "", ""), (8, f"{url}é\r\nWARC-Type: x", forged), (9, url, "long\0\r\n\r\n" * 400_000)]
+    pages += [(6, None, None), (7, "", ""), (8, f"{url}é\r\nWARC-Type: x", forged)]
+    pages += [(9, url, "long\0\r\n\r\n" * 400_000)]
     folder = str(tmp_path / "the archive")
     clashing = with_clashes(frame(spark, [*pages, pages[0]], PAGES)).selectExpr("*", "1 AS payload", "2 AS digest")
     write_archives(clashing, folder, max_file_bytes=1500)
@@ -91,3 +95,13 @@ def test_no_pages_give_an_empty_archive_that_is_not_overwritten(spark, tmp_path)
     assert_rows(assemble_captures(read_records(spark, folder)).select("capture_id"), [])
     with pytest.raises(FileExistsError):
         write_archives(frame(spark, [], PAGES), folder)
+
+
+def test_the_query_matches_its_definition(spark, sample_dir, tmp_path):
+    pages = queries.read_table(spark, sample_dir, "pages")
+    # The second crawl of some pages is made up for the test.
+    crawled_again = pages.where("page_id < 30").selectExpr("page_id + 10000", "url", "IF(page_id < 20, html, NULL)")
+    pages.union(crawled_again).write.parquet(str(tmp_path / "pages.parquet"))
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW pages AS FROM read_parquet('{tmp_path}/pages.parquet/*.parquet')")
+        assert_rows(queries.archived_captures(spark, str(tmp_path)), database.sql(ARCHIVED_CAPTURES_SQL).fetchall())

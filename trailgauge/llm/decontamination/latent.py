@@ -91,7 +91,7 @@ class LatentSpace:
 
 
 def fit_space(texts: DataFrame, vocabulary: pa.Array, items: Passages, rank: int, seed: int) -> LatentSpace:
-    """The leading ``rank`` right singular vectors for all of ``texts`` (``seed``, ``text``) and the benchmark ``items``.
+    """The leading ``rank`` right singular vectors for all of ``texts`` (``seed``, ``text``) and the ``items``.
 
     The rows of a large corpus are scaled down to weigh as much as those of the benchmark, which they would drown.
     """

@@ -82,8 +82,8 @@ def find_leaks(
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // retrieval.block_chars + 1
     leaks = empty_table(docs.sparkSession, LEAK_SCHEMA)
     for block in range(blocks):
-        members = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        if index := _build_index(texts, members.sort_by([(name, "ascending") for name in items.columns]), rules, retrieval):
+        members = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow().sort_by("text")
+        if index := _build_index(texts, members, rules, retrieval):
             leaks = leaks.union(save_step(_search(texts, index, rules, retrieval.min_cosine)))
     return leaks.distinct()
 

@@ -53,7 +53,8 @@ def score_corpus(
 def load_model(spark: SparkSession, folder: str) -> ShardedModel:
     """The model that :func:`score_corpus` stored. Its note is written last, so an unfinished one cannot be loaded."""
     note = files.read_json(spark, f"{folder}/model.json")
-    return ShardedModel(files.qualified(spark, folder), Settings(**note["settings"]), Unigrams(*np.array(note["unigrams"])))
+    settings, unigrams = Settings(**note["settings"]), Unigrams(*np.array(note["unigrams"]))
+    return ShardedModel(files.qualified(spark, folder), settings, unigrams)
 
 
 def score_documents(docs: DataFrame, model: ShardedModel) -> DataFrame:

@@ -74,7 +74,13 @@ class Trie:
 
     @classmethod
     def estimate(
-        cls, grams: np.ndarray, counts: np.ndarray, mass: np.ndarray, base: np.ndarray, boost: np.ndarray, discount: float
+        cls,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        mass: np.ndarray,
+        base: np.ndarray,
+        boost: np.ndarray,
+        discount: float,
     ) -> Trie:
         """Smooth the ``counts`` of distinct n-grams. ``grams`` has a row per context word and a last one for the word.
 

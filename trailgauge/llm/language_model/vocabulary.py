@@ -83,7 +83,8 @@ def tokenize(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     texts = docs.select(doc_id(), F.coalesce(learn_from, F.lit(False)).alias("learned"), utf8_text())
     schema = f"{_BLOCK_SCHEMA}, words array<binary>, counts array<long>"
-    return map_slices(texts, to_block, schema, max_bytes=BLOCK_BYTES).withColumn("block", F.monotonically_increasing_id())
+    blocks = map_slices(texts, to_block, schema, max_bytes=BLOCK_BYTES)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def build_vocabulary(blocks: DataFrame, path: str) -> Unigrams:
@@ -117,7 +118,7 @@ def encode(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> Data
     asked = blocks.select("block", F.posexplode("words").alias("position", "word"))
     # A left join keeps the optimizer from broadcasting the exploded words, whose number it underestimates.
     answers = asked.join(vocabulary, "word", "left").fillna({"id": unigrams.unknown_id}).drop("word")
-    texts = blocks.select("block", "doc_id", "learned", "n_tokens", "tokens").toDF(*fields.names[:5])
+    texts = blocks.select("block", "doc_id", "learned", "n_tokens", "tokens")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(translate, schema)
 
 

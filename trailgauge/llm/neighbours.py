@@ -223,7 +223,8 @@ def _search(
                 order = np.argsort(visits)
                 bounds = run_bounds(visits[order])
                 rows, cell = np.divmod(visits[order[bounds[:-1]]], cells)
-                yield number * cells + cell, *batch.take(rows).columns, as_lists(buckets.ravel()[order], np.diff(bounds))
+                wanted = as_lists(buckets.ravel()[order], np.diff(bounds))
+                yield number * cells + cell, *batch.take(rows).columns, wanted
 
     def search_cell(pieces: Batches) -> Iterator[Columns]:
         held, cell = [], None
@@ -246,8 +247,9 @@ def _search(
     members = members.withColumns({"part": F.pmod(F.xxhash64("vec_id"), parts).cast("int"), "is_query": F.lit(False)})
     visitors = lookup(map_tasks(queries, probe, schema(queries)), crowded, ["cell"], "left")
     visitors = visitors.withColumns({"part": F.explode(F.sequence(F.lit(0), parts - 1)), "is_query": F.lit(True)})
-    gathered = members.unionByName(visitors).withColumn("task", F.col("part") * (len(tables) * cells) + F.col("cell"))
-    candidates = map_groups(gathered.drop("cell", "part", "parts"), "task", search_cell, _CANDIDATE_SCHEMA, ["is_query"])
+    task = (F.col("part").cast("long") * (len(tables) * cells) + F.col("cell")).alias("task")
+    gathered = members.unionByName(visitors).select(task, "is_query", "vec_id", "embedding", "buckets")
+    candidates = map_groups(gathered, "task", search_cell, _CANDIDATE_SCHEMA, ["is_query"])
     ranked = top_k(candidates.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -22,7 +22,7 @@ def utf8_text() -> Column:
 
 
 def document_key() -> list[Column]:
-    """The columns of ``DOCUMENT_KEY``. They are never null, sort a null id last and tell apart texts that share an id."""
+    """``DOCUMENT_KEY``, which is never null, sorts a null id last and tells apart texts that share an id."""
     return [F.coalesce(doc_id(), F.lit(LAST_ID)).alias("sort_id"), F.xxhash64(text_or_empty()).alias("text_hash")]
 
 

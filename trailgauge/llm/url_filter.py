@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from importlib import resources
@@ -13,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailgauge.functions.text import ascii_lower
 from trailgauge.llm.support.arrays import owners_of
 from trailgauge.llm.support.tasks import slices
 from trailgauge.llm.support.text import character_shingles
@@ -60,13 +60,13 @@ class UrlModel:
 def apply_rules(urls: DataFrame, rules: Iterable[UrlRule] = ()) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, and the longest ``rule`` that fits with its ``verdict``, or nulls.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path runs on to ``?``
-    or ``#``. Both are empty for a null URL or one without ``://``. Of equally long rules, the one with the longer host
-    wins, and then the one that blocks. The rules become one expression, so they should number hundreds at most.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path runs on to
+    ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Of equally long rules, the one with the longer
+    host wins, and then the one that blocks. The rules become one expression, so they should number hundreds at most.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     host, path = (F.coalesce(F.regexp_extract("url", parts, group), F.lit("")) for group in (1, 2))
-    located = urls.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    located = urls.withColumns({"host": ascii_lower(host), "path": path})
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK), reverse=True)
     nothing = F.lit(None).cast("string")
     return located.withColumns(
@@ -94,7 +94,8 @@ def train_url_model(
     Training sees at most ``max_examples`` distinct examples, drawn by hash from those whose address has at most
     ``max_example_chars`` characters. Without any, the model gives every URL a probability of 0.5.
     """
-    known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", (F.col("verdict") == BLOCK).alias("label"))
+    verdict = F.col("verdict")
+    known = labelled.where(verdict.isin(ALLOW, BLOCK)).select("url", (verdict == BLOCK).alias("label"))
     examples = apply_rules(known).select(_address().alias("address"), "label")
     usable = examples.where(F.length("address") <= max_example_chars).distinct()
     sample = usable.orderBy(F.xxhash64("address"), "address", "label").limit(max_examples).collect()

@@ -42,13 +42,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     own = claims(stored.withColumn("capture_id", F.col("record_id")), F.when(is_answer, 0).otherwise(3))
     others = claims(direct, F.lit(1)).union(claims(one_step_from(direct), F.lit(2)))
     by_record = own.unionByName(others, allowMissingColumns=True).groupBy("record_id")
-    settled = by_record.agg(F.min("claim")["capture_id"].alias("capture_id"), F.any_value("record", True).alias("record"))
+    best_claim = F.min("claim")["capture_id"].alias("capture_id")
+    settled = by_record.agg(best_claim, F.any_value("record", ignoreNulls=True).alias("record"))
 
     def of_type(name: str) -> Column:
         return F.sort_array(F.collect_list(F.when(kind == name, F.col("record"))))
 
     grouped = settled.where(F.col("record").isNotNull()).groupBy("capture_id")
-    response = F.any_value(F.when(is_answer, F.col("record")), True).alias("response")
+    response = F.any_value(F.when(is_answer, F.col("record")), ignoreNulls=True).alias("response")
     captures = grouped.agg(response, of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
     later_requests = F.slice("requests", 2, F.array_size("requests")).alias("other_requests")
     return captures.select("capture_id", "response", F.get("requests", 0).alias("request"), "metadata", later_requests)
