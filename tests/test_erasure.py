@@ -32,7 +32,7 @@ REMAINING_MODEL = [("A", "B", 1, 1, 1.0), ("B", "C", 1, 1, 1.0), ("C", "A", 1, 1
 
 
 def open_stores(spark, folder):
-    return str(folder / "signals"), DwellStore(spark, str(folder / "dwell")), MovementModelStore(spark, str(folder / "m"))
+    return f"{folder}/signals", DwellStore(spark, f"{folder}/dwell"), MovementModelStore(spark, f"{folder}/movement")
 
 
 @pytest.fixture(scope="module")

@@ -130,13 +130,14 @@ def test_visit_forecast(spark, data, output, has_patterns):
 
 
 def test_a_place_that_leads_in_no_context_can_still_be_the_best(spark):
-    # Made up for the test: the subscriber and everyone else each prefer three other places, but all like the fourth.
+    # Made up for the test: the subscriber and those at the mill prefer different places, but share their fourth.
     own = [("1", "Home", place, 5) for place in "ABC"] + [("1", "Home", "Shared", 4)]
     others = [("2", "Mill", place, 5) for place in "DEF"] + [("2", "Mill", "Shared", 4)]
-    moves = frame(spark, own + others, "imsi string, loc string, next_loc string, weight bigint")
+    elsewhere = [("3", "Port", place, 50) for place in "XYZ"]
+    moves = frame(spark, own + others + elsewhere, "imsi string, loc string, next_loc string, weight bigint")
     timed = moves.selectExpr("*", "TIMESTAMP_NTZ '2024-03-01' AS ts", "ts AS next_ts")
     weights = dict.fromkeys(next_location.CONTEXTS, 0.0) | {"own_places": 1.0, "place": 1.0}
-    shares = next_location.train(timed, SPLIT).shares.where("share > 0.15 AND share != 8 / 39")
+    shares = next_location.train(timed, SPLIT).shares
     visit = frame(spark, [("1", at(SPLIT), "Mill")], "imsi string, ts timestamp_ntz, loc string")
     predicted = next_location.predict(next_location.NextLocationModel(shares, weights), visit)
     assert_rows(predicted.select("predicted_loc"), [("Shared",)])

@@ -122,10 +122,10 @@ def test_one_subscriber_at_all_places_in_one_bucket_is_paired_by_many_tasks(spar
 
 def test_a_hot_place_is_split_within_a_stream(spark, configure, tmp_path):
     configure(NO_BROADCASTS)
-    places = spark.range(90_000, numPartitions=8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS loc", "xxhash64(id) imsi")
+    places = spark.range(90_000, numPartitions=8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS loc", "id")
     places.selectExpr("loc", "loc AS next_loc", "1 AS cnt").distinct().write.parquet(str(tmp_path / "model"))
-    places.selectExpr("concat_ws('|', imsi, '2024-03-11 09-17', loc)").write.text(str(tmp_path / "in"))
-    writer = score_visits(stream_text_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "model"))
+    places.selectExpr("concat_ws('|', xxhash64(id), '2024-03-11 09-17', loc)").write.text(str(tmp_path / "in"))
+    writer = score_visits(stream_text_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/model")
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     assert "SortMergeJoin(skew=true)" in query._jsq.explainInternal(False)

@@ -53,8 +53,8 @@ def test_following_rows_are_found_across_the_shards_of_a_crowded_second(spark, c
     for line in by_key(rows):
         values = [value for *_, value in line] + [None, None]
         expected += [(*row, values[index + 1], values[index + 2]) for index, row in enumerate(line)]
-    options = {"crowd_rows": crowd_rows, "reach": reach}
-    linked = with_following(frame(spark, rows, SCHEMA), ["key"], ["ts", "value"], ["value"], ["next", "then"], **options)
+    options = {"names": ["next", "then"], "crowd_rows": crowd_rows, "reach": reach}
+    linked = with_following(frame(spark, rows, SCHEMA), ["key"], ["ts", "value"], ["value"], **options)
     assert_rows(linked.selectExpr("key", "ts", "value", "next.value AS next", "then.value AS then"), expected)
 
 

@@ -76,7 +76,8 @@ def test_funnel_steps_are_strictly_ordered_in_time_and_belong_to_the_day_they_be
         "no_start": [("Board-", "13:10:00:00"), ("thread-", "13:10:01:00")],
     }
     log = [request(ip, time, f"/{page}1") for ip, pages in clicks.items() for page, time in pages]
-    log += [request("overnight", "12:00:11:00", "/post.php", "400"), request("r", "11:10:00:00", "/board-", agent="bot")]
+    log += [request("overnight", "12:00:11:00", "/post.php", "400")]
+    log += [request("r", "11:10:00:00", "/board-", agent="bot")]
     first, second = date(2024, 3, 11), date(2024, 3, 12)
     expected = [(first, 1, 4, 1.0), (first, 2, 3, 0.75), (first, 3, 1, 0.25)]
     expected += [(second, 1, 1, 1.0), (second, 2, 1, 1.0), (second, 3, 0, 0.0)]

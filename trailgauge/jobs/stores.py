@@ -52,7 +52,8 @@ class _History:
 
     def read(self) -> DataFrame:
         """All that the finished deliveries have filed."""
-        return self.committed(path.rpartition("/")[2] for path in files.matching(self.table.spark, f"{self.path}/day=*"))
+        days = files.matching(self.table.spark, f"{self.path}/day=*")
+        return self.committed(path.rpartition("/")[2] for path in days)
 
     def erase(self, is_erased: Column) -> None:
         erase_rows(self.table.spark, self.path, ["day", "delivery"], is_erased)

@@ -99,7 +99,7 @@ def stays_and_trips(stays: DataFrame, jumps: DataFrame, max_trip: int = 3 * HOUR
 
     A ``trip`` leads from ``loc`` to a different ``next_loc``. Its ``minutes`` are those in which the phone was seen on
     the way, and its ``max_minutes``, which are ``max_trip`` seconds at most, run from the last signal at ``loc``. If
-    one of the ``jumps`` (``imsi`` and ``ts``) that nobody could make falls into that time, it is an ``impossible_trip``.
+    one of the ``jumps`` (``imsi`` and ``ts``) falls into that time, it is an ``impossible_trip``.
     """
     arrivals = stays.select("imsi", F.col("start_ts").alias("next_start_ts"), F.col("loc").alias("next_loc"))
     longest = seconds_between("last_ts", "next_start_ts")

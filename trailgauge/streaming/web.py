@@ -42,8 +42,8 @@ def read_hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _referrer_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = "referrer_host string, hits bigint, first_arrived_at timestamp_ntz, last_arrived_at timestamp_ntz"
-    merge = {"hits": "max(hits)", "first_arrived_at": "min(first_arrived_at)", "last_arrived_at": "max(last_arrived_at)"}
-    return VersionedTable(spark, f"{folder}/referrers", schema, merge)
+    arrivals = {"first_arrived_at": "min(first_arrived_at)", "last_arrived_at": "max(last_arrived_at)"}
+    return VersionedTable(spark, f"{folder}/referrers", schema, {"hits": "max(hits)", **arrivals})
 
 
 def referrer_counts(lines: DataFrame, folder: str) -> DataStreamWriter:
