@@ -81,6 +81,7 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
     benchmark = frame(spark, items, BENCHMARK)
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (11, "the same id as a leak")]
     leaking = [(10, f"{prose(rng, 200_000)} {item}"), (11, item), (11, item), (None, item)]
+    leaking.append((13, f"{'bird ' * 42}{item} {'bird ' * 50}"))
     docs = with_clashes(documents(spark, [*clean, *leaking, (12, f"{prose(rng, 50)} {short} {prose(rng, 50)}")]))
     expected = [(doc_id, False, [], None) for doc_id, _ in clean]
     expected += [(doc_id, True, [1, 2], 1.0) for doc_id, _ in leaking]

@@ -44,7 +44,8 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Passages:
     """Some texts as ``terms``, and as overlapping ``windows`` of terms with the text and offset of each.
 
-    A term is a position in the vocabulary. The vocabulary's length stands for any other word and for padding.
+    A term is a position in the vocabulary. The vocabulary's length stands for any other word and for padding. A window
+    holds each term once, so that a word repeated over and over cannot drown a leak next to it.
     """
 
     terms: np.ndarray
@@ -58,6 +59,8 @@ class Passages:
         words, lengths = words_of(texts)
         terms = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
         windows, counts, offsets = covering_windows(terms, lengths, PASSAGE_WORDS, PASSAGE_STRIDE, len(vocabulary))
+        windows.sort(axis=1)
+        windows[:, 1:][windows[:, 1:] == windows[:, :-1]] = len(vocabulary)
         return cls(terms, lengths, windows, owners_of(counts), offsets)
 
     def times(self, term_rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -71,9 +74,8 @@ class Passages:
 
     def frequencies(self, size: int) -> np.ndarray:
         """For each term the number of passages that hold it; in the place of the padding, that of all passages."""
-        ordered = np.sort(self.windows, axis=1)
-        counts = np.bincount(ordered[np.diff(ordered, axis=1, prepend=-1) > 0], minlength=size)
-        counts[-1] = len(ordered)
+        counts = np.bincount(self.windows.ravel(), minlength=size)
+        counts[-1] = len(self.windows)
         return counts
 
 
