@@ -25,7 +25,7 @@ PASSAGE_STRIDE = 16
 # The UTF-8 prefixes of Latin-1, general and CJK punctuation and spaces, each with the length of its characters.
 _WIDE_SEPARATORS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
 _ASCII_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-_OVERSAMPLING = 16
+_OVERSAMPLING = 32
 _PASSAGES_AT_ONCE = 256
 _SLICE_BYTES = 2**21
 
