@@ -19,6 +19,7 @@ from trailgauge.llm.decontamination.search import drop_contaminated
 from trailgauge.llm.queries import quality_model, read_table, tokenizer
 from trailgauge.llm.support.steps import save_step
 from trailgauge.session import get_session
+from trailgauge.storage.scratch import scratch_folder, scratch_scope
 from trailgauge.storage.tables import publish_table
 
 
@@ -64,9 +65,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = save_step(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
