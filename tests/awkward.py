@@ -33,8 +33,12 @@ IPS = [
     *["10.0.0.256", "255.255.255.255", "2001:db8::1", ""],
 ]
 AGENTS = [*['"Glide/5.0 (X)"'] * 2, '"RoBOT/1.*"', '"a_b SLURP"', '"ſlurp spİder É"', "bare", '"bare"', '""']
+PAGE_REQUESTS = [
+    *['"GET / HTTP/1.1"', '"GET /thread-a.HTML?x=1.js HTTP/1.1"', '"POST /post.php"'],
+    *['"GET /board-ｚ HTTP/1.0"', '"GET /board-𠀋 HTTP/1.0"'],
+]
 REQUESTS = [
-    *['"GET / HTTP/1.1"', '"GET /a.HTML?x=1.js HTTP/1.1"', '"POST /b"', '"GET /ｚ HTTP/1.0"', '"GET /𠀋 HTTP/1.0"'] * 3,
+    *PAGE_REQUESTS * 3,
     *['"GET /s.CSS HTTP/1.1"', '"GET /x.tar.gz HTTP/1.1"', '"GET ?q HTTP/1.1"'],
     *['"GET  /gap"', '"GET /a b c"', "-", '""'],
     *['"GET /ctp080113.php HTTP/1.1"', '"GET /?popwin_js HTTP/1.1"', '"GET /CTP080113 HTTP/1.1"', '"GET /d. HTTP/1.1"'],

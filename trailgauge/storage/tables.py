@@ -103,11 +103,12 @@ def with_outcome(checked: DataFrame, schema: str) -> DataFrame:
 
     A line whose ``fault`` is null keeps the columns of ``schema``; any other keeps its text, and its fault becomes its
     ``outcome``. Partitioning by outcome then stores both in one pass, and no line can get lost between them.
+    ``file_name`` is never null, which tells these rows from blank ones.
     """
     sound = F.col("fault").isNull()
     return checked.select(
         *[F.when(sound, F.col(name)).alias(name) for name in column_names(schema)],
-        "file_name",
+        F.coalesce("file_name", F.lit("")).alias("file_name"),
         F.when(~sound, F.col("line")).alias("line"),
         F.coalesce("fault", F.lit(LOADED)).alias("outcome"),
     )
