@@ -93,7 +93,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def sample_dir() -> str:
     """A realistic data folder."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,10 +1,11 @@
 """The command line."""
 
+import os
 from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, frame, text_folder, written_text
+from tests.support import assert_rows, at, frame, text_folder, written_text
 from trailgauge import cli
 from trailgauge.plans import catalog
 from trailgauge.sources.datasets import AGENT_RULE_SCHEMA
@@ -146,6 +147,7 @@ def test_reports_loads_merges_and_streams_share_one_robot_rule(spark, tmp_path,
     signatures = tmp_path / "signatures"
     frame(spark, [(1, 1, "FETCH", "robot", None)], AGENT_RULE_SCHEMA).write.parquet(str(signatures))
     logs = text_folder(tmp_path / "logs", {"a.log": [*LOG * 2, LOG[0].replace("Robot", "Fetcher")]})
+    os.utime(f"{logs}/a.log", (0, at("2024-03-12 12:00+00:00").timestamp()))
     rule = ["--signatures", signatures]
 
     assert run("signature-figures", logs, tmp_path / "report", signatures) == 0

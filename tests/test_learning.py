@@ -165,11 +165,17 @@ def test_recommendations(spark, data, output, has_patterns):
     baseline_hits = sum(len(later[imsi].intersection(places)) for imsi, places in popular.items())
     assert read_json(spark, f"{output}/metrics.json") == {"model_hits": hits, "baseline_hits": baseline_hits}
     if has_patterns:
-        assert hits >= 2 * baseline_hits
+        assert hits >= 1.5 * baseline_hits
         blind = jobs.learn_recommendations(data.visits().where(BEFORE_SPLIT), f"{output}-blind", SPLIT)
         assert rows_of(blind) == result
 
 
+def test_recommendations_for_a_large_population_double_the_baseline(spark, sample_dir, output):
+    jobs.learn_recommendations(DataFolder(spark, sample_dir.replace("sf0.01", "sf0.1")).visits(), output, SPLIT)
+    metrics = read_json(spark, f"{output}/metrics.json")
+    assert metrics["model_hits"] >= 2 * metrics["baseline_hits"] > 0
+
+
 def test_embeddings(spark, data, has_patterns):
     result = plans.place_embeddings(spark, data.path)
     rows = rows_of(result)
