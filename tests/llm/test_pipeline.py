@@ -29,7 +29,7 @@ JUNK = {n: junk(60) for n in range(40, 60)}
 PLANTED = {
     60: CLEAN[30],
     61: f"{NOTE}\n{FOOTER} again",
-    62: CLEAN[0].title(),
+    62: CLEAN[0].encode().title().decode(),
     63: f"{prose(RNG, 90)} {ITEM} {prose(RNG, 90)}",
 }
 
