@@ -49,7 +49,7 @@ def test_a_load_counts_every_line_once(spark, data, tmp_path, dying_once):
 def test_a_merge_counts_every_visit_once(spark, data, tmp_path, dying_once):
     store = MovementModelStore(spark, str(tmp_path / "store"))
     store.apply(1, parse_visits(dying_once(data.visit_lines())))
-    assert_rows(store.table.read(), sql_rows(data.path, "FROM model", model="transition_probabilities"))
+    assert_rows(store.read(), sql_rows(data.path, "FROM model", model="transition_probabilities"))
 
 
 def test_an_iteration_keeps_nothing_on_the_executors(spark, data, dying_once):
