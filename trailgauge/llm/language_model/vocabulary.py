@@ -118,7 +118,8 @@ def encode(blocks: DataFrame, vocabulary: DataFrame, unigrams: Unigrams) -> Data
     asked = blocks.select("block", F.posexplode("words").alias("position", "word"))
     # A left join keeps the optimizer from broadcasting the exploded words, whose number it underestimates.
     answers = asked.join(vocabulary, "word", "left").fillna({"id": unigrams.unknown_id}).drop("word")
-    texts = blocks.select("block", "doc_id", "learned", "n_tokens", "tokens")
+    # Both sides stem from one table, and only aliases let Spark tell their columns apart.
+    texts = blocks.select(*[F.col(name).alias(name) for name in ("block", "doc_id", "learned", "n_tokens", "tokens")])
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(translate, schema)
 
 
