@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -86,12 +88,14 @@ class LineMatcher:
 def jaccard_matrix(lines: Sequence[str], shingle_chars: int) -> np.ndarray:
     """The exact Jaccard similarity of the shingle sets of every two different lines; the diagonal has no meaning."""
     shingles, counts = character_shingles(lines, shingle_chars)
-    memberships = np.sort(np.unique(shingles, return_inverse=True)[1] * len(lines) + owners_of(counts))
-    shingle_numbers, owners = np.divmod(memberships[run_bounds(memberships)[:-1]], len(lines))
+    # The last bits of each hash give way to the number of its line, so that one sort groups the holders of a shingle.
+    line_bits = np.uint64(2 ** len(lines).bit_length() - 1)
+    memberships = np.sort(shingles & ~line_bits | owners_of(counts).view(np.uint64))
+    memberships = memberships[run_bounds(memberships)[:-1]]
+    owners, holders = (memberships & line_bits).view(np.int64), np.diff(run_bounds(memberships | line_bits))
     sizes = np.bincount(owners)
     # Only shingles that several lines hold add to an intersection.
-    holders = np.bincount(shingle_numbers)
-    owners, columns = owners[holders[shingle_numbers] > 1], owners_of(holders[holders > 1])
+    owners, columns = owners[np.repeat(holders > 1, holders)], owners_of(holders[holders > 1])
     common = np.zeros((len(lines), len(lines)))
     for start, end in pairwise(run_bounds(columns // _SHINGLES_AT_ONCE)):
         holds = np.zeros((len(lines), columns[end - 1] - columns[start] + 1), np.float32)
@@ -102,9 +106,8 @@ def jaccard_matrix(lines: Sequence[str], shingle_chars: int) -> np.ndarray:
 
 def repeated_lines(docs: DataFrame, matcher: LineMatcher = LineMatcher()) -> DataFrame:
     """``DOCUMENT_KEY`` and the ``positions``, from 0, of the lines that are not the first of their component."""
-    numbered = docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    trimmed = numbered.withColumn("line", F.make_valid_utf8(F.btrim("line", F.lit(_WHITE_SPACE))))
-    occurrences = trimmed.where(F.col("line") != "")
+    numbered = docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("position", "raw"))
+    occurrences = compute_once(numbered, line=F.make_valid_utf8(_trimmed("raw"))).where(F.col("line") != "")
     distinct = occurrences.select("line").distinct()
     with temporary_step(distinct.select(F.monotonically_increasing_id().alias("node"), _digest(), "line")) as lines:
         texts = lines.select("node", "line")
@@ -145,5 +148,12 @@ def _rewritten(docs: DataFrame, matcher: LineMatcher) -> DataFrame:
     return split.select(F.col("row").withField("text", text).alias("row"), removed.alias("removed"))
 
 
+def _trimmed(name: str) -> Column:
+    # Trimming a set of characters indexes the whole string, so it is only done where there is something to trim.
+    line = F.col(name)
+    is_padded = reduce(or_, [line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE])
+    return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
+
+
 def _digest() -> Column:
     return F.unhex(F.md5("line")).alias("digest")
