@@ -35,9 +35,9 @@ def test_an_itinerary_is_recovered(spark):
     assert_rows(
         trajectories.stays_and_trips(stays, frame(spark, [], "imsi string, ts timestamp_ntz")).drop("imsi"),
         [
-            ("stay", minute(0), minute(120), "Home", None, 120.0, None, 120, home.count("n1")),
-            ("trip", minute(120), minute(124), "Home", "Work", 4.0, 5.0, 0, 0),
-            ("stay", minute(124), minute(183), "Work", None, 59.0, None, 60, 0),
+            ("stay", minute(0), minute(120), "Home", None, 120.0, 120, home.count("n1")),
+            ("trip", minute(119), minute(124), "Home", "Work", 5.0, 0, 0),
+            ("stay", minute(124), minute(183), "Work", None, 59.0, 60, 0),
         ],
     )
 
@@ -60,11 +60,13 @@ def test_sparse_signals_are_credited_like_dwell_time_and_impossible_trips_are_se
 
 def test_time_lines_are_consistent_and_much_shorter_than_the_raw_ones(spark, data_dir, audited):
     segments = rows_of(audited(network.trajectory_denoising(spark, data_dir)))
-    segments.sort(key=lambda row: (row[0], *row[2:4]))
+    segments.sort(key=lambda row: (row[0], *row[2:4], row[1] != "stay"))
     for _, line in groupby(segments, key=lambda row: row[0]):
-        for (_, kind, _, end, loc, next_loc, *_), (_, later_kind, start, _, later_loc, *_) in pairwise(line):
-            if (kind, later_kind) != ("stay", "stay"):
-                assert "stay" in (kind, later_kind) and end == start and (next_loc or loc) == later_loc
+        for (_, kind, _, end, loc, next_loc, *_), (_, later_kind, start, later_end, later_loc, *_) in pairwise(line):
+            if kind != "stay":
+                assert (later_kind, start, later_loc) == ("stay", end, next_loc)
+            elif later_kind != "stay":
+                assert start <= end <= later_end and loc == later_loc
             else:
                 assert end < start
     assert all(row[6] >= 10 for row in segments if row[1] == "stay")
@@ -74,7 +76,7 @@ def test_time_lines_are_consistent_and_much_shorter_than_the_raw_ones(spark, dat
 
 def test_trip_flows_add_up_the_trips(spark, awkward_dir, audited):
     flows = defaultdict(list)
-    for imsi, kind, _, end, loc, next_loc, _, minutes, *_ in rows_of(network.trajectory_denoising(spark, awkward_dir)):
+    for imsi, kind, _, end, loc, next_loc, minutes, *_ in rows_of(network.trajectory_denoising(spark, awkward_dir)):
         if kind == "trip":
             flows[loc, next_loc, end.hour].append((imsi, minutes))
     expected = [(*key, len(trips), len(dict(trips)), fmean(m for _, m in trips)) for key, trips in flows.items()]

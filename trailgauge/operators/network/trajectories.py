@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.functions.clock import HOUR, MINUTE, seconds_between, time_bucket
+from trailgauge.functions.clock import HOUR, MINUTE, add_seconds, seconds_between, time_bucket
 from trailgauge.functions.columns import most_by
 from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.operators.network.cells import cell_links, handovers
@@ -94,48 +94,40 @@ def place_dwell_time(stays: DataFrame, slots: TimeSlots = DEFAULT_SLOTS) -> Data
     )
 
 
-def stays_and_trips(stays: DataFrame, jumps: DataFrame, max_trip: int = 3 * HOUR) -> DataFrame:
+def stays_and_trips(stays: DataFrame, jumps: DataFrame, max_trip: int = 3 * HOUR, margin: int = HOUR) -> DataFrame:
     """A time line of :func:`true_stays` and of the trips between them, told apart by ``kind``.
 
-    A ``trip`` leads from ``loc`` to a different ``next_loc``. Its ``minutes`` are those in which the phone was seen on
-    the way, and its ``max_minutes``, which are ``max_trip`` seconds at most, run from the last signal at ``loc``. If
-    one of the ``jumps`` (``imsi`` and ``ts``) falls into that time, it is an ``impossible_trip``.
+    A ``trip`` leads from ``loc`` to a different ``next_loc`` within ``max_trip`` seconds. The moment of departure is
+    unknown, so it is timed from the last signal at ``loc`` and overlaps the end of that stay. An identity that makes
+    one of the ``jumps`` (``imsi`` and ``ts``) on the way, or within ``margin`` seconds of it, is in two places at once,
+    and its trip is an ``impossible_trip``.
     """
     arrivals = stays.select("imsi", F.col("start_ts").alias("next_start_ts"), F.col("loc").alias("next_loc"))
-    longest = seconds_between("last_ts", "next_start_ts")
-    changes = stays.join(arrivals, ["imsi", "next_start_ts"]).where("loc != next_loc").where(longest <= max_trip)
-    changes = materialize(changes)
-
-    hours = F.explode(F.sequence(time_bucket("last_ts", HOUR), time_bucket("next_start_ts", HOUR)))
-    met = changes.withColumn("hour", hours).join(jumps.withColumn("hour", time_bucket("ts", HOUR)), ["imsi", "hour"])
-    broken = met.where("ts > last_ts AND ts <= next_start_ts").select("imsi", "last_ts").distinct()
-    trips = changes.join(broken.withColumn("kind", F.lit("impossible_trip")), ["imsi", "last_ts"], "left").select(
-        "imsi",
-        F.coalesce("kind", F.lit("trip")).alias("kind"),
-        F.col("end_ts").alias("start_ts"),
-        F.col("next_start_ts").alias("end_ts"),
-        "loc",
-        "next_loc",
-        (longest / MINUTE).alias("max_minutes"),
+    trips = materialize(
+        stays.join(arrivals, ["imsi", "next_start_ts"])
+        .select("imsi", F.col("last_ts").alias("start_ts"), F.col("next_start_ts").alias("end_ts"), "loc", "next_loc")
+        .where((F.col("loc") != F.col("next_loc")) & (seconds_between("start_ts", "end_ts") <= max_trip))
     )
-    both = stays.withColumn("kind", F.lit("stay")).unionByName(trips, allowMissingColumns=True)
+    since, until = add_seconds("start_ts", -margin), add_seconds("end_ts", margin)
+    hours = F.explode(F.sequence(time_bucket(since, HOUR), time_bucket(until, HOUR)))
+    met = trips.withColumn("hour", hours).join(jumps.withColumn("hour", time_bucket("ts", HOUR)), ["imsi", "hour"])
+    impossible = met.where(F.col("ts").between(since, until)).select("imsi", "start_ts").distinct()
+    judged = trips.join(impossible.withColumn("kind", F.lit("impossible_trip")), ["imsi", "start_ts"], "left")
+
+    both = stays.withColumn("kind", F.lit("stay")).unionByName(judged, allowMissingColumns=True)
     minutes = (seconds_between("start_ts", "end_ts") / MINUTE).alias("minutes")
-    return both.fillna(0, ["signals", "flickers"]).select(
-        "imsi", "kind", "start_ts", "end_ts", "loc", "next_loc", minutes, "max_minutes", "signals", "flickers"
-    )
+    filled = both.fillna({"kind": "trip", "signals": 0, "flickers": 0})
+    return filled.select("imsi", "kind", "start_ts", "end_ts", "loc", "next_loc", minutes, "signals", "flickers")
 
 
 def trip_flows(time_lines: DataFrame) -> DataFrame:
-    """From :func:`stays_and_trips`: the possible trips and their travellers per origin, destination and hour.
-
-    ``mean_minutes`` is timed from the last signal at the origin.
-    """
+    """From :func:`stays_and_trips`: possible trips, their travellers and mean minutes per route and hour."""
     return (
         time_lines.where(F.col("kind") == "trip")
         .groupBy("loc", "next_loc", F.hour("end_ts").alias("arrival_hour"))
         .agg(
             F.count("*").alias("trips"),
             F.count_distinct("imsi").alias("subscribers"),
-            F.avg("max_minutes").alias("mean_minutes"),
+            F.avg("minutes").alias("mean_minutes"),
         )
     )
