@@ -91,7 +91,8 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
 
 def test_empty_tables(spark):
     rows = [(1, "a b c d e f g h")]
-    assert_rows(flag_contaminated(documents(spark, []), frame(spark, rows, BENCHMARK)), [])
+    numeric_answers = frame(spark, [(*rows[0], 42), (*rows[0], None)], f"{BENCHMARK}, answer int")
+    assert_rows(flag_contaminated(documents(spark, []), numeric_answers), [])
     assert_rows(flag_contaminated(documents(spark, rows), frame(spark, [], BENCHMARK)), [(1, False, [], None, None)])
 
 

@@ -74,7 +74,7 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and optionally an ``answer``, which then counts as the end of the item.
     Words are compared in lower case and without punctuation. Null and empty texts neither leak nor are leaked.
     """
-    answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
+    answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
         F.col("item_id").cast("long"), F.make_valid_utf8(F.concat_ws(" ", "text", answer)), F.make_valid_utf8(answer)
     ).toDF("item_id", "text", "answer")
