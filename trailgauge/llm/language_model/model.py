@@ -24,7 +24,7 @@ from trailgauge.llm.support.tasks import Batches, Columns, map_groups, map_tasks
 from trailgauge.storage import files
 from trailgauge.storage.scratch import scratch_folder
 
-_UNPACKED_AT_ONCE_BYTES = 2**18
+_UNPACKED_AT_ONCE_BYTES = 2**20
 
 
 def score_corpus(

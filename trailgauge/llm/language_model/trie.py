@@ -59,11 +59,13 @@ class Level:
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``parents`` have a child for their word, and those children."""
-        start, end = self.pointers[parents], self.pointers[parents + 1]
-        targets = self.words[start] + words + 1
+        # Each distinct pair is searched once, and in the order in which the level is stored.
+        numbers, rows = number_pairs(parents, words)
+        start, end = self.pointers[parents[rows]], self.pointers[parents[rows] + 1]
+        targets = self.words[start] + words[rows] + 1
         positions = np.minimum(self.words.successor(targets), end)
-        found = self.words[positions] == targets
-        return found, positions[found] - 1
+        found = (self.words[positions] == targets)[numbers]
+        return found, positions[numbers[found]] - 1
 
 
 @dataclass(frozen=True)
