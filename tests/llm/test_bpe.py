@@ -50,6 +50,38 @@ def test_the_leftmost_of_equal_pairs_merges_first():
         bpe.BytePairTokenizer({b"a": 0})
 
 
+@settings(max_examples=200)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), min_size=4, unique=True),
+    st.text("ab", min_size=20, max_size=60),
+    st.integers(1, 16),
+)
+def test_windows_change_no_id_whatever_the_ranks(tokens, text, window_bytes):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {token.encode(): n for n, token in enumerate(tokens, 256)}
+    windowed = bpe.BytePairTokenizer(ranks, window_bytes=window_bytes).encode([text.encode()])
+    assert windowed == bpe.BytePairTokenizer(ranks).encode([text.encode()])
+
+
+def test_long_unbroken_pieces_get_the_expected_ids(rng, tokenizer, expected_ids):
+    runs = "".join(rng.choice("=-*.") * rng.randint(1, 400) for _ in range(30))
+    scripts = ["".join(rng.choices(letters, k=10_000)) for letters in ("ACGT", "的一是不了人我在𠀋")]
+    texts = [runs, *scripts, *[f" {unit * 10_000}" for unit in ("=", "ha", "0", "\n")]]
+    assert tokenizer.encode([text.encode() for text in texts]).to_pylist() == [expected_ids(text) for text in texts]
+
+
+def test_a_megabyte_without_a_break_is_merged_in_narrow_matrices(rng, tokenizer, monkeypatch):
+    widths, merge = [], bpe.BytePairTokenizer._merge
+
+    def measured(self, tokens):
+        widths.append(tokens.shape[1])
+        assert sum(widths) < 10_000
+        return merge(self, tokens)
+
+    monkeypatch.setattr(bpe.BytePairTokenizer, "_merge", measured)
+    texts = [b" " + b"=" * 2**20, bytes(rng.choices(b"ACGT", k=2**20))]
+    assert tokenizer.decode(tokenizer.encode(texts)).to_pylist() == texts
+
+
 def test_unknown_ids_decode_to_null(tokenizer):
     ids = pa.array([[64], [], None, [64, None], [-1], [10**6]], pa.list_(pa.int32()))
     assert tokenizer.decode(ids).to_pylist() == [b"a", b"", None, None, None, None]

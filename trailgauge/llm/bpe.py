@@ -2,15 +2,20 @@
 
 Pieces of similar length are the rows of a padded matrix. In each step every row merges its leftmost pair of least
 rank, the two new pairs are looked up in a hash table, and the gap is closed; finished rows leave the matrix.
+
+A row costs the square of its length, so a long piece enters as overlapping windows. A sequence of tokens is the result
+of merging exactly if every two neighbours in it are. So two windows that agree on one token can be spliced there.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate, count
 from pathlib import Path
 
 import numpy as np
@@ -66,16 +71,18 @@ class PairTable:
 class BytePairTokenizer:
     """Encodes and decodes by ``ranks``, which must hold every single byte. A token's id is its rank.
 
-    There are no special tokens. Like the plain algorithm, merging takes time quadratic in the length of one piece.
+    There are no special tokens. Pieces longer than ``window_bytes`` are merged in windows, which changes no id.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, window_bytes: int = 256) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         spellings = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._token_bytes = pc.binary_length(self._tokens).to_pylist()
         self._pattern = regex.compile(pattern)
+        self._window_bytes = window_bytes
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -107,13 +114,58 @@ class BytePairTokenizer:
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        # A piece that is a token itself needs no merging.
+        whole = pc.index_in(pieces, self._tokens).fill_null(NO_TOKEN).to_numpy()
+        is_token, fits = whole != NO_TOKEN, pc.binary_length(pieces).to_numpy() <= self._window_bytes
+        tokens, short, long = map(np.flatnonzero, (is_token, ~is_token & fits, ~is_token & ~fits))
+        encoded = [
+            as_lists(whole[tokens], np.ones_like(tokens)),
+            self._merge_pieces(pieces.take(short)),
+            self._merge_in_windows(pieces.take(long).to_pylist()),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([tokens, short, long])))
+
+    def _merge_in_windows(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        windows = list({piece[start:end] for piece in pieces for start, end in self._windows(piece)})
+        known = dict(zip(windows, self._merge_pieces(pa.array(windows, pa.binary()))))
+
+        def merged(window: bytes) -> list[int]:
+            if window not in known:
+                known[window] = self._merge_pieces(pa.array([window]))[0]
+            return known[window].values.to_numpy().tolist()
+
+        return pa.array([self._splice(piece, merged) for piece in pieces], pa.list_(pa.int32()))
+
+    def _windows(self, piece: bytes) -> Iterator[tuple[int, int]]:
+        size, overlap = self._window_bytes, self._window_bytes // 4
+        return ((start, start + size) for start in range(0, len(piece) - overlap, size - overlap))
+
+    def _splice(self, piece: bytes, merged: Callable[[bytes], list[int]]) -> np.ndarray:
+        """Extend the ids of the start of ``piece`` window by window.
+
+        A window that shares no token with them, as within a run of one character, starts ever more tokens earlier.
+        """
+        offsets, ids = array("q"), array("i")
+        for start, end in self._windows(piece):
+            for attempt in count():
+                new_ids = merged(piece[start:end])
+                new_offsets = list(accumulate(map(self._token_bytes.__getitem__, new_ids[:-1]), initial=start))
+                first = bisect_left(offsets, start)
+                shared = set(zip(offsets[first:], ids[first:])).intersection(zip(new_offsets, new_ids))
+                if shared or start == 0:
+                    break
+                start = offsets[max(first - 2**attempt, 0)]
+            seam, _ = min(shared, default=(0, None))
+            kept, skipped = bisect_left(offsets, seam), bisect_left(new_offsets, seam)
+            offsets[kept:], ids[kept:] = array("q", new_offsets[skipped:]), array("i", new_ids[skipped:])
+        return np.asarray(ids)
+
+    def _merge_pieces(self, pieces: pa.Array) -> pa.ListArray:
         data, lengths = text_bytes(pieces)
         starts = starts_of(lengths)
-        # A piece's tokens overwrite the first of its bytes' ids. A piece that is a token itself needs no merging.
+        # A piece's tokens overwrite the first of its bytes' ids.
         ids, sizes = self._byte_ids[data], np.minimum(lengths, 1)
-        whole = pc.index_in(pieces, self._tokens).fill_null(NO_TOKEN).to_numpy()
-        ids[starts[whole != NO_TOKEN]] = whole[whole != NO_TOKEN]
-        open_pieces = np.flatnonzero((whole == NO_TOKEN) & (lengths > 1))
+        open_pieces = np.flatnonzero(lengths > 1)
         length_buckets = np.ceil(2 * np.log2(lengths[open_pieces]))
         for bucket in np.unique(length_buckets):
             members = open_pieces[length_buckets == bucket]
