@@ -12,14 +12,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 from trailgauge.llm import queries
 from trailgauge.llm.language_model.elias_fano import EliasFano
 from trailgauge.llm.language_model.model import load_model, score_corpus, score_documents
-from trailgauge.llm.language_model.parcels import pack, unpack
+from trailgauge.llm.language_model.parcels import PARCEL_SCHEMA, Route, pack, unpack
 from trailgauge.llm.language_model.shards import Settings, ShardedModel, add_up
 from trailgauge.llm.language_model.trie import QUANTISATION_STEPS, Trie
 from trailgauge.llm.language_model.vocabulary import Unigrams
+from trailgauge.llm.support.arrays import split_by
 
 
 def tokens(text):
@@ -74,7 +75,11 @@ def test_probabilities_add_up_to_one_however_the_model_is_split(tmp_path, order,
     corpus = np.random.default_rng(3).permutation(np.arange(17).repeat(unigrams.counts.repeat(unigrams.sizes)))
     model = ShardedModel(f"file:{tmp_path}", Settings(order, 0.8, tokens_per_shard), unigrams)
     (tmp_path / "tries").mkdir()
-    counted = dict(model.deal(add_up(model.ngrams(corpus, np.array([len(corpus)])))))
+
+    def by_shard(columns):
+        return split_by(columns[0] % model.shards, columns)
+
+    counted = dict(by_shard(add_up(model.ngrams(corpus, np.array([len(corpus)])))))
     for shard in range(model.shards):
         table = np.array(counted.get(shard, [[]] * (order + 1)), int)
         model.estimate(table[:-1], table[-1]).save(model.trie_path(shard))
@@ -82,7 +87,7 @@ def test_probabilities_add_up_to_one_however_the_model_is_split(tmp_path, order,
     for context in ([0, 0, 0], [1, 2, 0], [0, 0, 3], [0, 16, 0], [4, 5, 6], [0, 0, 16]):
         texts = np.array([[*context, word] for word in range(17)])
         last = [column[3::4] for column in model.ngrams(texts.ravel(), np.full(17, 4))]
-        scores = [model.score(Trie.open(model.trie_path(shard)), np.array(grams)) for shard, grams in model.deal(last)]
+        scores = [model.score(Trie.open(model.trie_path(shard)), np.array(grams)) for shard, grams in by_shard(last)]
         assert (10 ** (np.concatenate(scores) / QUANTISATION_STEPS)).sum() == pytest.approx(1, abs=0.015)
 
 
@@ -107,6 +112,31 @@ def test_scores_equal_the_textbook_formula_on_odd_rows(spark, rng, tmp_path, eve
         score_corpus(documents(spark, rows), F.lit(True), folder)
 
 
+@pytest.mark.parametrize("fan_out", [4, 64])
+def test_a_route_delivers_each_row_once_in_few_parcels_and_splits_a_crowd(spark, fan_out):
+    route, senders = Route(50, fan_out, rows_per_task=1000), 60
+    ids = np.arange(senders * 500)
+    keys = np.where(ids % 3 == 0, 7, ids % 49)
+    sent = [route.send([keys[own], own], sender, senders) for sender, own in enumerate(np.split(ids, senders))]
+    assert max(len(addresses) for addresses, _ in sent) <= fan_out
+
+    def receive(destination, tables):
+        yield [destination], [[value for table in tables for value in table[1].tolist()]]
+
+    parcels = frame(spark, [row for columns in sent for row in zip(*columns)], PARCEL_SCHEMA)
+    arrived = route.deliver(parcels, receive, "destination long, ids array<long>", visit_all=True).collect()
+    assert sorted((value, key) for key, values in arrived for value in values) == list(enumerate(keys))
+    assert {key for key, _ in arrived} == set(range(50))
+    assert max(len(values) for _, values in arrived) < 3000
+
+
+def test_no_score_depends_on_the_number_of_shuffles(spark, rng, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    docs = documents(spark, [(n, prose(rng, 40)) for n in range(60)])
+    direct, relayed = (score_corpus(docs, F.col("doc_id") < 15, settings=Settings(3, 0.9, 50, n)) for n in (1000, 4))
+    assert rows_of(relayed) == rows_of(direct)
+
+
 def test_a_very_long_text_of_mostly_one_word(spark, rng):
     rows = [(1, "spam " * 200_000 + prose(rng, 100_000)), (2, "spam " * 99), (3, prose(rng, 99))]
     result = rows_of(score_corpus(documents(spark, rows), F.col("doc_id") == 1, settings=Settings(3, 0.9, 20_000)))

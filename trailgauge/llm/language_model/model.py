@@ -8,23 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import asdict
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgauge.llm.language_model.parcels import pack, unpack
+from trailgauge.llm.language_model.parcels import PARCEL_SCHEMA, Route, unpack
 from trailgauge.llm.language_model.shards import Settings, ShardedModel, add_up
 from trailgauge.llm.language_model.trie import QUANTISATION_STEPS, Trie
 from trailgauge.llm.language_model.vocabulary import VOCABULARY_SCHEMA, Unigrams, build_vocabulary, encode, tokenize
-from trailgauge.llm.support.arrays import as_lists, owners_of, run_bounds
+from trailgauge.llm.support.arrays import as_lists, owners_of, scramble, split_by
 from trailgauge.llm.support.steps import save_step, temporary_step
-from trailgauge.llm.support.tasks import Batches, Columns, map_groups, map_tasks, slices
+from trailgauge.llm.support.tasks import Batches, Columns, map_tasks
 from trailgauge.storage import files
 from trailgauge.storage.scratch import scratch_folder
 
-_UNPACKED_AT_ONCE_BYTES = 2**20
+# A block's number travels as two digits of this base, because the widest value of a parcel sets the width of all.
+_BLOCK_BASE = 2**32
+# A shard that is asked about this many times the tokens that it was built from is read by several tasks.
+_SHARDS_OF_WORK_PER_TASK = 4
 
 
 def score_corpus(
@@ -78,28 +80,27 @@ def _unpack_blocks(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 def _write_tries(encoded: DataFrame, model: ShardedModel) -> None:
     spark, settings = encoded.sparkSession, model.settings
+    to_shards = Route(model.shards, settings.fan_out)
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for _, tokens, lengths, learned in _unpack_blocks(batches):
+        for block, tokens, lengths, learned in _unpack_blocks(batches):
             if learned.any():
-                counted = add_up(model.ngrams(tokens[learned.repeat(lengths)], lengths[learned]))
-                yield list(zip(*[(shard, pack(columns)) for shard, columns in model.deal(counted)]))
-
-    def build(pieces: Batches) -> Iterator[Columns]:
-        tables, unmerged = [], 0
-        for piece in slices(pieces, "parcel", _UNPACKED_AT_ONCE_BYTES):
-            tables.append(np.hstack([unpack(parcel) for parcel in piece["parcel"].to_pylist()]))
-            unmerged += tables[-1].shape[1]
+                yield to_shards.send(add_up(model.ngrams(tokens[learned.repeat(lengths)], lengths[learned])), block)
+
+    def build(shard: int, arriving: Iterator[np.ndarray]) -> Iterator[Columns]:
+        tables, unmerged = [np.zeros((settings.order + 1, 0), int)], 0
+        for table in arriving:
+            tables.append(table)
+            unmerged += table.shape[1]
             if unmerged > 2 * settings.tokens_per_shard:
                 tables, unmerged = [_merge(tables)], 0
-        table, shard = _merge(tables), piece["shard"][0].as_py()
+        table = _merge(tables)
         yield [table.shape[1]], [model.estimate(table[:-1], table[-1]).save(model.trie_path(shard))]
 
-    parcels = map_tasks(encoded.select("block", "tokens", "n_tokens", "learned"), count, "shard long, parcel binary")
-    # Even a shard without n-grams gets a file, so that a missing one is always an error.
-    nothing = spark.range(model.shards).select("id", F.lit(pack(np.zeros((settings.order + 1, 0), int))))
+    parcels = map_tasks(encoded.select("block", "tokens", "n_tokens", "learned"), count, PARCEL_SCHEMA)
     files.make_folder(spark, f"{model.folder}/tries")
-    sizes = save_step(map_groups(parcels.union(nothing), "shard", build, "ngrams long, bytes long"))
+    # Even a shard without n-grams gets a file, so that a missing one is always an error.
+    sizes = save_step(to_shards.deliver(parcels, build, "ngrams long, bytes long", visit_all=True))
     note = {
         **sizes.agg(*[F.sum(name).alias(name) for name in sizes.columns]).first().asDict(),
         "settings": asdict(settings),
@@ -114,38 +115,37 @@ def _merge(tables: list[np.ndarray]) -> np.ndarray:
 
 
 def _score(encoded: DataFrame, model: ShardedModel) -> DataFrame:
+    block_count = max(encoded.count(), 1)
+    to_shards = Route(model.shards, model.settings.fan_out, _SHARDS_OF_WORK_PER_TASK * model.settings.tokens_per_shard)
+    to_blocks = Route(block_count, model.settings.fan_out)
+
     def ask(batches: Batches) -> Iterator[Columns]:
         for block, tokens, lengths, _ in _unpack_blocks(batches):
-            requests = []
-            for shard, columns in model.deal([*model.ngrams(tokens, lengths), owners_of(lengths)]):
-                # A shard that gets several times its share of a block is read by that many tasks.
-                readers = len(columns[0]) // (len(tokens) // model.shards + 1) // 2 + 1
-                requests.append((hash((block, shard)) % readers * model.shards + shard, block, pack(columns)))
-            yield list(zip(*requests))
-
-    def answer(pieces: Batches) -> Iterator[Columns]:
-        first = next(pieces)
-        trie = Trie.open(model.trie_path(first["reader"][0].as_py() % model.shards))
-        for piece in slices(chain([first], pieces), "parcel", _UNPACKED_AT_ONCE_BYTES):
-            tables = [unpack(parcel) for parcel in piece["parcel"].to_pylist()]
-            costs = np.maximum(-model.score(trie, np.hstack(tables)[:-1]), 0)
-            replies = []
-            for table, part in zip(tables, np.split(costs, np.cumsum([table.shape[1] for table in tables]))):
-                starts = run_bounds(table[-1])[:-1]
-                replies.append(pack([table[-1][starts], np.add.reduceat(part, starts)]))
-            yield piece["block"], replies
-
-    def total(pieces: Batches) -> Iterator[Columns]:
-        costs = np.zeros(0)
-        for piece in pieces:
-            documents, parts = np.hstack([unpack(parcel) for parcel in piece["parcel"].to_pylist()])
-            costs = np.bincount(np.append(np.arange(len(costs)), documents), np.append(costs, parts))
-        yield piece["block"][:1], as_lists((0 - costs) / QUANTISATION_STEPS, [len(costs)])
-
-    blocks = encoded.select("block", "tokens", "n_tokens", "learned")
-    requests = map_tasks(blocks, ask, "reader long, block long, parcel binary")
-    replies = map_groups(requests, "reader", answer, "block long, parcel binary")
-    scored = encoded.join(map_groups(replies, "block", total, "block long, score array<double>").hint("merge"), "block")
+            digits = [np.broadcast_to(digit, len(tokens)) for digit in divmod(block, _BLOCK_BASE)]
+            yield to_shards.send([*model.ngrams(tokens, lengths), *digits, owners_of(lengths)], block, block_count)
+
+    def answer(shard: int, tables: Iterator[np.ndarray]) -> Iterator[Columns]:
+        trie = Trie.open(model.trie_path(shard))
+        for table in tables:
+            grams, askers = np.split(table, [model.settings.order])
+            starts = np.flatnonzero(np.diff(askers, prepend=-1).any(axis=0))
+            costs = np.add.reduceat(np.maximum(-model.score(trie, grams), 0), starts)
+            high, low, documents = askers[:, starts]
+            homes = (scramble(high * _BLOCK_BASE + low) % block_count).astype(np.int64)
+            yield to_blocks.send([homes, high, low, documents, costs], hash((shard, *askers[:, 0])))
+
+    def total(_: int, tables: Iterator[np.ndarray]) -> Iterator[Columns]:
+        totals = {}
+        for _, high, low, *replies in tables:
+            for block, (documents, costs) in split_by(high * _BLOCK_BASE + low, replies):
+                so_far = totals.get(block, np.zeros(0))
+                totals[block] = np.bincount(np.append(np.arange(len(so_far)), documents), np.append(so_far, costs))
+        for block, costs in totals.items():
+            yield [block], as_lists((0 - costs) / QUANTISATION_STEPS, [len(costs)])
+
+    requests = map_tasks(encoded.select("block", "tokens", "n_tokens", "learned"), ask, PARCEL_SCHEMA)
+    replies = to_shards.deliver(requests, answer, PARCEL_SCHEMA)
+    scored = encoded.join(to_blocks.deliver(replies, total, "block long, score array<double>").hint("merge"), "block")
     documents = scored.select(F.inline(F.arrays_zip("doc_id", "learned", "n_tokens", "n_known", "base_score", "score")))
     train_tokens = F.lit(model.unigrams.total).cast("long").alias("train_tokens")
     return documents.select("doc_id", "learned", "n_tokens", "n_known", train_tokens, "base_score", "score")

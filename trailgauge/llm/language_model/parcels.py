@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailgauge.llm.support.arrays import split_by
+from trailgauge.llm.support.tasks import Batches, Columns, map_groups
+
+PARCEL_SCHEMA = "address long, parcel binary"
+# Given a destination and the tables that arrive there: the columns of the result, in any number of portions.
+Receive = Callable[[int, Iterator[np.ndarray]], Iterable[Columns]]
 
 _HEADER = "<BBI"
+_UNPACKED_AT_ONCE_ROWS = 2**18
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -24,3 +37,79 @@ def unpack(parcel: bytes) -> np.ndarray:
     planes = np.frombuffer(pa.decompress(parcel[struct.calcsize(_HEADER) :], width * columns * rows, "zstd"), np.uint8)
     values = np.stack(np.split(planes, width), axis=1).view(f"<u{width}")
     return values.reshape(columns, rows).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Route:
+    """Takes each row of a table to the destination that its first value, modulo ``destinations``, names.
+
+    With a parcel from every sender to every destination, parcels would shrink to single rows as both grow in number.
+    So a table is cut into at most ``fan_out`` parcels. Each is for a range of destinations and goes to any one of them,
+    which pools what it gets and passes it on to narrower ranges in the next shuffle.
+
+    With ``rows_per_task``, a destination that is heading for more rows than that is served by several tasks.
+    """
+
+    destinations: int
+    fan_out: int
+    rows_per_task: int | None = None
+
+    def send(self, columns: Sequence[np.ndarray], sender: int, senders: int = 1) -> Columns:
+        """The columns of ``PARCEL_SCHEMA`` for a table with rows, from one of ``senders`` that send about as much."""
+        return self._deal(columns, self._spans()[0], sender, senders, replica=0)
+
+    def deliver(self, parcels: DataFrame, receive: Receive, schema: str, visit_all: bool = False) -> DataFrame:
+        """Bring the parcels that tasks made with :meth:`send` to ``receive``, which yields columns of ``schema``.
+
+        With ``visit_all`` it is also called for the destinations that get nothing.
+        """
+
+        def pass_on(span: int, next_span: int, pieces: Batches) -> Iterator[Columns]:
+            address, tables = _opened(pieces)
+            for so_far, table in enumerate(tables, start=1):
+                yield self._deal(table, next_span, address, span * so_far, replica=address // self.destinations)
+
+        def arrive(pieces: Batches) -> Iterable[Columns]:
+            address, tables = _opened(pieces)
+            return receive(address % self.destinations, tables)
+
+        for spans in pairwise(self._spans()):
+            parcels = map_groups(parcels, "address", partial(pass_on, *spans), PARCEL_SCHEMA)
+        if visit_all:
+            parcels = parcels.union(parcels.sparkSession.range(self.destinations).withColumn("parcel", F.lit(None)))
+        return map_groups(parcels, "address", arrive, schema)
+
+    def _spans(self) -> list[int]:
+        """The number of destinations in a range, for each of the fewest shuffles that will do. The last is 1."""
+        shuffles = next(shuffles for shuffles in count(1) if self.fan_out**shuffles >= self.destinations)
+        ranges = next(ranges for ranges in count(1) if ranges**shuffles >= self.destinations)
+        return [ranges**left for left in reversed(range(shuffles))]
+
+    def _deal(self, columns: Sequence[np.ndarray], span: int, sender: int, senders: int, replica: int) -> Columns:
+        addresses, parcels = [], []
+        for number, part in split_by(columns[0] % self.destinations // span, columns):
+            first = number * span
+            width = min(span, self.destinations - first)
+            replicas = len(part[0]) * senders // (width * self.rows_per_task) + 1 if self.rows_per_task else 1
+            chosen, member = divmod(hash((sender, first)) % (replicas * width), width)
+            addresses.append((replica * replicas + chosen) * self.destinations + first + member)
+            parcels.append(pack(part))
+        return addresses, parcels
+
+
+def _opened(pieces: Batches) -> tuple[int, Iterator[np.ndarray]]:
+    """The address that some parcels share, and their contents pooled into tables of bounded size."""
+    first = next(pieces)
+
+    def tables() -> Iterator[np.ndarray]:
+        held, rows = [], 0
+        for parcel in chain.from_iterable(piece["parcel"].drop_null() for piece in chain([first], pieces)):
+            held.append(unpack(parcel.as_py()))
+            rows += held[-1].shape[1]
+            if rows >= _UNPACKED_AT_ONCE_ROWS:
+                pooled, held, rows = np.hstack(held), [], 0
+                yield pooled
+        if held:
+            yield np.hstack(held)
+
+    return first["address"][0].as_py(), tables()

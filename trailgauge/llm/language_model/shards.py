@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 
 from trailgauge.llm.language_model.trie import Trie, number_pairs, quantise
 from trailgauge.llm.language_model.vocabulary import Unigrams
-from trailgauge.llm.support.arrays import run_bounds, starts_of
+from trailgauge.llm.support.arrays import starts_of
 
 _CELLS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The length of the n-grams, the Kneser-Ney discount, and the training tokens that one shard is built from."""
+    """The length of the n-grams, the Kneser-Ney discount, and the training tokens that one shard is built from.
+
+    A task sends n-grams to at most ``fan_out`` others, and more shards than that are reached in several shuffles. No
+    score depends on it.
+    """
 
     order: int = 3
     discount: float = 0.9
     tokens_per_shard: int = 2**19
+    fan_out: int = 2**13
 
     def __post_init__(self) -> None:
-        if self.order < 2 or not 0 < self.discount < 1:
-            raise ValueError("the order must be at least 2 and the discount between 0 and 1")
+        if min(self.order, self.fan_out) < 2 or not 0 < self.discount < 1:
+            raise ValueError("the order and the fan-out must be at least 2 and the discount between 0 and 1")
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,6 @@ class ShardedModel:
         cells = self._first_cells[classes] + (shifted[1] - self.unigrams.first_ids[classes]) * parts + tokens % parts
         return [cells, *shifted[2:], tokens]
 
-    def deal(self, columns: list[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """Split columns that start with the cells by shard, keeping their order."""
-        shards = (columns[0] % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        for start, end in pairwise(run_bounds(shards[order])):
-            yield int(shards[order[start]]), [column[order[start:end]] for column in columns]
-
     def estimate(self, grams: np.ndarray, counts: np.ndarray) -> Trie:
         """The trie of a shard, from all of its distinct n-grams."""
         unigrams = self.unigrams

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,6 +39,13 @@ def positions_in_runs(values: np.ndarray) -> np.ndarray:
     return positions_in(np.diff(run_bounds(values)))
 
 
+def split_by(keys: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each of the non-negative ``keys`` with its rows of ``columns``, in their order."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    for start, end in pairwise(run_bounds(keys[order])):
+        yield int(keys[order[start]]), [column[order[start:end]] for column in columns]
+
+
 def as_lists(values, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
