@@ -46,19 +46,21 @@ def estimate_unique_ips(sketches: DataFrame) -> DataFrame:
 def audience_overlap(requests: DataFrame) -> DataFrame:
     """For every two days, the estimated number of addresses seen on either and on both, from theta sketches.
 
-    The result has a row per pair of days by its nature; its size depends on the calendar, not on the traffic.
+    The result has a row per pair of days by its nature; its size depends on the calendar, not on the traffic. A sketch
+    is shuffled once for each later month, and meets that month's days within the task.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("ip"), SKETCH_BITS)
-    daily = materialize(requests.where(~F.col("is_robot")).groupBy("day").agg(sketch.alias("sketch")))
-    calendar = daily.agg(F.collect_list("day").alias("days")).select(F.explode("days").alias("day"), "days")
-    earlier = daily.join(calendar, "day").select(
+    sketches = materialize(requests.where(~F.col("is_robot")).groupBy("day").agg(sketch.alias("sketch")))
+    daily = sketches.withColumn("month", F.trunc("day", "month"))
+    calendar = daily.agg(F.collect_set("month").alias("months")).select(F.explode("months").alias("month"), "months")
+    earlier = daily.join(calendar, "month").select(
         F.col("day").alias("day_a"),
         F.col("sketch").alias("sketch_a"),
-        F.explode(F.filter("days", lambda other: other > F.col("day"))).alias("day_b"),
+        F.explode(F.filter("months", lambda other: other >= F.col("month"))).alias("month_b"),
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    pairs = earlier.join(daily.toDF("day_b", "sketch_b"), "day_b")
+    pairs = earlier.join(daily.toDF("day_b", "sketch_b", "month_b"), "month_b").where("day_a < day_b")
     return pairs.select("day_a", "day_b", either.alias("either_ips"), F.least(both, either).alias("both_ips"))
 
 
