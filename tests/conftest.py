@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests import awkward
+from trailgauge.session import DEFAULT_SETTINGS
 from trailgauge.storage import files
 
 hypothesis.settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
@@ -22,12 +23,11 @@ UNSCALABLE = re.compile(r"Cartesian|NestedLoopJoin|EvalPython|InPandas|windowspe
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.ui.enabled": "false",
+        **DEFAULT_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         # Clocks in this zone skip an hour on 2024-03-10, in the middle of the data. No result may notice.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     # A task may fail once, as it may on a cluster.
     session = SparkSession.builder.master("local[4,2]").appName("trailgauge tests").config(map=settings).getOrCreate()

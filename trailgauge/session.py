@@ -11,18 +11,27 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One job generates some forty classes. Spark keeps only 100, so a session that takes turns between a few jobs would
+    # compile each of them, and wait for the JIT, every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression, for error messages, takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "trailgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session, or start one.
 
-    Master, memory and shuffle width are left to ``spark-submit``. Spark's web page stays off unless ``settings``
-    turns it on. No result depends on the session's time zone or ANSI mode, so the library also works in a session
-    that it did not start.
+    Master, memory and shuffle width are left to ``spark-submit``. ``DEFAULT_SETTINGS`` apply unless ``settings``
+    changes them. No result depends on these, or on the session's time zone or ANSI mode, so the library also works in
+    a session that it did not start.
     """
     active = SparkSession.getActiveSession()
     if active:
         return active
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    settings = {**DEFAULT_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     if not spark.sparkContext.getConf().contains(STATE_PROVIDER):
         spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
