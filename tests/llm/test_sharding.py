@@ -4,10 +4,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING_COLUMNS, with_clashes
 from tests.support import assert_rows, frame, rows_of
 from trailgauge.llm.sharding import assign_shards, write_shards
+from trailgauge.llm.support.ranking import with_position
 
 SCHEMA = "doc_id long, source string"
 
@@ -38,6 +40,26 @@ def test_only_the_seed_changes_the_order(spark, configure):
     assert len(set(rows_of(assign_shards(frame(spark, rows, SCHEMA), 3, seed=1))) & set(first)) < 20
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_rows_that_share_a_key_are_spread_over_tasks_and_shards(spark, configure, monkeypatch, hot_key):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(number if number % 2 else hot_key, "web") for number in range(8000)]
+    reordered, task_sizes = rows_of(assign_shards(frame(spark, rows[::-1], SCHEMA).repartition(3), 8)), []
+
+    def measured(*arguments, **options):
+        numbered = with_position(*arguments, **options)
+        per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()
+        task_sizes.extend(size for _, size in per_task)
+        return numbered
+
+    monkeypatch.setattr("trailgauge.llm.sharding.with_position", measured)
+    placed = rows_of(assign_shards(frame(spark, rows, SCHEMA), 8))
+    assert max(task_sizes) < len(rows) / 4
+    assert max(Counter(shard for key, _, shard, _ in placed if key == hot_key).values()) < 600
+    assert_even_and_gapless([row[2:] for row in placed], 8)
+    assert placed == reordered
+
+
 @pytest.mark.parametrize("shards", [2, 8])
 def test_odd_rows_are_each_placed_once(spark, shards):
     rows = [(None, None, None), (None, None, ""), (1, "a", "x" * 2_000_000), (2, "a", "y"), (2, "a", "y")]

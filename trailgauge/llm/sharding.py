@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgauge.llm.support.ranking import uniform, with_position
 from trailgauge.llm.support.steps import save_step
+from trailgauge.operators.relational import lookup
 from trailgauge.storage import files
 
 
@@ -20,8 +21,9 @@ def assign_shards(
     most one. So each shard, and each stretch of slots, matches the mixture. No source is ever sorted in one task.
 
     Every row is placed once, repeats included, and its other values play no part. A null source is a source of its
-    own. Rows of one source with the same key, or none, get consecutive ranks in no set order. With fewer rows than
-    shards, some shards stay empty. Columns called ``shard`` or ``slot`` are replaced and all others kept.
+    own. Rows of one source with the same key, or none, are scattered like any others; the seed fixes their places, but
+    not which of them takes which. With fewer rows than shards, some shards stay empty. Columns called ``shard`` or
+    ``slot`` are replaced and all others kept.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -32,7 +34,8 @@ def assign_shards(
     )
     # Each source starts at its own phase, or all the small ones would fall on the same few fractions.
     fraction = (F.col("position") + uniform("stratum")) / F.col("group_size")
-    ranked = with_position(shuffled, ["stratum"], "draw").select("stratum", fraction.alias("fraction"), "row")
+    numbered = with_position(_redraw_repeats(shuffled), ["stratum"], "draw")
+    ranked = numbered.select("stratum", fraction.alias("fraction"), "row")
     # Storing the ranks settles their ties for good, even if a later task has to run again.
     sequence = with_position(save_step(ranked), [], "fraction", ties=["stratum"])
     cut = sequence.withColumn("shard", F.expr(f"position * {shards} div group_size"))
@@ -49,3 +52,15 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
     parts = sharded.withColumn("part", F.expr(f"slot div {rows_per_file}")).repartition("shard", "part")
     with files.publishing(sharded.sparkSession, folder) as draft:
         parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(draft)
+
+
+def _redraw_repeats(shuffled: DataFrame) -> DataFrame:
+    """Give rows that share a draw, which would all be ranked in one task, a draw each from their number among them."""
+    tie = ["stratum", "draw"]
+    repeated = save_step(shuffled.groupBy(*tie).agg(F.count("*").alias("copies")).where("copies > 1"))
+    if repeated.isEmpty():
+        return shuffled
+    lot = uniform(F.monotonically_increasing_id())
+    marked = save_step(lookup(shuffled, repeated, tie, "left").withColumn("lot", lot))
+    redrawn = with_position(marked.where("copies > 1"), tie, "lot").withColumn("draw", uniform("draw", "position"))
+    return marked.where("copies IS NULL").select(shuffled.columns).union(redrawn.select(shuffled.columns))
