@@ -71,6 +71,14 @@ def test_training_is_bounded_and_ignores_order_and_unusable_labels(spark, rng):
     assert (model.probabilities(pa.array([good, good + junk])) > 0.5).tolist() == [True, False]
 
 
+def test_repeats_of_one_document_do_not_crowd_out_the_others(spark, rng):
+    rows = [(n, prose(rng, 30)) for n in range(10)]
+    labels, options = frame(spark, [(n, n % 2) for n in range(10)], LABELS), {"max_documents": 10, "steps": 5}
+    model = quality.train_quality_model(documents(spark, rows), labels, **options)
+    again = quality.train_quality_model(documents(spark, rows + rows[:2] * 50), labels, **options)
+    assert all(map(np.array_equal, vars(model).values(), vars(again).values()))
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, enumerate(ODD_TEXTS))

@@ -97,8 +97,9 @@ def train_quality_model(
     Training sees at most ``max_documents`` labelled rows, drawn by hash, and ``chunks_per_document`` chunks spread
     evenly over each whole text: 16 MiB by default. The model does not depend on the order or partitioning of the rows.
 
-    Null ids and other labels are ignored, and a document with both labels counts as 0. Unless both labels occur, the
-    model gives every text the smoothed share of label 1, which is 0.5 without any label.
+    Null ids and other labels are ignored, rows that share an id give one example, and a document with both labels
+    counts as 0. Unless both labels occur, the model gives every text the smoothed share of label 1, which is 0.5
+    without any label.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.min("quality").cast("int").alias("label"))
@@ -112,7 +113,7 @@ def train_quality_model(
         return batch["draw"], batch["label"], [document.tobytes() for document in chosen]
 
     examples = map_slices(texts, spread_chunks, "draw long, label int, chunks binary")
-    sample = examples.orderBy("draw", "chunks").limit(max_documents).collect()
+    sample = sorted(examples.groupBy("draw", "label").agg(F.min("chunks").alias("chunks")).collect())
     chunks = np.frombuffer(b"".join(row.chunks for row in sample), np.uint8)
     sample_labels = np.array([row.label for row in sample], int)
     return _fit(chunks.reshape(len(sample), chunks_per_document, CHUNK_BYTES), sample_labels, steps, seed)
