@@ -75,6 +75,15 @@ def test_copies_paraphrases_and_excerpts_are_found(spark, rng, block_chars):
     assert_rows(flag_contaminated(documents(spark, rows), benchmark, retrieval=retrieval).drop("share"), expected)
 
 
+def test_short_items_and_excerpts_are_found_among_the_words_of_other_items(spark, rng):
+    items = [(n, prose(rng, 6 + n % 10 if n < 200 else 60)) for n in range(400)]
+    quoted = [(n, text.split() if n < 200 else text.split()[n % 40 :][:13]) for n, text in items]
+    leaking = [(n, " ".join(words(rng, 40 + n) + quote + words(rng, 100))) for n, quote in quoted]
+    clean = [(n, prose(rng, 300)) for n in range(400, 600)]
+    flagged = flag_contaminated(documents(spark, leaking + clean), frame(spark, items, BENCHMARK))
+    assert_rows(flagged.where("contaminated").select("doc_id", "item_ids"), [(n, [n]) for n, _ in leaking])
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
     item, short = prose(rng, 20), "Which bird lays the largest egg?"
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, short)]

@@ -91,6 +91,13 @@ class LatentSpace:
         for vectors in passages.times(self.term_vectors):
             yield vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
+    def shared_weights(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two tables of windows, row by row, the summed IDF of the terms that both hold."""
+        merged = np.sort(np.hstack([left, right]), axis=1)
+        # Padding repeats too, but it has no weight.
+        repeats = np.where(merged[:, 1:] == merged[:, :-1], merged[:, 1:], len(self.idf) - 1)
+        return self.idf.take(repeats).sum(axis=1)
+
 
 def fit_space(texts: DataFrame, vocabulary: pa.Array, items: Passages, rank: int, seed: int) -> LatentSpace:
     """The leading ``rank`` right singular vectors for all of ``texts`` (``seed``, ``text``) and the ``items``.

@@ -19,45 +19,58 @@ from trailgauge.storage.tables import empty_table
 
 LEAK_SCHEMA = "sort_id long, text_hash long, item_id long, share double, reason string"
 
+_PAIRS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Retrieval:
-    """A document's passage is checked against every item with a passage at ``min_cosine`` or more in latent space.
+    """Which items a document's passage is checked against.
+
+    An item is retrieved if one of its passages is at ``min_cosine`` or more in latent space. A short item is diluted by
+    the words around it, so below ``short_item_words`` distinct words that bar falls with the root of their number.
+    Chance neighbours are then ruled out on the TF-IDF vectors themselves: the passages must share the weight of
+    ``min_shared_words`` average words of the item's, or half of all its weight.
 
     The benchmark is held in memory in blocks of about ``block_chars`` characters, each of which takes three passes
     over the corpus.
     """
 
     rank: int = 128
-    min_cosine: float = 0.55
+    min_cosine: float = 0.35
+    short_item_words: int = 14
+    min_shared_words: int = 4
     block_chars: int = 2**21
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of the benchmark: its items, and the latent vector and the item of each of their passages."""
+    """One block of the benchmark: its items, their passages, and the latent vector of each of those."""
 
     vocabulary: pa.Array
     space: LatentSpace
     items: list[Item]
+    passages: Passages
     vectors: np.ndarray
-    owners: np.ndarray
 
-    def candidates(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int]]:
+    def candidates(self, passages: Passages, retrieval: Retrieval) -> Iterator[tuple[int, int]]:
         """The numbers of every passage and item that are close enough."""
-        start = 0
-        for vectors in self.space.embed(passages):
-            rows, columns = np.divmod(np.flatnonzero(vectors @ self.vectors.T >= min_cosine), len(self.vectors))
-            yield from set(zip((rows + start).tolist(), self.owners[columns].tolist()))
-            start += len(vectors)
-
-    def leaks(self, texts: pa.Array, min_cosine: float, rules: LeakRules) -> dict[tuple[int, int], tuple[float, str]]:
+        windows = self.passages.windows
+        words = (windows < len(self.vocabulary)).sum(axis=1)
+        min_cosines = retrieval.min_cosine * np.minimum(words / retrieval.short_item_words, 1) ** 0.5
+        min_weights = self.space.idf[windows].sum(axis=1) * np.minimum(retrieval.min_shared_words / words, 0.5)
+        for rows, columns in self._latent_neighbours(passages, min_cosines.astype(self.vectors.dtype)):
+            real = self.space.shared_weights(passages.windows[rows], windows[columns]) >= min_weights[columns]
+            yield from set(zip(rows[real].tolist(), self.passages.owners[columns[real]].tolist()))
+
+    def leaks(
+        self, texts: pa.Array, retrieval: Retrieval, rules: LeakRules
+    ) -> dict[tuple[int, int], tuple[float, str]]:
         """The strongest finding for each number of a text and of an item that it leaks."""
         passages = Passages.of(texts, self.vocabulary)
         documents = np.split(passages.terms, np.cumsum(passages.lengths))
         findings = {}
-        for passage, number in self.candidates(passages, min_cosine):
+        for passage, number in self.candidates(passages, retrieval):
             item, row, offset = self.items[number], int(passages.owners[passage]), passages.offsets[passage]
             reach = 3 * len(item.terms) // 2
             words = documents[row][max(offset - reach, 0) : offset + PASSAGE_WORDS + reach].tolist()
@@ -65,6 +78,14 @@ class BenchmarkIndex:
                 findings[row, number] = max(finding, findings.get((row, number), finding))
         return findings
 
+    def _latent_neighbours(self, passages: Passages, min_cosines: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        start = 0
+        for vectors in self.space.embed(passages):
+            pairs = np.flatnonzero(vectors @ self.vectors.T >= min_cosines) + start * len(self.vectors)
+            for first in range(0, len(pairs), _PAIRS_AT_ONCE):
+                yield np.divmod(pairs[first : first + _PAIRS_AT_ONCE], len(self.vectors))
+            start += len(vectors)
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), retrieval: Retrieval = Retrieval()
@@ -84,7 +105,7 @@ def find_leaks(
     for block in range(blocks):
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow().sort_by("text")
         if index := _build_index(texts, members, rules, retrieval):
-            leaks = leaks.union(save_step(_search(texts, index, rules, retrieval.min_cosine)))
+            leaks = leaks.union(save_step(_search(texts, index, rules, retrieval)))
     return leaks.distinct()
 
 
@@ -125,12 +146,12 @@ def _build_index(texts: DataFrame, members: pa.Table, rules: LeakRules, retrieva
     ]
     seeded = texts.select(F.xxhash64(F.lit(retrieval.seed), "sort_id").alias("seed"), "text")
     space = fit_space(seeded, vocabulary, passages, retrieval.rank, retrieval.seed)
-    return BenchmarkIndex(vocabulary, space, items, np.concatenate(list(space.embed(passages))), passages.owners)
+    return BenchmarkIndex(vocabulary, space, items, passages, np.concatenate(list(space.embed(passages))))
 
 
-def _search(texts: DataFrame, index: BenchmarkIndex, rules: LeakRules, min_cosine: float) -> DataFrame:
+def _search(texts: DataFrame, index: BenchmarkIndex, rules: LeakRules, retrieval: Retrieval) -> DataFrame:
     def search(batch: pa.RecordBatch) -> Columns:
-        leaks = index.leaks(batch["text"], min_cosine, rules)
+        leaks = index.leaks(batch["text"], retrieval, rules)
         keys = batch.select(DOCUMENT_KEY).take(pa.array([row for row, _ in leaks], pa.int64()))
         item_ids = [index.items[number].item_id for _, number in leaks]
         return *keys.columns, item_ids, [share for share, _ in leaks.values()], [why for _, why in leaks.values()]
