@@ -65,7 +65,7 @@ class Item:
                 elif (Counter(window) & Counter(self.terms)).total() >= needed:
                     if self.answer in _runs(window, len(self.answer)):
                         findings.append((in_order / length, "answer"))
-        if not findings and _runs(self.terms, rules.excerpt_words) & _runs(words, rules.excerpt_words):
+        if not findings and self._has_excerpt(words, rules.excerpt_words):
             findings.append((self.common_subsequence(words) / length, "excerpt"))
         return max(findings, default=None)
 
@@ -80,6 +80,11 @@ class Item:
         shared = self._positions.keys() & words
         return idf[list(shared)].sum() >= rules.min_content * idf[list(self._positions)].sum()
 
+    def _has_excerpt(self, words: Sequence[int], length: int) -> bool:
+        # Few candidates have that many of the item's words in a row, in any order, which is far cheaper to find out.
+        is_item_word = bytes(map(self._positions.__contains__, words))
+        return b"\1" * length in is_item_word and not _runs(self.terms, length).isdisjoint(_runs(words, length))
+
 
 def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*[words[shift:] for shift in range(length)]))
