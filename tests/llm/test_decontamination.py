@@ -45,8 +45,9 @@ def test_the_randomised_basis_captures_nearly_what_the_exact_one_does(spark, rng
     space = fit_space(frame(spark, enumerate(texts[50:]), "seed long, text string"), vocabulary, items, 10, 0)
 
     counts = [np.concatenate(list(part.times(np.eye(len(vocabulary) + 1))))[:, :-1] for part in (items, corpus)]
-    holders = sum((part > 0).sum(axis=0) for part in counts)
-    assert space.idf[:-1] == pytest.approx(np.log((sum(map(len, counts)) + 1) / holders))
+    distinct = {frozenset(text.encode().split()) for text in texts[:50]}
+    holders = np.array([sum(word in item for item in distinct) for word in vocabulary.to_pylist()])
+    assert space.idf[:-1] == pytest.approx(np.log((100 + 1) / holders))
     matrix = np.vstack([counts[0], counts[1] * (len(counts[0]) / len(counts[1])) ** 0.5])
     best = (np.linalg.svd(matrix * space.idf[:-1], compute_uv=False)[:10] ** 2).sum()
     assert 0.85 * best <= ((matrix @ space.term_vectors[:-1]) ** 2).sum() <= 1.001 * best
@@ -84,6 +85,25 @@ def test_short_items_and_excerpts_are_found_among_the_words_of_other_items(spark
     assert_rows(flagged.where("contaminated").select("doc_id", "item_ids"), [(n, [n]) for n, _ in leaking])
 
 
+@pytest.mark.parametrize(("item_count", "copies"), [(200, 1), (200, 500), (1, 500)])
+def test_a_reworded_item_is_found_even_if_a_third_of_the_rows_share_it(spark, rng, item_count, copies):
+    item = [f"term{n}" for n in range(30)]
+    reworded = " ".join("other" if n % 3 == 1 else word for n, word in enumerate(item))
+    items = [(0, " ".join(item)), *[(n, prose(rng, 30)) for n in range(1, item_count)]]
+    leaking = [(n, f"{reworded} {prose(rng, n % 3)}") for n in range(copies)]
+    clean = [(n, prose(rng, 30)) for n in range(500, 1500)]
+    flagged = flag_contaminated(documents(spark, leaking + clean), frame(spark, items, BENCHMARK)).where("contaminated")
+    assert_rows(flagged.select("doc_id", "item_ids", "reason"), [(n, [0], "subsequence") for n, _ in leaking])
+
+
+def test_a_template_that_many_items_share_is_no_leak(spark):
+    template = "which of the following is the best way to describe"
+    items = [(n, f"{template} a{n} b{n} c{n} d{n}") for n in range(100)]
+    docs = documents(spark, [(1, f"{template} a7 rain"), (2, f"{template} a7 rain c7 d7")])
+    flagged = flag_contaminated(docs, frame(spark, items + items[7:8] * 200, BENCHMARK))
+    assert_rows(flagged.select("doc_id", "item_ids"), [(1, []), (2, [7])])
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
     item, short = prose(rng, 20), "Which bird lays the largest egg?"
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, short)]

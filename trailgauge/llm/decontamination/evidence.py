@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-import numpy as np
-
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -20,9 +18,10 @@ class LeakRules:
     ``excerpt``: it has ``excerpt_words`` consecutive words of the item.
 
     The first two also need ``min_content`` of the item's IDF weight, so that common words alone prove nothing, and
-    at least ``min_matched_words`` words or else all. An item without an answer is taken as a text to be completed, and
-    its last ``ending_words`` words are the answer. Items shorter than ``min_item_words`` cannot be told from chance
-    and never match.
+    at least ``min_matched_words`` words or else all. That IDF is counted among the benchmark's items, so it is the same
+    however often a leak is copied. An item without an answer is taken as a text to be completed, and its last
+    ``ending_words`` words are the answer. Items shorter than ``min_item_words`` cannot be told from chance and never
+    match.
     """
 
     min_share: float = 0.6
@@ -35,11 +34,12 @@ class LeakRules:
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item and its answer as sequences of terms."""
+    """A benchmark item and its answer as sequences of terms, with the IDF weight of each term."""
 
     item_id: int | None
     terms: tuple[int, ...]
     answer: tuple[int, ...]
+    weights: Mapping[int, float] = field(default_factory=dict)
 
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, with one bit per item word (Crochemore et al. 2001)."""
@@ -49,15 +49,15 @@ class Item:
             unmatched = (unmatched + matches | unmatched - matches) & everything
         return len(self.terms) - unmatched.bit_count()
 
-    def judge(self, words: Sequence[int], idf: np.ndarray, rules: LeakRules) -> tuple[float, str] | None:
+    def judge(self, words: Sequence[int], rules: LeakRules) -> tuple[float, str] | None:
         """The share of the item that ``words`` holds in order and the reason why that is a leak, or else ``None``."""
         length = len(self.terms)
         needed = max(math.ceil(rules.min_share * length), min(rules.min_matched_words, length))
         findings = []
-        if self._has_content(words, idf, rules):
+        if self._has_content(words, rules):
             for start in range(0, max(len(words) - length, 1), -(-length // 2)):
                 window = words[start : start + 2 * length]
-                if not self._has_content(window, idf, rules):
+                if not self._has_content(window, rules):
                     continue
                 in_order = self.common_subsequence(window)
                 if in_order >= needed:
@@ -76,9 +76,12 @@ class Item:
             masks[term] |= 1 << position
         return masks
 
-    def _has_content(self, words: Sequence[int], idf: np.ndarray, rules: LeakRules) -> bool:
-        shared = self._positions.keys() & words
-        return idf[list(shared)].sum() >= rules.min_content * idf[list(self._positions)].sum()
+    @cached_property
+    def _weight(self) -> float:
+        return math.fsum(self.weights.values())
+
+    def _has_content(self, words: Sequence[int], rules: LeakRules) -> bool:
+        return math.fsum(map(self.weights.get, self.weights.keys() & words)) >= rules.min_content * self._weight
 
     def _has_excerpt(self, words: Sequence[int], length: int) -> bool:
         # Few candidates have that many of the item's words in a row, in any order, which is far cheaper to find out.

@@ -3,6 +3,8 @@
 The matrix has a row for every passage of the corpus and of the benchmark, and a column for every benchmark word; no
 other word can bring a passage closer to an item. It is never stored. Each pass streams the corpus once and returns a
 sum whose size depends only on the benchmark.
+
+The IDF is the benchmark's own. Counted over the corpus, it would fall for the words of a leak with every copy of it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ PASSAGE_STRIDE = 16
 # The UTF-8 prefixes of Latin-1, general and CJK punctuation and spaces, each with the length of its characters.
 _WIDE_SEPARATORS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
 _ASCII_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+# A few items cannot show which words are common, so a smaller benchmark is weighed as if unrelated items filled it up.
+_MIN_IDF_ITEMS = 100
 _OVERSAMPLING = 32
 _PASSAGES_AT_ONCE = 256
 _SLICE_BYTES = 2**21
@@ -72,16 +76,16 @@ class Passages:
                 product += term_rows.take(terms, axis=0)
             yield product
 
-    def frequencies(self, size: int) -> np.ndarray:
-        """For each term the number of passages that hold it; in the place of the padding, that of all passages."""
-        counts = np.bincount(self.windows.ravel(), minlength=size)
-        counts[-1] = len(self.windows)
-        return counts
+    def idf(self) -> np.ndarray:
+        """Each term's inverse frequency among the distinct texts, which must hold all terms, then 0 for the padding."""
+        texts = {frozenset(terms.tolist()) for terms in np.split(self.terms, np.cumsum(self.lengths)[:-1])}
+        holders = np.bincount([term for terms in texts for term in terms])
+        return np.append(np.log((max(len(texts), _MIN_IDF_ITEMS) + 1) / holders), 0)
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and its coordinates already weighted by that."""
+    """Each term's IDF among the benchmark's items, and its coordinates already weighted by that."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -108,21 +112,20 @@ def fit_space(texts: DataFrame, vocabulary: pa.Array, items: Passages, rank: int
 
     def sketch(batches: Batches) -> np.ndarray:
         # The test matrix has one random sign per passage. Weighting by IDF can wait, as it only scales the columns.
-        sums, frequencies = np.zeros(size * width), np.zeros(size)
+        sums, count = np.zeros(size * width), 0
         for batch in slices(batches, "text", _SLICE_BYTES):
             passages = Passages.of(batch["text"], vocabulary)
             draws = (scramble(batch["seed"].to_numpy()[passages.owners] + passages.offsets) >> np.uint64(1)).astype(int)
             cells = passages.windows * width + (draws // 2 % width)[:, None]
             sums += np.bincount(cells.ravel(), (draws % 2 * 2.0 - 1).repeat(PASSAGE_WORDS), len(sums))
-            frequencies += passages.frequencies(size)
-        return np.column_stack([sums.reshape(size, width), frequencies])
+            count += len(passages.windows)
+        return np.append(sums, count)
 
-    sketched = sum_over_tasks(texts, sketch, (size, width + 1))
-    corpus_weight = len(items.windows) / max(sketched[-1, -1], len(items.windows))
-    frequencies = sketched[:, -1] + items.frequencies(size)
-    idf = np.append(np.log((frequencies[-1] + 1) / frequencies[:-1]), 0)
+    sketched = sum_over_tasks(texts, sketch, (size * width + 1,))
+    corpus_weight = len(items.windows) / max(sketched[-1], len(items.windows))
+    idf = items.idf()
 
-    sample = sketched[:, :-1] * corpus_weight**0.5
+    sample = sketched[:-1].reshape(size, width) * corpus_weight**0.5
     mixing = np.random.default_rng(seed).normal(0, width**-0.5, (len(items.windows), width))
     for terms in items.windows.T:
         np.add.at(sample, terms, mixing)

@@ -69,12 +69,12 @@ class BenchmarkIndex:
         """The strongest finding for each number of a text and of an item that it leaks."""
         passages = Passages.of(texts, self.vocabulary)
         documents = np.split(passages.terms, np.cumsum(passages.lengths))
-        findings = {}
+        owners, offsets, findings = passages.owners.tolist(), passages.offsets.tolist(), {}
         for passage, number in self.candidates(passages, retrieval):
-            item, row, offset = self.items[number], int(passages.owners[passage]), passages.offsets[passage]
+            item, row, offset = self.items[number], owners[passage], offsets[passage]
             reach = 3 * len(item.terms) // 2
             words = documents[row][max(offset - reach, 0) : offset + PASSAGE_WORDS + reach].tolist()
-            if finding := item.judge(words, self.space.idf, rules):
+            if finding := item.judge(words, rules):
                 findings[row, number] = max(finding, findings.get((row, number), finding))
         return findings
 
@@ -140,8 +140,9 @@ def _build_index(texts: DataFrame, members: pa.Table, rules: LeakRules, retrieva
     passages = Passages.of(members["text"].combine_chunks(), vocabulary)
     sequences = [tuple(terms.tolist()) for terms in np.split(passages.terms, np.cumsum(passages.lengths))]
     answer_lengths = words_of(members["answer"].combine_chunks())[1]
+    weights = passages.idf().tolist()
     items = [
-        Item(item_id, terms, terms[-(answer_length or rules.ending_words) :])
+        Item(item_id, terms, terms[-(answer_length or rules.ending_words) :], {term: weights[term] for term in terms})
         for item_id, terms, answer_length in zip(members["item_id"].to_pylist(), sequences, answer_lengths)
     ]
     seeded = texts.select(F.xxhash64(F.lit(retrieval.seed), "sort_id").alias("seed"), "text")
