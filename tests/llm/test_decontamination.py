@@ -104,6 +104,38 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
     assert_rows(flagged.select("doc_id", "item_ids"), [(1, []), (2, [7])])
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # The questions and the texts around them are made up for the test.
+    questions = [
+        "世界上哪一种鸟下的蛋最大，它生活在什么地方？",
+        "日本で一番長い川について正しいものはどれですか。",
+        "せかいでいちばんおおきなたまごをうむとりはなんですか",
+        "นกชนิดใดวางไข่ที่มีขนาดใหญ่ที่สุดในโลก",
+        "谁发明了电话？",
+    ]
+    leaking = [(f"前文のあとกับ{question.rstrip('？。')}という后文", n) for n, question in enumerate(questions)]
+    leaking.append(("请问世界上哪种鸟产的蛋最大, 它住在什么地方呢", 0))
+    clean = ["今天的天气很好，我们一起去公园看鸟。", "税金について正しいものはどれですか。", "東京でありがとうと言う", "วันนี้อากาศดีที่สุดในโลก"]
+    rows = [*leaking, *[(text, None) for text in clean]]
+    benchmark = frame(spark, enumerate([*questions, "東京", "ありがとう"]), BENCHMARK)
+    flagged = flag_contaminated(documents(spark, [(n, text) for n, (text, _) in enumerate(rows)]), benchmark)
+    expected = [(n, [] if item_id is None else [item_id]) for n, (_, item_id) in enumerate(rows)]
+    assert_rows(flagged.select("doc_id", "item_ids"), expected)
+
+
+def test_letters_match_as_parts_of_words_and_not_by_chance(spark, rng):
+    def letters(count):
+        # The text is made up for the test.
+        return "".join(rng.choices([chr(code) for code in range(ord("ก"), ord("ฮ"))], k=count))
+
+    question, answer = letters(150), letters(6)
+    texts = [letters(50) + question[20:59] + letters(50), letters(300) + question[20:40] + answer + letters(300)]
+    texts.append(answer + "".join(question[start : start + 5] for start in range(145, -1, -5)))
+    benchmark = frame(spark, [(1, question, answer)], f"{BENCHMARK}, answer string")
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(flagged.select("doc_id", "reason"), [(0, "excerpt"), (1, None), (2, "answer")])
+
+
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, rng):
     item, short = prose(rng, 20), "Which bird lays the largest egg?"
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "one"), (None, short)]

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate
+
+LETTERS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,9 @@ class LeakRules:
     however often a leak is copied. An item without an answer is taken as a text to be completed, and its last
     ``ending_words`` words are the answer. Items shorter than ``min_item_words`` cannot be told from chance and never
     match.
+
+    Scripts without spaces are compared character by character. In the weights and numbers of words above, a Chinese
+    character counts as a word, and so do ``LETTERS_PER_WORD`` kana or letters of a script such as Thai.
     """
 
     min_share: float = 0.6
@@ -34,12 +41,16 @@ class LeakRules:
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item and its answer as sequences of terms, with the IDF weight of each term."""
+    """A benchmark item and its answer, if any, as sequences of terms, with the IDF weight of each term.
+
+    ``letters`` are those of its terms that are less than a word.
+    """
 
     item_id: int | None
     terms: tuple[int, ...]
     answer: tuple[int, ...]
     weights: Mapping[int, float] = field(default_factory=dict)
+    letters: frozenset[int] = frozenset()
 
     def common_subsequence(self, words: Sequence[int]) -> int:
         """The length of the longest common subsequence, with one bit per item word (Crochemore et al. 2001)."""
@@ -52,7 +63,7 @@ class Item:
     def judge(self, words: Sequence[int], rules: LeakRules) -> tuple[float, str] | None:
         """The share of the item that ``words`` holds in order and the reason why that is a leak, or else ``None``."""
         length = len(self.terms)
-        needed = max(math.ceil(rules.min_share * length), min(rules.min_matched_words, length))
+        needed = max(math.ceil(rules.min_share * length), self._span(self.terms, rules.min_matched_words))
         findings = []
         if self._has_content(words, rules):
             for start in range(0, max(len(words) - length, 1), -(-length // 2)):
@@ -62,8 +73,9 @@ class Item:
                 in_order = self.common_subsequence(window)
                 if in_order >= needed:
                     findings.append((in_order / length, "subsequence"))
-                elif (Counter(window) & Counter(self.terms)).total() >= needed:
-                    if self.answer in _runs(window, len(self.answer)):
+                elif self._in_any_order(window) >= needed:
+                    answer = self.answer or self.terms[-self._span(self.terms[::-1], rules.ending_words) :]
+                    if answer in _runs(window, len(answer)):
                         findings.append((in_order / length, "answer"))
         if not findings and self._has_excerpt(words, rules.excerpt_words):
             findings.append((self.common_subsequence(words) / length, "excerpt"))
@@ -80,13 +92,35 @@ class Item:
     def _weight(self) -> float:
         return math.fsum(self.weights.values())
 
+    def _sizes(self, terms: Sequence[int]) -> list[int]:
+        """The size in letters of each prefix of ``terms``, from the empty one on."""
+        return list(accumulate((1 if term in self.letters else LETTERS_PER_WORD for term in terms), initial=0))
+
+    def _span(self, terms: Sequence[int], words: int) -> int:
+        """How many of the first ``terms`` it takes to make so many ``words``, or else all."""
+        return min(bisect_left(self._sizes(terms), words * LETTERS_PER_WORD) if self.letters else words, len(terms))
+
+    def _in_any_order(self, words: Sequence[int]) -> int:
+        if self.letters:
+            # Any text has most of the letters of its script, so they count only where they spell a part of the item.
+            parts = _runs(self.terms, LETTERS_PER_WORD)
+            starts = [at for at in range(len(words)) if tuple(words[at : at + LETTERS_PER_WORD]) in parts]
+            spelled = {start + shift for start in starts for shift in range(LETTERS_PER_WORD)}
+            words = [word for at, word in enumerate(words) if at in spelled or word not in self.letters]
+        return (Counter(words) & Counter(self.terms)).total()
+
     def _has_content(self, words: Sequence[int], rules: LeakRules) -> bool:
         return math.fsum(map(self.weights.get, self.weights.keys() & words)) >= rules.min_content * self._weight
 
     def _has_excerpt(self, words: Sequence[int], length: int) -> bool:
         # Few candidates have that many of the item's words in a row, in any order, which is far cheaper to find out.
         is_item_word = bytes(map(self._positions.__contains__, words))
-        return b"\1" * length in is_item_word and not _runs(self.terms, length).isdisjoint(_runs(words, length))
+        if b"\1" * length not in is_item_word:
+            return False
+        sizes = self._sizes(self.terms)
+        ends = [bisect_left(sizes, size + length * LETTERS_PER_WORD) for size in sizes]
+        excerpts = {self.terms[start:end] for start, end in enumerate(ends) if end < len(sizes)}
+        return any(not excerpts.isdisjoint(_runs(words, span)) for span in set(map(len, excerpts)))
 
 
 def _runs(words: Sequence[int], length: int) -> set[tuple[int, ...]]:

@@ -27,6 +27,11 @@ PASSAGE_STRIDE = 16
 # The UTF-8 prefixes of Latin-1, general and CJK punctuation and spaces, each with the length of its characters.
 _WIDE_SEPARATORS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
 _ASCII_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+# Scripts without spaces between words: those whose characters are only sounds, and with them the Chinese characters.
+_LETTERS = r"\p{Hiragana}\p{Katakana}ーｰﾞﾟ\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_UNSPACED_CHARACTER = rf"[\p{{Han}}{_LETTERS}]\p{{M}}*"
+# Their punctuation, and the full-width forms of ASCII's.
+_UNSPACED_SEPARATOR = "[・！-／：-＠［-｀｛-･๏๚๛။၊។-៖་-༒]"
 # A few items cannot show which words are common, so a smaller benchmark is weighed as if unrelated items filled it up.
 _MIN_IDF_ITEMS = 100
 _OVERSAMPLING = 32
@@ -44,6 +49,23 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(spaced, lengths)
 
 
+def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`words_of`, but each character of an unspaced script, with its marks, stands alone."""
+    data, lengths = text_bytes(texts)
+    # Only texts with a first byte of such a character pay for the patterns.
+    unspaced = np.zeros(len(texts), bool)
+    unspaced[np.searchsorted(np.cumsum(lengths), np.flatnonzero((data >= 0xE0) & (data != 0xE2)), "right")] = True
+    if unspaced.any():
+        spaced = pc.replace_substring_regex(texts.filter(unspaced), _UNSPACED_SEPARATOR, " ")
+        texts = pc.replace_with_mask(texts, unspaced, pc.replace_substring_regex(spaced, _UNSPACED_CHARACTER, r" \0 "))
+    return words_of(texts)
+
+
+def are_letters(tokens: pa.Array) -> np.ndarray:
+    """Which tokens are kana or letters of an unspaced script, several of which make a word."""
+    return pc.match_substring_regex(tokens.cast(pa.string()), f"^[{_LETTERS}]").to_numpy(zero_copy_only=False)
+
+
 @dataclass(frozen=True)
 class Passages:
     """Some texts as ``terms``, and as overlapping ``windows`` of terms with the text and offset of each.
@@ -60,7 +82,7 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array) -> Passages:
-        words, lengths = words_of(texts)
+        words, lengths = tokens_of(texts)
         terms = pc.index_in(words, vocabulary).fill_null(len(vocabulary)).to_numpy()
         windows, counts, offsets = covering_windows(terms, lengths, PASSAGE_WORDS, PASSAGE_STRIDE, len(vocabulary))
         windows.sort(axis=1)

@@ -10,8 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.llm.decontamination.evidence import Item, LeakRules
-from trailgauge.llm.decontamination.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_space, words_of
+from trailgauge.llm.decontamination.evidence import LETTERS_PER_WORD, Item, LeakRules
+from trailgauge.llm.decontamination.latent import (
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    are_letters,
+    fit_space,
+    tokens_of,
+    words_of,
+)
+from trailgauge.llm.support.arrays import owners_of
 from trailgauge.llm.support.documents import DOCUMENT_KEY, doc_id, document_key, keyed, text_or_empty
 from trailgauge.llm.support.steps import save_step
 from trailgauge.llm.support.tasks import Columns, map_slices
@@ -132,17 +141,32 @@ def drop_contaminated(
     return keyed(docs).join(leaking, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
+def _lengths_in_words(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text, estimated from the characters where spaces do not show them."""
+    tokens, counts = tokens_of(texts)
+    letters = np.bincount(owners_of(counts)[are_letters(tokens)], minlength=len(texts))
+    return np.maximum(words_of(texts)[1], counts - letters + letters // LETTERS_PER_WORD)
+
+
 def _build_index(texts: DataFrame, members: pa.Table, rules: LeakRules, retrieval: Retrieval) -> BenchmarkIndex | None:
-    members = members.filter(words_of(members["text"].combine_chunks())[1] >= rules.min_item_words)
+    members = members.filter(_lengths_in_words(members["text"].combine_chunks()) >= rules.min_item_words)
     if not members.num_rows:
         return None
-    vocabulary = words_of(members["text"].combine_chunks())[0].unique()
+    vocabulary = tokens_of(members["text"].combine_chunks())[0].unique()
     passages = Passages.of(members["text"].combine_chunks(), vocabulary)
     sequences = [tuple(terms.tolist()) for terms in np.split(passages.terms, np.cumsum(passages.lengths))]
-    answer_lengths = words_of(members["answer"].combine_chunks())[1]
-    weights = passages.idf().tolist()
+    answer_lengths = tokens_of(members["answer"].combine_chunks())[1]
+    is_letter = are_letters(vocabulary)
+    letters = frozenset(np.flatnonzero(is_letter).tolist())
+    weights = (passages.idf()[:-1] / np.where(is_letter, LETTERS_PER_WORD, 1)).tolist()
     items = [
-        Item(item_id, terms, terms[-(answer_length or rules.ending_words) :], {term: weights[term] for term in terms})
+        Item(
+            item_id,
+            terms,
+            answer=terms[len(terms) - answer_length :],
+            weights={term: weights[term] for term in terms},
+            letters=letters.intersection(terms),
+        )
         for item_id, terms, answer_length in zip(members["item_id"].to_pylist(), sequences, answer_lengths)
     ]
     seeded = texts.select(F.xxhash64(F.lit(retrieval.seed), "sort_id").alias("seed"), "text")
