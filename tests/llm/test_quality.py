@@ -71,6 +71,16 @@ def test_training_is_bounded_and_ignores_order_and_unusable_labels(spark, rng):
     assert (model.probabilities(pa.array([good, good + junk])) > 0.5).tolist() == [True, False]
 
 
+def test_training_draws_from_every_part_of_a_long_text(spark):
+    # The texts are made up for the test. Each of the 64 chunks of the bad one has a byte of its own in its middle.
+    marks = list(range(32, 96))
+    docs = documents(spark, [(0, "".join(chr(mark).center(125, "x") for mark in marks) + "xxx"), (1, "x" * 8003)])
+    labels = frame(spark, [(0, 0), (1, 1)], LABELS)
+    untrained = quality.train_quality_model(docs, labels.limit(0))
+    model = quality.train_quality_model(docs, labels, steps=40)
+    assert (model.filters != untrained.filters).any(axis=(0, 2))[marks].sum() == len(marks)
+
+
 def test_repeats_of_one_document_do_not_crowd_out_the_others(spark, rng):
     rows = [(n, prose(rng, 30)) for n in range(10)]
     labels, options = frame(spark, [(n, n % 2) for n in range(10)], LABELS), {"max_documents": 10, "steps": 5}

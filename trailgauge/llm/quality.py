@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.llm.support.arrays import covering_windows, starts_of
+from trailgauge.llm.support.arrays import covering_windows, split_by, starts_of
 from trailgauge.llm.support.documents import doc_id, utf8_text
 from trailgauge.llm.support.tasks import Columns, map_slices, slices
 from trailgauge.llm.support.text import text_bytes
@@ -88,14 +88,14 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 8192,
-    chunks_per_document: int = 16,
     steps: int = 600,
     seed: int = 0,
 ) -> QualityModel:
     """Fit the network to ``labels`` (``doc_id`` and ``quality``, 0 or 1) from the texts of ``docs``.
 
-    Training sees at most ``max_documents`` labelled rows, drawn by hash, and ``chunks_per_document`` chunks spread
-    evenly over each whole text: 16 MiB by default. The model does not depend on the order or partitioning of the rows.
+    Training sees at most ``max_documents`` labelled rows, drawn by hash. Each of the ``steps`` draws some of them, and
+    draws its chunks anew from all of their chunks, however long they are. Only the drawn chunks are collected, 16 KiB
+    per step. The model does not depend on the order or partitioning of the rows.
 
     Null ids and other labels are ignored, rows that share an id give one example, and a document with both labels
     counts as 0. Unless both labels occur, the model gives every text the smoothed share of label 1, which is 0.5
@@ -104,19 +104,21 @@ def train_quality_model(
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.min("quality").cast("int").alias("label"))
     drawn = known.join(docs.select(doc_id()), "doc_id", "left_semi").orderBy(draw).limit(max_documents)
-    texts = docs.select(doc_id(), utf8_text()).join(F.broadcast(drawn), "doc_id").withColumn("draw", draw)
+    sample = drawn.toArrow().sort_by("doc_id")
+    ids, sample_labels = sample["doc_id"].to_numpy(), sample["label"].to_numpy()
 
-    def spread_chunks(batch: pa.RecordBatch) -> Columns:
-        chunks, counts = _chunks(batch["text"])
-        places = (np.arange(chunks_per_document) + 0.5) / chunks_per_document
-        chosen = chunks[starts_of(counts)[:, None] + (counts[:, None] * places).astype(int)]
-        return batch["draw"], batch["label"], [document.tobytes() for document in chosen]
-
-    examples = map_slices(texts, spread_chunks, "draw long, label int, chunks binary")
-    sample = sorted(examples.groupBy("draw", "label").agg(F.min("chunks").alias("chunks")).collect())
-    chunks = np.frombuffer(b"".join(row.chunks for row in sample), np.uint8)
-    sample_labels = np.array([row.label for row in sample], int)
-    return _fit(chunks.reshape(len(sample), chunks_per_document, CHUNK_BYTES), sample_labels, steps, seed)
+    random = np.random.default_rng(seed)
+    model = _untrained(random)
+    classes = [ids[sample_labels == label] for label in (0, 1)]
+    if all(map(len, classes)):
+        batch_ids = np.hstack([random.choice(members, (steps, _BATCH_DOCUMENTS_PER_LABEL)) for members in classes])
+        batches = iter(_draw_chunks(docs, batch_ids, random))
+        batch_labels = np.repeat([0, 1], _BATCH_DOCUMENTS_PER_LABEL)
+        weights = list(vars(model).values())
+        minimize(weights, lambda: model.gradients(next(batches), batch_labels), steps, _LEARNING_RATE)
+    # Batches hold both labels equally often, so that rare junk is learned too. This puts the true odds back.
+    model.output_bias[0] += prior_logit(sample_labels)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -145,24 +147,31 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return covering_windows(*text_bytes(texts), CHUNK_BYTES, CHUNK_BYTES - FILTER_BYTES + 1, PADDING)[:2]
 
 
-def _fit(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> QualityModel:
-    random = np.random.default_rng(seed)
-    model = QualityModel(
+def _draw_chunks(docs: DataFrame, ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each of ``ids``, ``_BATCH_CHUNKS_PER_DOCUMENT`` random chunks from anywhere in that document's text."""
+    places = random.random((ids.size, _BATCH_CHUNKS_PER_DOCUMENT))
+    distinct, numbers = np.unique(ids.ravel(), return_inverse=True)
+    turns = [own for _, (own,) in split_by(numbers, [np.arange(ids.size)])]
+    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": distinct, "number": np.arange(len(distinct))}))
+    rows = docs.select(doc_id(), utf8_text()).join(F.broadcast(wanted), "doc_id")
+    texts = rows.groupBy("number").agg(F.min("text").alias("text"))
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        chunks, counts = _chunks(batch["text"])
+        documents = zip(batch["number"].to_pylist(), np.split(chunks, np.cumsum(counts)))
+        return batch["number"], [own[(places[turns[n]] * len(own)).astype(int)].tobytes() for n, own in documents]
+
+    drawn = np.empty((*places.shape, CHUNK_BYTES), np.uint8)
+    for number, chunks in map_slices(texts, cut, "number long, chunks binary").collect():
+        drawn[turns[number]] = np.frombuffer(chunks, np.uint8).reshape(-1, *drawn.shape[1:])
+    return drawn.reshape(*ids.shape, *drawn.shape[1:])
+
+
+def _untrained(random: np.random.Generator) -> QualityModel:
+    return QualityModel(
         filters=random.normal(0, 0.1, (FILTER_BYTES, 256, FILTERS)).astype(np.float32),
         hidden=random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
         hidden_bias=np.zeros(HIDDEN_UNITS),
         output=np.zeros(HIDDEN_UNITS),
         output_bias=np.zeros(1),
     )
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-
-    def gradients() -> list[np.ndarray]:
-        batch = np.concatenate([random.choice(members, _BATCH_DOCUMENTS_PER_LABEL) for members in classes])
-        chosen = random.integers(chunks.shape[1], size=(len(batch), _BATCH_CHUNKS_PER_DOCUMENT))
-        return model.gradients(chunks[batch[:, None], chosen], labels[batch])
-
-    if all(map(len, classes)):
-        minimize(list(vars(model).values()), gradients, steps, _LEARNING_RATE)
-    # Batches hold both labels equally often, so that rare junk is learned too. This puts the true odds back.
-    model.output_bias[0] += prior_logit(labels)
-    return model
