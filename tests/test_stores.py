@@ -1,5 +1,6 @@
 """Merging deliveries into stored tables: late data, repeats and stops at the worst moment."""
 
+import json
 import shutil
 from datetime import date
 
@@ -86,7 +87,7 @@ def test_untouched_days_stay_and_an_abandoned_delivery_leaves_no_trace(spark, tm
         store.apply(2, requests(spark, ("lost", "01 10:00"), ("lost", "02 10:00")))
     store.apply(3, requests(spark, ("b", "02 10:00")))
 
-    unchanged = {day: segments == before[day] for day, segments in store.table.partitions().items()}
+    unchanged = {day: folders == before[day] for day, folders in store.table.partitions().items()}
     assert unchanged == {"day=2024-03-01": True, "day=2024-03-02": False}
     assert_rows(store.read().select("day", "unique_ips"), [(FIRST, 1), (SECOND, 2)])
     with pytest.raises(ValueError, match="greater number"):
@@ -117,7 +118,7 @@ def test_consecutive_versions_are_noted_as_one_range(spark, tmp_path):
 
 
 def stored_rows(folder):
-    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/segment=*/*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/delivery=*/*.parquet"))
 
 
 def test_a_small_merge_into_a_large_table_writes_only_itself(spark, tmp_path):
@@ -140,14 +141,46 @@ def test_only_the_sessions_and_dwell_rows_that_change_are_written(spark, tmp_pat
     assert stored_rows(tmp_path / "dwell") == 10 + 2
 
 
-def test_segments_are_compacted_and_the_superseded_ones_are_not_needed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACTION_FAN_IN", 2)
+def test_deliveries_are_compacted_and_the_superseded_ones_are_not_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AT", 2)
     table = VersionedTable(spark, str(tmp_path), "id bigint, n bigint", sums("n"))
     for version in range(1, 6):
         table.commit(version, spark.range(version).withColumn("n", F.lit(1)))
-    assert [segment[0] for segment in table.partitions()["part=all"]] == ["2", "0"]
+        assert len(table.partitions()["part=all"]) == 1
     assert_rows(table.read(version=3), [(0, 3), (1, 2), (2, 1)])
     for folder in table.superseded():
         shutil.rmtree(tmp_path / folder)
-    assert stored_rows(tmp_path) == 4 + 5
+    assert stored_rows(tmp_path) == 5
     assert_rows(table.read(), [(key, 5 - key) for key in range(5)])
+
+
+def test_a_delivery_is_one_plain_partition_and_its_marker_lists_no_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "day date, n bigint", sums("n"))
+    deliveries = [[(FIRST, 1)], [(date(2024, 3, day), 2) for day in range(1, 9)]]
+    for version, rows in enumerate(deliveries):
+        table.commit(version, frame(spark, rows, table.schema))
+    markers = sorted((tmp_path / "_versions").glob("[0-9]*"))
+    assert len({marker.stat().st_size for marker in markers}) == 1
+    for marker, rows in zip(markers, deliveries, strict=True):
+        assert_rows(spark.read.parquet(str(tmp_path)).where(F.col("delivery") == marker.name).select("day", "n"), rows)
+
+
+def test_compaction_survives_a_stop_and_leaves_other_days_alone(spark, tmp_path, monkeypatch, stop_before_commit):
+    monkeypatch.setattr(versioned, "COMPACT_AT", 2)
+    table = VersionedTable(spark, str(tmp_path), "day date, n bigint", sums("n"), "n != 0")
+    table.commit(1, frame(spark, [(FIRST, 1), (SECOND, 1)], table.schema))
+    untouched = set((tmp_path / f"day={SECOND}").rglob("*"))
+    with stop_before_commit(), pytest.raises(InterruptedError):
+        table.commit(2, frame(spark, [(FIRST, 7)], table.schema))
+    assert_rows(table.read(), [(FIRST, 1), (SECOND, 1)])
+    table.commit(2, frame(spark, [(FIRST, -1)], table.schema))
+    assert [len(folders) for folders in table.partitions().values()] == [1, 1]
+    assert set((tmp_path / f"day={SECOND}").rglob("*")) == untouched
+    assert_rows(table.read(), [(SECOND, 1)])
+
+
+def test_a_table_that_is_not_partitioned_by_delivery_is_refused(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    (tmp_path / "_versions" / "1-1").write_text(json.dumps({"versions": [[1, 1]], "partitions": {}, "number": 1}))
+    with pytest.raises(ValueError, match="must be rebuilt"):
+        VersionedTable(spark, str(tmp_path), "id bigint, n bigint", sums("n")).read()

@@ -132,7 +132,7 @@ class WebSessionStore(_Store):
         # A session that ended more than the idle time before the delivery's first page view is out of its reach.
         reach = new.select(add_seconds("start_ts", -self.idle_seconds).cast("date").alias("day"))
         reached = partition_names(reach, "day")
-        days = [day for day in self.table.partitions() if reached and day >= reached[0]]
+        days = [day for day in self.table.partition_names() if reached and day >= reached[0]]
         old = self.table.read(only=days, matching=new.select(*sessions.VISITOR))
         return self._sessionize(old.unionByName(new)).unionByName(_negated(old, "page_views"))
 

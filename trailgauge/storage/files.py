@@ -52,6 +52,12 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().getName() if found else None
 
 
+def names_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the entries that match a glob, from last to first. Each is only fetched when it is asked for."""
+    fs, target = _resolve(spark, pattern)
+    return (status.getPath().getName() for status in reversed(fs.globStatus(target) or []))
+
+
 def folders_holding(spark: SparkSession, parent: str, name: str) -> list[str]:
     """The names of the visible subfolders of ``parent`` that have an entry called ``name``."""
     return [path.split("/")[-2] for path in matching(spark, f"{parent}/[^._]*/{name}")]

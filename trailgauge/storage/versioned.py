@@ -1,11 +1,11 @@
-"""A Parquet table that can be merged into safely, at a cost that follows the size of the change."""
+"""A Parquet table that can be merged into safely: changes are appended, and compacted now and then."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +13,23 @@ from pyspark.sql import functions as F
 from trailgauge.storage import files
 from trailgauge.storage.tables import blank_partitions, column_names, erase_rows, read_partitions, replace_partitions
 
-# This many segments of one level are compacted into one of the next, so a row is rewritten only a few times.
-COMPACTION_FAN_IN = 8
-
-# For each partition, the names of its segments from old to new. A name starts with the segment's level.
-Segments = dict[str, list[str]]
+# The delivery that brings a partition to this many folders also rewrites them as one, whose name ends in ``_WHOLE``.
+COMPACT_AT = 32
+_WHOLE = "-whole"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Stands in for ``MERGE INTO`` on plain Parquet.
 
-    A merge writes only its changes, as new *segments*, and then one small note that lists the current segments. Until
-    the note exists readers see the table as it was, so a stopped merge loses nothing, and a version that has its note
-    is never applied twice. One writer at a time is assumed.
+    A merge writes its changes as a new ``delivery`` partition, and then a small commit marker of the same name. Until
+    the marker exists readers see the table as it was, so a stopped merge loses nothing, and a version that has its
+    marker is never applied twice. One writer at a time is assumed.
 
     ``merge`` gives a SQL aggregate, such as ``sum(hits)``, for each column that is not part of the key. Readers combine
-    the segments with them, and keep the rows that are ``present``; so adding a row's negative deletes it. A table with
-    a ``day`` is partitioned by it. ``settings`` describes the parameters that its rows were computed with, so that a
-    merge with other parameters can be refused.
+    the deliveries with them, and keep the rows that are ``present``; so adding a row's negative deletes it. A table
+    with a ``day`` is also partitioned by it. ``settings`` describes the parameters that its rows were computed with, so
+    that a merge with other parameters can be refused.
     """
 
     spark: SparkSession
@@ -43,35 +41,41 @@ class VersionedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the layout that its latest note records."""
-        note = cls(spark, path, "", {})._note()
-        if not note:
+        """An existing table, with the layout that its latest marker records."""
+        marker = cls(spark, path, "", {})._marker()
+        if not marker:
             raise ValueError(f"{path} is not a versioned table")
-        return cls(spark, path, **note["layout"])
+        return cls(spark, path, **marker["layout"])
 
     def versions(self) -> list[range]:
         """The committed versions, in order. Consecutive ones form one range, so a stream's notes do not grow."""
-        return [range(first, last + 1) for first, last in self._note().get("versions", [])]
+        return [range(first, last + 1) for first, last in self._marker().get("versions", [])]
 
     def is_applied(self, version: int) -> bool:
         """Whether ``version`` is already in the table. Raises ``ValueError`` if it is not and cannot be added."""
-        note = self._note()
-        if note.get("layout", self._layout) != self._layout:
-            raise ValueError(f"{self.path} was built with {note['layout']}, not with {self._layout}")
-        if any(first <= version <= last for first, last in note.get("versions", [])):
+        marker = self._marker()
+        if marker.get("layout", self._layout) != self._layout:
+            raise ValueError(f"{self.path} was built with {marker['layout']}, not with {self._layout}")
+        if any(first <= version <= last for first, last in marker.get("versions", [])):
             return True
-        if note.get("unfinished"):
-            raise ValueError(f"the {note['unfinished']} of {self.path} was stopped and must be run again first")
-        latest = note["versions"][-1][1] if note else -1
+        if marker.get("unfinished"):
+            raise ValueError(f"the {marker['unfinished']} of {self.path} was stopped and must be run again first")
+        latest = marker["versions"][-1][1] if marker else -1
         if version <= latest:
             raise ValueError(f"a new delivery to {self.path} needs a greater number than {latest}")
         return False
 
-    def partitions(self, version: int | None = None) -> Segments:
-        """The segments as of ``version`` (default: the latest)."""
-        if version is not None and version < self._note().get("restated", version):
+    def partition_names(self) -> list[str]:
+        """The partitions (``day=2024-03-12``) that have ever been written to."""
+        return sorted(files.names_backwards(self.spark, f"{self.path}/{self._partition_column}=*"))
+
+    def partitions(self, version: int | None = None, only: Sequence[str] | None = None) -> dict[str, list[str]]:
+        """For all partitions, or ``only`` some, the subfolders with their rows as of ``version`` (default: latest)."""
+        if version is not None and version < self._marker().get("restated", version):
             raise ValueError(f"version {version} of {self.path} has been erased")
-        return self._note(version).get("partitions", {})
+        last = self._marker(version).get("number", 0)
+        names = self.partition_names() if only is None else only
+        return {name: folders for name in names if (folders := list(self._committed_folders(name, last)))}
 
     def read(
         self, version: int | None = None, only: Sequence[str] | None = None, matching: DataFrame | None = None
@@ -80,11 +84,11 @@ class VersionedTable:
 
         ``only`` names the partitions to read, and ``matching`` holds the wanted values of some key columns.
         """
-        segments = {name: held for name, held in self.partitions(version).items() if only is None or name in only}
-        rows = self._rows(segments)
+        wanted = self.partitions(version, only).values()
+        rows = self._rows(chain(*wanted))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._merged(rows) if any(len(held) > 1 for held in segments.values()) else rows
+        return self._merged(rows) if any(len(folders) > 1 for folders in wanted) else rows
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Merge ``changes`` into the table as ``version``, unless that has been done before."""
@@ -92,50 +96,51 @@ class VersionedTable:
             # A stream's state only advances if its batch is read.
             changes.write.format("noop").mode("append").save()
             return
-        note = self._note()
-        segments = self._append(note.get("partitions", {}), changes, level=0)
-        for level in count():
-            tiers = {name: [held for held in names if held.startswith(f"{level}-")] for name, names in segments.items()}
-            full = {name: tier for name, tier in tiers.items() if len(tier) >= COMPACTION_FAN_IN}
-            if not full:
-                break
-            rest = {name: [held for held in segments[name] if held not in tier] for name, tier in full.items()}
-            segments = self._append(segments | rest, self._rows(full), level + 1)
-        ranges = note.get("versions", [])
+        marker = self._marker()
+        ranges = marker.get("versions", [])
         first = ranges.pop()[0] if ranges and ranges[-1][1] == version - 1 else version
-        self._publish(note | {"layout": self._layout, "versions": [*ranges, [first, version]], "partitions": segments})
+        self._publish(marker | {"layout": self._layout, "versions": [*ranges, [first, version]]}, changes)
 
     def superseded(self) -> list[str]:
         """The subfolders that only serve to read earlier versions. Nothing here removes them, but anyone may."""
-        stored = {"/".join(path.split("/")[-2:]) for path in files.matching(self.spark, f"{self.path}/*/segment=*")}
-        return sorted(stored - set(_folders(self.partitions())))
+        stored = {"/".join(path.split("/")[-2:]) for path in files.matching(self.spark, f"{self.path}/*/delivery=*")}
+        return sorted(stored.difference(*self.partitions().values()))
 
     def erase(self, is_erased: Column) -> None:
         """Take the rows that meet a condition on their key out of all versions."""
-        erase_rows(self.spark, self.path, [self._partition_column, "segment"], is_erased)
+        erase_rows(self.spark, self.path, [self._partition_column, "delivery"], is_erased)
 
     def restate(self, changes: DataFrame, task: str) -> None:
         """Rewrite the latest version with ``changes``, and give up the earlier ones.
 
         The table then waits for ``task``: doing this again has no effect and merges are refused until :meth:`finish`.
         """
-        note = self._note()
-        if note.get("unfinished") not in (None, task):
-            raise ValueError(f"the {note['unfinished']} of {self.path} was stopped and must be run again first")
-        if not note.get("unfinished"):
-            segments = self._append({}, self._rows(note["partitions"]).unionByName(changes), level=1)
-            self._publish(note | {"partitions": segments, "restated": note["versions"][-1][1], "unfinished": task})
+        marker = self._marker()
+        if marker.get("unfinished") not in (None, task):
+            raise ValueError(f"the {marker['unfinished']} of {self.path} was stopped and must be run again first")
+        if not marker.get("unfinished"):
+            waiting = marker | {"restated": marker["versions"][-1][1], "unfinished": task}
+            self._publish(waiting, changes, rewrite_all=True)
 
     def is_waiting(self) -> bool:
-        return bool(self._note().get("unfinished"))
+        return bool(self._marker().get("unfinished"))
 
     def finish(self) -> None:
         """End the task of :meth:`restate`, leaving no rows from before it."""
         blank_partitions(self.spark, self.path, self.superseded())
-        self._publish(self._note() | {"unfinished": None})
-
-    def _rows(self, segments: Segments) -> DataFrame:
-        rows = read_partitions(self.spark, self.path, self.schema, _folders(segments))
+        self._publish(self._marker() | {"unfinished": None})
+
+    def _committed_folders(self, partition: str, last: int) -> Iterator[str]:
+        """A partition's folders that have a marker numbered up to ``last``, back to its latest whole copy."""
+        for folder in files.names_backwards(self.spark, f"{self.path}/{partition}/delivery=*"):
+            name = folder.removeprefix("delivery=").removesuffix(_WHOLE)
+            if int(name.split("-")[1]) <= last and files.exists(self.spark, f"{self.path}/_versions/{name}"):
+                yield f"{partition}/{folder}"
+                if folder.endswith(_WHOLE):
+                    return
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        rows = read_partitions(self.spark, self.path, self.schema, folders)
         return rows.select(column_names(self.schema)).dropna("all", subset=list(self.merge))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -144,23 +149,42 @@ class VersionedTable:
         merged = by_key.agg(*[F.expr(aggregate).alias(name) for name, aggregate in self.merge.items()])
         return merged.where(self.present).select(columns)
 
-    def _append(self, segments: Segments, rows: DataFrame, level: int) -> Segments:
-        segment = f"{level}-{uuid.uuid4().hex}"
-        place = {"segment": F.lit(segment)} | ({} if self._partition_column == "day" else {"part": F.lit("all")})
-        replace_partitions(self._merged(rows).withColumns(place), self.path, self._partition_column, "segment")
-        written = files.folders_holding(self.spark, self.path, f"segment={segment}")
-        return segments | {name: [*segments.get(name, []), segment] for name in written}
-
-    def _note(self, version: int | None = None) -> dict:
+    def _marker(self, version: int | None = None) -> dict:
         name = files.last_name(self.spark, f"{self.path}/_versions/{'[0-9]' if version is None else f'{version:019}'}*")
         if not name and version is not None:
             raise ValueError(f"{self.path} has no version {version}")
-        return files.read_json(self.spark, f"{self.path}/_versions/{name}") if name else {}
-
-    def _publish(self, note: dict) -> None:
-        number = note.get("number", 0) + 1
-        name = f"{note['versions'][-1][1]:019}-{number:012}"
-        files.write_json(self.spark, f"{self.path}/_versions/{name}", note | {"number": number})
+        marker = files.read_json(self.spark, f"{self.path}/_versions/{name}") if name else {}
+        if "partitions" in marker:
+            raise ValueError(f"{self.path} is not partitioned by delivery and must be rebuilt")
+        return marker
+
+    def _publish(self, marker: dict, changes: DataFrame | None = None, rewrite_all: bool = False) -> None:
+        """Write ``changes``, compact the partitions that they fill, and then write the marker that makes both count."""
+        number = marker.get("number", 0) + 1
+        # Each attempt has its own name, so what a stopped one left behind is neither read nor overwritten.
+        name = f"{marker['versions'][-1][1]:019}-{number:012}-{uuid.uuid4().hex}"
+        if changes is not None:
+            touched = self._write(self._merged(changes), name)
+            held = self.partitions(only=None if rewrite_all else touched)
+            for partition in touched:
+                held.setdefault(partition, []).append(f"{partition}/delivery={name}")
+            if full := {key: folders for key, folders in held.items() if rewrite_all or len(folders) >= COMPACT_AT}:
+                self._compact(full, name + _WHOLE)
+        files.write_json(self.spark, f"{self.path}/_versions/{name}", marker | {"number": number})
+
+    def _compact(self, partitions: Mapping[str, list[str]], delivery: str) -> None:
+        written = self._write(self._merged(self._rows(chain(*partitions.values()))), delivery)
+        # A partition whose rows all cancel out needs a blank copy, at which readers stop.
+        if emptied := [name.partition("=")[2] for name in partitions.keys() - written]:
+            values = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(self._partition_column))
+            nothing = self._rows([]).drop(self._partition_column)
+            self._write(values.unionByName(nothing, allowMissingColumns=True), delivery)
+
+    def _write(self, rows: DataFrame, delivery: str) -> list[str]:
+        """Store ``rows`` under the name ``delivery``; returns the partitions that they fall into."""
+        place = {"delivery": F.lit(delivery)} | ({} if self._partition_column == "day" else {"part": F.lit("all")})
+        replace_partitions(rows.withColumns(place), self.path, self._partition_column, "delivery")
+        return files.folders_holding(self.spark, self.path, f"delivery={delivery}")
 
     @property
     def _layout(self) -> dict:
@@ -174,7 +198,3 @@ class VersionedTable:
 def sums(*columns: str) -> dict[str, str]:
     """The ``merge`` of columns that add up."""
     return {name: f"sum({name})" for name in columns}
-
-
-def _folders(segments: Segments) -> list[str]:
-    return [f"{partition}/segment={segment}" for partition, held in segments.items() for segment in held]
