@@ -1,5 +1,6 @@
 """The n-gram model: its sequences, its tries against dictionaries, and whole corpora."""
 
+import json
 import math
 import zlib
 from bisect import bisect_left
@@ -9,16 +10,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
 from trailgauge.llm import queries
+from trailgauge.llm.language_model import grouping
 from trailgauge.llm.language_model.elias_fano import EliasFano
 from trailgauge.llm.language_model.model import load_model, score_corpus, score_documents
-from trailgauge.llm.language_model.parcels import PARCEL_SCHEMA, Route, pack, unpack
+from trailgauge.llm.language_model.packing import pack, unpack
 from trailgauge.llm.language_model.shards import Settings, ShardedModel, add_up
-from trailgauge.llm.language_model.trie import QUANTISATION_STEPS, Trie
+from trailgauge.llm.language_model.trie import QUANTISATION_STEPS, Trie, number_pairs
 from trailgauge.llm.language_model.vocabulary import Unigrams
 from trailgauge.llm.support.arrays import split_by
 
@@ -69,6 +72,13 @@ def test_elias_fano_is_as_small_as_it_should_be():
     assert 8 * sum(map(len, EliasFano.of(values).sections())) / len(values) < 2 + 10 + 0.1
 
 
+@pytest.mark.parametrize("large", [5, 2**58, 2**60])
+def test_pairs_are_numbered_in_order_however_large_their_ids(large):
+    numbers, rows = number_pairs(np.array([3, 0, 3, 0]), np.array([large, large, large, 1]))
+    assert numbers.tolist() == [2, 1, 2, 0]
+    assert numbers[rows].tolist() == [0, 1, 2]
+
+
 @pytest.mark.parametrize(("order", "tokens_per_shard"), [(2, 10_000), (3, 10_000), (3, 60), (4, 200)])
 def test_probabilities_add_up_to_one_however_the_model_is_split(tmp_path, order, tokens_per_shard):
     unigrams = Unigrams(np.array([200, 40, 5, 0]), np.array([1, 3, 12, 1]))
@@ -112,29 +122,56 @@ def test_scores_equal_the_textbook_formula_on_odd_rows(spark, rng, tmp_path, eve
         score_corpus(documents(spark, rows), F.lit(True), folder)
 
 
-@pytest.mark.parametrize("fan_out", [4, 64])
-def test_a_route_delivers_each_row_once_in_few_parcels_and_splits_a_crowd(spark, fan_out):
-    route, senders = Route(50, fan_out, rows_per_task=1000), 60
-    ids = np.arange(senders * 500)
-    keys = np.where(ids % 3 == 0, 7, ids % 49)
-    sent = [route.send([keys[own], own], sender, senders) for sender, own in enumerate(np.split(ids, senders))]
-    assert max(len(addresses) for addresses, _ in sent) <= fan_out
+def test_each_ngram_reaches_its_shard_once_and_a_busy_shard_is_split(spark):
+    shards, blocks = 50, 60
+    ids = np.arange(blocks * 500)
+    cells = np.where(ids % 3 == 0, 7, ids % 49)
+    rows = [
+        (int(shard), own_cells.as_py(), own_ids.as_py(), block)
+        for block, own in enumerate(np.split(ids, blocks))
+        for shard, own_cells, own_ids in zip(*grouping.by_shard([cells[own], own], shards))
+    ]
+    assert max(Counter(block for *_, block in rows).values()) <= shards
+
+    def receive(shard, tables):
+        yield [shard], [[value for table in tables for value in table[1].tolist()]]
+
+    keyed = frame(spark, rows, "shard long, cell array<long>, id array<long>, block long")
+    salted = keyed.withColumn("shard", grouping.salted_shard(shards, blocks, 1000))
+    arrived = grouping.map_shards(salted, shards, receive, "shard long, ids array<long>").collect()
+    assert sorted((value, key) for key, values in arrived for value in values) == list(enumerate(cells))
+    assert max(len(values) for _, values in arrived) < 3000
 
-    def receive(destination, tables):
-        yield [destination], [[value for table in tables for value in table[1].tolist()]]
 
-    parcels = frame(spark, [row for columns in sent for row in zip(*columns)], PARCEL_SCHEMA)
-    arrived = route.deliver(parcels, receive, "destination long, ids array<long>", visit_all=True).collect()
-    assert sorted((value, key) for key, values in arrived for value in values) == list(enumerate(keys))
-    assert {key for key, _ in arrived} == set(range(50))
-    assert max(len(values) for _, values in arrived) < 3000
+def test_a_shard_without_ngrams_has_a_trie_and_an_unknown_setting_is_ignored(spark, tmp_path):
+    folder = tmp_path / "model"
+    score_corpus(documents(spark, [(1, "a " * 98)]), F.lit(True), str(folder), Settings(3, 0.9, 2))
+    assert {int(file.stem) for file in folder.glob("tries/*.trie")} == set(range(50))
+
+    note = json.loads((folder / "model.json").read_text())
+    note["settings"]["fan_out"] = 8
+    (tmp_path / "model.json").write_text(json.dumps(note))
+    assert load_model(spark, str(tmp_path)).settings == Settings(3, 0.9, 2)
+
+
+def test_spark_groups_the_ngrams_by_shard_and_the_partial_scores_by_block(spark, monkeypatch):
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.extend(rows._jdf.queryExecution().sparkPlan().toString().splitlines())
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    score_corpus(documents(spark, [(1, "a b c")]), F.lit(True)).write.format("noop").mode("append").save()
+    assert sum("Exchange hashpartitioning(shard#" in step for step in plans) == 2
+    assert any("FlatMapGroupsInArrow [block#" in step for step in plans)
 
 
 def test_no_score_depends_on_the_number_of_shuffles(spark, rng, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     docs = documents(spark, [(n, prose(rng, 40)) for n in range(60)])
-    direct, relayed = (score_corpus(docs, F.col("doc_id") < 15, settings=Settings(3, 0.9, 50, n)) for n in (1000, 4))
-    assert rows_of(relayed) == rows_of(direct)
+    at_once, in_parts = (score_corpus(docs, F.col("doc_id") < 15, settings=Settings(3, 0.9, 50, n)) for n in (1, 4))
+    assert rows_of(in_parts) == rows_of(at_once)
 
 
 def test_a_very_long_text_of_mostly_one_word(spark, rng):

@@ -1,30 +1,31 @@
 """Training the sharded n-gram model and scoring documents with it.
 
-The model grows with the corpus, so it is never sent anywhere. N-grams travel to it instead, in compressed parcels: a
-task maps one shard of bounded size at a time and sends back a partial score per document.
+The model grows with the corpus, so it is never sent anywhere. Spark groups the n-grams by shard instead: a task maps
+one shard of bounded size at a time and gives a partial score per document, and those are summed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import asdict
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgauge.llm.language_model.parcels import PARCEL_SCHEMA, Route, unpack
+from trailgauge.llm.language_model.grouping import by_shard, map_shards, salted_shard
+from trailgauge.llm.language_model.packing import unpack
 from trailgauge.llm.language_model.shards import Settings, ShardedModel, add_up
 from trailgauge.llm.language_model.trie import QUANTISATION_STEPS, Trie
 from trailgauge.llm.language_model.vocabulary import VOCABULARY_SCHEMA, Unigrams, build_vocabulary, encode, tokenize
-from trailgauge.llm.support.arrays import as_lists, owners_of, scramble, split_by
+from trailgauge.llm.support.arrays import as_lists, owners_of, run_bounds
 from trailgauge.llm.support.steps import save_step, temporary_step
 from trailgauge.llm.support.tasks import Batches, Columns, map_tasks
 from trailgauge.storage import files
 from trailgauge.storage.scratch import scratch_folder
 
-# A block's number travels as two digits of this base, because the widest value of a parcel sets the width of all.
-_BLOCK_BASE = 2**32
 # A shard that is asked about this many times the tokens that it was built from is read by several tasks.
 _SHARDS_OF_WORK_PER_TASK = 4
 
@@ -55,8 +56,8 @@ def score_corpus(
 def load_model(spark: SparkSession, folder: str) -> ShardedModel:
     """The model that :func:`score_corpus` stored. Its note is written last, so an unfinished one cannot be loaded."""
     note = files.read_json(spark, f"{folder}/model.json")
-    settings, unigrams = Settings(**note["settings"]), Unigrams(*np.array(note["unigrams"]))
-    return ShardedModel(files.qualified(spark, folder), settings, unigrams)
+    settings = Settings(**{name: value for name, value in note["settings"].items() if hasattr(Settings, name)})
+    return ShardedModel(files.qualified(spark, folder), settings, Unigrams(*np.array(note["unigrams"])))
 
 
 def score_documents(docs: DataFrame, model: ShardedModel) -> DataFrame:
@@ -80,12 +81,14 @@ def _unpack_blocks(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 def _write_tries(encoded: DataFrame, model: ShardedModel) -> None:
     spark, settings = encoded.sparkSession, model.settings
-    to_shards = Route(model.shards, settings.fan_out)
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for block, tokens, lengths, learned in _unpack_blocks(batches):
+    def count(part: int, batches: Batches) -> Iterator[Columns]:
+        for _, tokens, lengths, learned in _unpack_blocks(batches):
             if learned.any():
-                yield to_shards.send(add_up(model.ngrams(tokens[learned.repeat(lengths)], lengths[learned])), block)
+                grams = model.ngrams(tokens[learned.repeat(lengths)], lengths[learned])
+                wanted = np.flatnonzero(grams[0] % model.shards % settings.passes == part)
+                if len(wanted):
+                    yield by_shard(add_up([column[wanted] for column in grams]), model.shards)
 
     def build(shard: int, arriving: Iterator[np.ndarray]) -> Iterator[Columns]:
         tables, unmerged = [np.zeros((settings.order + 1, 0), int)], 0
@@ -97,10 +100,16 @@ def _write_tries(encoded: DataFrame, model: ShardedModel) -> None:
         table = _merge(tables)
         yield [table.shape[1]], [model.estimate(table[:-1], table[-1]).save(model.trie_path(shard))]
 
-    parcels = map_tasks(encoded.select("block", "tokens", "n_tokens", "learned"), count, PARCEL_SCHEMA)
+    def build_part(part: int) -> DataFrame:
+        blocks = encoded.select("block", "tokens", "n_tokens", "learned")
+        counted = map_tasks(blocks, partial(count, part), f"shard long, {model.ngram_schema}, count array<int>")
+        # Even a shard without n-grams gets a file, so that a missing one is always an error.
+        shards = spark.range(part, model.shards, settings.passes).toDF("shard")
+        rows = counted.unionByName(shards, allowMissingColumns=True)
+        return save_step(map_shards(rows, model.shards, build, "ngrams long, bytes long"))
+
     files.make_folder(spark, f"{model.folder}/tries")
-    # Even a shard without n-grams gets a file, so that a missing one is always an error.
-    sizes = save_step(to_shards.deliver(parcels, build, "ngrams long, bytes long", visit_all=True))
+    sizes = reduce(DataFrame.union, map(build_part, range(min(settings.passes, model.shards))))
     note = {
         **sizes.agg(*[F.sum(name).alias(name) for name in sizes.columns]).first().asDict(),
         "settings": asdict(settings),
@@ -115,37 +124,38 @@ def _merge(tables: list[np.ndarray]) -> np.ndarray:
 
 
 def _score(encoded: DataFrame, model: ShardedModel) -> DataFrame:
-    block_count = max(encoded.count(), 1)
-    to_shards = Route(model.shards, model.settings.fan_out, _SHARDS_OF_WORK_PER_TASK * model.settings.tokens_per_shard)
-    to_blocks = Route(block_count, model.settings.fan_out)
+    settings, block_count = model.settings, max(encoded.count(), 1)
+    passes = min(settings.passes, block_count)
+    key = salted_shard(model.shards, -(-block_count // passes), _SHARDS_OF_WORK_PER_TASK * settings.tokens_per_shard)
 
     def ask(batches: Batches) -> Iterator[Columns]:
         for block, tokens, lengths, _ in _unpack_blocks(batches):
-            digits = [np.broadcast_to(digit, len(tokens)) for digit in divmod(block, _BLOCK_BASE)]
-            yield to_shards.send([*model.ngrams(tokens, lengths), *digits, owners_of(lengths)], block, block_count)
+            columns = by_shard([*model.ngrams(tokens, lengths), owners_of(lengths)], model.shards)
+            yield *columns, np.full(len(columns[0]), block)
 
     def answer(shard: int, tables: Iterator[np.ndarray]) -> Iterator[Columns]:
         trie = Trie.open(model.trie_path(shard))
         for table in tables:
-            grams, askers = np.split(table, [model.settings.order])
+            grams, askers = np.split(table, [settings.order])
             starts = np.flatnonzero(np.diff(askers, prepend=-1).any(axis=0))
-            costs = np.add.reduceat(np.maximum(-model.score(trie, grams), 0), starts)
-            high, low, documents = askers[:, starts]
-            homes = (scramble(high * _BLOCK_BASE + low) % block_count).astype(np.int64)
-            yield to_blocks.send([homes, high, low, documents, costs], hash((shard, *askers[:, 0])))
-
-    def total(_: int, tables: Iterator[np.ndarray]) -> Iterator[Columns]:
-        totals = {}
-        for _, high, low, *replies in tables:
-            for block, (documents, costs) in split_by(high * _BLOCK_BASE + low, replies):
-                so_far = totals.get(block, np.zeros(0))
-                totals[block] = np.bincount(np.append(np.arange(len(so_far)), documents), np.append(so_far, costs))
-        for block, costs in totals.items():
-            yield [block], as_lists((0 - costs) / QUANTISATION_STEPS, [len(costs)])
-
-    requests = map_tasks(encoded.select("block", "tokens", "n_tokens", "learned"), ask, PARCEL_SCHEMA)
-    replies = to_shards.deliver(requests, answer, PARCEL_SCHEMA)
-    scored = encoded.join(to_blocks.deliver(replies, total, "block long, score array<double>").hint("merge"), "block")
+            steps = np.add.reduceat(np.minimum(model.score(trie, grams), 0), starts)
+            documents, blocks = askers[:, starts]
+            bounds = run_bounds(blocks)
+            yield blocks[bounds[:-1]], as_lists(documents, np.diff(bounds)), as_lists(steps, np.diff(bounds))
+
+    def total(answers: pa.Table) -> pa.Table:
+        documents, steps = (answers[name].combine_chunks().flatten().to_numpy() for name in ("document", "steps"))
+        scores = np.bincount(documents, steps) / QUANTISATION_STEPS
+        return pa.table({"block": answers["block"][:1], "score": as_lists(scores, [len(scores)])})
+
+    def score_part(part: int) -> DataFrame:
+        blocks = encoded.where(F.pmod(F.xxhash64("block"), passes) == part)
+        schema = f"shard long, {model.ngram_schema}, document array<int>, block long"
+        asked = map_tasks(blocks.select("block", "tokens", "n_tokens", "learned"), ask, schema).withColumn("shard", key)
+        answers = map_shards(asked, model.shards, answer, "block long, document array<int>, steps array<long>")
+        return save_step(answers.groupBy("block").applyInArrow(total, "block long, score array<double>"))
+
+    scored = encoded.join(reduce(DataFrame.union, map(score_part, range(passes))).hint("merge"), "block")
     documents = scored.select(F.inline(F.arrays_zip("doc_id", "learned", "n_tokens", "n_known", "base_score", "score")))
     train_tokens = F.lit(model.unigrams.total).cast("long").alias("train_tokens")
     return documents.select("doc_id", "learned", "n_tokens", "n_known", train_tokens, "base_score", "score")

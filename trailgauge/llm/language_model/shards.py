@@ -18,18 +18,18 @@ _CELLS_PER_SHARD = 4
 class Settings:
     """The length of the n-grams, the Kneser-Ney discount, and the training tokens that one shard is built from.
 
-    A task sends n-grams to at most ``fan_out`` others, and more shards than that are reached in several shuffles. No
-    score depends on it.
+    The n-grams are shuffled in ``passes`` parts, one after the other, so that only one part takes up shuffle space at a
+    time. No score depends on it.
     """
 
     order: int = 3
     discount: float = 0.9
     tokens_per_shard: int = 2**19
-    fan_out: int = 2**13
+    passes: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.order, self.fan_out) < 2 or not 0 < self.discount < 1:
-            raise ValueError("the order and the fan-out must be at least 2 and the discount between 0 and 1")
+        if self.order < 2 or self.passes < 1 or not 0 < self.discount < 1:
+            raise ValueError("the order must be at least 2, the passes at least 1 and the discount between 0 and 1")
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,13 @@ class ShardedModel:
     def shards(self) -> int:
         return self.unigrams.total // self.settings.tokens_per_shard + 1
 
+    @property
+    def ngram_schema(self) -> str:
+        """The arrays of :meth:`ngrams` as columns. Every word has a cell, so no id is greater than the last cell."""
+        kind = "int" if self.unigrams.sizes @ self._cells_per_word <= 2**31 else "long"
+        names = ["cell", *[f"context_{back}" for back in range(2, self.settings.order)], "word"]
+        return ", ".join(f"{name} array<{kind}>" for name in names)
+
     def trie_path(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard}.trie"
 
@@ -58,9 +65,8 @@ class ShardedModel:
         for _ in range(self.settings.order - 1):
             shifted.append(np.roll(shifted[-1], 1))
             shifted[-1][starts_of(lengths)] = tokens[-1]
-        classes = self.unigrams.classes(shifted[1])
-        parts = self._cells_per_word[classes]
-        cells = self._first_cells[classes] + (shifted[1] - self.unigrams.first_ids[classes]) * parts + tokens % parts
+        ranks = np.minimum(shifted[1], len(self._extra_cells) - 1)
+        cells = shifted[1] + starts_of(self._extra_cells)[ranks] + tokens % (self._extra_cells + 1)[ranks]
         return [cells, *shifted[2:], tokens]
 
     def estimate(self, grams: np.ndarray, counts: np.ndarray) -> Trie:
@@ -89,6 +95,12 @@ class ShardedModel:
     def _cells_per_word(self) -> np.ndarray:
         return self.unigrams.counts * _CELLS_PER_SHARD // self.settings.tokens_per_shard + 1
 
+    @cached_property
+    def _extra_cells(self) -> np.ndarray:
+        """By id, the cells beyond one of the words that have several. They come first; a last 0 stands for the rest."""
+        several = self._cells_per_word > 1
+        return np.append((self._cells_per_word[several] - 1).repeat(self.unigrams.sizes[several]), 0)
+
     @cached_property
     def _first_cells(self) -> np.ndarray:
         return starts_of(self.unigrams.sizes * self._cells_per_word)

@@ -24,10 +24,17 @@ def quantise(weights: np.ndarray) -> np.ndarray:
 
 def number_pairs(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct pairs in order. Returns each row's number, and one row for each number."""
-    distinct, numbers = np.unique(parents * (words.max(initial=0) + 1) + words, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return numbers, examples
+    keys, row_bits = parents * (words.max(initial=0) + 1) + words, len(words).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits <= 64:
+        # Sorting keys that carry their row number is faster than an indirect sort.
+        tagged = np.sort((keys << row_bits | np.arange(len(keys))).view(np.uint64))
+        order = tagged.view(np.int64) & (2**row_bits - 1)
+    else:
+        order = np.argsort(keys)
+    is_new = np.diff(keys[order], prepend=-1) != 0
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return numbers, order[is_new]
 
 
 @dataclass(frozen=True)

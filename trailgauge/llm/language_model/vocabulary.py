@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trailgauge.llm.language_model.parcels import pack, unpack
+from trailgauge.llm.language_model.packing import pack, unpack
 from trailgauge.llm.support.arrays import as_lists, starts_of
 from trailgauge.llm.support.documents import doc_id, utf8_text
 from trailgauge.llm.support.ranking import uniform, with_position
