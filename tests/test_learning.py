@@ -143,6 +143,32 @@ def test_a_place_that_leads_in_no_context_can_still_be_the_best(spark):
     assert_rows(predicted.select("predicted_loc"), [("Shared",)])
 
 
+def test_the_search_is_exact_and_visits_in_one_situation_share_it(spark, monkeypatch):
+    # Made up for the test: three subscribers who move at random between twelve places.
+    drawn = np.random.default_rng(1).integers(0, [3, 2, 12, 9], (150, 4)).tolist()
+    rows = [(str(imsi), f"P{loc}", f"P{next_loc}", weight + 1) for imsi, loc, next_loc, weight in drawn]
+    moves = frame(spark, rows, "imsi string, loc string, next_loc string, weight bigint")
+    trained = next_location.train(moves.selectExpr("*", "TIMESTAMP_NTZ '2024-03-01' AS ts", "ts AS next_ts"), SPLIT)
+    weights = dict.fromkeys(next_location.CONTEXTS, 0.0) | {"own_places": 1.0, "place": 1.0}
+
+    def share(field, value, place):
+        seen = [row for row in rows if row[field] == value]
+        return sum(row[3] for row in seen if row[2] == place) / (sum(row[3] for row in seen) + 1)
+
+    def best(imsi, loc):
+        return min({row[2] for row in rows}, key=lambda place: (-share(0, imsi, place) - share(1, loc, place), place))
+
+    starts = {row[:2] for row in rows}
+    visits = [(imsi, at(SPLIT) + timedelta(weeks=week), loc) for imsi, loc in starts for week in range(200)]
+    asked, lookup = [], next_location.lookup
+    monkeypatch.setattr(next_location, "lookup", lambda left, *rest: asked.append(left.count()) or lookup(left, *rest))
+    # A model that was stored without ranks must still serve.
+    model = next_location.NextLocationModel(trained.shares.drop("rank"), weights)
+    predicted = next_location.predict(model, frame(spark, visits, "imsi string, ts timestamp_ntz, loc string"))
+    assert_rows(predicted, [(imsi, ts, loc, best(imsi, loc)) for imsi, ts, loc in visits])
+    assert 0 < sum(asked) < len(visits)
+
+
 def test_similar_places_are_looked_up_in_stored_vectors(spark, tmp_path):
     vectors = [("A", 9, [1.0, 0.0]), ("B", 1, [0.6, 0.8])]
     frame(spark, vectors, embeddings.EMBEDDING_SCHEMA).write.parquet(str(tmp_path / "result"))

@@ -5,7 +5,8 @@ the shares of all next places. A place's score is a weighted sum of its shares.
 the last week of the training moves, with shares taken from the weeks before it.
 
 The best place is found exactly, without scoring every place, by the threshold algorithm (Fagin, Lotem and Naor 2003):
-score the leaders of each context, and look deeper only where a place further down could still win.
+score the leaders of each context, and look deeper only where a place further down could still win. A leader's
+share in another context is looked up only if that context has further places, and the share could decide.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import cache, reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgauge.functions.clock import is_weekend, shift_date
@@ -37,6 +38,8 @@ CONTEXTS = {
     "anyone": (),
 }
 CASE = ("imsi", "ts", "loc")
+# All that any context looks at. Visits that agree in these are searched once.
+ATTRIBUTES = ("imsi", "loc", "hour", "weekend")
 # How many places of each context are scored at first, and by what factor the search widens. Neither changes a result.
 FIRST_DEPTH = 3
 DEPTH_FACTOR = 8
@@ -51,45 +54,96 @@ class NextLocationModel:
     weights: dict[str, float]
 
 
+def _with_time_of_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"hour": F.hour("ts"), "weekend": is_weekend("ts")})
+
+
 @cache
 def _situations() -> Column:
     """One row per context: its number, and a hash of the ``situation`` as far as that context looks at it."""
-    values = {"imsi": F.col("imsi"), "loc": F.col("loc"), "hour": F.hour("ts"), "weekend": is_weekend("ts")}
-    keys = [F.xxhash64(F.lit(name), *[values[attribute] for attribute in used]) for name, used in CONTEXTS.items()]
+    keys = [F.xxhash64(F.lit(name), *used) for name, used in CONTEXTS.items()]
     return F.posexplode(F.array(*keys)).alias("context", "situation")
 
 
-def _shares(moves: DataFrame) -> DataFrame:
-    counts = markov.count_transitions(moves.select(_situations(), "next_loc", "weight"), ["situation"], "next_loc")
-    # A situation seen only once or twice is trusted less.
-    share = (F.col("cnt") / (F.col("total") + 1)).alias("share")
-    totalled = markov.with_probabilities(counts, ["situation"])
-    return totalled.select("situation", F.col("next_loc").alias("candidate"), share)
+def _in_context(number: int, value: str) -> Column:
+    return F.max(F.when(F.col("context") == number, F.col(value)))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` with an id that can stand for them in shuffles."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _rank(measure: str) -> Column:
+    """A place's position in its situation, which has one row per place at most, however many moves it has seen."""
+    return F.row_number().over(Window.partitionBy("situation").orderBy(F.desc(measure), "candidate"))
+
 
+def _shares(moves: DataFrame, is_earlier: Column) -> tuple[DataFrame, DataFrame]:
+    """Each situation's next places with their ``share`` and ``rank``: by all moves, and by the earlier ones alone."""
 
-def _candidates(cases: DataFrame, shares: DataFrame, depth: int) -> DataFrame:
-    """For each case, the places among the first ``depth`` of any context, with their true share in every context.
+    def standing(count: str) -> Column:
+        # A situation seen only once or twice is trusted less.
+        share = F.col(count) / (F.sum(count).over(Window.partitionBy("situation")) + 1)
+        return F.struct(share.alias("share"), _rank(count).alias("rank")).alias(count)
 
-    A null ``candidate`` stands for all other places, and has the greatest shares that any of them could have.
+    weights = {"overall": F.col("weight"), "earlier": F.when(is_earlier, F.col("weight"))}
+    seen = moves.withColumns(weights).select(_situations(), F.col("next_loc").alias("candidate"), *weights)
+    counts = seen.groupBy("situation", "candidate").agg(*[F.sum(name).alias(name) for name in weights])
+    both = materialize(counts.select("situation", "candidate", *map(standing, weights)))
+    overall, earlier = (both.select("situation", "candidate", f"{name}.*") for name in weights)
+    return overall, earlier.where("share IS NOT NULL")
+
+
+def _leaders(cases: DataFrame, shares: DataFrame, depth: int) -> DataFrame:
+    """For each ``case_id``, the places among the first ``depth`` of any context, with their share in every context.
+
+    Where a context has further places, the share of one that does not lead there is still null. The array ``limits``
+    tells how great it can be, and ``situations`` where to look it up. A null ``candidate`` stands for all other places,
+    and has the greatest shares that any of them could have.
     """
-    ranked = top_k(shares, ["situation"], [F.desc("share"), "candidate"], depth + 1)
-    leaders = lookup(cases.select("*", _situations()), ranked, ["situation"])
-    proposed = leaders.where(F.col("rank") <= depth).select(*cases.columns, "candidate").distinct()
-    known = lookup(proposed.select("*", _situations()), shares, ["situation", "candidate"])
-    others = leaders.where(F.col("rank") > depth).drop("rank", "candidate")
-    features = [F.expr(f"max(IF(context = {number}, share, 0))").alias(name) for number, name in enumerate(CONTEXTS)]
-    return known.unionByName(others, allowMissingColumns=True).groupBy(*cases.columns, "candidate").agg(*features)
+    leads = F.col("rank") <= depth
+    ranked = shares.where(F.col("rank") <= depth + 1).withColumn("candidate", F.when(leads, F.col("candidate")))
+    found = lookup(cases.select("case_id", _situations()), ranked.drop("rank"), ["situation"])
+    is_rest, case = F.col("candidate").isNull(), Window.partitionBy("case_id")
+    by_case = found.withColumn("situation", F.when(is_rest, F.col("situation"))).repartition("case_id")
+    places = by_case.groupBy("case_id", "candidate").agg(
+        F.array(*[_in_context(number, "share") for number in range(len(CONTEXTS))]).alias("shares"),
+        F.array(*[_in_context(number, "situation") for number in range(len(CONTEXTS))]).alias("situations"),
+    )
+    of_rest = {"limits": F.when(is_rest, F.col("shares")), "situations": F.when(is_rest, F.col("situations"))}
+    bounded = places.withColumns({name: F.first(value, ignorenulls=True).over(case) for name, value in of_rest.items()})
+    known = {
+        name: F.coalesce(F.col("shares")[number], F.when(F.col("limits")[number].isNull(), 0.0))
+        for number, name in enumerate(CONTEXTS)
+    }
+    return bounded.withColumns(known).drop("shares")
+
+
+def _with_true_shares(leaders: DataFrame, shares: DataFrame) -> DataFrame:
+    """Look up the shares that :func:`_leaders` has left null."""
+    rows = _numbered(leaders.drop("limits"), "row_id")
+    unknown = [F.when(F.col(name).isNull(), F.col("situations")[number]) for number, name in enumerate(CONTEXTS)]
+    asked = rows.select("row_id", "candidate", F.posexplode(F.array(*unknown)).alias("context", "situation"))
+    found = lookup(asked.where("situation IS NOT NULL"), shares, ["situation", "candidate"])
+    by_row = found.select("row_id", "context", "share").repartition("row_id").groupBy("row_id")
+    answers = by_row.agg(*[_in_context(number, "share").alias(f"_{name}") for number, name in enumerate(CONTEXTS)])
+    true_shares = {name: F.coalesce(name, f"_{name}", F.lit(0.0)) for name in CONTEXTS}
+    return rows.join(answers, "row_id", "left").withColumns(true_shares).drop("situations", *answers.columns)
 
 
 def train(moves: DataFrame, split: str) -> NextLocationModel:
     """Learn from the moves that ended before the date ``split``. Too short a history gives equal weights."""
-    training = moves.where(is_training(split))
+    training = _with_time_of_week(moves.where(is_training(split)))
     validation_start = shift_date(split, -VALIDATION_DAYS)
-    cases = markov.count_transitions(training.where(is_tested(validation_start)), CASE, "next_loc")
-    earlier_shares = materialize(_shares(training.where(is_training(validation_start))))
-    candidates = _candidates(cases, earlier_shares, EXAMPLES_PER_CONTEXT).where("candidate IS NOT NULL")
+    shares, earlier_shares = _shares(training, is_training(validation_start))
+    validation = training.where(is_tested(validation_start))
+    cases = _numbered(markov.count_transitions(validation, ATTRIBUTES, "next_loc"), "case_id")
+    leaders = _leaders(cases, earlier_shares, EXAMPLES_PER_CONTEXT).where("candidate IS NOT NULL")
     label = (F.col("candidate") == F.col("next_loc")).cast("double").alias("label")
-    examples = materialize(candidates.select(*CONTEXTS, "cnt", label))
+    labelled = leaders.join(cases, "case_id").select("candidate", "situations", *CONTEXTS, "cnt", label)
+    candidates = _with_true_shares(labelled, earlier_shares.where(F.col("rank") > EXAMPLES_PER_CONTEXT))
+    examples = materialize(candidates.select(*CONTEXTS, "cnt", "label"))
 
     weights = dict.fromkeys(CONTEXTS, 1.0)
     if examples.select("label").distinct().count() == 2:
@@ -98,20 +152,40 @@ def train(moves: DataFrame, split: str) -> NextLocationModel:
         # The search relies on a greater share never lowering a score.
         positive = [round(max(float(weight), 10**-DIGITS), DIGITS) for weight in fitted.coefficients]
         weights = dict(zip(CONTEXTS, positive))
-    return NextLocationModel(_shares(training), weights)
+    return NextLocationModel(shares, weights)
+
+
+def _winners(cases: DataFrame, shares: DataFrame, weights: dict[str, float], depth: int) -> DataFrame:
+    """The ``predicted_loc`` of each ``case_id``, or null if a place beyond the first ``depth`` could be as good."""
+
+    def score(values: dict[str, Column]) -> Column:
+        return sum(weight * values[name] for name, weight in weights.items())
+
+    at_least = score({name: F.coalesce(name, F.lit(0.0)) for name in CONTEXTS})
+    at_most = score({name: F.coalesce(name, F.col("limits")[number]) for number, name in enumerate(CONTEXTS)})
+    can_win = at_most >= F.max(at_least).over(Window.partitionBy("case_id"))
+    contenders = _leaders(cases, shares, depth).withColumn("can_win", can_win).where("can_win").drop("can_win")
+    best = F.min(F.struct(-at_least, "candidate"))["candidate"].alias("predicted_loc")
+    return _with_true_shares(contenders, shares.where(F.col("rank") > depth)).groupBy("case_id").agg(best)
 
 
 def predict(model: NextLocationModel, visits: DataFrame) -> DataFrame:
     """The ``predicted_loc`` for each distinct visit; null only if the model has seen no move at all."""
-    cases = visits.select(*CASE).distinct()
-    score = sum(weight * F.col(name) for name, weight in model.weights.items())
-    best = F.min(F.struct(-score, "candidate"))["candidate"].alias("predicted_loc")
+    shares = model.shares
+    if "rank" not in shares.columns:
+        shares = materialize(shares.withColumn("rank", _rank("share")))
+    cases = _numbered(_with_time_of_week(visits).select(*ATTRIBUTES).distinct(), "case_id")
     undecided, depth, decided = cases, FIRST_DEPTH, []
     while not (decided and undecided.isEmpty()):
-        winners = materialize(_candidates(undecided, model.shares, depth).groupBy(*CASE).agg(best))
+        if decided:
+            # Few cases are left, so the deeper searches get by with a small part of the model.
+            undecided = materialize(undecided)
+            shares = materialize(shares.join(undecided.select(_situations()).distinct(), "situation", "left_semi"))
+        winners = materialize(_winners(undecided, shares, model.weights, depth).join(undecided, "case_id"))
         decided.append(winners.where("predicted_loc IS NOT NULL"))
-        undecided, depth = winners.where("predicted_loc IS NULL").select(*CASE), depth * DEPTH_FACTOR
-    return cases.join(reduce(DataFrame.union, decided), list(CASE), "left")
+        undecided, depth = winners.where("predicted_loc IS NULL").select(cases.columns), depth * DEPTH_FACTOR
+    timed = _with_time_of_week(visits.select(*CASE).distinct())
+    return timed.join(reduce(DataFrame.union, decided), list(ATTRIBUTES), "left").select(*CASE, "predicted_loc")
 
 
 def evaluate(predictions: DataFrame, moves: DataFrame, split: str) -> dict[str, float | None]:
