@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, assert_rows, at, frame, sql_rows, text_folder
 from trailgauge.sources.datasets import DataFolder
@@ -95,6 +96,32 @@ def test_a_copy_at_the_last_on_time_moment_is_neither_lost_nor_loaded_twice(spar
     assert_rows(loaded.select("cgi"), [("A",), ("B",), ("C",)])
 
 
+@pytest.mark.parametrize(
+    ("job", "owner", "step", "position"),
+    [
+        (network.load_signals, network, "load_delivery", 0),
+        (network.dwell_time, network.DwellStore, "apply", 2),
+        (web.hourly_figures, web.WebFigureStore, "apply", 2),
+    ],
+)
+def test_a_batch_from_one_task_is_read_again_by_several(
+    spark, configure, tmp_path, monkeypatch, job, owner, step, position
+):
+    # Made up for the test: each job accepts one of the two kinds of line and rejects the other.
+    kinds = ["{}\te\t0\tA\t2024-03-12 10:00:00", '{} - - [12/Mar/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "-"']
+    land(tmp_path / "in", "POS_1", "2024-03-12 12:00", [kind.format(n) for n in range(2000) for kind in kinds])
+    configure({"spark.sql.files.maxRecordsPerFile": "250"})
+    sizes = []
+
+    def measure(*arguments):
+        sizes.extend(size for _, size in arguments[position].groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(owner, step, measure)
+    drain(job(stream_text_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")))
+    assert sum(sizes) == (4000 if job is network.load_signals else 2000)
+    assert max(sizes) < 0.45 * sum(sizes)
+
+
 def test_scoring_appends_each_visit_once(spark, tmp_path):
     counts = frame(spark, [("A", "C", 2), ("A", "B", 2), ("A", "A", 1)], "loc string, next_loc string, cnt bigint")
     counts.write.parquet(str(tmp_path / "model"))

@@ -76,9 +76,10 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the cache for the length of a block. Their lineage stays, so a lost executor does no harm."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """A stored copy of ``rows`` that lasts for the length of a block, for a stream's batch that is read more than once.
+
+    A cache would keep each task's output as one block, however large. A table is compressed and is read in splits.
+    """
+    with temporary_folder(rows.sparkSession, "batch") as folder:
+        yield _store(rows, folder)

@@ -19,7 +19,7 @@ from trailgauge.jobs.stores import DwellStore
 from trailgauge.operators.network.dwell import in_minutes, with_day_and_slot
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
 from trailgauge.storage import files
-from trailgauge.storage.scratch import cached
+from trailgauge.storage.scratch import staged
 from trailgauge.storage.tables import empty_table, load_delivery, read_loaded, replace_partitions, with_outcome
 from trailgauge.storage.versioned import VersionedTable, sums
 from trailgauge.streaming.runner import checkpointed
@@ -40,8 +40,8 @@ def load_signals(
     combine copies before its shuffle, and one record repeated without end would swamp a single task.
     """
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        with staged(arrived) as batch:
             # The aggregation answers for every record that it accepts, so it has dropped all that are earlier.
             (horizon,) = batch.where("is_new IS NOT NULL").agg(F.min(epoch_seconds("ts"))).first()
             was_dropped = F.lit(True) if horizon is None else epoch_seconds("ts") < horizon
@@ -60,7 +60,8 @@ def load_signals(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .withColumn("ts", from_epoch_seconds(F.unix_seconds("event_time")))
     )
-    both = with_day_and_slot(records, slots).unionByName(checked, allowMissingColumns=True)
+    evidence = checked.select("file_name", "line", "ts", "fault")
+    both = with_day_and_slot(records, slots).unionByName(evidence, allowMissingColumns=True)
     return checkpointed(both, folder).outputMode("update").foreachBatch(append)
 
 
@@ -75,8 +76,8 @@ def dwell_time(
 ) -> DataStreamWriter:
     """Keep the dwell time of on-time signals current. The table ``rejects`` counts the other lines by fault."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def merge(arrived: DataFrame, batch_id: int) -> None:
+        with staged(arrived) as batch:
             rejects = batch.where("fault IS NOT NULL").groupBy("fault").agg(F.count("*").alias("lines"))
             replace_partitions(rejects.withColumn("batch", F.lit(batch_id)), f"{folder}/rejects", "batch")
             DwellStore(batch.sparkSession, folder, slots).apply(batch_id, batch.where("fault IS NULL"))

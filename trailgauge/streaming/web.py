@@ -11,7 +11,7 @@ from trailgauge.functions.traffic import DEFAULT_RULES, TrafficRules
 from trailgauge.jobs.stores import WebFigureStore, WebSessionStore
 from trailgauge.operators.web import kpis
 from trailgauge.sources.access_log import check_requests, parse_log, parse_requests
-from trailgauge.storage.scratch import cached
+from trailgauge.storage.scratch import staged
 from trailgauge.storage.tables import replace_partitions
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
@@ -22,8 +22,8 @@ def hourly_figures(
 ) -> DataStreamWriter:
     """Keep the hourly web figures current. Unusable lines and those not on time go to ``set_aside``, with a reason."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def merge(arrived: DataFrame, batch_id: int) -> None:
+        with staged(arrived) as batch:
             unused = batch.where("reason IS NOT NULL")
             aside = unused.select("file_name", "line", "reason", F.lit(batch_id).alias("batch"))
             replace_partitions(aside, f"{folder}/set_aside", "batch")
