@@ -1,10 +1,13 @@
 """Erasing subscribers leaves what the stores would hold had they never been seen. All lines are made up."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, lines_frame, rows_of
 from trailgauge.jobs.erasure import erase_subscribers
@@ -103,3 +106,34 @@ def test_a_run_that_dies_while_it_replaces_a_partition_is_completed(spark, folde
         stores[2].apply(3, parse_visits(lines_frame(spark, {})))
     erase_subscribers(["gone"], *stores, str(tmp_path / "report"))
     assert_erased(spark, folder)
+
+
+def test_the_rows_that_stay_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
+    table, plans, open_writer = str(tmp_path / "table"), [], DataFrameWriter.__init__
+    rows = spark.range(200, numPartitions=1).selectExpr("id % 7 AS imsi", "id AS payload", "id % 20 AS day")
+    rows.write.partitionBy("day").parquet(table)
+
+    def note_plan(writer, written):
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        open_writer(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    tables.erase_rows(spark, table, ["day"], F.col("imsi") == 0)
+    copies = [plan for plan in plans if re.search(r"FileScan parquet \[[^]]*payload#", plan)]
+    assert len(copies) == 2
+    assert not [plan for plan in copies if "Exchange" in plan.partition("FileScan")[0]]
+    assert_rows(spark.read.parquet(table).select("payload"), [(number,) for number in range(200) if number % 7])
+    assert len(list(Path(table).glob("day=*/*.parquet"))) == 20
+
+
+def test_stored_files_keep_each_subscriber_together(spark, tmp_path):
+    seen = [(imsi, hour) for hour in range(10, 20) for imsi in "cab"]
+    signals = [f"{imsi}\te\t0\tA\t2024-03-11 {hour}:00:00" for imsi, hour in seen]
+    lines = lines_frame(spark, {"POS": signals, "visits": [f"{imsi}|2024-03-11 {hour}|A" for imsi, hour in seen]})
+    signal_table, dwell, movement = open_stores(spark, tmp_path)
+    load_signals(lines, signal_table)
+    dwell.apply(1, parse_signals(lines))
+    movement.apply(1, parse_visits(lines))
+    for table in (signal_table, dwell.history.path, movement.history.path):
+        (file,) = Path(table).rglob("*.parquet")
+        assert [(row["imsi"], row["ts"].hour) for row in pq.ParquetFile(file).read().to_pylist()] == sorted(seen)

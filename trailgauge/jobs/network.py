@@ -83,6 +83,6 @@ def load_signals(lines: DataFrame, table: str, delivery: int = 1, slots: TimeSlo
     """Load POS and NET lines into a signal table by day, quarantining the short and the badly timed.
 
     Loading a delivery again replaces its own rows and no others. Read the table with ``storage.tables.read_loaded``
-    and ``read_quarantine``.
+    and ``read_quarantine``. Each file is sorted by subscriber, which makes it much smaller.
     """
-    load_delivery(with_outcome(check_signals(lines, slots), SIGNAL_SCHEMA), table, delivery)
+    load_delivery(with_outcome(check_signals(lines, slots), SIGNAL_SCHEMA), table, delivery, order=("imsi", "ts"))

@@ -23,21 +23,25 @@ from trailgauge.operators.network import dwell
 from trailgauge.operators.web import kpis, sessions
 from trailgauge.storage import files
 from trailgauge.storage.scratch import materialize, scratch_scope
-from trailgauge.storage.tables import erase_rows, partition_names, read_partitions, replace_partitions
+from trailgauge.storage.tables import column_names, erase_rows, gather_partitions, partition_names, read_partitions
 from trailgauge.storage.versioned import VersionedTable, sums
 
 
 class _History:
-    """The rows that deliveries have filed, by day. Those of a delivery that never committed stay invisible."""
+    """The rows that deliveries have filed, by day. Those of a delivery that never committed stay invisible.
 
-    def __init__(self, table: VersionedTable, path: str, schema: str):
+    Each file is sorted by ``order``. With like rows side by side, it compresses well, and so do shuffles that read it.
+    """
+
+    def __init__(self, table: VersionedTable, path: str, schema: str, order: Sequence[str] = ()):
         self.table = table
         self.path = path
         self.schema = f"{schema}, day date, delivery bigint"
+        self.order = order
 
     def file(self, delivery: int, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Store a delivery's rows; returns the stored copy and the names of the day partitions that it falls into."""
-        replace_partitions(rows.withColumn("delivery", F.lit(delivery)), self.path, "day", "delivery")
+        gather_partitions(rows.withColumn("delivery", F.lit(delivery)), self.path, "day", "delivery", order=self.order)
         days = files.folders_holding(self.table.spark, self.path, f"delivery={delivery}")
         return self._read(f"{day}/delivery={delivery}" for day in days), days
 
@@ -151,7 +155,7 @@ class DwellStore(_Store):
         self.slots = slots
         settings = f"timepoints {slots.timepoints}"
         self.table = VersionedTable(spark, f"{folder}/dwell", self.SCHEMA, sums("seconds"), "seconds != 0", settings)
-        self.history = _History(self.table, f"{folder}/positions", self.POSITION_SCHEMA)
+        self.history = _History(self.table, f"{folder}/positions", self.POSITION_SCHEMA, order=("imsi", "ts"))
 
     def erase(self, subscribers: Sequence[str]) -> None:
         """Take the subscribers out of all versions."""
@@ -178,7 +182,7 @@ class MovementModelStore(_Store):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, f"{folder}/model", self.SCHEMA, sums("cnt"), "cnt != 0")
-        self.history = _History(self.table, f"{folder}/visits", self.VISIT_SCHEMA)
+        self.history = _History(self.table, f"{folder}/visits", self.VISIT_SCHEMA, order=("imsi", "ts"))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The model with its totals and probabilities, as of a delivery or by default the latest."""
@@ -202,6 +206,8 @@ class MovementModelStore(_Store):
 
     def _changes(self, delivery: int, visits: DataFrame) -> DataFrame:
         new, days = self.history.file(delivery, model.count_visits(visits).withColumn("day", F.col("ts").cast("date")))
+        if not self.table.versions():
+            return model.transition_counts(model.moves_of_counted(new.select(column_names(self.VISIT_SCHEMA))))
         # Both time lines are paired in one pass: sign 1 is the one with the new visits, -1 the one without.
         stored = self._stored_near(new, days).withColumn("sign", F.explode(F.lit([1, -1])))
         return self._count_moves(stored.unionByName(new.withColumn("sign", F.lit(1))))

@@ -11,7 +11,7 @@ from trailgauge.sources.access_log import REQUEST_SCHEMA, check_requests, read_l
 from trailgauge.storage import files
 from trailgauge.storage.reports import write_kpi
 from trailgauge.storage.scratch import materialize
-from trailgauge.storage.tables import load_delivery, replace_partitions, with_outcome
+from trailgauge.storage.tables import gather_partitions, load_delivery, with_outcome
 
 
 def run_page_views(spark: SparkSession, logs: str, output: str, rules: TrafficRules = DEFAULT_RULES) -> None:
@@ -70,5 +70,5 @@ def load_requests(lines: DataFrame, table: str, delivery: int = 1, rules: Traffi
 def estimate_unique_ips(requests: DataFrame, table: str, delivery: int = 1) -> DataFrame:
     """Store a delivery's daily address sketches, and return the estimates from all sketches stored so far."""
     daily = sketches.daily_address_sketches(requests).withColumn("delivery", F.lit(delivery).cast("long"))
-    replace_partitions(daily, table, "delivery")
+    gather_partitions(daily, table, "delivery")
     return sketches.estimate_unique_ips(requests.sparkSession.read.schema(daily.schema).parquet(table))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.storage import files
-from trailgauge.storage.tables import blank_partitions, partition_names, replace_partitions
+from trailgauge.storage.tables import blank_partitions, gather_partitions, partition_names
 
 # Hidden from the readers of the visit files around it.
 VISIT_QUARANTINE = "_quarantine/rows"
@@ -48,7 +48,7 @@ def write_dwell_by_day(dwell: DataFrame, folder: str, days: Iterable[str]) -> No
 
     Those of the covered ``days`` (``day=2024-03-12``) that have no rows are left without lines.
     """
-    replace_partitions(dwell.select(_dwell_line(), "day"), folder, "day", file_format="text")
+    gather_partitions(dwell.select(_dwell_line(), "day"), folder, "day", file_format="text")
     blank_partitions(dwell.sparkSession, folder, sorted(set(days) - set(partition_names(dwell, "day"))), "text")
 
 

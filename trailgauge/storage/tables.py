@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trailgauge.session import setting
 from trailgauge.storage import files
 
 LOADED = "loaded"
 LOAD_PARTITIONS = ("outcome", "day", "delivery")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task of an erasure writes to this many partitions at once before it has to sort its rows.
+_OPEN_FILES = 16
 
 
 def column_names(schema: str) -> list[str]:
@@ -31,12 +34,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: str = "parquet") -> None:
     """Replace the partitions that ``rows`` has data for and keep all others.
 
-    The rebalance lets adaptive execution split a huge partition over many tasks and write a small one as one file.
+    Each task writes a file to every partition that it has rows of, so mixed rows need :func:`gather_partitions`.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).format(file_format)
+    writer = rows.write.partitionBy(*columns).format(file_format)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
+def gather_partitions(rows: DataFrame, path: str, *columns: str, order: Sequence[str] = (), **options: str) -> None:
+    """Bring each partition's rows together, sorted by ``order``, and hand them to :func:`replace_partitions`.
+
+    The rebalance lets adaptive execution split a huge partition over many tasks and write a small one as one file.
+    """
+    gathered = rows.hint("rebalance", *columns)
+    ordered = gathered.sortWithinPartitions(*columns, *order) if order else gathered
+    replace_partitions(ordered, path, *columns, **options)
+
+
 def blank_partitions(spark: SparkSession, path: str, partitions: Sequence[str], file_format: str = "parquet") -> None:
     """Replace the named partitions (``day=2024-03-12``) of a Parquet table by blank rows, or of a text by no lines."""
     if not partitions:
@@ -58,13 +71,19 @@ def erase_rows(spark: SparkSession, path: str, columns: Sequence[str], is_erased
 
     Replacing a partition is not atomic, so the rows that stay are put into a journal first. If a run is stopped, the
     next one begins by completing it from there. Nothing else may write to the table in between.
+
+    The rows come partition by partition and keep their order, so neither copy needs a shuffle.
     """
     journal, pending = f"{path}/_erasure", "state=pending"
 
+    def copy(rows: DataFrame, target: str, *partitioning: str) -> None:
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            replace_partitions(rows, target, *partitioning)
+
     def complete() -> None:
         kept = spark.read.parquet(f"{journal}/{pending}").dropna("all")
         if not kept.isEmpty():
-            replace_partitions(kept, path, *columns)
+            copy(kept, path, *columns)
             blank_partitions(spark, journal, [pending])
 
     if files.exists(spark, f"{journal}/{pending}"):
@@ -80,7 +99,7 @@ def erase_rows(spark: SparkSession, path: str, columns: Sequence[str], is_erased
         kept = rows.where(~F.coalesce(is_erased, F.lit(False)))
         blanks = rows.select(*columns).distinct().subtract(kept.select(*columns).distinct())
         entries = kept.unionByName(blanks, allowMissingColumns=True).withColumn("state", F.lit("pending"))
-        replace_partitions(entries, journal, "state")
+        copy(entries, journal, "state")
         complete()
 
 
@@ -114,11 +133,11 @@ def with_outcome(checked: DataFrame, schema: str) -> DataFrame:
     )
 
 
-def load_delivery(rows: DataFrame, path: str, delivery: int) -> None:
+def load_delivery(rows: DataFrame, path: str, delivery: int, order: Sequence[str] = ()) -> None:
     """Store rows laid out by :func:`with_outcome`. Loading a delivery again replaces all its rows and no others."""
     spark, own_files = rows.sparkSession, f"{path}/outcome=*/day=*/delivery={delivery}/part-*"
     before = set(files.matching(spark, own_files))
-    replace_partitions(rows.withColumn("delivery", F.lit(delivery)), path, *LOAD_PARTITIONS)
+    gather_partitions(rows.withColumn("delivery", F.lit(delivery)), path, *LOAD_PARTITIONS, order=order)
     outdated = before and before.intersection(files.matching(spark, own_files))
     blank_partitions(spark, path, sorted({"/".join(file.split("/")[-4:-1]) for file in outdated}))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgauge.storage import files
-from trailgauge.storage.tables import blank_partitions, column_names, erase_rows, read_partitions, replace_partitions
+from trailgauge.storage.tables import blank_partitions, column_names, erase_rows, gather_partitions, read_partitions
 
 # The delivery that brings a partition to this many folders also rewrites them as one, whose name ends in ``_WHOLE``.
 COMPACT_AT = 32
@@ -183,7 +183,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, delivery: str) -> list[str]:
         """Store ``rows`` under the name ``delivery``; returns the partitions that they fall into."""
         place = {"delivery": F.lit(delivery)} | ({} if self._partition_column == "day" else {"part": F.lit("all")})
-        replace_partitions(rows.withColumns(place), self.path, self._partition_column, "delivery")
+        gather_partitions(rows.withColumns(place), self.path, self._partition_column, "delivery")
         return files.folders_holding(self.spark, self.path, f"delivery={delivery}")
 
     @property

@@ -20,7 +20,7 @@ from trailgauge.operators.network.dwell import in_minutes, with_day_and_slot
 from trailgauge.sources.signals import SIGNAL_SCHEMA, check_signals, parse_signals
 from trailgauge.storage import files
 from trailgauge.storage.scratch import staged
-from trailgauge.storage.tables import empty_table, load_delivery, read_loaded, replace_partitions, with_outcome
+from trailgauge.storage.tables import empty_table, gather_partitions, load_delivery, read_loaded, with_outcome
 from trailgauge.storage.versioned import VersionedTable, sums
 from trailgauge.streaming.runner import checkpointed
 
@@ -79,7 +79,7 @@ def dwell_time(
     def merge(arrived: DataFrame, batch_id: int) -> None:
         with staged(arrived) as batch:
             rejects = batch.where("fault IS NOT NULL").groupBy("fault").agg(F.count("*").alias("lines"))
-            replace_partitions(rejects.withColumn("batch", F.lit(batch_id)), f"{folder}/rejects", "batch")
+            gather_partitions(rejects.withColumn("batch", F.lit(batch_id)), f"{folder}/rejects", "batch")
             DwellStore(batch.sparkSession, folder, slots).apply(batch_id, batch.where("fault IS NULL"))
 
     checked = _check_arrivals(lines, slots, max_delay).select("imsi", "ts", "cgi", "fault")

@@ -12,7 +12,7 @@ from trailgauge.jobs.stores import WebFigureStore, WebSessionStore
 from trailgauge.operators.web import kpis
 from trailgauge.sources.access_log import check_requests, parse_log, parse_requests
 from trailgauge.storage.scratch import staged
-from trailgauge.storage.tables import replace_partitions
+from trailgauge.storage.tables import gather_partitions
 from trailgauge.storage.versioned import VersionedTable
 from trailgauge.streaming.runner import checkpointed
 
@@ -26,7 +26,7 @@ def hourly_figures(
         with staged(arrived) as batch:
             unused = batch.where("reason IS NOT NULL")
             aside = unused.select("file_name", "line", "reason", F.lit(batch_id).alias("batch"))
-            replace_partitions(aside, f"{folder}/set_aside", "batch")
+            gather_partitions(aside, f"{folder}/set_aside", "batch")
             store = WebFigureStore(batch.sparkSession, folder, hourly=True, rules=rules)
             store.apply(batch_id, batch.where("reason IS NULL"))
 
