@@ -11,6 +11,7 @@ from trailgauge.operators import markov
 from trailgauge.operators.graph.components import connected_components
 from trailgauge.operators.movement import model, patterns
 from trailgauge.operators.movement.model import find_moves, visit_pairs
+from trailgauge.operators.network import quality
 from trailgauge.operators.network.dwell import dedupe_signals, dwell_intervals
 from trailgauge.operators.network.subscribers import cell_stays
 from trailgauge.operators.relational import lookup
@@ -120,6 +121,25 @@ def test_one_subscriber_at_all_places_in_one_bucket_is_paired_by_many_tasks(spar
         assert_rows(model.transition_counts(result), [*expected, ("4999", "0000", 39)])
 
 
+def test_the_audit_of_the_feeds_takes_more_tasks_for_more_lines(spark, tmp_path, monkeypatch):
+    # Made up for the test: 2,000 short lines, each twice.
+    columns = ["'POS_1' AS file_name", "TIMESTAMP_NTZ '2024-01-01' AS arrived_at", "md5(string(id % 2000)) AS line"]
+    spark.range(4000, numPartitions=40).selectExpr(*columns).write.parquet(str(tmp_path / "lines"))
+    lines, widths, open_writer = spark.read.parquet(str(tmp_path / "lines")), [], DataFrameWriter.__init__
+
+    def note_widths(writer, rows):
+        by_text = re.findall(r"hashpartitioning\(file_name#\d+, \D[^,]*, (\d+)\)", final_plan(rows))
+        widths.extend([lines.select("line").rdd.getNumPartitions(), *map(int, by_text)])
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_widths)
+    assert_rows(quality.feed_quality(lines), [("POS_1", 4000, 4000, 0, 0, 0, 2000, None, None)])
+    assert len(widths) == 2 and min(widths) >= 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_hot_place_is_split_within_a_stream(spark, configure, tmp_path):
     configure(NO_BROADCASTS)
     places = spark.range(90_000, numPartitions=8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS loc", "id")

@@ -10,10 +10,14 @@ from trailgauge.functions.slots import DEFAULT_SLOTS, TimeSlots
 from trailgauge.operators.network.dwell import DWELL_KEY, MAX_SILENCE_SECONDS, mark_active, with_gaps
 from trailgauge.operators.relational import lookup, totals_for_labels
 from trailgauge.operators.sequences import overlapping_buckets
+from trailgauge.session import at_least_tasks
 from trailgauge.sources.signals import check_signals, split_signal_lines, with_signal_time
+from trailgauge.storage.scratch import materialize
 
 # The counters of a dwell run. No subscriber is ever skipped whole; USERSKIP stays for the tools that expect it.
 REJECT_REASONS = ("LINESKIP", "OUTOFTIMESKIP", "TIMESKIP", "USERSKIP")
+# A task that looks for repeats holds each of its distinct lines in memory, at about 300 bytes a line.
+LINES_PER_TASK = 500_000
 
 
 def screen_lines(lines: DataFrame, date: str, slots: TimeSlots = DEFAULT_SLOTS) -> DataFrame:
@@ -65,7 +69,11 @@ def signal_conflicts(signals: DataFrame) -> DataFrame:
 
 
 def feed_quality(lines: DataFrame) -> DataFrame:
-    """Per file: how many lines are short, badly timed, valid, late or repeated, and the span of the valid ones."""
+    """Per file: how many lines are short, badly timed, valid, late or repeated, and the span of the valid ones.
+
+    Lines are compared by their whole text, and nearly all differ. So they are counted first, and the audit runs at
+    once in as many tasks as their number needs.
+    """
     fault = F.col("fault")
     conditions = {
         "total_lines": F.lit(True),
@@ -79,12 +87,14 @@ def feed_quality(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", F.coalesce("line", F.lit("")))
         .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()], F.min("ts").alias("ts"))
     )
-    return per_text.groupBy("file_name").agg(
+    per_file = per_text.groupBy("file_name").agg(
         *[F.sum(name).alias(name) for name in conditions],
         (F.sum("total_lines") - F.count("*")).alias("repeated_lines"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+    with at_least_tasks(lines.sparkSession, lines.count() // LINES_PER_TASK + 1):
+        return materialize(per_file)
 
 
 def register_audit(signals: DataFrame, sites: DataFrame) -> DataFrame:

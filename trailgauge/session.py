@@ -54,3 +54,13 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def at_least_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Cut the file scans and shuffles that run within a block into ``tasks`` parts, if the session would use fewer."""
+    scan_width = "spark.sql.files.minPartitionNum"
+    scans = max(tasks, int(spark.conf.get(scan_width, None) or spark.sparkContext.defaultParallelism))
+    shuffles = max(tasks, shuffle_partitions(spark))
+    with setting(spark, scan_width, str(scans)), setting(spark, "spark.sql.shuffle.partitions", str(shuffles)):
+        yield
