@@ -47,6 +47,16 @@ def test_words_and_shingles_are_those_of_each_text(texts):
     assert len(set(hashes)) == len(set(shingles)) == len(set(zip(hashes, shingles, strict=True)))
 
 
+@many_examples
+@given(st.lists(st.text("ab é𠀋\0", max_size=20), min_size=1), st.integers(1, 13))
+def test_a_shingle_of_any_width_hashes_as_a_polynomial_in_its_characters(texts, width):
+    padded = [value.ljust(width, "\n") for value in texts]
+    shingles = [value[start : start + width] for value in padded for start in range(len(value) - width + 1)]
+    base = int(arrays.GOLDEN_GAMMA)
+    sums = [sum(ord(letter) * base**power for power, letter in enumerate(run[::-1])) % 2**64 for run in shingles]
+    assert text.character_shingles(texts, width)[0].tolist() == arrays.scramble(np.array(sums, np.uint64)).tolist()
+
+
 @many_examples
 @given(st.sets(st.tuples(st.integers(-9, 9), st.integers(-9, 9))))
 def test_spanning_links_lead_to_the_least_node(links):
@@ -78,6 +88,28 @@ def test_a_crowded_bucket_is_cut_into_small_tiles_without_losing_a_pair(spark, t
     assert_rows(buckets.crossing_tiles(members, united, block_weight=10), [])
 
 
+def test_shared_buckets_are_found_without_a_row_for_each_membership(spark, monkeypatch):
+    keys = np.random.default_rng(7).integers(-(10**5), 10**5, (25_000, 16)) * 16 + np.arange(16)
+    keys[::3, 0] = 0
+
+    def assign(batch):
+        nodes = batch["id"].to_numpy()
+        return keys[nodes].ravel(), nodes.repeat(16), nodes.repeat(16) % 9
+
+    def recording(*arguments):
+        steps.append(map_tasks(*arguments))
+        return steps[-1]
+
+    steps, map_tasks = [], buckets.map_tasks
+    monkeypatch.setattr(buckets, "map_tasks", recording)
+    sizes, nodes = Counter(keys.ravel().tolist()), spark.range(len(keys), numPartitions=2)
+    expected = [(key, node, node % 9) for node, row in enumerate(keys.tolist()) for key in row if sizes[key] > 1]
+    assert_rows(buckets.shared_buckets(nodes, assign), expected)
+    assert steps[0].count() < 100
+    assert_rows(buckets.shared_buckets(nodes, assign, nodes_per_shard=3000), expected)
+    assert max(Counter(rows_of(steps[-1].select(F.spark_partition_id()))).values()) < len(expected) / 8
+
+
 def test_one_group_with_all_rows_is_numbered_by_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     drawn = spark.range(20_000).select(F.lit(1).alias("group"), uniform("id").alias("draw"))

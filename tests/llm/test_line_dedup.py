@@ -3,11 +3,13 @@
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import CLASHING_COLUMNS, components, documents, prose, with_clashes, words
 from tests.support import assert_rows
-from trailgauge.llm.line_dedup import LineMatcher, dedupe_lines, drop_repeated_lines, jaccard_matrix
+from trailgauge.llm.line_dedup import LineMatcher, dedupe_lines, drop_repeated_lines, jaccard_matrix, repeated_lines
 
 
 @cache
@@ -43,6 +45,34 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_strangers(rng):
     assert not (left[1:] == right[:-1]).any()
 
 
+def test_small_tiles_are_compared_together_and_link_only_within_themselves(rng):
+    footer, bounds = prose(rng, 50), np.cumsum([0, *[2] * 20, 30, 1, *[3] * 10])
+    lines = [edited(rng, footer, rng.choice([1, 1, 8])) for _ in range(bounds[-1])]
+    portions = list(LineMatcher().compare(pa.record_batch({"line": lines}), bounds))
+    pairs = [pair for start, end in zip(bounds, bounds[1:]) for pair in combinations(range(start, end), 2)]
+    assert list(zip(*np.hstack(portions))) == [(a, b) for a, b in pairs if jaccard(lines[a], lines[b]) >= 0.8]
+    assert len(portions) < 10
+
+
+def test_the_corpus_is_read_once_to_find_the_first_lines_and_once_to_mark_the_others(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(1, "menu\nbody"), (2, "news\n\nmenu\nnews"), (3, "body")])
+    found = repeated_lines(docs.mapInArrow(count, docs.schema)).collect()
+    assert {row.sort_id: sorted(row.positions) for row in found} == {2: [2, 3], 3: [0]}
+    assert rows_read.value == 2 * 3
+
+    rows_read.value = 0
+    expected = [(1, "menu\nbody", 0), (2, "news\n", 2), (3, "", 1)]
+    assert_rows(dedupe_lines(docs.mapInArrow(count, docs.schema)), expected)
+    assert rows_read.value == 2 * 3
+
+
 def test_one_line_of_each_component_stays(spark, rng, tiny_batches):
     chain = [prose(rng, 80)]
     for _ in range(12):

@@ -27,11 +27,12 @@ from trailgauge.llm.support.documents import DOCUMENT_KEY, document_key, keyed
 from trailgauge.llm.support.steps import save_step, temporary_step
 from trailgauge.llm.support.tasks import slices
 from trailgauge.llm.support.text import character_shingles
-from trailgauge.operators.relational import lookup
 
 _WHITE_SPACE = " \t\r\v\f"
 _SIGNED_AT_ONCE_BYTES = 2**16
 _SHINGLES_AT_ONCE = 4096
+# Most tiles hold two or three lines, too few to be worth a matrix of their own.
+_LINES_AT_ONCE = 16
 # A short line weighs this much, which bounds the number of lines in a block as well as their bytes.
 _LEAST_LINE_WEIGHT = 1024
 
@@ -67,22 +68,27 @@ class LineMatcher:
         shingles, starts = shingles.astype(np.uint32), starts_of(counts)
         # Multiplying by an odd number permutes the 32-bit integers.
         permutations = np.random.default_rng(self.seed).integers(2**32, size=(self.band_rows, self.bands)) | 1
-        keys = scramble(np.arange(self.bands))
-        for row in permutations.astype(np.uint32):
-            keys = scramble(keys + np.stack([np.minimum.reduceat(shingles * odd, starts) for odd in row], axis=1))
-        return keys.view(np.int64)
+        permuted, signatures = np.empty_like(shingles), np.empty((permutations.size, len(lines)), np.uint32)
+        for odd, least in zip(permutations.astype(np.uint32).ravel(), signatures):
+            np.minimum.reduceat(np.multiply(shingles, odd, out=permuted), starts, out=least)
+        keys = scramble(np.arange(self.bands))[:, None]
+        for row in signatures.reshape(*permutations.shape, -1):
+            keys = scramble(keys + row)
+        return keys.view(np.int64).T
 
     def assign(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = [self.band_keys(piece["line"].to_pylist()) for piece in slices([batch], "line", _SIGNED_AT_ONCE_BYTES)]
+        pieces = slices([batch], "line", _SIGNED_AT_ONCE_BYTES)
+        keys = [self.band_keys(piece["line"].to_numpy(zero_copy_only=False)) for piece in pieces]
         weights = np.clip(pc.binary_length(batch["line"]).to_numpy(), _LEAST_LINE_WEIGHT, self.block_bytes)
         return np.concatenate(keys).ravel(), batch["node"].to_numpy().repeat(self.bands), weights.repeat(self.bands)
 
     def compare(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        lines = batch["line"]
-        for start, end in pairwise(bounds):
-            similarities = jaccard_matrix(lines[start:end].to_pylist(), self.shingle_chars)
-            left, right = np.nonzero(similarities >= self.similarity)
-            yield left[left < right] + start, right[left < right] + start
+        lines, tiles = batch["line"], owners_of(np.diff(bounds))
+        for start, end in _stretches(bounds, _LINES_AT_ONCE):
+            similarities = jaccard_matrix(lines[start:end].to_numpy(zero_copy_only=False), self.shingle_chars)
+            left, right = np.add(np.nonzero(similarities >= self.similarity), start)
+            linked = (left < right) & (tiles[left] == tiles[right])
+            yield left[linked], right[linked]
 
 
 def jaccard_matrix(lines: Sequence[str], shingle_chars: int) -> np.ndarray:
@@ -91,34 +97,25 @@ def jaccard_matrix(lines: Sequence[str], shingle_chars: int) -> np.ndarray:
     # The last bits of each hash give way to the number of its line, so that one sort groups the holders of a shingle.
     line_bits = np.uint64(2 ** len(lines).bit_length() - 1)
     memberships = np.sort(shingles & ~line_bits | owners_of(counts).view(np.uint64))
-    memberships = memberships[run_bounds(memberships)[:-1]]
-    owners, holders = (memberships & line_bits).view(np.int64), np.diff(run_bounds(memberships | line_bits))
+    memberships = memberships[np.append(True, memberships[1:] != memberships[:-1])]
+    owners = (memberships & line_bits).view(np.int64)
     sizes = np.bincount(owners)
     # Only shingles that several lines hold add to an intersection.
-    owners, columns = owners[np.repeat(holders > 1, holders)], owners_of(holders[holders > 1])
-    common = np.zeros((len(lines), len(lines)))
-    for start, end in pairwise(run_bounds(columns // _SHINGLES_AT_ONCE)):
-        holds = np.zeros((len(lines), columns[end - 1] - columns[start] + 1), np.float32)
-        holds[owners[start:end], columns[start:end] - columns[start]] = 1
-        common += holds @ holds.T
+    follows = np.concatenate([[False], memberships[1:] ^ memberships[:-1] <= line_bits, [False]])
+    shared = np.flatnonzero(follows[:-1] | follows[1:])
+    cells = (np.cumsum(~follows[shared]) - 1) * len(lines) + owners[shared]
+    common, cells_at_once = np.zeros((len(lines), len(lines))), _SHINGLES_AT_ONCE * len(lines)
+    for part, (start, end) in enumerate(pairwise(run_bounds(cells // cells_at_once))):
+        held = cells[start:end] - part * cells_at_once
+        holds = np.zeros((held[-1] // len(lines) + 1, len(lines)), np.float32)
+        holds.ravel()[held] = 1
+        common += holds.T @ holds
     return common / (sizes[:, None] + sizes - common)
 
 
 def repeated_lines(docs: DataFrame, matcher: LineMatcher = LineMatcher()) -> DataFrame:
     """``DOCUMENT_KEY`` and the ``positions``, from 0, of the lines that are not the first of their component."""
-    numbered = docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    occurrences = compute_once(numbered, line=F.make_valid_utf8(_trimmed("raw"))).where(F.col("line") != "")
-    distinct = occurrences.select("line").distinct()
-    with temporary_step(distinct.select(F.monotonically_increasing_id().alias("node"), _digest(), "line")) as lines:
-        texts = lines.select("node", "line")
-        candidates = buckets.shared_buckets(texts, matcher.assign)
-        roots = buckets.link_buckets(candidates, matcher.compare, matcher.block_bytes, details=texts)
-        components = lines.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
-        places = occurrences.select(_digest(), F.struct(*DOCUMENT_KEY, "position").alias("place"))
-        placed = save_step(lookup(places, components, ["digest"]).drop("digest"))
-    firsts = placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    later = lookup(placed, firsts.where("copies > 1"), ["component"]).where("place != first").select("place.*")
-    return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("positions"))
+    return _marked(docs, matcher).where(F.array_size("positions") > 0).select(*DOCUMENT_KEY, "positions")
 
 
 def dedupe_lines(docs: DataFrame, matcher: LineMatcher = LineMatcher()) -> DataFrame:
@@ -140,20 +137,57 @@ def drop_repeated_lines(docs: DataFrame, matcher: LineMatcher = LineMatcher()) -
 
 
 def _rewritten(docs: DataFrame, matcher: LineMatcher) -> DataFrame:
-    marked = keyed(docs).dropDuplicates(DOCUMENT_KEY).join(repeated_lines(docs, matcher), DOCUMENT_KEY, "left")
-    split = compute_once(marked, lines=F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "positions")
-    text = F.coalesce(F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n"), "row.text")
     removed = F.coalesce(F.array_size("positions"), F.lit(0))
-    return split.select(F.col("row").withField("text", text).alias("row"), removed.alias("removed"))
+    kept = F.transform(_other_positions(F.col("positions")), lambda position: F.get("lines", position))
+    text = F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    return _marked(docs, matcher).select(F.col("row").withField("text", text).alias("row"), removed.alias("removed"))
+
+
+def _marked(docs: DataFrame, matcher: LineMatcher) -> DataFrame:
+    """Each keyed ``row`` with its ``lines`` and the ``positions`` of those that are neither blank nor a first."""
+    joined = keyed(docs).dropDuplicates(DOCUMENT_KEY).join(_first_lines(docs, matcher), DOCUMENT_KEY, "left")
+    split = compute_once(joined, lines=F.split("row.text", "\n"))
+    others = _other_positions(F.coalesce("firsts", F.array()))
+    return compute_once(split, positions=F.filter(others, lambda position: _trimmed(F.get("lines", position)) != ""))
+
+
+def _first_lines(docs: DataFrame, matcher: LineMatcher) -> DataFrame:
+    """``DOCUMENT_KEY`` and ``firsts``, the positions of the lines that are the first of their component."""
+    earliest = F.min("place").alias("place")
+    distinct = _occurrences(docs).groupBy("line").agg(earliest)
+    with temporary_step(distinct.withColumn("node", F.monotonically_increasing_id())) as lines:
+        texts = lines.select("node", "line")
+        candidates = buckets.shared_buckets(texts, matcher.assign)
+        roots = buckets.link_buckets(candidates, matcher.compare, matcher.block_bytes, details=texts)
+        firsts = lines.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(earliest).select("place.*")
+        # A document's lines lie in different tasks, so there is nothing to gather before the shuffle.
+        by_document = firsts.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY)
+        return save_step(by_document.agg(F.collect_list("position").alias("firsts")))
+
+
+def _occurrences(docs: DataFrame) -> DataFrame:
+    # Selected beside the generator, the key would hash the whole text again for each of its lines.
+    texts = docs.select(*document_key(), "text")
+    numbered = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "raw"))
+    lines = compute_once(numbered, line=F.make_valid_utf8(_trimmed(F.col("raw")))).where(F.col("line") != "")
+    return lines.select("line", F.struct(*DOCUMENT_KEY, "position").alias("place"))
+
+
+def _other_positions(positions: Column) -> Column:
+    return F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), positions)
 
 
-def _trimmed(name: str) -> Column:
+def _stretches(bounds: np.ndarray, max_lines: int) -> Iterator[tuple[int, int]]:
+    """The start and end of runs of whole tiles with at most ``max_lines`` in all. A larger tile stands alone."""
+    start = bounds[0]
+    for edge, end in pairwise(bounds[1:]):
+        if end - start > max_lines:
+            yield start, edge
+            start = edge
+    yield start, bounds[-1]
+
+
+def _trimmed(line: Column) -> Column:
     # Trimming a set of characters indexes the whole string, so it is only done where there is something to trim.
-    line = F.col(name)
     is_padded = reduce(or_, [line.startswith(space) | line.endswith(space) for space in _WHITE_SPACE])
     return F.when(is_padded, F.btrim(line, F.lit(_WHITE_SPACE))).otherwise(line)
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5("line")).alias("digest")

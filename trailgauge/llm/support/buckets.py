@@ -6,14 +6,14 @@ spanning forest of the links that it finds leaves the task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgauge.llm.support.arrays import positions_in_runs, run_bounds
+from trailgauge.llm.support.arrays import run_bounds, scramble, split_by
 from trailgauge.llm.support.steps import save_step
 from trailgauge.llm.support.tasks import Batches, Columns, map_tasks
 from trailgauge.llm.support.union_find import LINK_SCHEMA, find_roots, spanning_links
@@ -24,35 +24,49 @@ Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 # Given whole tiles and their bounds: pairs of linked row numbers, in any number of portions.
 Compare = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+_MEMBERSHIP = {"bucket": "<i8", "node": "<i8", "weight": "<i4"}
+_MEMBERSHIPS_AT_ONCE = 2**19
 
-def shared_buckets(nodes: DataFrame, assign: Assign) -> DataFrame:
+
+def shared_buckets(nodes: DataFrame, assign: Assign, nodes_per_shard: int = 2**15) -> DataFrame:
     """``bucket``, ``node`` and ``weight`` of the memberships in buckets that hold more than one node.
 
-    Two members are enough to show that a bucket is shared, so a batch sends no more than two to the bucket's task.
+    A node has many memberships and nearly all are alone in their bucket, so a row for each would cost more than the
+    comparisons. They are grouped as arrays by shards of buckets instead, and each shard is searched by one task. There
+    is a shard for every ``nodes_per_shard`` nodes, so a task holds no more when the table grows.
+
+    Two members are enough to show that a bucket is shared, so a portion sends no more than two to the bucket's shard.
     The others are marked ``surplus`` and spread by node.
     """
-
-    def mark_surplus(batches: Batches) -> Iterator[Columns]:
-        for buckets, members, weights in map(assign, batches):
-            order = np.lexsort((members, buckets))
-            yield buckets[order], members[order], weights[order], positions_in_runs(buckets[order]) >= 2
+    shards = nodes.count() // nodes_per_shard + 1
+
+    def group_by_shard(batches: Batches) -> Iterator[Columns]:
+        for buckets, members, weights in _sorted_portions(map(assign, batches)):
+            surplus = np.flatnonzero(buckets[2:] == buckets[:-2]) + 2
+            targets = scramble(buckets) % shards
+            targets[surplus] = shards + scramble(members[surplus]) % shards
+            rows = [
+                (target % shards, target >= shards, *[column.tobytes() for column in columns])
+                for target, columns in split_by(targets, [buckets, members, weights])
+            ]
+            yield list(zip(*rows))
 
     def drop_loners(batches: Batches) -> Iterator[Columns]:
-        last, last_is_shared = None, False
+        held = []
         for batch in batches:
-            batch = batch if last is None else pa.concat_batches([last, batch])
-            sizes = np.diff(run_bounds(batch["bucket"].to_numpy()))
-            shared = np.repeat(sizes > 1, sizes) | batch["surplus"].to_numpy(zero_copy_only=False)
-            shared[0] |= last_is_shared
-            yield batch[:-1].filter(shared[:-1]).columns[:3]
-            last, last_is_shared = batch[-1:], shared[-1]
-        if last_is_shared:
-            yield last.columns[:3]
+            surplus = batch["surplus"].to_numpy(zero_copy_only=False)
+            held.append(_memberships(batch, ~surplus))
+            yield _memberships(batch, surplus)
+        if held:
+            buckets, members, weights = map(np.concatenate, zip(*held))
+            order = np.argsort(buckets)
+            follows = np.concatenate([[False], np.diff(buckets[order]) == 0, [False]])
+            shared = order[np.flatnonzero(follows[:-1] | follows[1:])]
+            yield buckets[shared], members[shared], weights[shared]
 
-    schema = "bucket long, node long, weight int"
-    marked = map_tasks(nodes, mark_surplus, f"{schema}, surplus boolean")
-    routed = marked.repartition(F.when(F.col("surplus"), F.col("node")).otherwise(F.col("bucket")))
-    return save_step(map_tasks(routed.sortWithinPartitions("bucket"), drop_loners, schema))
+    grouped = map_tasks(nodes, group_by_shard, "shard int, surplus boolean, bucket binary, node binary, weight binary")
+    routed = grouped.repartitionById(shards, F.col("shard"))
+    return save_step(map_tasks(routed, drop_loners, "bucket long, node long, weight int"))
 
 
 def link_buckets(
@@ -95,6 +109,31 @@ def crossing_tiles(members: DataFrame, roots: DataFrame, block_weight: int) -> D
     return paired.where(own != F.col("other")).select(tile.alias("tile"), "node")
 
 
+def _sorted_portions(memberships: Iterator[Columns]) -> Iterator[list[np.ndarray]]:
+    held, size = [], 0
+    for columns in memberships:
+        held.append(columns)
+        size += len(columns[0])
+        if size >= _MEMBERSHIPS_AT_ONCE:
+            yield _by_bucket(held)
+            held, size = [], 0
+    if size:
+        yield _by_bucket(held)
+
+
+def _by_bucket(memberships: Sequence[Columns]) -> list[np.ndarray]:
+    columns = [np.concatenate(parts, dtype=kind) for parts, kind in zip(zip(*memberships), _MEMBERSHIP.values())]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _memberships(batch: pa.RecordBatch, rows: np.ndarray) -> list[np.ndarray]:
+    return [
+        np.frombuffer(b"".join(batch[name].to_numpy(zero_copy_only=False)[rows]), kind)
+        for name, kind in _MEMBERSHIP.items()
+    ]
+
+
 def _distinct_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     """Keep one of all the buckets that have the same members, and add the number of its ``blocks``."""
     contents = members.groupBy("bucket").agg(

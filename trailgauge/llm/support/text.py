@@ -35,10 +35,19 @@ def character_shingles(texts: Sequence[str], width: int) -> tuple[np.ndarray, np
     padded = [text.ljust(width, "\n") for text in texts]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     characters = np.frombuffer(("".join(padded) + "\n" * width).encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes = characters[:-width].copy()
-    for shift in range(1, width):
-        hashes *= GOLDEN_GAMMA
-        hashes += characters[shift : shift - width]
+    # A run is a polynomial in its characters, so two runs side by side give the hash of one twice as long.
+    hashes, run = characters, 1
+    for digit in f"{width:b}"[1:]:
+        hashes, run = _joined(hashes[:-run], hashes[run:], run), 2 * run
+        if digit == "1":
+            hashes, run = _joined(hashes[:-1], characters[run:], 1), run + 1
+    hashes = hashes[:-1]
     within_a_text = np.ones(len(hashes), bool)
     within_a_text[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
     return scramble(hashes[within_a_text]), lengths - (width - 1)
+
+
+def _joined(heads: np.ndarray, tails: np.ndarray, tail_length: int) -> np.ndarray:
+    hashes = heads * np.uint64(pow(int(GOLDEN_GAMMA), tail_length, 2**64))
+    hashes += tails
+    return hashes
